@@ -1,5 +1,6 @@
 """Bronze flights and registries: landed CSV files as all-text tables with audit columns."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,8 +84,11 @@ class Landing:
         return cls(read_table(spark, data_dir, "flight_csv_lines"), read_table(spark, data_dir, "registry_files"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, landing_dir: str) -> "Landing":
-        """The CSV files in the two folders under `landing_dir`; each landed when it was last modified."""
+    def from_folder(cls, spark: SparkSession, landing_dir: str, renames: Mapping[str, str] | None = None) -> "Landing":
+        """The CSV files in the two folders under `landing_dir`; each landed when it was last modified.
+
+        `renames` gives the standard name of any registry file that lands under another.
+        """
         flights, registries = (
             [entry.path for entry in Storage(spark).glob(f"{escape_glob(landing_dir)}/{folder}/*.csv")]
             for folder in (FLIGHT_FOLDER, REGISTRY_FOLDER)
@@ -92,7 +96,8 @@ class Landing:
         if not flights:
             raise MissingInputError(f"There are no flight files in {landing_dir}/{FLIGHT_FOLDER}.")
         lines = read_lines(spark, flights).withColumn("file_name", F.substring_index("path", "/", -1))
-        return cls(lines.drop("path"), read_whole_files(spark, registries))
+        whole = read_whole_files(spark, registries)
+        return cls(lines.drop("path"), whole.replace(dict(renames), subset="file_name") if renames else whole)
 
     def manifest(self) -> DataFrame:
         """Every file with its `dataset`, size and checksum."""

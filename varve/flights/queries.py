@@ -8,9 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.flights import audits, models, network, propagation, reports
+from varve.flights import audits, inputs, models, network, propagation, reports
 from varve.flights.bronze import FLIGHT_LAYOUT
-from varve.flights.gold import build_fact, build_wide, rated_legs, registered_airports
 from varve.flights.questions import answer_questions
 from varve.flights.registries import FOREIGN, NATIONAL, Registries, one_carrier_per_code
 from varve.flights.silver import DELAYS, type_flights
@@ -31,20 +30,6 @@ STANDING_QUESTIONS = (
 )
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_legs")
-
-
-def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rated_legs(type_flights(_bronze(spark, data_dir)))
-
-
-def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table, without storing it or the layers before it."""
-    registries = Registries.from_tables(spark, data_dir)
-    return build_wide(build_fact(_legs(spark, data_dir), registries), registered_airports(registries.airports))
-
-
 # Before and while loading
 
 
@@ -55,46 +40,46 @@ def flight_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows and the latest load time of each source file."""
-    return audits.rows_per_file(_bronze(spark, data_dir))
+    return audits.rows_per_file(inputs.bronze(spark, data_dir))
 
 
 def time_sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each time column writes absent values and fractions of a second."""
-    return audits.time_sentinels(_bronze(spark, data_dir))
+    return audits.time_sentinels(inputs.bronze(spark, data_dir))
 
 
 def flights_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled and missing values in every column, before and after typing."""
-    bronze = _bronze(spark, data_dir)
+    bronze = inputs.bronze(spark, data_dir)
     return union_labelled({"bronze": null_counts(bronze), "silver": null_counts(type_flights(bronze))}, "layer")
 
 
 def flights_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated rows under three notions of being the same."""
-    return audits.repeats(_bronze(spark, data_dir))
+    return audits.repeats(inputs.bronze(spark, data_dir))
 
 
 def flights_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the delays, before any plausibility rule."""
-    return describe_numeric(type_flights(_bronze(spark, data_dir)), DELAYS)
+    return describe_numeric(inputs.silver(spark, data_dir), DELAYS)
 
 
 def flights_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first typed rows by scheduled departure."""
     flight = ("icao_empresa", "numero_voo", "icao_origem", "icao_destino")
     schedule = ("partida_prevista", "partida_prevista_data", "partida_prevista_hora")
-    shown = type_flights(_bronze(spark, data_dir)).select(*flight, *schedule, *DELAYS, "situacao_voo")
+    shown = inputs.silver(spark, data_dir).select(*flight, *schedule, *DELAYS, "situacao_voo")
     return preview(shown, count, ["partida_prevista", *flight, *DELAYS, "situacao_voo"])
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the different flights, routes and records per file and overall."""
-    return audits.distinct_profile(_bronze(spark, data_dir))
+    return audits.distinct_profile(inputs.bronze(spark, data_dir))
 
 
 def unregistered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier, airport and operation codes that flights use but no registry knows."""
-    return audits.unknown_codes(_bronze(spark, data_dir), Registries.from_tables(spark, data_dir))
+    return audits.unknown_codes(inputs.bronze(spark, data_dir), Registries.from_tables(spark, data_dir))
 
 
 def registry_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,79 +99,79 @@ def preferred_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busy domestic airports with the highest share of late departures."""
-    return reports.worst_airports(wide_table(spark, data_dir))
+    return reports.worst_airports(inputs.wide(spark, data_dir))
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busy domestic routes with the highest mean departure delay."""
-    return reports.worst_routes(wide_table(spark, data_dir))
+    return reports.worst_routes(inputs.wide(spark, data_dir))
 
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delay over the hours of the day."""
-    return reports.delay_by_hour(_legs(spark, data_dir))
+    return reports.delay_by_hour(inputs.legs(spark, data_dir))
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large carriers by punctuality, cancellations and mean delay."""
-    return reports.carrier_scorecard(wide_table(spark, data_dir))
+    return reports.carrier_scorecard(inputs.wide(spark, data_dir))
 
 
 def delay_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delays of domestic and international flights."""
-    return reports.delay_by_scope(_legs(spark, data_dir))
+    return reports.delay_by_scope(inputs.legs(spark, data_dir))
 
 
 def scope_gap_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten domestic airports where international departures lag domestic ones most."""
-    return reports.scope_gap_by_airport(wide_table(spark, data_dir))
+    return reports.scope_gap_by_airport(inputs.wide(spark, data_dir))
 
 
 def recovery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much delay each large carrier makes up in the air."""
-    return reports.recovery_by_carrier(wide_table(spark, data_dir))
+    return reports.recovery_by_carrier(inputs.wide(spark, data_dir))
 
 
 def worst_recovery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busy routes on which the least time is made up."""
-    return reports.worst_recovery_routes(wide_table(spark, data_dir))
+    return reports.worst_recovery_routes(inputs.wide(spark, data_dir))
 
 
 def recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether making up time means arriving on time."""
-    return reports.recovery_outcomes(_legs(spark, data_dir))
+    return reports.recovery_outcomes(inputs.legs(spark, data_dir))
 
 
 def unrated_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of each status that cannot be rated for punctuality."""
-    return reports.unrated_by_status(_legs(spark, data_dir))
+    return reports.unrated_by_status(inputs.legs(spark, data_dir))
 
 
 def delay_by_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and cancellations by weekday, authorisation, line type and destination."""
-    return reports.delay_by_factor(wide_table(spark, data_dir))
+    return reports.delay_by_factor(inputs.wide(spark, data_dir))
 
 
 def delay_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and monthly delays and cancellations per scope."""
-    return reports.delay_time_series(_legs(spark, data_dir))
+    return reports.delay_time_series(inputs.legs(spark, data_dir))
 
 
 def carrier_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's punctuality and cancellations by line type."""
-    return reports.carrier_line_metrics(wide_table(spark, data_dir))
+    return reports.carrier_line_metrics(inputs.wide(spark, data_dir))
 
 
 def punctuality_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's punctuality under limits of 15 and 30 minutes."""
-    return reports.punctuality_thresholds(wide_table(spark, data_dir))
+    return reports.punctuality_thresholds(inputs.wide(spark, data_dir))
 
 
 def flights_question_answering(
     spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDING_QUESTIONS
 ) -> DataFrame:
     """Answers to business questions in plain language, each with how it was read."""
-    return answer_questions(wide_table(spark, data_dir), questions)
+    return answer_questions(inputs.wide(spark, data_dir), questions)
 
 
 # Why flights are late, and where they go
@@ -194,46 +179,46 @@ def flights_question_answering(
 
 def evening_delay_inheritance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each airport's evening delay goes with the same day's morning delay."""
-    return propagation.evening_inheritance(_legs(spark, data_dir))
+    return propagation.evening_inheritance(inputs.legs(spark, data_dir))
 
 
 def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a late arrival makes the same flight's next leg leave late, per carrier."""
-    return propagation.knock_on_delays(_legs(spark, data_dir))
+    return propagation.knock_on_delays(inputs.legs(spark, data_dir))
 
 
 def delay_root_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports at which chains of knock-on delays begin."""
-    return propagation.delay_roots(_legs(spark, data_dir))
+    return propagation.delay_roots(inputs.legs(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of departure delays at every airport."""
-    return models.delay_quantiles(_legs(spark, data_dir))
+    return models.delay_quantiles(inputs.legs(spark, data_dir))
 
 
 def delay_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departure delay explained by hour, weekday, line type, airport and carrier together."""
-    return models.factor_effects(_legs(spark, data_dir))
+    return models.factor_effects(inputs.legs(spark, data_dir))
 
 
 def airport_delay_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports grouped by how their share of late departures runs through the day."""
-    return models.airport_clusters(_legs(spark, data_dir))
+    return models.airport_clusters(inputs.legs(spark, data_dir))
 
 
 def late_departure_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 5, 1), model_path: str | None = None
 ) -> DataFrame:
     """How likely each leg from `cutoff` on was to leave late, by a model of the legs before it, which is saved."""
-    return models.backtest_lateness(_legs(spark, data_dir), cutoff, model_path or scratch_path(spark, "lateness-model"))
+    return models.backtest_lateness(inputs.legs(spark, data_dir), cutoff, model_path or scratch_path(spark, "lateness-model"))
 
 
 def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that are busy enough to be ranked, with their row counts."""
-    return network.busy_routes(_bronze(spark, data_dir)).withColumnRenamed("rows", "estimated_rows")
+    return network.busy_routes(inputs.bronze(spark, data_dir)).withColumnRenamed("rows", "estimated_rows")
 
 
 def route_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest flown routes from the busiest airport to every other."""
-    return network.hops_from_hub(_bronze(spark, data_dir))
+    return network.hops_from_hub(inputs.bronze(spark, data_dir))

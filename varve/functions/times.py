@@ -4,7 +4,7 @@
 fall in a daylight-saving gap. The expressions here avoid both.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def parse_compact_date(text: Column) -> Column:
     return F.when(matches_whole(text, COMPACT_DATE_PATTERN), dashed.try_cast("date"))
 
 
+def date_literal(day: date | None) -> Column:
+    """A date as a column; `lit` would pass it through the Julian calendar and fail on early years."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def wall_clock_literal(moment: datetime) -> Column:
     """A naive datetime as a zoneless timestamp; `lit` would read it in the machine's zone."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

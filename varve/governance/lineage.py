@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import is_filled
+from varve.functions.times import date_literal
 from varve.lake.catalog import TableSpec
 from varve.lake.runs import Run
 from varve.operators.frames import literal_frame
@@ -34,7 +35,7 @@ def write_events(spark: SparkSession, catalog: str, tables: Iterable[TableSpec],
 
 def recent_edges(events: DataFrame, catalog: str, as_of: date | None = None, days: int = 7) -> DataFrame:
     """What fed the catalog's tables on `as_of`, by default the log's last day, or in the `days` before it."""
-    last_day = F.lit(as_of or events.agg(F.max("event_date")).first()[0]).cast("date")
+    last_day = date_literal(as_of or events.agg(F.max("event_date")).first()[0])
     recent = F.col("event_date").between(F.date_sub(last_day, days), last_day)
     source = F.when(is_filled(SOURCE), F.col(SOURCE)).otherwise(FILE_SOURCE)
     into_catalog = events.where(recent & F.col(TARGET).startswith(f"{catalog}."))

@@ -54,14 +54,16 @@ def latest_results(events: DataFrame) -> DataFrame:
 
 
 def monthly_results(events: DataFrame) -> DataFrame:
-    """Each rule's results summed per month and dataset, an absent count being 0."""
+    """Each rule's results summed per month and dataset. An absent count is 0; a sum beyond 64 bits is null."""
     month = F.trunc(F.col("event_time").cast("date"), "month").alias("month_start")
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("aprovadas", "reprovadas"))
+    counts = ("aprovadas", "reprovadas")
+    sums = (F.sum(F.coalesce(name, F.lit(0)).cast(WIDE_INTEGER)).alias(name) for name in counts)
     return (
         rule_results(events)
         .groupBy(month, "dataset", "regra")
         .agg(F.countDistinct("update_id").alias("updates"), *sums)
         .withColumn("pct_reprovado", _failure_rate())
+        .withColumns({name: F.col(name).try_cast("bigint") for name in counts})
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.errors import DestinationError, MissingInputError
-from varve.lake.catalog import LAYERS, TableSpec, quoted, register_table
+from varve.lake.catalog import LAYERS, TableSpec, quoted
 from varve.lake.lake import Lake
 from varve.lake.versions import VersionedTable
 from varve.operators.frames import literal_frame, union_all
@@ -48,8 +48,7 @@ def register_datasets(lake: Lake) -> list[Dataset]:
             continue
         options = _read_options(lake, dataset)
         schema = dataset_schema(lake.spark, dataset.path, options)
-        lake.create_layer(dataset.layer)
-        register_table(lake.spark, TableSpec(dataset.layer, dataset.table_name), dataset.path, schema, options)
+        lake.register(TableSpec(dataset.layer, dataset.table_name), dataset.path, schema, options)
     return datasets
 
 

@@ -1,14 +1,17 @@
 """A lake: one root folder with a folder per layer, and the event logs beside them."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from varve.errors import DataQualityError
 from varve.lake.catalog import TableSpec, quoted, register_table
 from varve.lake.partitions import COMPRESSION
 from varve.lake.versions import VersionedTable
 from varve.scratch import scratch_path
+from varve.sources.parquet import ONLY_PARQUET
 from varve.sources.storage import Storage
 from varve.sources.tables import read_table, table_path
 
@@ -52,13 +55,15 @@ class Lake:
     def expose(self, table: VersionedTable) -> None:
         """Register a published table's current version, with the documentation that was stored beside it."""
         version = table.version()
-        spec = TableSpec(**version.details["spec"])
-        self.create_layer(spec.layer)
-        register_table(self.spark, spec, table.location(version), version.schema)
+        self.register(TableSpec(**version.details["spec"]), table.location(version), version.schema)
 
-    def create_layer(self, layer: str) -> None:
-        """Create the layer's database. Its own folder holds no data, so dropping it cannot harm the lake."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION ?", args=[self.path("_catalog", layer)])
+    def register(
+        self, spec: TableSpec, location: str, schema: StructType, options: Mapping[str, str] = ONLY_PARQUET
+    ) -> None:
+        """Name the files in `location` for SQL. A layer's database has a folder apart, so it owns no data."""
+        folder = {"folder": self.path("_catalog", spec.layer)}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(spec.layer)} LOCATION :folder", args=folder)
+        register_table(self.spark, spec, location, schema, options)
 
     def append_log(self, name: str, events: DataFrame) -> None:
         """Add events to the log `name`, which is shaped like the input table of that name."""

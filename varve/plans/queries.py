@@ -16,7 +16,6 @@ from varve.flights.gold import build_fact, rated_legs, registered_airports
 from varve.flights.registries import Registries, one_airport_per_code, type_airports
 from varve.flights.silver import type_flights
 from varve.governance.documentation import audit_tables
-from varve.lake.discovery import register_datasets
 from varve.lake.export import export_json
 from varve.lake.lake import Lake
 from varve.lake.runs import Run
@@ -24,13 +23,13 @@ from varve.lake.sql import DEFAULT_ROW_CAP, run_query
 from varve.operators.frames import union_labelled
 from varve.plans import flight_updates, flights, quotes
 from varve.plans.quote_gates import run_with_gates
-from varve.quotes.bronze import latest_snapshot, stamp_lines
+from varve.quotes.bronze import latest_snapshot
 from varve.quotes.candles import CANDLE_KEY, CANDLE_VALUES, gold_candles
-from varve.quotes.datasets import bronze_dataset, gold_dataset, silver_dataset
+from varve.quotes.datasets import bronze_dataset, gold_dataset, register_gold, silver_dataset
 from varve.quotes.explorer import CandleWindow, look_up_candles
-from varve.quotes.queries import current_quotes
+from varve.quotes.inputs import current_quotes, delivered_lines
 from varve.quotes.raw import Delivery
-from varve.quotes.silver import BRONZE_FILE, QUOTE_COLUMNS
+from varve.quotes.silver import QUOTE_COLUMNS
 from varve.sources.tables import read_table
 
 WATCHLIST = (
@@ -48,11 +47,6 @@ LARGEST_CANDLES = """
 """
 
 
-def _quote_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of delivered lines standing in for stored Bronze."""
-    return stamp_lines(read_table(spark, data_dir, "quote_lines").withColumn(BRONZE_FILE, F.col("_metadata.file_path")))
-
-
 def _flight_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Registries]:
     return type_flights(read_table(spark, data_dir, "flight_legs")), Registries.from_tables(spark, data_dir)
 
@@ -80,14 +74,14 @@ def quotes_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def quotes_silver_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each year's newest load as typed quotes, one per ticker, day and market."""
     lake = lake or Lake.scratch(spark)
-    quotes.store_silver(lake, latest_snapshot(_quote_bronze(spark, data_dir)), Run.start())
+    quotes.store_silver(lake, latest_snapshot(delivered_lines(spark, data_dir)), Run.start())
     return silver_dataset(lake).read().select(*QUOTE_COLUMNS)
 
 
 def quotes_silver_reload(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Silver after all loads in turn: a good load replaces its years, and a refused one leaves them."""
     lake = lake or Lake.scratch(spark)
-    quotes.replay_loads(lake, _quote_bronze(spark, data_dir), Run.start())
+    quotes.replay_loads(lake, delivered_lines(spark, data_dir), Run.start())
     return silver_dataset(lake).read().select(*QUOTE_COLUMNS)
 
 
@@ -123,7 +117,7 @@ def lake_sql_query(
     """The capped answer to a read-only query on `gold.candles`; by default, the daily candles by volume."""
     lake = lake or Lake.scratch(spark)
     quotes.store_gold(lake, current_quotes(spark, data_dir), Run.start())
-    register_datasets(lake)
+    register_gold(lake)
     return run_query(spark, sql, parameters or {"timeframe": "1d"}, max_rows).rows
 
 

@@ -4,7 +4,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from varve.lake.catalog import TableSpec
 from varve.lake.lake import Lake
 from varve.lake.partitions import PartitionedDataset
 from varve.operators.frames import union_all
@@ -60,6 +62,14 @@ def read_newest_bronze(lake: Lake, years: Collection[int] | None = None) -> Data
     return union_all([newest, read(unlabelled)]) if unlabelled else newest
 
 
+def register_gold(lake: Lake) -> None:
+    """Expose the stored candles to SQL as `gold.candles`, by their declared schema and even if there are none."""
+    spec = TableSpec("gold", "candles", "Daily (1d) and monthly (1m) price candles of spot-market tickers.")
+    candles = gold_dataset(lake)
+    columns = sorted(StructType.fromDDL(candles.schema), key=lambda column: column.name in candles.partition_by)
+    lake.register(spec, candles.path, StructType(columns))
+
+
 def register_short_names(lake: Lake) -> None:
     """Expose the stored quotes to this session's SQL as `bronze`, `silver` and its alias `cotacoes`."""
     for name, dataset in (("bronze", bronze_dataset), ("silver", silver_dataset), ("cotacoes", silver_dataset)):

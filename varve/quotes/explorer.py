@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
 from varve.functions.text import all_of, matches_whole
+from varve.functions.times import date_literal
 from varve.lake.lake import Lake
 from varve.operators.compare import upsert
 from varve.operators.ranking import top_per_group
@@ -53,7 +54,7 @@ class CandleWindow:
         time = F.col("time")
         start, end = (date(self.year, 1, 1), date(self.year, 12, 31)) if self.year else (self.start, self.end)
         bounds = ((start, operator.ge), (end, operator.le), (self.before, operator.lt))
-        in_period = all_of(compare(time, day) for day, compare in bounds if day)
+        in_period = all_of(compare(time, date_literal(day)) for day, compare in bounds if day)
         return (F.col("timeframe") == self.timeframe.lower()) & in_period
 
 

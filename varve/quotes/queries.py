@@ -6,23 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.quotes import candles, explorer, history
-from varve.quotes.bronze import latest_snapshot, quality_counts, stamp_lines
+from varve.quotes.bronze import latest_snapshot, quality_counts
+from varve.quotes.inputs import current_quotes, delivered_lines
 from varve.quotes.raw import Delivery, raw_findings
-from varve.quotes.silver import silver_quotes
 from varve.quotes.years import file_year, missing_years
 from varve.sources.tables import read_table
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line in the shape of Bronze, without storing it."""
-    return stamp_lines(read_table(spark, data_dir, "quote_lines"))
-
-
-def current_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver quotes of each year's newest load, without storing them."""
-    return silver_quotes(latest_snapshot(delivered_lines(spark, data_dir)))
-
-
 def quotes_raw_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every structurally faulty line and every empty file, over all loads."""
     return raw_findings(Delivery.from_tables(spark, data_dir))

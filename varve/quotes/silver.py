@@ -44,7 +44,8 @@ def winning_quotes(bronze: DataFrame, within: Sequence[str] = ("year",)) -> Data
 def silver_quotes(snapshot: DataFrame) -> DataFrame:
     """The quotes of a snapshot. A year with any malformed trade is refused whole, so none is ever partial."""
     refused_years = snapshot.where(is_trade() & is_malformed()).select("year").distinct()
-    return winning_quotes(snapshot.join(F.broadcast(refused_years), "year", "left_anti")).select(*QUOTE_COLUMNS)
+    accepted = snapshot.drop(BRONZE_FILE).join(F.broadcast(refused_years), "year", "left_anti")
+    return winning_quotes(accepted).select(*QUOTE_COLUMNS)
 
 
 def market_summary(quotes: DataFrame, file_column: str) -> DataFrame:

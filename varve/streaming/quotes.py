@@ -3,7 +3,7 @@
 Unlike the batch load, which replaces a year whole, these upsert single quotes and never delete one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.lake.lake import Lake
@@ -55,14 +55,18 @@ class MonthlyCandleStream(QuoteStream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        month = F.trunc("data_pregao", "month")
-        touched = batch.withColumns(read_fields(["data_pregao"])).select(month).dropna().distinct()
-        months = [start for (start,) in touched.collect()]
-        years = {str(start.year) for start in months}
-        untouched = self.candles.read(years).where(~F.col("time").isin(months))
-        recomputed = _monthly(self._quotes.read(years).where(month.isin(months)))
+        days = batch.withColumns(read_fields(["data_pregao"]))
+        months = [month for (month,) in days.select(_month_number("data_pregao")).distinct().collect() if month]
+        years = {str(month // 100) for month in months}
+        untouched = self.candles.read(years).where(~_month_number("time").isin(months))
+        recomputed = _monthly(self._quotes.read(years).where(_month_number("data_pregao").isin(months)))
         self.candles.replace(batch_id, untouched.unionByName(recomputed), years)
 
 
+def _month_number(day: str) -> Column:
+    """The day's month as the number yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def _monthly(quotes: DataFrame) -> DataFrame:
     return roll_up(daily_candles(quotes), [MONTHLY]).drop("timeframe")
