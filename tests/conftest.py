@@ -43,3 +43,17 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 def lake(spark, tmp_path) -> Lake:
     # The name has characters that URIs, SQL text and path patterns each treat specially.
     return Lake(spark, str(tmp_path / "team's lake [1]+"))
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)

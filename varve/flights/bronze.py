@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from varve.errors import MissingInputError
 from varve.functions.delimited import Dialect
+from varve.functions.text import first_match
 from varve.operators.frames import union_labelled
 from varve.operators.lookup import lookup
 from varve.scratch import stage
-from varve.sources.csv_lines import CsvLayout, read_records
+from varve.sources.csv_lines import CsvFiles, CsvLayout
 from varve.sources.manifest import fingerprint_files, fingerprint_lines
 from varve.sources.storage import Storage, escape_glob
 from varve.sources.tables import read_table
@@ -114,13 +115,12 @@ class RegistryFile:
     layout: CsvLayout
     audit: tuple[str, ...] = tuple(_AUDIT_NAMES.values())
 
-    def lines(self, registries: DataFrame) -> DataFrame:
-        return split_lines(registries.where(F.col("file_name") == self.file_name), self.encoding)
+    def open(self, registries: DataFrame) -> CsvFiles:
+        return CsvFiles(split_lines(registries.where(F.col("file_name") == self.file_name), self.encoding), self.layout)
 
-    def rows(self, registries: DataFrame) -> DataFrame:
+    def rows(self, opened: CsvFiles) -> DataFrame:
         """The registry's records; none if the file is missing or lacks a header name."""
-        records = read_records(self.lines(registries), self.layout).withColumnsRenamed(_AUDIT_NAMES)
-        return records.select(*self.layout.columns.values(), *self.audit)
+        return bronze_rows(opened).select(*self.layout.columns.values(), *self.audit)
 
 
 AIRPORT_FILE = RegistryFile("aerodromos.csv", LATIN_1, AIRPORT_LAYOUT, audit=("_ingerido_em",))
@@ -128,14 +128,14 @@ NATIONAL_CARRIER_FILE = RegistryFile("empresas_nacionais.csv", UTF_8, CARRIER_LA
 FOREIGN_CARRIER_FILE = RegistryFile("empresas_estrangeiras.csv", UTF_8, CARRIER_LAYOUT)
 
 
-def flight_rows(lines: DataFrame) -> DataFrame:
-    """One all-text row per record of the flight files whose header is complete."""
-    return read_records(lines, FLIGHT_LAYOUT).withColumnsRenamed(_AUDIT_NAMES)
+def bronze_rows(files: CsvFiles) -> DataFrame:
+    """One all-text row, with audit columns, per record of the files whose header is complete."""
+    return files.records().withColumnsRenamed(_AUDIT_NAMES)
 
 
 def file_month() -> Column:
     """The month that a row's file was published for, as its name writes it; null if the name has none."""
-    return F.nullif(F.regexp_extract("_arquivo_origem", FILE_MONTH_PATTERN, 1), F.lit(""))
+    return first_match("_arquivo_origem", FILE_MONTH_PATTERN)
 
 
 def with_months_replaced(stored: DataFrame, landed: DataFrame) -> DataFrame:

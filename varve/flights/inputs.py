@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.flights.gold import build_fact, build_wide, rated_legs, registered_airports
 from varve.flights.registries import Registries
 from varve.flights.silver import type_flights
+from varve.operators.sizing import spread_if_compact
 from varve.sources.tables import read_table
 
 
@@ -16,7 +17,7 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_flights(bronze(spark, data_dir))
+    return type_flights(spread_if_compact(bronze(spark, data_dir)))
 
 
 def legs(spark: SparkSession, data_dir: str) -> DataFrame:

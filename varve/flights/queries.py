@@ -17,7 +17,7 @@ from varve.operators.frames import union_labelled
 from varve.operators.profile import describe_numeric, key_coverage, null_counts
 from varve.operators.ranking import preview
 from varve.scratch import scratch_path
-from varve.sources.csv_lines import check_headers
+from varve.sources.csv_lines import CsvFiles
 from varve.sources.tables import read_table
 
 STANDING_QUESTIONS = (
@@ -35,7 +35,7 @@ STANDING_QUESTIONS = (
 
 def flight_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed flight file has the twelve required columns, naming every absent one."""
-    return check_headers(read_table(spark, data_dir, "flight_csv_lines"), FLIGHT_LAYOUT)
+    return CsvFiles(read_table(spark, data_dir, "flight_csv_lines"), FLIGHT_LAYOUT).check()
 
 
 def rows_per_source_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,14 +19,14 @@ def type_flights(bronze: DataFrame) -> DataFrame:
 
     Times stay on each airport's local clock. One that cannot be read becomes null, and its row stays.
     """
-    typed = with_columns_once(bronze, {name: parse_wall_clock(F.col(name)) for name in TIMES})
-    times = (
-        column
-        for name in TIMES
-        for column in (name, F.col(name).cast("date").alias(f"{name}_data"), clock_time(F.col(name)).alias(f"{name}_hora"))
-    )
+    clocks = bronze.withColumns({f"{name}_hora": clock_time(F.col(name)) for name in TIMES})
+    typed = with_delays(with_columns_once(clocks, {name: parse_wall_clock(F.col(name)) for name in TIMES}))
+    times = []
+    for name in TIMES:
+        moment, clock = F.col(name), F.col(f"{name}_hora")
+        times += [moment, moment.cast("date").alias(f"{name}_data"), F.when(moment.isNotNull(), clock).alias(f"{name}_hora")]
     reason = F.nullif("codigo_justificativa", F.lit(ABSENT_REASON)).alias("codigo_justificativa")
-    return with_delays(typed).select(*CODES, *times, "situacao_voo", reason, *DELAYS, "_arquivo_origem", "_ingerido_em")
+    return typed.select(*CODES, *times, "situacao_voo", reason, *DELAYS, "_arquivo_origem", "_ingerido_em")
 
 
 def with_delays(typed: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Fields of delimited lines, for files whose column order is only known from each file's own header."""
+"""Fields of delimited lines, for files whose column order is only known from each file's own header.
+
+`from_csv` does not fit: it needs the number of fields beforehand, fails on a line with very many, and after
+a U+FFFF in one line hands the rest of that line to the following rows.
+"""
 
 import re
 from dataclasses import dataclass
@@ -6,9 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field in double quotes, in which a doubled quote is text. Possessive, so any length is safe.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -18,17 +19,21 @@ class Dialect:
     quoted: bool = True
 
     def split(self, line: Column) -> Column:
-        """The line's fields as written, quotes included. Broken quoting is read as plain text."""
+        """The untrimmed text of the line's fields. A field with broken quoting is kept as it is written."""
         separator = re.escape(self.separator)
         if not self.quoted:
             return F.split(line, separator)
-        field = f"({_QUOTED_FIELD}|[^{separator}]*+){separator}"
-        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field))
 
-    def value(self, field: Column) -> Column:
-        """A field's untrimmed text without its quoting; null if it is empty."""
-        if not self.quoted:
-            return F.when(field != "", field)
-        in_quotes = field.startswith('"') & field.endswith('"') & (field != '"')
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(in_quotes, inner).otherwise(field)
+        def fields(pattern: str) -> Column:
+            return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(pattern + separator))
+
+        # The quantifiers are possessive, so a field of any length is matched without recursion.
+        as_written = fields(f'("[^"]*+(?:""[^"]*+)*+"|[^{separator}]*+)')
+        # Most lines have no doubled quote. Then the pattern can leave the quotes out, and nothing remains to do.
+        without_quotes = fields(f'"?((?<=")[^"]*+(?="{separator})|(?<!")[^{separator}]*+)"?')
+        return F.when(line.contains('""'), F.transform(as_written, _unquote)).otherwise(without_quotes)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

@@ -6,16 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Expression = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Field:
-    """A slice of a record. `start` counts characters from 1; `parse` gives null for a malformed value."""
+    """A slice of a record, with `start` counting characters from 1. On a short record it is what is left of it.
+
+    `convert` types its text, which `is_valid` must accept first. They are apart so that a job that has
+    validated a load does not pay for it again when it converts.
+    """
 
     start: int
     length: int
-    parse: Callable[[Column], Column] | None = None
+    convert: Expression | None = None
+    is_valid: Expression | None = None
+
+    def text(self, record: str) -> Column:
+        return F.substring(record, self.start, self.length)
+
+    def value(self, text: Column) -> Column:
+        """The value of text that is known to be valid."""
+        return self.convert(text) if self.convert else text
 
-    def read(self, record: Column | str) -> Column:
-        """The field's value. On a short record the field is whatever is left of it."""
-        text = F.substring(record, self.start, self.length)
-        return self.parse(text) if self.parse else text
+    def value_or_null(self, text: Column) -> Column:
+        return F.when(self.is_valid(text), self.value(text)) if self.is_valid else self.value(text)

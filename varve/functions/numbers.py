@@ -15,10 +15,14 @@ INTEGER_PATTERN = r"[+-]?\d++"
 NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
 
-def parse_cents(text: Column) -> Column:
-    """Whole cents as an exact amount, or null unless the text is an integer with only spaces around."""
-    cents = F.when(matches_whole(text, f" *+{INTEGER_PATTERN} *+"), text.try_cast("bigint"))
-    return (cents * F.lit(Decimal("0.01"))).try_cast(MONEY)
+def is_cents(text: Column) -> Column:
+    """Whether the text is whole cents: an integer with only spaces around it."""
+    return matches_whole(text, f" *+{INTEGER_PATTERN} *+")
+
+
+def from_cents(text: Column) -> Column:
+    """Up to 18 digits of whole cents as an exact amount."""
+    return (text.try_cast("bigint") * F.lit(Decimal("0.01"))).cast(MONEY)
 
 
 def parse_decimal_comma(text: Column) -> Column:

@@ -33,6 +33,11 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def first_match(column: str, pattern: str) -> Column:
+    """What the pattern's one group captures where it first matches; null, not empty text, if it never does."""
+    return F.get(F.regexp_extract_all(column, F.lit(pattern)), 0)
+
+
 def strip_carriage_return(line: Column) -> Column:
     """The line without the one carriage return that a CRLF ending leaves behind."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -27,6 +27,10 @@ def parse_compact_date(text: Column) -> Column:
     return F.when(matches_whole(text, COMPACT_DATE_PATTERN), dashed.try_cast("date"))
 
 
+def is_compact_date(text: Column) -> Column:
+    return parse_compact_date(text).isNotNull()
+
+
 def date_literal(day: date | None) -> Column:
     """A date as a column; `lit` would pass it through the Julian calendar and fail on early years."""
     return F.lit(day and day.isoformat()).cast("date")
@@ -38,13 +42,14 @@ def wall_clock_literal(moment: datetime) -> Column:
 
 
 def clock_time(moment: Column) -> Column:
-    """The time of day as HH:mm."""
+    """The time of day as HH:mm, from a zoneless timestamp or, much cheaper, from its text."""
     return moment.cast("string").substr(12, 5)
 
 
 def folder_label(moment: Column) -> Column:
     """The time as yyyy-MM-dd_HH-mm-ss, which is safe in a path and sorts by time."""
-    return F.translate(moment.cast("string").substr(1, 19), " :", "_-")
+    seconds = moment.cast("string").substr(1, 19)
+    return F.replace(F.replace(seconds, F.lit(" "), F.lit("_")), F.lit(":"), F.lit("-"))
 
 
 def minutes_between(start: Column, end: Column) -> Column:

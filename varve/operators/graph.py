@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from varve.operators.frames import union_all
-from varve.operators.lookup import broadcast_if_small
+from varve.operators.sizing import broadcast_if_small
 from varve.scratch import checkpoint, stage
 
 # A pass rewrites everything reached so far, so it pays to follow several edges in each.

@@ -6,30 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.text import is_filled
-from varve.scratch import stage
+from varve.operators.sizing import fits_broadcast
 
-BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 16
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is known to be small, judged without running a job.
-
-    The size comes from the files behind the table. Spark reports an unknown size as a very large one.
-    """
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark the table for broadcast if it is known to be small; otherwise leave the join to a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Stage a table drawn from a large one, so that its real size decides on a broadcast, not its source's."""
-    return table if fits_broadcast(table) else stage(table)
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to `rows`.
 

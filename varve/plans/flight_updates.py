@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.flights.audits import rows_per_airport
-from varve.flights.bronze import FLIGHT_LAYOUT, file_month, flight_rows
+from varve.flights.bronze import file_month
 from varve.flights.registries import merge_airport_edition
 from varve.flights.tables import MERGED_AIRPORTS
 from varve.lake.lake import Lake
 from varve.lake.partitions import PartitionedDataset
-from varve.plans.flights import report_refused_files
+from varve.plans.flights import accept_flight_files
 from varve.scratch import checkpoint
 from varve.sources.tables import SCHEMAS
 
@@ -33,9 +33,8 @@ def merge_landed_months(lake: Lake, lines: DataFrame) -> DataFrame:
     Rows from a file without a month go to a folder for that file and landing, so they replace nothing else
     and merging them again does not repeat them.
     """
-    report_refused_files(lines, FLIGHT_LAYOUT)
     landing = F.sha2(F.concat_ws("@", "_arquivo_origem", F.col("_ingerido_em").cast("string")), 256)
-    _replace(lake, flight_rows(lines), without_month=F.concat(F.lit("none-"), landing))
+    _replace(lake, accept_flight_files(lines), without_month=F.concat(F.lit("none-"), landing))
     return monthly_flights(lake).read().drop(MONTH)
 
 

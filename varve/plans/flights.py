@@ -18,7 +18,7 @@ from varve.flights.bronze import (
     NATIONAL_CARRIER_FILE,
     Landing,
     RegistryFile,
-    flight_rows,
+    bronze_rows,
 )
 from varve.flights.contract import quarantined, rule_counts
 from varve.flights.gold import build_airport_dimension, build_fact, build_wide, distinct_legs, rated_legs
@@ -31,7 +31,8 @@ from varve.lake.lake import Lake
 from varve.lake.runs import Run
 from varve.operators.compare import reconcile_counts
 from varve.operators.frames import literal_frame
-from varve.sources.csv_lines import CsvLayout, check_headers
+from varve.operators.sizing import spread_if_compact
+from varve.sources.csv_lines import CsvFiles
 from varve.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -74,27 +75,29 @@ def run_all(lake: Lake, landing: Landing, run: Run, codes: DataFrame | None = No
 # Bronze
 
 
+def accept_flight_files(lines: DataFrame) -> DataFrame:
+    """The Bronze rows of all flight files with a complete header. Every other file is reported."""
+    files = CsvFiles(lines, FLIGHT_LAYOUT)
+    refused = files.check().where(~F.col("accepted")).select("file_name", "missing_columns")
+    for name, missing in refused.toLocalIterator():
+        log.warning("%s is not loaded: its header lacks %s.", name, missing)
+    return bronze_rows(files)
+
+
 def load_bronze_flights(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Publish the records of all flight files with a complete header, and report the other files."""
-    report_refused_files(lines, FLIGHT_LAYOUT)
-    return lake.publish(tables.BRONZE_FLIGHTS, flight_rows(lines))
+    return lake.publish(tables.BRONZE_FLIGHTS, accept_flight_files(lines))
 
 
 def load_bronze_registry(lake: Lake, table: TableSpec, file: RegistryFile, registries: DataFrame) -> DataFrame:
     """Publish one registry. A missing or refused file is reported and never wipes out a stored edition."""
-    header = check_headers(file.lines(registries), file.layout).select("accepted", "missing_columns").first()
+    opened = file.open(registries)
+    header = opened.check().select("accepted", "missing_columns").first()
     if not (header and header.accepted):
         problem = f"its header lacks {header.missing_columns}" if header else "it has not landed"
         log.warning("%s is not loaded: %s.", file.file_name, problem)
         if lake.table(table).numbers():
             return lake.read(table)
-    return lake.publish(table, file.rows(registries))
-
-
-def report_refused_files(lines: DataFrame, layout: CsvLayout) -> None:
-    refused = check_headers(lines, layout).where(~F.col("accepted")).select("file_name", "missing_columns")
-    for name, missing in refused.toLocalIterator():
-        log.warning("%s is not loaded: its header lacks %s.", name, missing)
+    return lake.publish(table, file.rows(opened))
 
 
 def load_manifest(lake: Lake, landing: Landing) -> DataFrame:
@@ -117,7 +120,7 @@ def load_silver(lake: Lake, bronze: BronzeTables, run: Run) -> tuple[DataFrame,
 
 
 def load_silver_flights(lake: Lake, bronze: DataFrame, run: Run) -> DataFrame:
-    return _mirror(lake, tables.SILVER_FLIGHTS, type_flights(bronze), [bronze], run)
+    return _mirror(lake, tables.SILVER_FLIGHTS, type_flights(spread_if_compact(bronze)), [bronze], run)
 
 
 def load_silver_airports(lake: Lake, bronze: DataFrame, run: Run) -> DataFrame:

@@ -10,11 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.flights import tables
+from varve.flights import inputs, tables
 from varve.flights.bronze import AIRPORT_FILE, FOREIGN_CARRIER_FILE, NATIONAL_CARRIER_FILE, Landing
 from varve.flights.gold import build_fact, rated_legs, registered_airports
 from varve.flights.registries import Registries, one_airport_per_code, type_airports
-from varve.flights.silver import type_flights
 from varve.governance.documentation import audit_tables
 from varve.lake.export import export_json
 from varve.lake.lake import Lake
@@ -48,7 +47,7 @@ LARGEST_CANDLES = """
 
 
 def _flight_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Registries]:
-    return type_flights(read_table(spark, data_dir, "flight_legs")), Registries.from_tables(spark, data_dir)
+    return inputs.silver(spark, data_dir), Registries.from_tables(spark, data_dir)
 
 
 # Quotes
@@ -164,20 +163,20 @@ def carriers_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None =
 def flights_month_replace(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Bronze flights after merging the landed files: a republished month is replaced, a new one added."""
     lake = lake or Lake.scratch(spark)
-    flight_updates.store_months(lake, read_table(spark, data_dir, "flight_legs"))
+    flight_updates.store_months(lake, inputs.bronze(spark, data_dir))
     return flight_updates.merge_landed_months(lake, read_table(spark, data_dir, "flight_csv_lines"))
 
 
 def airport_registry_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The airport registry upserted with its landed edition, and the flight rows that each change touches."""
-    editions = (read_table(spark, data_dir, "airports"), AIRPORT_FILE.rows(read_table(spark, data_dir, "registry_files")))
-    held, landed = (one_airport_per_code(type_airports(rows)) for rows in editions)
-    return flight_updates.merge_airports(lake or Lake.scratch(spark), held, landed, read_table(spark, data_dir, "flight_legs"))
+    landed = AIRPORT_FILE.rows(AIRPORT_FILE.open(read_table(spark, data_dir, "registry_files")))
+    editions = (one_airport_per_code(type_airports(rows)) for rows in (read_table(spark, data_dir, "airports"), landed))
+    return flight_updates.merge_airports(lake or Lake.scratch(spark), *editions, inputs.bronze(spark, data_dir))
 
 
 def flights_silver_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Exactly the Bronze flight rows, typed, with dates, clock times and delays."""
-    bronze = read_table(spark, data_dir, "flight_legs")
+    bronze = inputs.bronze(spark, data_dir)
     return flights.load_silver_flights(lake or Lake.scratch(spark), bronze, Run.start()).drop("_transformado_em")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from varve.functions.text import all_of, any_of, strip_carriage_return
 from varve.functions.times import folder_label
-from varve.operators.frames import with_columns_once
-from varve.quotes.records import ODD_LOT_MARKET, PRICES, QUOTE_KEY, is_trade, read_fields
+from varve.operators.sizing import spread_if_compact
+from varve.quotes.records import ODD_LOT_MARKET, PRICES, QUOTE_KEY, is_trade, with_lenient_fields
 from varve.quotes.years import file_year
 
 FAILING_COUNTS = ("invalid_keys", "invalid_prices", "invalid_price_ranges")
@@ -37,8 +37,10 @@ def first_snapshot(bronze: DataFrame) -> DataFrame:
 
 
 def _snapshot(bronze: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
-    one_per_year = bronze.groupBy("year").agg(choose("_ingested_at").alias("_ingested_at"))
-    return bronze.join(F.broadcast(one_per_year), ["year", "_ingested_at"])
+    chosen = choose("_ingested_at").alias("_ingested_at")
+    per_file = bronze.groupBy("_source_file").agg(chosen)
+    one_per_year = per_file.groupBy(file_year("_source_file").alias("year")).agg(chosen)
+    return spread_if_compact(bronze).join(F.broadcast(one_per_year), ["year", "_ingested_at"])
 
 
 def quality_counts(snapshot: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def quality_counts(snapshot: DataFrame) -> DataFrame:
         "invalid_price_ranges": F.col("preco_maximo") < F.col("preco_minimo"),
     }
     return (
-        with_columns_once(snapshot, read_fields([*QUOTE_KEY, *PRICES]))
+        with_lenient_fields(snapshot, [*QUOTE_KEY, *PRICES])
         .groupBy("year")
         .agg(*(F.count_if(is_trade() & check).alias(name) for name, check in checks.items()))
         .withColumn("passed", (F.col("total") > 0) & all_of(F.col(name) == 0 for name in FAILING_COUNTS))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from varve.operators.frames import with_columns_once
 from varve.operators.lookup import lookup
-from varve.quotes.records import AMOUNTS, QUOTE_KEY, is_malformed, is_trade, read_fields
+from varve.operators.sizing import spread_if_compact
+from varve.quotes.records import AMOUNTS, QUOTE_KEY, read_fields, well_formed_trades
 from varve.scratch import checkpoint, stage
 
 
@@ -68,10 +69,10 @@ def reload_changes(bronze: DataFrame) -> DataFrame:
     next. One aggregation then picks the winner of both sides, so each line is shuffled without a self-join.
     Malformed trades are skipped.
     """
-    trades = lookup(bronze.where(is_trade()), stage(_comparisons(bronze)), ["year", "_ingested_at"], "inner")
+    reloaded = lookup(spread_if_compact(bronze), stage(_comparisons(bronze)), ["year", "_ingested_at"], "inner")
     record = F.struct("_source_file", "content")
     sides = (
-        trades.where(~is_malformed())
+        well_formed_trades(reloaded)
         .withColumns(read_fields(QUOTE_KEY))
         .select("*", F.inline("comparisons"))
         .groupBy("year", "loaded_at", *QUOTE_KEY)

@@ -1,14 +1,15 @@
 """The fixed-width quote record."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.fixed_width import Field
-from varve.functions.numbers import parse_cents
+from varve.functions.numbers import from_cents, is_cents
 from varve.functions.text import any_of
-from varve.functions.times import parse_compact_date
+from varve.functions.times import is_compact_date, parse_compact_date
+from varve.operators.frames import with_columns_once
 
 # The file format: bytes per record, record types, and the market codes that the jobs tell apart.
 RECORD_BYTES = 245
@@ -17,14 +18,14 @@ SPOT_MARKET, ODD_LOT_MARKET = "010", "020"
 
 # The fields of a trade, by first character and length. `preco_fechamento` is the day's last trade.
 LAYOUT = {
-    "data_pregao": Field(3, 8, parse_compact_date),
+    "data_pregao": Field(3, 8, parse_compact_date, is_compact_date),
     "ticker": Field(13, 12, F.trim),
     "tipo_mercado": Field(25, 3),
-    "preco_abertura": Field(57, 13, parse_cents),
-    "preco_maximo": Field(70, 13, parse_cents),
-    "preco_minimo": Field(83, 13, parse_cents),
-    "preco_fechamento": Field(109, 13, parse_cents),
-    "volume_total": Field(171, 18, parse_cents),
+    "preco_abertura": Field(57, 13, from_cents, is_cents),
+    "preco_maximo": Field(70, 13, from_cents, is_cents),
+    "preco_minimo": Field(83, 13, from_cents, is_cents),
+    "preco_fechamento": Field(109, 13, from_cents, is_cents),
+    "volume_total": Field(171, 18, from_cents, is_cents),
 }
 
 QUOTE_KEY = ("ticker", "data_pregao", "tipo_mercado")
@@ -32,15 +33,26 @@ PRICES = ("preco_abertura", "preco_maximo", "preco_minimo", "preco_fechamento")
 AMOUNTS = (*PRICES, "volume_total")
 
 
-def read_fields(names: Iterable[str], record: str = "content") -> dict[str, Column]:
-    """The named fields of the line in the column `record`; a malformed date or amount is null."""
-    return {name: LAYOUT[name].read(record) for name in names}
-
-
 def is_trade() -> Column:
     return F.col("content").startswith(TRADE)
 
 
-def is_malformed() -> Column:
-    """Whether the trade's date or any of its amounts cannot be read."""
-    return any_of(value.isNull() for value in read_fields(["data_pregao", *AMOUNTS]).values())
+def flag_malformed(lines: DataFrame) -> DataFrame:
+    """Add `malformed`: whether the line is a trade with a date or an amount that cannot be read."""
+    faults = (~field.is_valid(field.text("content")) for field in LAYOUT.values() if field.is_valid)
+    return with_columns_once(lines, {"malformed": is_trade() & any_of(faults)})
+
+
+def well_formed_trades(lines: DataFrame) -> DataFrame:
+    return flag_malformed(lines.where(is_trade())).where(~F.col("malformed")).drop("malformed")
+
+
+def read_fields(names: Sequence[str], record: str = "content") -> dict[str, Column]:
+    """The named fields of the well-formed trade in the column `record`."""
+    return {name: LAYOUT[name].value(LAYOUT[name].text(record)) for name in names}
+
+
+def with_lenient_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named fields to lines of any quality; a malformed date or amount is null."""
+    sliced = lines.withColumns({name: LAYOUT[name].text("content") for name in names})
+    return with_columns_once(sliced, {name: LAYOUT[name].value_or_null(F.col(name)) for name in names})

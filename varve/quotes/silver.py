@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.operators.dedup import keep_greatest
 from varve.operators.frames import with_columns_once
-from varve.quotes.records import AMOUNTS, QUOTE_KEY, is_malformed, is_trade, read_fields
+from varve.quotes.records import AMOUNTS, QUOTE_KEY, flag_malformed, is_trade, read_fields
 
 QUOTE_COLUMNS = ("year", *QUOTE_KEY, *AMOUNTS, "entity_id", "_bronze_ingested_at", "_raw_source_file")
 
@@ -21,9 +21,8 @@ BRONZE_FILE = "_bronze_source_file"
 
 def trade_counts(bronze: DataFrame) -> DataFrame:
     """Per year and load: its `trades`, and how many of them are `malformed`."""
-    return bronze.groupBy("year", "_ingested_at").agg(
-        F.count_if(is_trade()).alias("trades"), F.count_if(is_trade() & is_malformed()).alias("malformed")
-    )
+    loads = flag_malformed(bronze).groupBy("year", "_ingested_at")
+    return loads.agg(F.count_if(is_trade()).alias("trades"), F.count_if("malformed").alias("malformed"))
 
 
 def winning_quotes(bronze: DataFrame, within: Sequence[str] = ("year",)) -> DataFrame:
@@ -33,7 +32,7 @@ def winning_quotes(bronze: DataFrame, within: Sequence[str] = ("year",)) -> Data
     """
     carried = [name for name in bronze.columns if name in (*PRECEDENCE, BRONZE_FILE)]
     keyed = bronze.where(is_trade()).select(*carried).withColumns(read_fields(QUOTE_KEY))
-    winners = keep_greatest(keyed, [*within, *QUOTE_KEY], [name for name in PRECEDENCE if name not in within])
+    winners = keep_greatest(keyed, [*QUOTE_KEY, *within], [name for name in PRECEDENCE if name not in within])
     return (
         with_columns_once(winners, read_fields(AMOUNTS))
         .withColumn("entity_id", F.concat_ws("|", *(F.col(name).cast("string") for name in QUOTE_KEY)))
@@ -43,7 +42,7 @@ def winning_quotes(bronze: DataFrame, within: Sequence[str] = ("year",)) -> Data
 
 def silver_quotes(snapshot: DataFrame) -> DataFrame:
     """The quotes of a snapshot. A year with any malformed trade is refused whole, so none is ever partial."""
-    refused_years = snapshot.where(is_trade() & is_malformed()).select("year").distinct()
+    refused_years = flag_malformed(snapshot).where("malformed").select("year").distinct()
     accepted = snapshot.drop(BRONZE_FILE).join(F.broadcast(refused_years), "year", "left_anti")
     return winning_quotes(accepted).select(*QUOTE_COLUMNS)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError, MissingInputError
+from varve.functions.text import first_match
 from varve.operators.frames import union_labelled
 from varve.scratch import checkpoint
 
@@ -20,7 +21,7 @@ LAST_YEAR = 9999
 
 def file_year(source_file: str) -> Column:
     """The year in a file's name, or null. Neither the folder nor the records decide it."""
-    return F.nullif(F.regexp_extract(source_file, FILE_YEAR_PATTERN, 1), F.lit("")).cast("int")
+    return first_match(source_file, FILE_YEAR_PATTERN).cast("int")
 
 
 def year_range(first: int, last: int) -> range:

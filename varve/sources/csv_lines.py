@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from varve.functions.delimited import Dialect
 from varve.functions.text import strip_carriage_return
 from varve.operators.frames import with_columns_once
-from varve.operators.lookup import lookup, measured
+from varve.operators.lookup import lookup
+from varve.operators.sizing import measured, spread_if_compact
 
 
 @dataclass(frozen=True)
@@ -26,41 +27,43 @@ class CsvLayout:
     header_line: int = 2
 
 
-def check_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file: whether it is `accepted`, its `missing_columns`, and how many `records` it holds."""
-    files = lines.groupBy("file_name").agg(F.count_if(_is_record(layout)).alias("records"))
-    absent = (
-        F.when(F.coalesce(F.get("positions", index), F.lit(-1)) < 0, name) for index, name in enumerate(layout.columns)
-    )
-    return (
-        files.join(_header_positions(lines, layout), "file_name", "left")
-        .withColumn("missing_columns", F.concat_ws(" | ", *absent))
-        .select("file_name", (F.col("missing_columns") == "").alias("accepted"), "missing_columns", "records")
-    )
-
-
-def read_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The layout's columns as text, with `file_name` and `landed_at`. A file that lacks one gives no rows."""
-    accepted = measured(_header_positions(lines, layout).where(F.array_min("positions") >= 0))
-    records = lookup(lines.where(_is_record(layout)), accepted, "file_name", "inner")
-    values = (
-        layout.dialect.value(F.get("fields", F.get("positions", index))).alias(name)
-        for index, name in enumerate(layout.columns.values())
-    )
-    return with_columns_once(records, {"fields": _fields(layout)}).select(*values, "file_name", "landed_at")
-
-
-def _fields(layout: CsvLayout) -> Column:
-    return layout.dialect.split(strip_carriage_return(F.col("content")))
-
-
-def _is_record(layout: CsvLayout) -> Column:
-    return (F.col("line_no") > layout.header_line) & ~F.col("content").isin("", "\r")
-
-
-def _header_positions(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file with a header: where each required name first stands, from 0, or -1."""
-    headers = lines.where(F.col("line_no") == layout.header_line)
-    names = headers.select("file_name", F.transform(_fields(layout), layout.dialect.value).alias("names"))
-    positions = F.transform(F.lit(list(layout.columns)), lambda name: F.array_position("names", name).cast("int") - 1)
-    return names.select("file_name", positions.alias("positions"))
+class CsvFiles:
+    """The files that `lines` hold."""
+
+    def __init__(self, lines: DataFrame, layout: CsvLayout):
+        self._lines = lines
+        self._layout = layout
+        self._required = F.lit(list(layout.columns))
+        # Where each required name first stands in a file's header, from 0, or -1.
+        positions = F.transform(self._required, lambda name: F.array_position("fields", name).cast("int") - 1)
+        headers = self._with_fields(lines.where(F.col("line_no") == layout.header_line))
+        self._headers = measured(headers.select("file_name", positions.alias("positions")))
+
+    def check(self) -> DataFrame:
+        """Per file: whether it is `accepted`, its `missing_columns`, and how many `records` it holds."""
+        files = self._lines.groupBy("file_name").agg(F.count_if(self._is_record()).alias("records"))
+        absent = F.filter(self._required, lambda _, index: F.coalesce(F.get("positions", index), F.lit(-1)) < 0)
+        return (
+            files.join(self._headers, "file_name", "left")
+            .withColumn("missing_columns", F.array_join(absent, " | "))
+            .select("file_name", (F.col("missing_columns") == "").alias("accepted"), "missing_columns", "records")
+        )
+
+    def records(self) -> DataFrame:
+        """The layout's columns, null where empty or absent, with `file_name` and `landed_at`.
+
+        A file whose header lacks one of them gives no rows.
+        """
+        names = self._layout.columns.values()
+        lines = spread_if_compact(self._lines).where(self._is_record())
+        accepted = lookup(lines, self._headers.where(F.array_min("positions") >= 0), "file_name", "inner")
+        picks = {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(names)}
+        values = (F.nullif(name, F.lit("")).alias(name) for name in names)
+        return with_columns_once(self._with_fields(accepted), picks).select(*values, "file_name", "landed_at")
+
+    def _is_record(self) -> Column:
+        return (F.col("line_no") > self._layout.header_line) & ~F.col("content").isin("", "\r")
+
+    def _with_fields(self, lines: DataFrame) -> DataFrame:
+        stripped = lines.withColumn("content", strip_carriage_return(F.col("content")))
+        return with_columns_once(stripped, {"fields": self._layout.dialect.split(F.col("content"))})

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varve.operators.lookup import lookup, measured
+from varve.operators.lookup import lookup
+from varve.operators.sizing import measured
 from varve.scratch import stage
 from varve.sources.storage import escape_glob
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from varve.lake.lake import Lake
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import MONTHLY, daily_candles, roll_up
-from varve.quotes.records import is_malformed, is_trade, read_fields
+from varve.quotes.records import flag_malformed, is_trade, read_fields, well_formed_trades
 from varve.quotes.silver import BRONZE_LINEAGE, PRECEDENCE, QUOTE_COLUMNS, winning_quotes
 from varve.streaming.job import StreamJob
 
@@ -29,10 +29,10 @@ class QuoteStream(StreamJob):
         self._quotes = self._table("quotes", winning_quotes(self.stream, within=()).schema, F.year("data_pregao"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(batch_id, batch.where(is_malformed()))
+        self.quarantine.append(batch_id, flag_malformed(batch).where("malformed"))
         years = self._quotes.stored_parts_of(batch.withColumns(read_fields(["data_pregao"])))
         stored = self._quotes.read(years).withColumnsRenamed({new: old for old, new in BRONZE_LINEAGE.items()})
-        contenders = batch.where(~is_malformed()).select(*PRECEDENCE).unionByName(stored.select(*PRECEDENCE))
+        contenders = well_formed_trades(batch).select(*PRECEDENCE).unionByName(stored.select(*PRECEDENCE))
         self._quotes.replace(batch_id, winning_quotes(contenders, within=()), years)
 
     def quotes(self) -> DataFrame:
