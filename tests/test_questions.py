@@ -42,7 +42,7 @@ def test_how_questions_are_read(question, tables):
 
 def test_a_question_can_narrow_the_scope_and_the_length():
     (reading,) = interpret("Top 3 international routes by cancellations")
-    assert (reading.only, reading.length) == ((("escopo_voo", "Internacional"),), 3)
+    assert (reading.filters, reading.length) == (("international",), 3)
 
 
 @pytest.fixture(scope="module")

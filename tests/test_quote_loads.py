@@ -32,6 +32,11 @@ def typed(spark, *records: str):
     return winning_quotes(stamp_lines(table(spark, "quote_lines", quote_file(2024, FIRST_LOAD, *records))))
 
 
+def store_without_load_folders(lake, files) -> None:
+    lines = stamp_lines(delivery(lake.spark, *files).lines).drop("year", "_ingested_date")
+    lines.write.parquet(f"{bronze_dataset(lake).path}/year=2024")
+
+
 def parquet_files(dataset) -> list[Path]:
     return sorted(Path(dataset.path.removeprefix("file:")).rglob("*.parquet"))
 
@@ -52,14 +57,13 @@ def test_a_new_load_adds_a_snapshot_and_only_the_newest_is_opened(spark, lake):
     assert all("year=2024/_ingested_date=2025-03-09_02-30-00" in path for path in newest.inputFiles())
 
 
-def test_a_year_without_load_folders_is_read_whole_and_its_latest_record_wins(spark, lake):
+def test_a_year_without_load_folders_is_read_whole_and_its_latest_record_wins(lake):
     files = (
         quote_file(2024, FIRST_LOAD, trade(prices=(1, 9999, 1, 9999)), trade("ONLY3"), suffix="_Z_OLD"),
         quote_file(2024, SECOND_LOAD, trade(prices=(1, 9999, 1, 7000))),
         quote_file(2024, SECOND_LOAD, trade(prices=(1, 9999, 1, 5678), volume=123456), suffix="_Z"),
     )
-    lines = stamp_lines(delivery(spark, *files).lines).drop("year", "_ingested_date")
-    lines.write.parquet(f"{bronze_dataset(lake).path}/year=2024")
+    store_without_load_folders(lake, files)
     assert quotes.load_silver(lake, RUN) == {}
 
     only, quote = silver_dataset(lake).read().orderBy("ticker").collect()
@@ -70,9 +74,10 @@ def test_a_year_without_load_folders_is_read_whole_and_its_latest_record_wins(sp
     assert "/bronze/cotacoes/year=2024/" in quote["_bronze_source_file"]
 
 
-def test_a_malformed_trade_in_any_load_refuses_a_year_that_is_read_whole(spark, lake):
+def test_a_malformed_trade_in_any_load_refuses_a_year_that_is_read_whole(lake):
     files = (quote_file(2024, FIRST_LOAD, trade("BAD3", volume="?")), quote_file(2024, SECOND_LOAD, trade()))
-    assert list(quotes.store_silver(lake, stamp_lines(delivery(spark, *files).lines), RUN)) == [2024]
+    store_without_load_folders(lake, files)
+    assert list(quotes.load_silver(lake, RUN)) == [2024]
     assert silver_dataset(lake).read().count() == 0
 
 
@@ -86,7 +91,7 @@ def test_a_refused_year_keeps_its_rows_while_others_are_replaced(spark, lake, ca
     for files in (first, second):
         quotes.load_bronze(lake, delivery(spark, *files).lines, RUN)
         refused = quotes.load_silver(lake, RUN)
-    assert refused == {2023: "1 trades have a malformed date or amount", 2024: "no trades"}
+    assert refused == {2023: "trades with a malformed date or amount: 1", 2024: "no trades"}
     assert "refuses year 2023" in caplog.text
     stored = dict(rows_of(silver_dataset(lake).read(), "year", "ticker"))
     assert stored == {2021: "OLD3", 2022: "NEW3", 2023: "OLD3", 2024: "OLD3"}
@@ -176,9 +181,9 @@ def test_each_gate_stops_its_year_alone_and_gold_waits(spark, lake):
     )
     assert rows_of(run_with_gates(lake, delivery(spark, *files), RUN, 2020, 2024)) == [
         (2020, "missing", "no file was delivered", 0, 0, False),
-        (2021, "raw_failed", "1 findings, the first being bad_width at ano=2021/COTAHIST_A2021.TXT:2", 0, 0, False),
+        (2021, "raw_failed", "bad_width at ano=2021/COTAHIST_A2021.TXT:2, the first of 1", 0, 0, False),
         (2022, "bronze_failed", "1 invalid_keys, 1 invalid_prices, 1 invalid_price_ranges", 3, 0, False),
-        (2023, "silver_failed", "1 trades have a malformed date or amount", 1, 0, False),
+        (2023, "silver_failed", "trades with a malformed date or amount: 1", 1, 0, False),
         (2024, "loaded", None, 3, 2, False),
     ]
     assert [entry.name for entry in lake.storage.children(bronze_dataset(lake).path)] == [

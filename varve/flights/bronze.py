@@ -75,10 +75,14 @@ _AUDIT_NAMES = {"file_name": "_arquivo_origem", "landed_at": "_ingerido_em"}
 
 @dataclass(frozen=True)
 class Landing:
-    """Newly landed files: the `lines` of the flight files, and the `registries` as whole files."""
+    """Newly landed files: the `lines` of the flight files, and the `registries` as whole files.
+
+    Where the flight files themselves are at hand they are in `flight_files`, and give the exact checksums.
+    """
 
     lines: DataFrame
     registries: DataFrame
+    flight_files: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -90,20 +94,22 @@ class Landing:
 
         `renames` gives the standard name of any registry file that lands under another.
         """
-        flights, registries = (
+        flight_paths, registry_paths = (
             [entry.path for entry in Storage(spark).glob(f"{escape_glob(landing_dir)}/{folder}/*.csv")]
             for folder in (FLIGHT_FOLDER, REGISTRY_FOLDER)
         )
-        if not flights:
+        if not flight_paths:
             raise MissingInputError(f"There are no flight files in {landing_dir}/{FLIGHT_FOLDER}.")
-        lines = read_lines(spark, flights).withColumn("file_name", F.substring_index("path", "/", -1))
-        whole = read_whole_files(spark, registries)
-        return cls(lines.drop("path"), whole.replace(dict(renames), subset="file_name") if renames else whole)
+        lines = read_lines(spark, flight_paths).withColumn("file_name", F.substring_index("path", "/", -1))
+        registries = read_whole_files(spark, registry_paths)
+        if renames:
+            registries = registries.replace(dict(renames), subset="file_name")
+        return cls(lines.drop("path"), registries, read_whole_files(spark, flight_paths))
 
     def manifest(self) -> DataFrame:
         """Every file with its `dataset`, size and checksum."""
-        files = {FLIGHT_FOLDER: fingerprint_lines(self.lines), REGISTRY_FOLDER: fingerprint_files(self.registries)}
-        return union_labelled(files, "dataset")
+        flights = fingerprint_lines(self.lines) if self.flight_files is None else fingerprint_files(self.flight_files)
+        return union_labelled({FLIGHT_FOLDER: flights, REGISTRY_FOLDER: fingerprint_files(self.registries)}, "dataset")
 
 
 @dataclass(frozen=True)

@@ -1,211 +1,87 @@
-"""Business questions in plain Portuguese or English, answered from the wide table.
+"""Answers to plain-language questions, from the wide table and with the measures that the reports use."""
 
-A question is matched against a small business vocabulary, which picks a grouping, one of the shared measures
-and a direction. No SQL is generated, so an answer cannot misdefine a measure or forget a volume floor. Every
-answer says how its question was read, and a question outside the vocabulary is reported rather than guessed at.
-"""
+from collections.abc import Callable, Sequence
 
-import re
-import unicodedata
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.flights.gold import DOMESTIC, HOME, INTERNATIONAL
-from varve.flights.measures import (
-    AIRPORT_FLOOR,
-    CARRIER_FLOOR,
-    NO_FLOOR,
-    ROUTE_FLOOR,
-    SCOPE_FLOOR,
-    VolumeFloor,
-    delay_metrics,
-)
+from varve.flights.measures import delay_metrics
+from varve.flights.vocabulary import GAP, GROUPINGS, Reading, interpret
 from varve.functions.text import all_of
 from varve.operators.frames import literal_frame
-from varve.operators.ranking import top_per_group
 from varve.scratch import checkpoint
 
-RANKING_LENGTH = 10
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """`words` name it in a question. Groupings with a floor are rankings; the others are listed whole."""
-
-    words: str
-    columns: tuple[str, ...]
-    floor: VolumeFloor = NO_FLOOR
-    only: tuple[tuple[str, str], ...] = ()
-
-
-# The vocabulary, as patterns on lower-case text without accents. Earlier entries take precedence.
-GROUPINGS = {
-    "destination": Grouping(
-        r"(aeroportos? de )?destinos?|destinations?( airports?)?",
-        ("nome_aeroporto_destino", "municipio_destino", "uf_destino"),
-        AIRPORT_FLOOR,
-        (("pais_destino", HOME),),
-    ),
-    "airport": Grouping(
-        r"aeroportos?|airports?",
-        ("nome_aeroporto_origem", "municipio_origem", "uf_origem"),
-        AIRPORT_FLOOR,
-        (("pais_origem", HOME),),
-    ),
-    "route": Grouping(r"rotas?|routes?", ("rota_municipios", "rota_icao"), ROUTE_FLOOR),
-    "carrier": Grouping(r"companhias?|empresas?|airlines?|carriers?", ("nome_companhia",), CARRIER_FLOOR),
-    "line_type": Grouping(r"tipos? de linha|line types?", ("descricao_tipo_linha",)),
-    "weekday": Grouping(r"dias? da semana|weekdays?|days? of the week", ("dia_semana",)),
-    "hour": Grouping(r"horas?|ao longo do dia|hours?|time of day|(over|through\w*) the day", ("hora_partida_prevista",)),
-    "month": Grouping(r"mes|meses|mensal|months?|monthly", ("mes_referencia",)),
-    "scope": Grouping(r"escopos?|scopes?", ("escopo_voo",)),
-    "all": Grouping(r"no geral|overall", ()),
-}
-MEASURE_WORDS = {
-    "diferenca_min": r"diferenca|difference|gap",
-    "recuperados_medio_min": r"recuper\w*|recover\w*|ma(ke|kes|de) up",
-    "pct_pontuais": r"pontua\w*|punctual\w*|on time",
-    "pct_cancelados": r"cancel\w*",
-    "atraso_chegada_min": r"atrasos? (medios? )?(de|na) chegada|arrival delays?",
-    "atraso_medio_min": r"atrasos? medios?|minutos|(mean|average) (departure )?delays?|minutes",
-    "pct_atrasados": r"atras\w*|delay\w*|late",
-    "voos": r"quantos voos|(mais|menos) voos|movimentad\w*|how many flights|(most|fewest) flights|busiest",
+FILTERS: dict[str, Callable[[], Column]] = {
+    "home origin": lambda: F.col("pais_origem") == HOME,
+    "home destination": lambda: F.col("pais_destino") == HOME,
+    "domestic": lambda: F.col("escopo_voo") == DOMESTIC,
+    "international": lambda: F.col("escopo_voo") == INTERNATIONAL,
+    "recovery known": lambda: F.col("minutos_recuperados").isNotNull(),
 }
-SCOPE_WORDS = {DOMESTIC: r"domestic\w*|naciona\w*", INTERNATIONAL: r"interna[ct]iona\w*"}
-LOW_WORDS = r"menor\w*|menos|nao|least|lowest|fewest|smallest|not"
-BEST_WORDS, WORST_WORDS = r"melhor\w*|best", r"pior\w*|worst"
-HIGHER_IS_BETTER = ("recuperados_medio_min", "pct_pontuais", "voos")
-
-# Words about delay and volume also occur in questions on other measures, so they count only on their own.
-_FALLBACK_MEASURES = ("atraso_chegada_min", "atraso_medio_min", "pct_atrasados", "voos")
-
-
-@dataclass(frozen=True)
-class Reading:
-    """One table that a question asks for. `only` lists the (column, value) pairs that its legs must have."""
-
-    grouping: str
-    measure: str
-    ascending: bool
-    only: tuple[tuple[str, str], ...]
-    length: int | None
-
-    @property
-    def cut(self) -> tuple:
-        """Which legs it groups, and how. Readings with the same cut share their aggregation."""
-        return GROUPINGS[self.grouping].columns, self.only
-
-    @property
-    def floor(self) -> VolumeFloor:
-        floor = GROUPINGS[self.grouping].floor
-        return SCOPE_FLOOR if self.measure == "diferenca_min" and floor != NO_FLOOR else floor
-
-
-def interpret(question: str) -> list[Reading]:
-    """The tables that a question asks for. A follow-up clause that names no measure keeps the one before."""
-    text = unicodedata.normalize("NFKD", question.lower()).encode("ascii", "ignore").decode()
-    readings, measures = [], {}
-    for clause in filter(str.strip, re.split(r"[?;]|, (?:e|and) ", text)):
-        scopes = list(_mentions(SCOPE_WORDS, clause))
-        groupings = list(_mentions({name: grouping.words for name, grouping in GROUPINGS.items()}, clause))
-        named = _measures_in(clause)
-        if not (named or groupings):
-            continue
-        measures = named or {measure: _is_ascending(measure, clause) for measure in measures}
-        count = re.search(r"\b(?:top|os|as|the) ([1-9]\d{0,2})\b", clause)
-        for name in groupings or ["scope" if len(scopes) > 1 else "all"]:
-            grouping = GROUPINGS[name]
-            only = grouping.only + ((("escopo_voo", scopes[0]),) if len(scopes) == 1 else ())
-            length = int(count[1]) if count else (None if grouping.floor == NO_FLOOR else RANKING_LENGTH)
-            readings += [Reading(name, measure, ascending, only, length) for measure, ascending in measures.items()]
-        if len(scopes) > 1:
-            measures = {"diferenca_min": False}
-    return list(dict.fromkeys(readings))
-
-
-def _mentions(vocabulary: dict[str, str], text: str) -> list[str]:
-    """The vocabulary's entries that occur in the text, in the text's order. Words count for one entry only."""
-    found = {}
-    for name, words in vocabulary.items():
-        if match := re.search(rf"\b({words})\b", text):
-            found[name] = match.start()
-            text = text.replace(match[0], " " * len(match[0]))
-    return sorted(found, key=found.get)
-
-
-def _measures_in(clause: str) -> dict[str, bool]:
-    """The measures that a clause names, each with whether its lowest values are wanted first."""
-    measures = {}
-    for part in re.split(r"\b(?:e|and)\b", clause):
-        named = _mentions(MEASURE_WORDS, part)
-        specific = [name for name in named if name not in _FALLBACK_MEASURES]
-        for name in specific or [name for name in _FALLBACK_MEASURES if name in named][:1]:
-            measures[name] = _is_ascending(name, part)
-    return measures
-
-
-def _is_ascending(measure: str, text: str) -> bool:
-    toward_low = WORST_WORDS if measure in HIGHER_IS_BETTER else BEST_WORDS
-    return bool(re.search(rf"\b({LOW_WORDS}|{toward_low})\b", text))
+
+# A cut is the columns that legs are grouped by and the filters they must pass.
+Cut = tuple[tuple[str, ...], tuple[str, ...]]
+_ALL_LEGS: Cut = ((), ())
+
+_TABLE = ["question_no", "table_no"]
+_HOW_READ = ["grouping", "measure", "filters", "min_flights"]
+_RANKED = ["posicao", "label", "voos", "value"]
+_REQUESTS = """question_no int, table_no int, cut int, grouping string, measure string, filters string,
+    min_flights bigint, ascending boolean, length int"""
 
 
 def answer_questions(wide: DataFrame, questions: Sequence[str]) -> DataFrame:
     """Answer all questions in one pass over the wide table: a row per question, table and ranked `label`.
 
-    A question that was not understood, or that no group is busy enough for, has one row without a label.
+    Each row says how its question was read. A question that was not understood, or for which no group is busy
+    enough, has one row without a label.
     """
-    asked = [(number, text, interpret(text)) for number, text in enumerate(questions, 1)]
-    readings = [reading for *_, found in asked for reading in found]
-    everything = ((), ())
-    cuts = list(dict.fromkeys([everything, *(reading.cut for reading in readings)]))
-    measures = list(dict.fromkeys(["voos", "voos_domesticos", "voos_internacionais", *(r.measure for r in readings)]))
-
-    memberships = F.array(*(_membership(number, *cut) for number, cut in enumerate(cuts)))
-    members = wide.select("*", F.inline(memberships)).where(F.col("cut").isNotNull())
-    groups = checkpoint(delay_metrics(members, ["cut", "label"], measures))
-    all_legs = sum(row.voos for row in groups.where(F.col("cut") == cuts.index(everything)).collect())
-
-    requests = literal_frame(
-        wide.sparkSession,
-        [
-            (number, table, r.grouping, r.measure, r.ascending, r.length, r.floor.minimum(all_legs), cuts.index(r.cut))
-            + (", ".join(f"{column} = {value}" for column, value in r.only),)
-            for number, _, found in asked
-            for table, r in enumerate(found, 1)
-        ],
-        """question_no int, table_no int, grouping string, measure string, ascending boolean, length int,
-        min_flights bigint, cut int, legs_with string""",
-    )
-    longest = max((reading.length or 2**31 - 1 for reading in readings), default=0)
-    texts = literal_frame(wide.sparkSession, [entry[:2] for entry in asked], "question_no int, question string")
+    spark = wide.sparkSession
+    readings = {
+        (question_no, table_no): reading
+        for question_no, question in enumerate(questions, 1)
+        for table_no, reading in enumerate(interpret(question), 1)
+    }
+    cuts = list(dict.fromkeys([_ALL_LEGS, *map(_cut, readings.values())]))
+    volumes = {"voos", "voos_domesticos", "voos_internacionais"}
+    measures = sorted(volumes | {reading.measure for reading in readings.values()})
+
+    members = wide.select("*", F.inline(F.array(*(_membership(number, cut) for number, cut in enumerate(cuts)))))
+    groups = checkpoint(delay_metrics(members, ["cut", "label"], measures, where=F.col("cut").isNotNull()))
+    all_legs = sum(row.voos for row in groups.where(F.col("cut") == cuts.index(_ALL_LEGS)).collect())
+
+    def request(reading: Reading) -> tuple:
+        how_read = (reading.grouping, reading.measure, ", ".join(reading.filters), reading.floor.minimum(all_legs))
+        return (cuts.index(_cut(reading)), *how_read, reading.ascending, reading.length)
+
+    requests = literal_frame(spark, [(*table, *request(reading)) for table, reading in readings.items()], _REQUESTS)
     return (
-        texts.join(requests, "question_no", "left")
-        .join(_rank(groups, requests, measures, longest), ["question_no", "table_no"], "left")
+        literal_frame(spark, enumerate(questions, 1), "question_no int, question string")
+        .join(requests, "question_no", "left")
+        .join(_rank(groups, requests, measures), _TABLE, "left")
         .withColumn("understood", F.col("table_no").isNotNull())
-        .select(*"question_no question understood table_no grouping measure legs_with min_flights".split(), *_RANKED)
+        .select("question_no", "question", "understood", "table_no", *_HOW_READ, *_RANKED)
     )
 
 
-_RANKED = ("posicao", "label", "voos", "value")
+def _cut(reading: Reading) -> Cut:
+    return GROUPINGS[reading.grouping].columns, reading.filters
 
 
-def _membership(cut: int, columns: Sequence[str], only: Sequence[tuple[str, str]]) -> Column:
+def _membership(number: int, cut: Cut) -> Column:
     """A leg's group in one cut, or null if the cut leaves the leg out."""
+    columns, filters = cut
     label = F.concat_ws(", ", *(F.col(name).cast("string") for name in columns)) if columns else F.lit("all flights")
-    member = F.struct(F.lit(cut).alias("cut"), F.when(label == "", "unknown").otherwise(label).alias("label"))
-    return F.when(all_of(F.col(name) == value for name, value in only), member)
+    member = F.struct(F.lit(number).alias("cut"), F.when(label == "", "unknown").otherwise(label).alias("label"))
+    return F.when(all_of(FILTERS[name]() for name in filters), member)
 
 
-def _rank(groups: DataFrame, requests: DataFrame, measures: Sequence[str], longest: int) -> DataFrame:
-    """Each request's groups that reach its floor, ranked by its measure. There is one request per table asked for."""
+def _rank(groups: DataFrame, requests: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each request's groups that reach its floor, in the order of its measure. There is one request per table."""
     value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name).cast("double")) for name in measures))
-    in_both_scopes = F.least("voos_domesticos", "voos_internacionais")
-    volume = F.when(F.col("measure") == "diferenca_min", in_both_scopes).otherwise(F.col("voos"))
+    volume = F.when(F.col("measure") == GAP, F.least("voos_domesticos", "voos_internacionais")).otherwise(F.col("voos"))
     busy = groups.join(F.broadcast(requests), "cut").where(volume >= F.col("min_flights")).withColumn("value", value)
     order = [F.when(F.col("ascending"), F.col("value")).otherwise(-F.col("value")).asc_nulls_last(), "label"]
-    ranked = top_per_group(busy, ["question_no", "table_no"], order, longest, "posicao")
-    wanted = F.col("length").isNull() | (F.col("posicao") <= F.col("length"))
-    return ranked.where(wanted).select("question_no", "table_no", *_RANKED)
+    ranked = busy.withColumn("posicao", F.row_number().over(Window.partitionBy(*_TABLE).orderBy(*order)))
+    return ranked.where(F.col("posicao") <= F.coalesce("length", "posicao")).select(*_TABLE, *_RANKED)

@@ -26,6 +26,7 @@ from varve.functions.numbers import percentage
 from varve.operators.ranking import rank_all, top
 
 ORIGIN = ("nome_aeroporto_origem", "municipio_origem", "uf_origem")
+DESTINATION = ("nome_aeroporto_destino", "municipio_destino", "uf_destino")
 ROUTE = ("rota_municipios", "rota_icao")
 FACTORS = ("dia_semana", "descricao_di", "descricao_tipo_linha", "nome_aeroporto_destino", "pais_destino")
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from varve.errors import DestinationError
 from varve.operators.frames import literal_frame
 from varve.sources.parquet import ONLY_PARQUET
+from varve.sources.storage import escape_glob
 from varve.sources.tables import SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
@@ -47,19 +48,19 @@ def register_table(
 
     While columns and documentation stay the same this is one atomic change of location.
     """
-    name = quoted(spec.layer, spec.name)
+    name, pattern = quoted(spec.layer, spec.name), escape_glob(location)
     definition = hashlib.sha256(json.dumps([asdict(spec), schema.jsonValue(), options]).encode()).hexdigest()
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise DestinationError(f"{spec.qualified_name} is taken by a view or by a table that owns its files.")
         if _properties(spark, name).get(_DEFINITION) == definition:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": location})
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": pattern})
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
 
     described = StructType([_described(column, spec.columns.get(column.name)) for column in schema])
-    spark.catalog.createTable(name, location, "parquet", described, spec.description, **options)
+    spark.catalog.createTable(name, pattern, "parquet", described, spec.description, **options)
     tags = {_TAG_PREFIX + tag: value for tag, value in spec.tags.items()}
     _set_properties(spark, name, {_DEFINITION: definition, **tags})
 

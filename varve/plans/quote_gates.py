@@ -121,7 +121,7 @@ def _raw_failures(delivery: Delivery) -> dict[int, str]:
         .agg(F.count("*"), F.min(F.struct("source_file", "line_no", "fault")))
     )
     return {
-        year: f"{count} findings, the first being {first.fault} at {first.source_file}:{first.line_no}"
+        year: f"{first.fault} at {first.source_file}:{first.line_no}, the first of {count}"
         for year, count, first in per_year.collect()
     }
 

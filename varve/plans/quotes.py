@@ -18,6 +18,7 @@ from varve.lake.lake import Lake
 from varve.lake.partitions import folder_tasks
 from varve.lake.runs import Run
 from varve.operators.frames import union_all
+from varve.operators.sizing import spread_if_compact
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import gold_candles, parse_prefixes, with_prefixes
 from varve.quotes.datasets import bronze_dataset, gold_dataset, read_newest_bronze, silver_dataset
@@ -41,25 +42,30 @@ def load_silver(lake: Lake, run: Run, years: Collection[int] | None = None) -> d
 
 def store_silver(lake: Lake, snapshot: DataFrame, run: Run) -> dict[int, str]:
     """Replace the Silver years that `snapshot` holds. A refused year keeps its rows, and its reason is returned."""
-    return _replace_years(lake, snapshot, trade_counts(snapshot).collect(), run)
+    return _replace_years(lake, snapshot, "the newest load", trade_counts(snapshot, ["year"]).collect(), run)
 
 
 def replay_loads(lake: Lake, bronze: DataFrame, run: Run) -> None:
     """Apply every load to Silver in time order, which leaves each year at its newest acceptable load."""
-    counts = trade_counts(bronze.where(F.col("year").isNotNull())).orderBy("_ingested_at")
+    lines = spread_if_compact(bronze)
+    counts = trade_counts(lines, ["_ingested_at", "year"]).dropna(subset="year").orderBy("_ingested_at")
     for loaded_at, years in itertools.groupby(counts.toLocalIterator(), key=lambda row: row["_ingested_at"]):
-        _replace_years(lake, bronze.where(F.col("_ingested_at") == wall_clock_literal(loaded_at)), years, run)
+        load = lines.where(F.col("_ingested_at") == wall_clock_literal(loaded_at))
+        _replace_years(lake, load, f"the load at {loaded_at}", years, run)
 
 
-def _replace_years(lake: Lake, snapshot: DataFrame, counts: Iterable[Row], run: Run) -> dict[int, str]:
+def _replace_years(lake: Lake, load: DataFrame, load_name: str, years: Iterable[Row], run: Run) -> dict[int, str]:
     accepted, refused = [], {}
-    for year, loaded_at, trades, malformed in counts:
-        if trades and not malformed:
-            accepted.append(year)
+    for counts in years:
+        if counts.malformed:
+            refused[counts.year] = f"trades with a malformed date or amount: {counts.malformed}"
+        elif not counts.trades:
+            refused[counts.year] = "no trades"
         else:
-            refused[year] = f"{malformed} trades have a malformed date or amount" if malformed else "no trades"
-            log.warning("Silver refuses year %d of the load at %s: %s.", year, loaded_at, refused[year])
-    quotes = winning_quotes(snapshot.where(F.col("year").isin(accepted)))
+            accepted.append(counts.year)
+    for year, reason in sorted(refused.items()):
+        log.warning("Silver refuses year %d of %s (%s).", year, load_name, reason)
+    quotes = winning_quotes(load.where(F.col("year").isin(accepted)))
     written = silver_dataset(lake).replace(_with_audit(quotes, run))
     log.info("Run %s wrote %d quotes of %d years to Silver.", run.id, written, len(accepted))
     return refused

@@ -19,10 +19,10 @@ BRONZE_LINEAGE = {"_ingested_at": "_bronze_ingested_at", "_source_file": "_raw_s
 BRONZE_FILE = "_bronze_source_file"
 
 
-def trade_counts(bronze: DataFrame) -> DataFrame:
-    """Per year and load: its `trades`, and how many of them are `malformed`."""
-    loads = flag_malformed(bronze).groupBy("year", "_ingested_at")
-    return loads.agg(F.count_if(is_trade()).alias("trades"), F.count_if("malformed").alias("malformed"))
+def trade_counts(bronze: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: its `trades`, and how many of them are `malformed`."""
+    groups = flag_malformed(bronze).groupBy(*by)
+    return groups.agg(F.count_if(is_trade()).alias("trades"), F.count_if("malformed").alias("malformed"))
 
 
 def winning_quotes(bronze: DataFrame, within: Sequence[str] = ("year",)) -> DataFrame:

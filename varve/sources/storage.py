@@ -3,6 +3,7 @@
 import re
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,15 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location) and system.getFileStatus(location).isFile()
 
+    def size(self, path: str) -> int:
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).getLen()
+
+    def modified_at(self, path: str) -> datetime:
+        """When the file last changed, in UTC without a zone."""
+        system, location = self._resolve(path)
+        return datetime(1970, 1, 1) + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+
     def absolute(self, path: str) -> str:
         """The path with its scheme, which means the same on every machine and in the catalog."""
         system, location = self._resolve(path)

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varve.operators.frames import literal_frame
 from varve.operators.lookup import lookup
 from varve.operators.sizing import measured
 from varve.scratch import stage
-from varve.sources.storage import escape_glob
+from varve.sources.storage import Storage, escape_glob
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -53,13 +54,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per non-empty file: `file_name`, `landed_at` and `file_bytes`. For small files such as registries."""
-    files = spark.read.format("binaryFile").load([escape_glob(path) for path in paths])
-    return files.select(
+    """One row per file of up to 2 GB: `file_name`, `landed_at` and `file_bytes`."""
+    scanned = spark.read.load([escape_glob(path) for path in paths], format="binaryFile").select(
         F.substring_index("path", "/", -1).alias("file_name"),
         _as_utc(F.col("modificationTime")).alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
+    # The scan gives no row for an empty file.
+    storage = Storage(spark)
+    empty = [(path.rsplit("/", 1)[-1], storage.modified_at(path), b"") for path in paths if not storage.size(path)]
+    return scanned.unionByName(literal_frame(spark, empty, scanned.schema))
 
 
 def split_lines(files: DataFrame, encoding: str) -> DataFrame:
