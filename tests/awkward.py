@@ -20,7 +20,7 @@ from tests.builders import (
     trade,
 )
 
-TICKERS = ["ZEFA3", "ZEFA4", " ZEFA3", "zefa3", "Q 11", "XKÉ3", 'Q"\\/%41', "0123", "ZE*[1]", "Q\t1", "ABCDEFGHIJ11", ""]
+TICKERS = ["ZEFA3", "ZEFA4", " ZEFA3", "zefa3", "Q 11", "XKÉ3", 'Q"\\/%41', "0123", "ZE*[1]", "Q\t1", "A" * 12, ""]
 AIRPORTS = ["SBAA", "SBAA", "SBBB", "SDCC", "SWDD", "SBEE", "KXYZ", "sbaa", " SBAA", "S", "", None]
 ODD_TIMES = [
     *(None, "", "null", "NULL", "2026", "2026-01-05", "2026-01-05 10:00", "2026-01-05T10:00:00", "2026-1-5 10:00:00"),
@@ -43,13 +43,21 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "flight_csv_lines": _flight_csv_lines(pick, legs),
         "airports": [
             *(airport("SBAA", name, town) for name, town in (("Zeta", "A"), ("Ábaco", "B"), ("Zeta", None))),
-            *(airport("SBBB", None, "Sem Nome"), airport("SBBB", "Beta"), airport("SDCC", "Par"), airport("SWDD", "Par")),
+            *(airport("SBBB", None, "Sem Nome"), airport("SBBB", "Beta")),
+            *(airport(code, "Par") for code in ("SDCC", "SWDD")),
             *(airport(code, altitude=None) for code in (None, "", " ")),
             *(airport("SJZZ", altitude=text) for text in (" -2,5e2 ", ",5", "5,", "1.204,0", "NaN", "1d", "\t1", "")),
         ],
-        "carriers_national": [carrier("AAA", "Alfa", "INATIVA"), carrier("AAA", "Zulu"), carrier("BBB", None), carrier("")],
+        "carriers_national": [
+            *(carrier("AAA", "Alfa", "INATIVA"), carrier("AAA", "Zulu")),
+            *(carrier("BBB", None), carrier("")),
+        ],
         "carriers_foreign": [carrier("AAA", "Zulu"), carrier("CCC", "Zulu", None), carrier("CCC", "Ébano", "ativa")],
-        "operation_codes": [("codigo_di", "0", "Regular"), ("codigo_tipo_linha", "N", "Mista"), ("icao_empresa", "DDD", "?")],
+        "operation_codes": [
+            ("codigo_di", "0", "Regular"),
+            ("codigo_tipo_linha", "N", "Mista"),
+            ("icao_empresa", "DDD", "?"),
+        ],
         "registry_files": _registry_files(),
         "quality_events": _quality_events(),
         "lineage_events": _lineage_events(pick),
@@ -129,7 +137,8 @@ def _flight_csv_lines(pick: random.Random, legs: list[tuple]) -> list[tuple]:
     def records(count: int) -> list[str]:
         return [csv_record(row) + pick.choice(["", "\r"]) for row in pick.sample(legs, count)]
 
-    odd = ["", "\r", " ", ";", ';"1"', '"";;""""', 'A"A; 1 ;"a;""b"";c"', ";" * 30 + "x", ";" * 11 + '"' + '""x' * 20_000 + '"']
+    odd = ["", "\r", " ", ";", ';"1"', '"";;""""', 'A"A; 1 ;"a;""b"";c"']
+    odd += [";" * 30_000 + "x", ";" * 11 + '"' + '""x' * 20_000 + '"']
     reordered = ";".join(["Extra", *reversed(FLIGHT_HEADER.split(";")), '"Número Voo"'])
     return [
         *flight_file("VRA_20261_1.csv", *records(300), *odd, header=FLIGHT_HEADER + "\r"),
@@ -143,7 +152,8 @@ def _flight_csv_lines(pick: random.Random, legs: list[tuple]) -> list[tuple]:
 
 
 def _registry_files() -> list[tuple]:
-    airports = ["SBAA;1;Zeta;;Estado;;;09°52'06\"S;\"45°;1,5;Ok", "SBBB;2;Plácido", "", "SDCC;;Par;Vila;Estado", "SBEE;;Novo", ";3"]
+    airports = ["SBAA;1;Zeta;;Estado;;;09°52'06\"S;\"45°;1,5;Ok", "SBBB;2;Plácido", ""]
+    airports += ["SDCC;;Par;Vila;Estado", "SBEE;;Novo", ";3"]
     carriers = ['"AAA";;"Asa ""Azul""; SA";;;;"ATIVA";extra', '"";"X1"', " BBB ;;Ébano", ""]
     return [
         registry_file("aerodromos.csv", AIRPORT_HEADER, *airports, encoding="latin-1", ending="\r\n"),
@@ -161,12 +171,17 @@ def _quality_events() -> list[tuple]:
         return {"name": name, "dataset": "voos", "passed_records": passed, "failed_records": failed}
 
     whole = details(result(19_799, 201))
-    texts = [whole, whole + " \n", whole[:-1], whole[:-3], whole + "}", whole + " junk", whole.replace('"', "'"), f"[{whole}]"]
-    texts += [None, "", "null", details(), details(None, {}, {"name": "solo", "failed_records": 3}, result(0, 0, "zero"))]
+    texts = [whole, whole + " \n", whole[:-1], whole[:-3], whole + "}", whole + " junk"]
+    texts += [whole.replace('"', "'"), f"[{whole}]", None, "", "null", details()]
+    texts += [details(None, {}, {"name": "solo", "failed_records": 3}, result(0, 0, "zero"))]
     texts += [details(result(2**62, 2**62, "huge")), '{"flow_progress": {"data_quality": {"expectations": {}}}}']
     moment = datetime(2026, 3, 31, 23, 59)
     origins = [{"update_id": "late"}, {"update_id": "early"}, {"update_id": None}, None]
-    events = [(origin, moment - timedelta(days=20 * age), "flow_progress", text) for age, origin in enumerate(origins) for text in texts]
+    events = [
+        (origin, moment - timedelta(days=20 * age), "flow_progress", text)
+        for age, origin in enumerate(origins)
+        for text in texts
+    ]
     events += [(origins[1], moment, "update_progress", None), (origins[0], moment, "FLOW_PROGRESS", whole)]
     return [(event_id, *event) for event_id, event in enumerate(events)]
 
@@ -176,6 +191,7 @@ def _lineage_events(pick: random.Random) -> list[tuple]:
     names = [f"{pick.choice(layers)}.t{index}" for index in range(150)] + ["aviacao.gold", "solo"]
     chain = [f"aviacao.gold.step{index}" for index in range(14)]
     edges = [(pick.choice([*names, *[None, ""] * 20]), pick.choice([*names, None, ""])) for _ in range(260)]
-    edges += [(None, chain[0]), *zip(chain, chain[1:]), (chain[-1], chain[5]), ("loop", "loop"), (None, "lake.gold.alone")]
+    edges += [(None, chain[0]), *zip(chain, chain[1:]), (chain[-1], chain[5])]
+    edges += [("loop", "loop"), (None, "lake.gold.alone")]
     users = [None, "", "USER_DESCONHECIDO", "USER_1"]
     return [(*edge, date(2026, 8, pick.randrange(22, 32)), "JOB", pick.choice(users)) for edge in edges + edges[:20]]

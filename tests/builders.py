@@ -90,7 +90,8 @@ def flight_file(name: str, *records: str, header: str = FLIGHT_HEADER) -> list[t
 
 
 def airport(code, name="Campo", town="Vila", state="Estado", altitude="10,5") -> tuple:
-    return (code, "ZZ1", name, town, state, town, state, "12°34'56\"S", "45°00'01\"W", altitude, "Cadastrado", FIRST_LOAD)
+    coordinates = ("12°34'56\"S", "45°00'01\"W")
+    return (code, "ZZ1", name, town, state, town, state, *coordinates, altitude, "Cadastrado", FIRST_LOAD)
 
 
 def carrier(code, name="Asa", status="ATIVA") -> tuple:

@@ -36,7 +36,8 @@ def test_from_quote_files_to_candles(varve, tmp_path):
     assert [candle["time"] for candle in varve("candles", "VVVV3", "--year", 2024)] == ["2024-01-02", "2024-01-03"]
     assert "UNKNOWN" in varve("build-candles", "--prefixes", "UNKNOWN", exit_code=1)
     statement = "SELECT max(close) AS top FROM gold.candles JOIN cotacoes USING (ticker) WHERE year = :year"
-    assert varve("sql", statement, "--parameters", '{"year": 2024}') == [{"top": "15.00", "row_no": 1, "truncated": False}]
+    answer = varve("sql", statement, "--parameters", '{"year": 2024}')
+    assert answer == [{"top": "15.00", "row_no": 1, "truncated": False}]
 
 
 def test_from_flight_files_to_answers(varve, tmp_path):

@@ -96,7 +96,8 @@ def test_a_table_that_owns_its_files_is_never_dropped(spark, lake):
 
 
 def test_discovery_goes_by_folder_shape(spark, lake):
-    for rows, folder in enumerate(["bronze/cotacoes/year=2025", "silver", "gold/day=2026-01-01", 'bronze/o"dd name'], 1):
+    folders = ["bronze/cotacoes/year=2025", "silver", "gold/day=2026-01-01", 'bronze/o"dd name']
+    for rows, folder in enumerate(folders, 1):
         spark.range(rows).write.parquet(lake.path(folder))
     lake.storage.create_text(lake.path("silver", "notes", "readme.txt"), "no Parquet here")
     assert rows_of(describe_datasets(lake), "qualified_name", "dataset", "row_count", "column_count") == [

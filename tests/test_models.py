@@ -50,7 +50,8 @@ def test_effects_of_constant_and_of_absent_targets(spark):
 
 
 def test_airport_clusters_are_nearly_as_tight_as_the_best_of_many_searches(spark, sample_dir):
-    result = queries.airport_delay_clusters(spark, sample_dir).toArrow().to_pandas().set_index("icao_origem").sort_index()
+    result = queries.airport_delay_clusters(spark, sample_dir).toArrow().to_pandas()
+    result = result.set_index("icao_origem").sort_index()
     points = result[list(models.DAY_SPANS)]
 
     legs = rated(sample_dir, "icao_origem, hora_partida_prevista // 6 AS span, atraso_partida_min > 15 AS late")
@@ -87,7 +88,8 @@ def test_the_lateness_model_ranks_and_is_calibrated_on_held_out_months(spark, sa
     legs = rated(sample_dir, "partida_prevista, atraso_partida_min > 15 AS late")
     held_out = legs[legs.partida_prevista >= CUTOFF]
     late, punctual = scored.is_late.sum(), (~scored.is_late).sum()
-    area_under_curve = (scored.late_probability.rank()[scored.is_late].sum() - late * (late + 1) / 2) / (late * punctual)
+    late_ranks = scored.late_probability.rank()[scored.is_late].sum()
+    area_under_curve = (late_ranks - late * (late + 1) / 2) / (late * punctual)
 
     assert (len(scored), late) == (len(held_out), held_out.late.sum())
     assert scored.late_probability.between(0, 1).all()
@@ -101,7 +103,8 @@ def test_a_probability_ignores_the_outcome_and_exists_for_unseen_codes(spark, tm
     outcomes = itertools.product(["AAA", "NEW", None], [(0, "REALIZADO"), (90, "CANCELADO")])
     later = [leg(str(CUTOFF), (delay, 0), carrier=code, status=status) for code, (delay, status) in outcomes]
     legs = rated_legs(type_flights(table(spark, "flight_legs", earlier + later)))
-    scores = rows_of(models.backtest_lateness(legs, CUTOFF, str(tmp_path / "model")), "icao_empresa", "late_probability")
+    scored = models.backtest_lateness(legs, CUTOFF, str(tmp_path / "model"))
+    scores = rows_of(scored, "icao_empresa", "late_probability")
     assert len(scores) == 6 and len(set(scores)) == 3
     assert all(0 < probability < 1 for _, probability in scores)
 

@@ -27,7 +27,8 @@ def plan(capsys, setting, monkeypatch):
     "name", ["candles_rollup", "quote_snapshot_changes", "delay_by_factor", "knock_on_delays", "expectation_trend"]
 )
 def test_no_python_and_no_pairing_of_rows(spark, sample_dir, plan, name):
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", plan(QUERIES[name](spark, sample_dir)))
+    text = plan(QUERIES[name](spark, sample_dir))
+    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop|SinglePartition", text)
 
 
 @pytest.mark.parametrize("name", ["delay_by_hour", "recovery_outcomes", "knock_on_delays", "carrier_line_metrics"])

@@ -16,7 +16,8 @@ from varve.operators.profile import duplicate_count, estimate_distinct, profile_
 
 def rows_per_file(bronze: DataFrame) -> DataFrame:
     """Per source file: its rows and its latest load time."""
-    return bronze.groupBy("_arquivo_origem").agg(F.count("*").alias("linhas"), F.max("_ingerido_em").alias("ingerido_em"))
+    files = bronze.groupBy("_arquivo_origem")
+    return files.agg(F.count("*").alias("linhas"), F.max("_ingerido_em").alias("ingerido_em"))
 
 
 def time_sentinels(bronze: DataFrame) -> DataFrame:

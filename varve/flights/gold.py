@@ -29,6 +29,7 @@ UNKNOWN_CODE = "Codigo nao catalogado"
 
 DECODED = {"codigo_di": "descricao_di", "codigo_tipo_linha": "descricao_tipo_linha"}
 
+_AIRPORT_ENTRY = ("icao_aeroporto", "nome_aeroporto", "municipio_aeroporto", "uf_aeroporto")
 _OPERATION = ("numero_voo", "codigo_di", "descricao_di", "codigo_tipo_linha", "descricao_tipo_linha", "escopo_voo")
 _CALENDAR = ("partida_prevista_data", "partida_prevista_hora", "hora_partida_prevista", "dia_semana", "mes_referencia")
 _RATINGS = ("atraso_fora_de_faixa", "partida_pontual", "chegada_pontual")
@@ -104,7 +105,7 @@ def build_fact(legs: DataFrame, registries: Registries) -> DataFrame:
 
 def registered_airports(airports: DataFrame) -> DataFrame:
     """The registry's airports, one per code, under the dimension's column names."""
-    return one_airport_per_code(airports).toDF("icao_aeroporto", "nome_aeroporto", "municipio_aeroporto", "uf_aeroporto")
+    return one_airport_per_code(airports).toDF(*_AIRPORT_ENTRY)
 
 
 def build_airport_dimension(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -131,15 +132,13 @@ def build_wide(fact: DataFrame, airports: DataFrame) -> DataFrame:
     for end in ("origem", "destino"):
         columns = [f"{part}_{end}" for part in ("icao", "nome_aeroporto", "municipio", "uf", "pais")]
         code, name, town, state, country = columns
-        entries = airports.select("icao_aeroporto", "nome_aeroporto", "municipio_aeroporto", "uf_aeroporto")
-        wide = lookup(wide, entries.toDF(code, name, town, state), code)
+        wide = lookup(wide, airports.select(*_AIRPORT_ENTRY).toDF(code, name, town, state), code)
         wide = wide.withColumns({name: _airport_name(name, code), country: _airport_country(code)})
         described += columns
     towns = pair_label(F.coalesce("municipio_origem", "icao_origem"), F.coalesce("municipio_destino", "icao_destino"))
     routes = (F.col("rota").alias("rota_icao"), towns.alias("rota_municipios"))
-    return wide.select(
-        "icao_empresa", "nome_companhia", *_OPERATION, *described, *routes, *_PERFORMANCE, "voo_realizado", "voo_cancelado"
-    )
+    carrier = ("icao_empresa", "nome_companhia")
+    return wide.select(*carrier, *_OPERATION, *described, *routes, *_PERFORMANCE, "voo_realizado", "voo_cancelado")
 
 
 def _airport_name(name: str, code: str) -> Column:

@@ -67,7 +67,8 @@ def airport_clusters(legs: DataFrame, k: int = 3, min_legs: int = 10) -> DataFra
         for name, span in spans.items()
     )
     busy_all_day = all_of(F.count_if(span) >= max(min_legs, 1) for span in spans.values())
-    airports = _rated(legs).where(is_filled("icao_origem")).groupBy("icao_origem").agg(*shares, busy_all_day.alias("busy"))
+    origins = _rated(legs).where(is_filled("icao_origem")).groupBy("icao_origem")
+    airports = origins.agg(*shares, busy_all_day.alias("busy"))
     return cluster(airports.where("busy").drop("busy"), list(spans), k)
 
 

@@ -73,7 +73,8 @@ def with_inbound(legs: DataFrame) -> DataFrame:
         F.when(last_day > first_day, event("icao_destino", last_day, ready, False)),
     )
     timeline = Window.partitionBy(*FLIGHT, "airport", "day").orderBy("time", "is_departure")
-    latest = F.max(F.when(~F.col("is_departure"), F.col("leg"))).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    arrival = F.when(~F.col("is_departure"), F.col("leg"))
+    latest = F.max(arrival).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
     connects = F.col("latest.chegada_prevista") + MAX_TURNAROUND >= F.col("time")
     return (
         usable.select(*FLIGHT, leg.alias("leg"), F.inline(events))

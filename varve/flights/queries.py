@@ -1,7 +1,4 @@
-"""Questions about flights, each answered straight from the input tables in `data_dir`.
-
-The wide table is only a plan here. Catalyst drops the lookups and columns that a report does not use.
-"""
+"""Questions about flights, each answered straight from the input tables in `data_dir`."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -211,7 +208,8 @@ def late_departure_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 5, 1), model_path: str | None = None
 ) -> DataFrame:
     """How likely each leg from `cutoff` on was to leave late, by a model of the legs before it, which is saved."""
-    return models.backtest_lateness(inputs.legs(spark, data_dir), cutoff, model_path or scratch_path(spark, "lateness-model"))
+    model_path = model_path or scratch_path(spark, "lateness-model")
+    return models.backtest_lateness(inputs.legs(spark, data_dir), cutoff, model_path)
 
 
 def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ OPERATION_CODES = {
     },
 }
 
+REGISTRY_TABLES = ("airports", "carriers_national", "carriers_foreign", "operation_codes")
+
 NATIONAL, FOREIGN = "nacional", "estrangeira"
 ACTIVE = "ATIVA"
 
@@ -53,14 +55,10 @@ class Registries:
     carriers: DataFrame
     codes: DataFrame
 
-    @classmethod
-    def from_bronze(cls, airports: DataFrame, national: DataFrame, foreign: DataFrame, codes: DataFrame) -> "Registries":
-        return cls(type_airports(airports), unite_carriers(national, foreign), codes)
-
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Registries":
-        names = ("airports", "carriers_national", "carriers_foreign", "operation_codes")
-        return cls.from_bronze(*(read_table(spark, data_dir, name) for name in names))
+        airports, national, foreign, codes = (read_table(spark, data_dir, name) for name in REGISTRY_TABLES)
+        return cls(type_airports(airports), unite_carriers(national, foreign), codes)
 
 
 def seed_codes(spark: SparkSession) -> DataFrame:
@@ -83,15 +81,13 @@ def unite_carriers(national: DataFrame, foreign: DataFrame) -> DataFrame:
 
 def one_carrier_per_code(carriers: DataFrame) -> DataFrame:
     """Each code's entry, so that a lookup never multiplies flights: active ones first, then by name."""
-    inactive = ~F.col("situacao").eqNullSafe(ACTIVE)
+    preference = F.struct((~F.col("situacao").eqNullSafe(ACTIVE)).alias("inactive"), "razao_social", "origem_cadastro")
+    active = (~F.col("chosen.inactive")).alias("ativa")
     return (
         carriers.where(is_filled("icao"))
         .groupBy("icao")
-        .agg(
-            F.min(F.struct(inactive.alias("inactive"), "razao_social", "origem_cadastro")).alias("chosen"),
-            F.count("*").alias("entries"),
-        )
-        .select("icao", "chosen.razao_social", "chosen.origem_cadastro", (~F.col("chosen.inactive")).alias("ativa"), "entries")
+        .agg(F.min(preference).alias("chosen"), F.count("*").alias("entries"))
+        .select("icao", "chosen.razao_social", "chosen.origem_cadastro", active, "entries")
     )
 
 

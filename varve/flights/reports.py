@@ -68,7 +68,8 @@ def carrier_scorecard(wide: DataFrame, floor: VolumeFloor = CARRIER_FLOOR) -> Da
 
 def recovery_by_carrier(wide: DataFrame, floor: VolumeFloor = CARRIER_FLOOR) -> DataFrame:
     """How much delay every large carrier makes up in the air, the most first."""
-    return _rank_large_carriers(wide, RECOVERY, "recuperados_medio_min", floor, F.col("minutos_recuperados").isNotNull())
+    known = F.col("minutos_recuperados").isNotNull()
+    return _rank_large_carriers(wide, RECOVERY, "recuperados_medio_min", floor, known)
 
 
 def _rank_large_carriers(
@@ -94,7 +95,8 @@ def delay_by_scope(legs: DataFrame) -> DataFrame:
 
 def delay_by_factor(wide: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """The standard measures for each value of each factor on its own, in one pass."""
-    return delay_metrics(_once_per(wide, dict(zip(factors, factors)), "factor", "factor_value"), ["factor", "factor_value"])
+    values = _once_per(wide, {name: name for name in factors}, "factor", "factor_value")
+    return delay_metrics(values, ["factor", "factor_value"])
 
 
 def delay_time_series(legs: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def punctuality_thresholds(wide: DataFrame, limits: Sequence[int] = (PUNCTUAL_MI
     for event, delay in (("departures", F.col("atraso_partida_min")), ("arrivals", F.col("atraso_chegada_min"))):
         on_time = percentage(F.count_if(delay <= F.col("limit_min")), F.count(delay))
         ratings += [F.count(delay).alias(f"rated_{event}"), on_time.alias(f"pct_{event}_on_time")]
-    return wide.withColumn("limit_min", F.explode(F.lit(list(limits)))).groupBy("nome_companhia", "limit_min").agg(*ratings)
+    per_limit = wide.withColumn("limit_min", F.explode(F.lit(list(limits))))
+    return per_limit.groupBy("nome_companhia", "limit_min").agg(*ratings)
 
 
 def recovery_outcomes(legs: DataFrame) -> DataFrame:

@@ -15,20 +15,22 @@ ABSENT_TIME, ABSENT_REASON = "null", "N/A"
 
 
 def type_flights(bronze: DataFrame) -> DataFrame:
-    """Type the four times, add the date and clock time of each, and derive the delays.
-
-    Times stay on each airport's local clock. One that cannot be read becomes null, and its row stays.
-    """
+    """Type the four times, add the date and clock time of each, and derive the delays."""
     clocks = bronze.withColumns({f"{name}_hora": clock_time(F.col(name)) for name in TIMES})
-    typed = with_delays(with_columns_once(clocks, {name: parse_wall_clock(F.col(name)) for name in TIMES}))
+    typed = with_delays(parse_times(clocks))
     times = []
     for name in TIMES:
-        moment, clock = F.col(name), F.col(f"{name}_hora")
-        times += [moment, moment.cast("date").alias(f"{name}_data"), F.when(moment.isNotNull(), clock).alias(f"{name}_hora")]
+        clock = F.when(F.col(name).isNotNull(), F.col(f"{name}_hora"))
+        times += [name, F.col(name).cast("date").alias(f"{name}_data"), clock.alias(f"{name}_hora")]
     reason = F.nullif("codigo_justificativa", F.lit(ABSENT_REASON)).alias("codigo_justificativa")
     return typed.select(*CODES, *times, "situacao_voo", reason, *DELAYS, "_arquivo_origem", "_ingerido_em")
 
 
+def parse_times(bronze: DataFrame) -> DataFrame:
+    """Type the four times, which stay on each airport's local clock. One that cannot be read becomes null."""
+    return with_columns_once(bronze, {name: parse_wall_clock(F.col(name)) for name in TIMES})
+
+
 def with_delays(typed: DataFrame) -> DataFrame:
     """Add both delays in whole minutes, and how many of the departure's were made up by arrival."""
     return typed.withColumns(

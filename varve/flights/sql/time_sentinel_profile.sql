@@ -1,6 +1,7 @@
 -- uses: flights_null_counts
 WITH texts AS (
-    SELECT column_name, count(*) FILTER (text = 'null') AS null_texts, count(*) FILTER (text LIKE '%.%') AS with_fraction
+    SELECT column_name, count(*) FILTER (text = 'null') AS null_texts,
+           count(*) FILTER (text LIKE '%.%') AS with_fraction
     FROM flight_legs UNPIVOT (text FOR column_name IN (partida_prevista, partida_real, chegada_prevista, chegada_real))
     GROUP BY ALL
 )

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.errors import MissingInputError
 from varve.functions.numbers import percentage
 from varve.functions.text import is_filled
 from varve.lake.catalog import quoted, table_columns, table_tags
-from varve.operators.frames import literal_frame, union_all
+from varve.operators.compare import row_counts
 
 
 def coverage(columns: DataFrame, layers: Sequence[str] = ("silver", "gold")) -> DataFrame:
@@ -27,16 +28,15 @@ def coverage(columns: DataFrame, layers: Sequence[str] = ("silver", "gold")) ->
 
 def audit_tables(spark: SparkSession, tables: Sequence[tuple[str, str]]) -> DataFrame:
     """Per (layer, name) and tag, all as the catalog gives them: the tag's value, rows and undescribed columns."""
-    key = ["layer", "table_name"]
-
-    def size(layer: str, name: str) -> DataFrame:
-        rows = spark.table(quoted(layer, name))
-        return rows.agg(F.lit(layer), F.lit(name), F.count("*")).toDF(*key, "row_count")
-
-    no_sizes = literal_frame(spark, [], "layer string, table_name string, row_count bigint")
-    gaps = coverage(table_columns(spark, tables), [layer for layer, _ in tables]).select(
-        F.col("table_schema").alias("layer"),
-        "table_name",
-        F.col("sem_comentario").cast("int").alias("undocumented_columns"),
+    if not tables:
+        raise MissingInputError("There is no table to audit.")
+    columns = table_columns(spark, tables).withColumnRenamed("table_schema", "layer")
+    undescribed = F.count_if(~is_filled("column_comment")).cast("int").alias("undocumented_columns")
+    gaps = columns.groupBy("layer", "table_name").agg(undescribed)
+    sizes = row_counts({".".join(table): spark.table(quoted(*table)) for table in tables}, "name")
+    tags = table_tags(spark, tables)
+    return (
+        tags.join(sizes, F.concat_ws(".", "layer", "table_name") == F.col("name"))
+        .join(gaps, ["layer", "table_name"])
+        .select(*tags.columns, "row_count", "undocumented_columns")
     )
-    return table_tags(spark, tables).join(union_all([no_sizes, *(size(*table) for table in tables)]), key).join(gaps, key)

@@ -22,7 +22,7 @@ from varve.flights.bronze import (
 )
 from varve.flights.contract import quarantined, rule_counts
 from varve.flights.gold import build_airport_dimension, build_fact, build_wide, distinct_legs, rated_legs
-from varve.flights.registries import Registries, seed_codes, type_airports, unite_carriers
+from varve.flights.registries import REGISTRY_TABLES, Registries, seed_codes, type_airports, unite_carriers
 from varve.flights.silver import type_flights
 from varve.governance.lineage import write_events
 from varve.governance.quality_log import progress_event
@@ -50,8 +50,7 @@ class BronzeTables:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "BronzeTables":
-        names = ("flight_legs", "airports", "carriers_national", "carriers_foreign", "operation_codes")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls(*(read_table(spark, data_dir, name) for name in ("flight_legs", *REGISTRY_TABLES)))
 
 
 def run_all(lake: Lake, landing: Landing, run: Run, codes: DataFrame | None = None) -> DataFrame:

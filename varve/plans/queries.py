@@ -55,12 +55,14 @@ def _flight_silver(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Regis
 
 def quotes_gated_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The whole quote load behind its gates, as one verdict per year."""
-    return run_with_gates(lake or Lake.scratch(spark), Delivery.from_tables(spark, data_dir), Run.start()).drop("reason")
+    lake = lake or Lake.scratch(spark)
+    return run_with_gates(lake, Delivery.from_tables(spark, data_dir), Run.start()).drop("reason")
 
 
 def quotes_manual_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Bronze, Silver and Gold in turn without gates, and what each then holds."""
-    return quotes.run_without_gates(lake or Lake.scratch(spark), read_table(spark, data_dir, "quote_lines"), Run.start())
+    lake = lake or Lake.scratch(spark)
+    return quotes.run_without_gates(lake, read_table(spark, data_dir, "quote_lines"), Run.start())
 
 
 def quotes_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -96,13 +98,17 @@ def candles_gold_load(spark: SparkSession, data_dir: str, lake: Lake | None = No
 
 
 def candles_window(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, requests: Sequence[tuple[str, CandleWindow]] = WATCHLIST
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    requests: Sequence[tuple[str, CandleWindow]] = WATCHLIST,
 ) -> DataFrame:
     """Gold's answers to lookups of one ticker's candles, numbered by `request_no`."""
     lake = lake or Lake.scratch(spark)
     quotes.store_gold(lake, current_quotes(spark, data_dir), Run.start())
     answers = {number: look_up_candles(lake, *request) for number, request in enumerate(requests, 1)}
-    return union_labelled(answers, "request_no").select("request_no", "time", "row_no", "ticker", "timeframe", *CANDLE_VALUES)
+    numbered = union_labelled(answers, "request_no")
+    return numbered.select("request_no", "time", "row_no", "ticker", "timeframe", *CANDLE_VALUES)
 
 
 def lake_sql_query(
@@ -122,8 +128,9 @@ def lake_sql_query(
 
 def candles_json_export(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every candle exported as a lossless JSON line, beside the key that the stored line holds."""
+    lake = lake or Lake.scratch(spark)
     candles = gold_candles(current_quotes(spark, data_dir)).select(*CANDLE_KEY, *CANDLE_VALUES)
-    lines = export_json(candles, (lake or Lake.scratch(spark)).path("exports", "candles", Run.start().id))
+    lines = export_json(candles, lake.path("exports", "candles", Run.start().id))
     key = F.from_json("json_line", candles.select(*CANDLE_KEY).schema)
     return lines.withColumn("key", key).select("key.*", "json_line")
 
@@ -133,29 +140,34 @@ def candles_json_export(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 def flights_full_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The wide table, built from landed files alone through every layer and the data contract."""
+    lake = lake or Lake.scratch(spark)
     landing, codes = Landing.from_tables(spark, data_dir), read_table(spark, data_dir, "operation_codes")
-    return flights.run_all(lake or Lake.scratch(spark), landing, Run.start(), codes).drop("_processado_em")
+    return flights.run_all(lake, landing, Run.start(), codes).drop("_processado_em")
 
 
 def file_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every landed flight and registry file with its size and checksum, and the totals."""
-    return flights.load_manifest(lake or Lake.scratch(spark), Landing.from_tables(spark, data_dir))
+    lake = lake or Lake.scratch(spark)
+    return flights.load_manifest(lake, Landing.from_tables(spark, data_dir))
 
 
 def flights_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The landed flight files as an all-text Bronze table."""
-    return flights.load_bronze_flights(lake or Lake.scratch(spark), read_table(spark, data_dir, "flight_csv_lines"))
+    lake = lake or Lake.scratch(spark)
+    return flights.load_bronze_flights(lake, read_table(spark, data_dir, "flight_csv_lines"))
 
 
 def airports_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The landed Latin-1 airport registry as a Bronze table."""
+    lake = lake or Lake.scratch(spark)
     files = read_table(spark, data_dir, "registry_files")
-    return flights.load_bronze_registry(lake or Lake.scratch(spark), tables.BRONZE_AIRPORTS, AIRPORT_FILE, files)
+    return flights.load_bronze_registry(lake, tables.BRONZE_AIRPORTS, AIRPORT_FILE, files)
 
 
 def carriers_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The two landed carrier registries, each as its own Bronze table."""
-    lake, files = lake or Lake.scratch(spark), read_table(spark, data_dir, "registry_files")
+    lake = lake or Lake.scratch(spark)
+    files = read_table(spark, data_dir, "registry_files")
     national = flights.load_bronze_registry(lake, tables.BRONZE_NATIONAL, NATIONAL_CARRIER_FILE, files)
     return national.unionByName(flights.load_bronze_registry(lake, tables.BRONZE_FOREIGN, FOREIGN_CARRIER_FILE, files))
 
@@ -169,68 +181,79 @@ def flights_month_replace(spark: SparkSession, data_dir: str, lake: Lake | None
 
 def airport_registry_merge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The airport registry upserted with its landed edition, and the flight rows that each change touches."""
+    lake = lake or Lake.scratch(spark)
     landed = AIRPORT_FILE.rows(AIRPORT_FILE.open(read_table(spark, data_dir, "registry_files")))
     editions = (one_airport_per_code(type_airports(rows)) for rows in (read_table(spark, data_dir, "airports"), landed))
-    return flight_updates.merge_airports(lake or Lake.scratch(spark), *editions, inputs.bronze(spark, data_dir))
+    return flight_updates.merge_airports(lake, *editions, inputs.bronze(spark, data_dir))
 
 
 def flights_silver_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Exactly the Bronze flight rows, typed, with dates, clock times and delays."""
+    lake = lake or Lake.scratch(spark)
     bronze = inputs.bronze(spark, data_dir)
-    return flights.load_silver_flights(lake or Lake.scratch(spark), bronze, Run.start()).drop("_transformado_em")
+    return flights.load_silver_flights(lake, bronze, Run.start()).drop("_transformado_em")
 
 
 def airports_silver_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The airport registry with a numeric altitude and clearer column names."""
+    lake = lake or Lake.scratch(spark)
     bronze = read_table(spark, data_dir, "airports")
-    return flights.load_silver_airports(lake or Lake.scratch(spark), bronze, Run.start()).drop("_transformado_em")
+    return flights.load_silver_airports(lake, bronze, Run.start()).drop("_transformado_em")
 
 
 def carriers_silver_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Both carrier registries in one table that remembers each row's registry."""
+    lake = lake or Lake.scratch(spark)
     both = (read_table(spark, data_dir, name) for name in ("carriers_national", "carriers_foreign"))
-    return flights.load_silver_carriers(lake or Lake.scratch(spark), *both, Run.start()).drop("_transformado_em")
+    return flights.load_silver_carriers(lake, *both, Run.start()).drop("_transformado_em")
 
 
 def flights_contract_check(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The rows that pass and fail each of the nine data rules; the counts also go to the quality log."""
-    return flights.check_contract(lake or Lake.scratch(spark), *_flight_silver(spark, data_dir), Run.start())
+    lake = lake or Lake.scratch(spark)
+    return flights.check_contract(lake, *_flight_silver(spark, data_dir), Run.start())
 
 
 def flights_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """A copy of every flight row that breaks a data rule, with all its reasons."""
+    lake = lake or Lake.scratch(spark)
     silver, registries = _flight_silver(spark, data_dir)
-    return flights.load_quarantine(lake or Lake.scratch(spark), silver, registries, Run.start()).drop("_quarentenado_em")
+    return flights.load_quarantine(lake, silver, registries, Run.start()).drop("_quarentenado_em")
 
 
 def airport_dimension(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every airport that flights use, enriched from the registry."""
-    lake, (silver, registries) = lake or Lake.scratch(spark), _flight_silver(spark, data_dir)
+    lake = lake or Lake.scratch(spark)
+    silver, registries = _flight_silver(spark, data_dir)
     return flights.load_airport_dimension(lake, silver, registries.airports, Run.start()).drop("_processado_em")
 
 
 def flights_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Distinct legs with carrier names, decoded codes, calendar fields, plausible delays and punctuality."""
+    lake = lake or Lake.scratch(spark)
     silver, registries = _flight_silver(spark, data_dir)
-    return flights.load_fact(lake or Lake.scratch(spark), silver, registries, Run.start()).drop("_processado_em")
+    return flights.load_fact(lake, silver, registries, Run.start()).drop("_processado_em")
 
 
 def flights_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each leg of the fact with both airports resolved to name, town, state and country."""
+    lake = lake or Lake.scratch(spark)
     silver, registries = _flight_silver(spark, data_dir)
     fact, airports = build_fact(rated_legs(silver), registries), registered_airports(registries.airports)
-    return flights.load_wide(lake or Lake.scratch(spark), fact, airports, Run.start()).drop("_processado_em")
+    return flights.load_wide(lake, fact, airports, Run.start()).drop("_processado_em")
 
 
 def flights_publish_documented(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The Silver and Gold tables published with descriptions and tags, as audited from the catalog."""
-    lake, run = lake or Lake.scratch(spark), Run.start()
+    lake = lake or Lake.scratch(spark)
+    run = Run.start()
     flights.load_gold(lake, *flights.load_silver(lake, flights.BronzeTables.from_tables(spark, data_dir), run), run)
     return audit_tables(spark, [(table.layer, table.name) for table in (*tables.SILVER_TABLES, *tables.GOLD_TABLES)])
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Proof by row counts that building Silver and Gold loses and multiplies no row."""
-    lake, run, bronze = lake or Lake.scratch(spark), Run.start(), flights.BronzeTables.from_tables(spark, data_dir)
+    lake = lake or Lake.scratch(spark)
+    run, bronze = Run.start(), flights.BronzeTables.from_tables(spark, data_dir)
     flights.load_gold(lake, *flights.load_silver(lake, bronze, run), run)
     return flights.reconcile_layers(lake, bronze)

@@ -100,7 +100,8 @@ def run_without_gates(lake: Lake, lines: DataFrame, run: Run, years: Collection[
 def layer_summary(lake: Lake) -> DataFrame:
     """Rows, tickers and volume per layer and year, as read from the lake."""
     silver = silver_dataset(lake).read().withColumn("layer", F.lit("silver"))
-    gold = gold_dataset(lake).read().withColumns({"layer": F.concat(F.lit("gold_"), "timeframe"), "year": F.year("time")})
+    candles = gold_dataset(lake).read()
+    gold = candles.withColumns({"layer": F.concat(F.lit("gold_"), "timeframe"), "year": F.year("time")})
     typed = (
         union_all(rows.select("layer", "year", "ticker", "volume_total") for rows in (silver, gold))
         .groupBy("layer", "year")

@@ -1,7 +1,8 @@
 -- In Latin-1 every byte is the code point of its character.
 WITH decoded AS (
     SELECT landed_at,
-           array_to_string([chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(file_bytes), '..')], '') AS text
+           array_to_string([chr(('0x' || byte)::INTEGER) FOR byte IN regexp_extract_all(hex(file_bytes), '..')], '')
+               AS text
     FROM registry_files
     WHERE file_name = 'aerodromos.csv'
 ), lines AS (

@@ -13,7 +13,8 @@ SELECT icao_empresa,
        coalesce((SELECT descricao FROM operation_codes WHERE dominio = 'codigo_di' AND codigo = codigo_di),
                 'Codigo nao catalogado (' || codigo_di || ')') AS descricao_di,
        codigo_tipo_linha,
-       coalesce((SELECT descricao FROM operation_codes WHERE dominio = 'codigo_tipo_linha' AND codigo = codigo_tipo_linha),
+       coalesce((SELECT descricao FROM operation_codes
+                 WHERE dominio = 'codigo_tipo_linha' AND codigo = codigo_tipo_linha),
                 'Codigo nao catalogado (' || codigo_tipo_linha || ')') AS descricao_tipo_linha,
        coalesce(MAP {'N': 'Domestico', 'C': 'Domestico', 'I': 'Internacional', 'G': 'Internacional'}[codigo_tipo_linha],
                 'Nao classificado') AS escopo_voo,

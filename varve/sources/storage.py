@@ -72,7 +72,8 @@ class Storage:
     def glob(self, pattern: str) -> list[Entry]:
         """The visible entries that match `pattern`, by path."""
         system, location = self._resolve(pattern)
-        entries = (Entry(found.getPath().toString(), found.isDirectory()) for found in system.globStatus(location) or ())
+        matches = system.globStatus(location) or ()
+        entries = (Entry(match.getPath().toString(), match.isDirectory()) for match in matches)
         return sorted((entry for entry in entries if not entry.is_hidden), key=lambda entry: entry.path)
 
     def children(self, folder: str) -> list[Entry]:

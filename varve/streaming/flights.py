@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from varve.flights.contract import quarantined, rule_counts
 from varve.flights.gold import LEG_KEY, build_fact, distinct_legs, rate_legs
 from varve.flights.registries import Registries
-from varve.flights.silver import type_flights
+from varve.flights.silver import parse_times, type_flights
 from varve.functions.text import all_of, is_filled
 from varve.lake.lake import Lake
 from varve.streaming.job import StreamJob
@@ -19,12 +19,12 @@ class FactStream(StreamJob):
     name = "flights_fact"
 
     def __init__(self, lake: Lake, bronze: DataFrame, registries: Registries):
-        super().__init__(lake, type_flights(bronze).select(*LEG_KEY))
+        super().__init__(lake, bronze.select(*LEG_KEY))
         self._registries = registries
-        self.fact = self._table("fato_voos", self._as_fact(self.stream).schema, _month("partida_prevista"))
+        self.fact = self._table("fato_voos", self._as_fact(parse_times(self.stream)).schema, _month("partida_prevista"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.fact.append(batch_id, self._as_fact(_unseen_legs(batch, self.fact)))
+        self.fact.append(batch_id, self._as_fact(_unseen_legs(parse_times(batch), self.fact)))
 
     def _as_fact(self, keys: DataFrame) -> DataFrame:
         return build_fact(rate_legs(keys), self._registries)
@@ -38,31 +38,39 @@ class AirportDaysStream(StreamJob):
 
     name = "airport_days"
     _KEY = ("icao_origem", "partida_prevista_data")
-    _SUMS = ("voos", "cancelados", "avaliados", "atrasados", "atraso_total_min")
+    _COUNTS = ("voos", "cancelados", "avaliados", "atrasados")
 
     def __init__(self, lake: Lake, bronze: DataFrame):
-        scheduled = type_flights(bronze).where(is_filled("icao_origem") & F.col("partida_prevista").isNotNull())
-        super().__init__(lake, scheduled.select(*LEG_KEY))
-        self._legs = self._table("legs", self.stream.schema, _month("partida_prevista"))
-        self._days = self._table("days", self._figures(self.stream).schema, _month("partida_prevista_data"))
+        super().__init__(lake, bronze.where(is_filled("icao_origem")).select(*LEG_KEY))
+        keys = parse_times(self.stream)
+        self._legs = self._table("legs", keys.schema, _month("partida_prevista"))
+        self._days = self._table("days", self._contributions(keys).schema, _month("partida_prevista_data"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._legs.append(batch_id, _unseen_legs(batch, self._legs))
-        added = self._figures(self._legs.read_last_batch())
+        scheduled = parse_times(batch).where(F.col("partida_prevista").isNotNull())
+        self._legs.append(batch_id, _unseen_legs(scheduled, self._legs))
+        added = self._contributions(self._legs.read_last_batch())
         months = self._days.stored_parts_of(added)
-        totals = (*(F.sum(name).alias(name) for name in self._SUMS), F.max("atraso_maximo_min").alias("atraso_maximo_min"))
-        self._days.replace(batch_id, self._days.read(months).unionByName(added).groupBy(*self._KEY).agg(*totals), months)
+        days = self._days.read(months).unionByName(added).groupBy(*self._KEY)
+        sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "atraso_total_min"))
+        self._days.replace(batch_id, days.agg(*sums, F.max("atraso_maximo_min").alias("atraso_maximo_min")), months)
 
     def days(self) -> DataFrame:
         """The current figures of every airport and day."""
-        mean = F.try_divide("atraso_total_min", "avaliados")
-        return self._days.read().withColumn("atraso_total_min", mean).withColumnRenamed("atraso_total_min", "atraso_medio_min")
+        mean = F.try_divide("atraso_total_min", "avaliados").alias("atraso_medio_min")
+        return self._days.read().select(*self._KEY, *self._COUNTS, mean, "atraso_maximo_min")
 
-    def _figures(self, keys: DataFrame) -> DataFrame:
-        """What each leg contributes to its day."""
+    def _contributions(self, keys: DataFrame) -> DataFrame:
+        """What each leg adds to its day."""
         delay = F.col("atraso_partida_min")
-        amounts = (F.lit(1), F.col("voo_cancelado"), delay.isNotNull(), ~F.col("partida_pontual"), delay)
-        sums = (F.coalesce(amount.cast("bigint"), F.lit(0)).alias(name) for name, amount in zip(self._SUMS, amounts))
+        amounts = {
+            "voos": F.lit(1),
+            "cancelados": F.col("voo_cancelado"),
+            "avaliados": delay.isNotNull(),
+            "atrasados": ~F.col("partida_pontual"),
+            "atraso_total_min": delay,
+        }
+        sums = (F.coalesce(amount.cast("bigint"), F.lit(0)).alias(name) for name, amount in amounts.items())
         return rate_legs(keys).select(*self._KEY, *sums, delay.alias("atraso_maximo_min"))
 
 

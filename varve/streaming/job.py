@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from varve.lake.lake import Lake
+from varve.operators.sizing import spread_if_compact
 from varve.streaming.tables import StreamTable
 
 
@@ -26,12 +27,15 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every `interval`, such as `5 minutes`; without one, stop after those present."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.stream.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", self.lake.path("streams", self.name, "checkpoint")).start()
 
     def catch_up(self) -> None:
         """Process every file that has arrived, then return."""
         self.start().awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(spread_if_compact(batch), batch_id)
+
     def _table(self, name: str, schema: StructType | str, part: Column | None = None) -> StreamTable:
         return StreamTable(self.lake, self.lake.path("streams", self.name, name), schema, part)
