@@ -2,7 +2,7 @@ import pytest
 
 from tests.comparison import rows_of, run_sql
 from varve.flights.queries import STANDING_QUESTIONS, flights_question_answering
-from varve.flights.questions import interpret
+from varve.flights.vocabulary import interpret, unused_names
 from varve.sql_files import load_sql
 
 HIGHEST, LOWEST = False, True
@@ -45,6 +45,11 @@ def test_a_question_can_narrow_the_scope_and_the_length():
     assert (reading.filters, reading.length) == (("international",), 3)
 
 
+def test_names_that_cannot_be_filtered_by_are_reported():
+    assert unused_names("Top 3 Routes of QJX from Évora in 2026? Which are late?") == ["QJX", "Évora", "2026"]
+    assert not any(map(unused_names, STANDING_QUESTIONS))
+
+
 @pytest.fixture(scope="module")
 def answers(spark, sample_dir) -> list[dict]:
     questions = [*STANDING_QUESTIONS, "What is the weather like?"]

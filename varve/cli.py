@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from varve.errors import DataQualityError, InvalidRequestError, VarveError
 from varve.flights import reports
+from varve.flights.audits import rows_per_file
 from varve.flights.bronze import Landing
 from varve.flights.questions import answer_questions
-from varve.flights.tables import WIDE
+from varve.flights.tables import DOMAIN, WIDE
 from varve.governance.documentation import audit_tables
+from varve.governance.lineage import recent_edges
+from varve.governance.quality_log import latest_results
 from varve.lake.catalog import list_tables
 from varve.lake.discovery import describe_datasets, register_datasets
 from varve.lake.export import export_json, json_lines
@@ -24,7 +27,7 @@ from varve.lake.runs import Run
 from varve.lake.sql import DEFAULT_ROW_CAP, run_query
 from varve.lake.versions import VersionedTable
 from varve.operators.profile import describe_numeric
-from varve.plans import flights, quotes
+from varve.plans import flight_updates, flights, quotes
 from varve.plans.quote_gates import LOADED, run_with_gates
 from varve.queries import QUERIES, public_functions
 from varve.quotes.datasets import gold_dataset, register_short_names
@@ -85,6 +88,22 @@ def load_flights(spark: SparkSession, args: Arguments) -> DataFrame:
     return flights.load_manifest(lake, landing).orderBy("dataset", "file_name")
 
 
+def merge_flights(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace or add the months of landed flight files in the monthly Bronze dataset, and count its rows."""
+    merged = flight_updates.merge_landed_months(Lake(spark, args.lake), Landing.from_folder(spark, args.landing).lines)
+    return rows_per_file(merged).orderBy("_arquivo_origem")
+
+
+def quality(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how the latest flight load fared under each data rule, the most failures first."""
+    return latest_results(Lake(spark, args.lake).read_log("quality_events")).orderBy(F.desc("reprovadas"), "regra")
+
+
+def lineage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show which table fed which in the flight loads of the log's last week."""
+    return recent_edges(Lake(spark, args.lake).read_log("lineage_events"), DOMAIN).orderBy("destino", "origem")
+
+
 def datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the lake's datasets with their rows and columns."""
     return describe_datasets(Lake(spark, args.lake))
@@ -184,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--rename", nargs=2, action="append", default=[], metavar=("LANDED", "STANDARD"), help="registry file name")
     option("--run-id")
 
-    command(datasets)
-    command(audit)
+    command(merge_flights)("--landing", required=True, help="folder that holds vra/*.csv")
+    for listing in (quality, lineage, datasets, audit):
+        command(listing)
 
     option = command(history)
     option("table", help="such as bronze.vra")

@@ -1,9 +1,9 @@
-"""Checks on Bronze flight rows that show what typing, deduplication and the lookups will meet."""
+"""Checks on flight rows that show what typing, deduplication, the lookups and a merge will meet."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.flights.bronze import SOURCE_FIELDS
+from varve.flights.bronze import SOURCE_FIELDS, file_month, landed_months
 from varve.flights.gold import DECODED, LEG_KEY
 from varve.flights.network import ENDS
 from varve.flights.registries import Registries
@@ -11,6 +11,7 @@ from varve.flights.silver import ABSENT_TIME, TIMES, type_flights
 from varve.functions.text import is_filled
 from varve.functions.times import parse_wall_clock
 from varve.operators.frames import union_labelled
+from varve.operators.lookup import lookup
 from varve.operators.profile import duplicate_count, estimate_distinct, profile_columns
 
 
@@ -71,6 +72,35 @@ def unknown_codes(bronze: DataFrame, registries: Registries) -> DataFrame:
     return used.join(known.where(is_filled("code")), ["column_name", "code"], "left_anti")
 
 
+def restated_legs(legs: DataFrame) -> DataFrame:
+    """The scheduled departures that were reported in more than one way. Each report counts as a flight in Gold."""
+    flight = ("icao_empresa", "numero_voo", *ENDS)
+    identified = legs.where(is_filled(*flight) & F.col("partida_prevista").isNotNull())
+    departures = identified.groupBy(*flight, "partida_prevista").agg(
+        F.count("*").alias("reports"),
+        F.count_if("voo_cancelado").alias("cancelled_reports"),
+        F.min("atraso_partida_min").alias("least_delay_min"),
+        F.max("atraso_partida_min").alias("greatest_delay_min"),
+    )
+    return departures.where(F.col("reports") > 1)
+
+
+def month_changes(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per file month that has landed: the rows that merging it would add, remove and leave, repeats counted."""
+    old, new = F.col("old"), F.col("new")
+    copies = (
+        union_labelled({False: stored, True: landed}, "is_new")
+        .withColumn("file_month", file_month())
+        .transform(lookup, landed_months(landed), "file_month", "inner")
+        .groupBy("file_month", *SOURCE_FIELDS)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+    shared = F.least(old, new)
+    return copies.groupBy("file_month").agg(
+        F.sum(new - shared).alias("added"), F.sum(old - shared).alias("removed"), F.sum(shared).alias("unchanged")
+    )
+
+
 def rows_per_airport(flights: DataFrame) -> DataFrame:
     """Per `icao`: the `flight_rows` that start or end there, a row that does both counting once."""
     touched = flights.select(F.explode(F.array_distinct(F.array(*ENDS))).alias("icao"))

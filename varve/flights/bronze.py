@@ -144,8 +144,13 @@ def file_month() -> Column:
     return first_match("_arquivo_origem", FILE_MONTH_PATTERN)
 
 
+def landed_months(landed: DataFrame) -> DataFrame:
+    """Each `file_month` that has landed rows, staged as a lookup table with the flag `has_landed`."""
+    files = landed.select("_arquivo_origem").distinct()
+    return stage(files.select(file_month().alias("file_month"), F.lit(True).alias("has_landed")).distinct())
+
+
 def with_months_replaced(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """The landed rows and the stored rows of all other file months, for a table that is refreshed whole."""
-    months = stage(landed.select(file_month().alias("month"), F.lit(True).alias("republished")).distinct())
-    kept = lookup(stored.withColumn("month", file_month()), months, "month").where(F.col("republished").isNull())
-    return kept.select(*stored.columns).unionByName(landed)
+    marked = lookup(stored.withColumn("file_month", file_month()), landed_months(landed), "file_month")
+    return marked.where(F.col("has_landed").isNull()).select(*stored.columns).unionByName(landed)

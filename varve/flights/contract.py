@@ -46,3 +46,13 @@ def rule_counts(silver: DataFrame, registries: Registries, by: Sequence[str] = (
 def quarantined(silver: DataFrame, registries: Registries) -> DataFrame:
     """A copy of every row that breaks a rule, with all its reasons."""
     return failing_rows(with_registry_flags(silver, registries), flight_rules(), "motivos_quarentena")
+
+
+def reason_counts(quarantine: DataFrame) -> DataFrame:
+    """Per combination of reasons: its rows, files and days. Each combination calls for one decision."""
+    return quarantine.groupBy("motivos_quarentena").agg(
+        F.count("*").alias("row_count"),
+        F.countDistinct("_arquivo_origem").alias("file_count"),
+        F.min("partida_prevista_data").alias("first_day"),
+        F.max("partida_prevista_data").alias("last_day"),
+    )

@@ -17,7 +17,7 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_flights(spread_if_compact(bronze(spark, data_dir)))
+    return type_flights(spread_if_compact(bronze(spark, data_dir), "numero_voo"))
 
 
 def legs(spark: SparkSession, data_dir: str) -> DataFrame:

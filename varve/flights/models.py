@@ -93,7 +93,7 @@ def train_lateness_model(legs: DataFrame, model_path: str) -> None:
         weightCol="weight",
         regParam=PRIOR_STRENGTH / examples.agg(F.sum("weight")).first()[0],
         standardization=False,
-        maxIter=50,
+        maxIter=20,
     )
     Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
 

@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.flights import audits, inputs, models, network, propagation, reports
-from varve.flights.bronze import FLIGHT_LAYOUT
+from varve.flights import audits, contract, inputs, models, network, propagation, reports
+from varve.flights.bronze import FLIGHT_LAYOUT, bronze_rows
 from varve.flights.questions import answer_questions
 from varve.flights.registries import FOREIGN, NATIONAL, Registries, one_carrier_per_code
 from varve.flights.silver import DELAYS, type_flights
@@ -79,6 +79,23 @@ def unregistered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unknown_codes(inputs.bronze(spark, data_dir), Registries.from_tables(spark, data_dir))
 
 
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of rules that flight rows break, with how many rows, files and days each affects."""
+    registries = Registries.from_tables(spark, data_dir)
+    return contract.reason_counts(contract.quarantined(inputs.silver(spark, data_dir), registries))
+
+
+def flights_restated_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled departures that were reported in several ways, and so count more than once."""
+    return audits.restated_legs(inputs.legs(spark, data_dir))
+
+
+def flights_month_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the landed files would add to and remove from each month, before anything is written."""
+    landed = CsvFiles(read_table(spark, data_dir, "flight_csv_lines"), FLIGHT_LAYOUT)
+    return audits.month_changes(inputs.bronze(spark, data_dir), bronze_rows(landed))
+
+
 def registry_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each registry have a usable code."""
     tables = {NATIONAL: "carriers_national", FOREIGN: "carriers_foreign", "aerodromos": "airports"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.flights.gold import DOMESTIC, HOME, INTERNATIONAL
 from varve.flights.measures import delay_metrics
-from varve.flights.vocabulary import GAP, GROUPINGS, Reading, interpret
+from varve.flights.vocabulary import GAP, GROUPINGS, Reading, interpret, unused_names
 from varve.functions.text import all_of
 from varve.operators.frames import literal_frame
 from varve.scratch import checkpoint
@@ -34,8 +34,8 @@ _REQUESTS = """question_no int, table_no int, cut int, grouping string, measure
 def answer_questions(wide: DataFrame, questions: Sequence[str]) -> DataFrame:
     """Answer all questions in one pass over the wide table: a row per question, table and ranked `label`.
 
-    Each row says how its question was read. A question that was not understood, or for which no group is busy
-    enough, has one row without a label.
+    Each row says how its question was read, and which names in it were `ignored`. A question that was not
+    understood, or for which no group is busy enough, has one row without a label.
     """
     spark = wide.sparkSession
     readings = {
@@ -56,12 +56,13 @@ def answer_questions(wide: DataFrame, questions: Sequence[str]) -> DataFrame:
         return (cuts.index(_cut(reading)), *how_read, reading.ascending, reading.length)
 
     requests = literal_frame(spark, [(*table, *request(reading)) for table, reading in readings.items()], _REQUESTS)
+    asked = [(number, question, ", ".join(unused_names(question))) for number, question in enumerate(questions, 1)]
     return (
-        literal_frame(spark, enumerate(questions, 1), "question_no int, question string")
+        literal_frame(spark, asked, "question_no int, question string, ignored string")
         .join(requests, "question_no", "left")
         .join(_rank(groups, requests, measures), _TABLE, "left")
         .withColumn("understood", F.col("table_no").isNotNull())
-        .select("question_no", "question", "understood", "table_no", *_HOW_READ, *_RANKED)
+        .select("question_no", "question", "understood", "ignored", "table_no", *_HOW_READ, *_RANKED)
     )
 
 

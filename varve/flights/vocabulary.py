@@ -41,6 +41,7 @@ GROUPINGS = {
     "scope": Grouping(r"escopos?|scopes?", ("escopo_voo",)),
     "all": Grouping(r"no geral|overall", ()),
 }
+GROUPING_WORDS = {name: grouping.words for name, grouping in GROUPINGS.items()}
 SPECIFIC_MEASURES = {
     GAP: r"diferenca|difference|gap",
     RECOVERED: r"recuper\w*|recover\w*|ma(ke|kes|de) up",
@@ -58,6 +59,7 @@ GENERAL_MEASURES = {
 SCOPES = {"domestic": r"domestic\w*|naciona\w*", "international": r"interna[ct]iona\w*"}
 LOW_WORDS = r"menor\w*|menos|nao|least|lowest|fewest|smallest|not"
 BEST_WORDS, WORST_WORDS = r"melhor\w*|best", r"pior\w*|worst"
+LENGTH_WORDS = r"\b(?:top|os|as|the) ([1-9]\d{0,2})\b"
 HIGHER_IS_BETTER = (RECOVERED, "pct_pontuais", "voos")
 
 
@@ -75,11 +77,10 @@ class Reading:
 
 def interpret(question: str) -> list[Reading]:
     """The tables that a question asks for; none if it names no measure. A follow-up keeps the measures before it."""
-    text = unicodedata.normalize("NFKD", question.lower()).encode("ascii", "ignore").decode()
     readings, measures = [], {}
-    for clause in re.split(r"[?;]|, (?:e|and) ", text):
+    for clause in re.split(r"[?;]|, (?:e|and) ", _plain(question)):
         named, scopes = _measures_in(clause), _mentions(SCOPES, clause)
-        groupings = _mentions({name: grouping.words for name, grouping in GROUPINGS.items()}, clause)
+        groupings = _mentions(GROUPING_WORDS, clause)
         if not (named or groupings):
             continue
         measures = named or {measure: _is_ascending(measure, clause) for measure in measures}
@@ -94,11 +95,23 @@ def interpret(question: str) -> list[Reading]:
     return list(dict.fromkeys(readings))
 
 
+def unused_names(question: str) -> list[str]:
+    """The names and numbers in a question that no reading uses, such as a town or a year that it cannot filter by."""
+    known = GROUPING_WORDS | SPECIFIC_MEASURES | GENERAL_MEASURES | SCOPES
+    # A capital at the start of a sentence marks no name.
+    candidates = re.findall(r"(?<=[^.?!] )[A-ZÀ-Ý]\w+|\d[\w/-]*", re.sub(LENGTH_WORDS, "top", question, flags=re.I))
+    return [word for word in candidates if not _mentions(known, _plain(word))]
+
+
+def _plain(text: str) -> str:
+    return unicodedata.normalize("NFKD", text.lower()).encode("ascii", "ignore").decode()
+
+
 def _reading(clause: str, name: str, measure: str, ascending: bool, scopes: list[str]) -> Reading:
     grouping = GROUPINGS[name]
     is_ranking = grouping.floor != NO_FLOOR
     filters = (*grouping.filters, *scopes, *(["recovery known"] if measure == RECOVERED else []))
-    count = re.search(r"\b(?:top|os|as|the) ([1-9]\d{0,2})\b", clause)
+    count = re.search(LENGTH_WORDS, clause)
     length = int(count[1]) if count else RANKING_LENGTH if is_ranking else None
     floor = SCOPE_FLOOR if is_ranking and measure == GAP else grouping.floor
     return Reading(name, measure, ascending, filters, floor, length)

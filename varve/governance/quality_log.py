@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from varve.functions.json_values import parse_whole_json
 from varve.functions.numbers import WIDE_INTEGER, percentage
 from varve.lake.runs import Run
+from varve.operators.sizing import spread_if_compact
 
 PROGRESS = "flow_progress"
 
@@ -59,7 +60,7 @@ def monthly_results(events: DataFrame) -> DataFrame:
     counts = ("aprovadas", "reprovadas")
     sums = (F.sum(F.coalesce(name, F.lit(0)).cast(WIDE_INTEGER)).alias(name) for name in counts)
     return (
-        rule_results(events)
+        rule_results(spread_if_compact(events, "event_id"))
         .groupBy(month, "dataset", "regra")
         .agg(F.countDistinct("update_id").alias("updates"), *sums)
         .withColumn("pct_reprovado", _failure_rate())

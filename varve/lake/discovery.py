@@ -69,11 +69,11 @@ def describe_datasets(lake: Lake) -> DataFrame:
 
 
 def _discover_layer(lake: Lake, layer: str) -> list[Dataset]:
-    entries = lake.storage.children(lake.path(layer))
-    folders = [entry for entry in entries if entry.is_folder and not entry.is_partition]
+    storage, path = lake.storage, lake.path(layer)
+    folders = [entry for entry in storage.children(path) if entry.is_folder and not entry.is_partition]
     datasets = [Dataset(layer, folder.name, folder.path) for folder in folders if _holds_data(lake, folder.path)]
-    if any(entry.is_parquet for entry in entries) or (not datasets and lake.storage.first_parquet(lake.path(layer))):
-        datasets.append(Dataset(layer, UNNAMED_DATASET, lake.path(layer)))
+    if storage.loose_parquet(path) or (not datasets and storage.first_parquet(path)):
+        datasets.append(Dataset(layer, UNNAMED_DATASET, path))
 
     uses = Counter(dataset.table_name.lower() for dataset in datasets)
     clashing = [dataset.name for dataset in datasets if uses[dataset.table_name.lower()] > 1]
@@ -88,6 +88,6 @@ def _holds_data(lake: Lake, folder: str) -> bool:
 
 def _read_options(lake: Lake, dataset: Dataset) -> dict[str, str]:
     """Beside partition folders Spark would ignore loose files, so such a mix is read without partition columns."""
-    entries = lake.storage.children(dataset.path)
-    mixed = any(entry.is_parquet for entry in entries) and any(entry.is_partition for entry in entries)
+    storage = lake.storage
+    mixed = storage.loose_parquet(dataset.path) and any(entry.is_partition for entry in storage.children(dataset.path))
     return {**ONLY_PARQUET, "recursiveFileLookup": "true"} if mixed else ONLY_PARQUET

@@ -6,7 +6,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from varve.errors import DataQualityError
+from varve.errors import DataQualityError, MissingInputError
 from varve.lake.catalog import TableSpec, quoted, register_table
 from varve.lake.partitions import COMPRESSION
 from varve.lake.versions import VersionedTable
@@ -70,4 +70,6 @@ class Lake:
         events.write.parquet(table_path(self.path("logs"), name), mode="append", compression=COMPRESSION)
 
     def read_log(self, name: str) -> DataFrame:
+        if not self.storage.exists(table_path(self.path("logs"), name)):
+            raise MissingInputError(f"{self.root} has no log {name} yet.")
         return read_table(self.spark, self.path("logs"), name)

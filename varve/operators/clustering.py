@@ -2,14 +2,13 @@
 
 import functools
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.concurrency import side_by_side
 from varve.operators.ranking import top
 from varve.scratch import checkpoint
 
@@ -41,10 +40,6 @@ def cluster(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
 
 def _best_of_restarts(points: DataFrame, k: int) -> KMeansModel:
     """A single run can settle far from the optimum, so several run side by side and the tightest wins."""
-
-    @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, predictionCol="cluster_no").fit(points)
-
-    with ThreadPoolExecutor(RESTARTS) as pool:
-        return min(pool.map(fit, range(RESTARTS)), key=lambda model: model.summary.trainingCost)
+    runs = (KMeans(k=k, seed=seed, predictionCol="cluster_no") for seed in range(RESTARTS))
+    models = side_by_side(points.sparkSession, *(functools.partial(run.fit, points) for run in runs))
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from varve.errors import DataQualityError
-from varve.functions.text import column_named
-
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a table inside the plan: its size is known and it starts no Python worker."""
@@ -41,14 +38,6 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return expanded.drop(*columns).select("*", "_computed.*").drop("_computed")
 
 
-def rename_required(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Keep the columns that `names` maps from, as text under their new names; fail naming every absent one."""
-    absent = [name for name in names if name not in rows.columns]
-    if absent:
-        raise DataQualityError(f"Required columns are absent: {', '.join(absent)}")
-    return rows.select(*(column_named(old).cast("string").alias(new) for old, new in names.items()))
-
-
 def fill_missing(rows: DataFrame, column: str, placeholder: object, flag: str = "was_null") -> DataFrame:
     """Replace the nulls of `column` by `placeholder`, and tell in `flag` which rows were filled."""
     return rows.withColumns({flag: F.col(column).isNull(), column: F.coalesce(column, F.lit(placeholder))})

@@ -15,6 +15,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # 2**14 registers give a standard error of about 0.8% in a sketch of at most 16 KB.
 SKETCH_PRECISION = 14
+SKETCH_MERGERS = 256
 
 
 def profile_columns(
@@ -75,17 +76,18 @@ def estimate_distinct(rows: DataFrame, by: str, combinations: Mapping[str, Seque
         # The hash skips nulls, so the flags keep (a, null) apart from (null, a).
         return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
 
-    sketches = rows.groupBy(by).agg(
+    # Tasks' sketches are merged in two steps, so that those of one large group do not all meet in one reducer.
+    partial = rows.groupBy(by, (F.spark_partition_id() % SKETCH_MERGERS).alias("_merger")).agg(
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(fingerprint(cols), SKETCH_PRECISION).alias(name) for name, cols in combinations.items()),
     )
-    overall = sketches.agg(
+    merged = [
         F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         *(F.hll_union_agg(name).alias(name) for name in combinations),
-    )
-    return sketches.unionByName(overall, allowMissingColumns=True).withColumns(
-        {name: F.hll_sketch_estimate(name) for name in combinations}
-    )
+    ]
+    groups = checkpoint(partial.groupBy(by).agg(*merged))
+    sketches = groups.unionByName(groups.agg(*merged), allowMissingColumns=True)
+    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in combinations})
 
 
 def describe_numeric(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

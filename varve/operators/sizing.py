@@ -31,11 +31,12 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else stage(table)
 
 
-def spread_if_compact(rows: DataFrame) -> DataFrame:
+def spread_if_compact(rows: DataFrame, by: str) -> DataFrame:
     """Deal out rows to all cores if their files are too small to be split that far; large inputs stay in place.
 
     A few megabytes of Parquet can hold a month of rows, which one task would parse and write alone.
+    Any column with many values will do for `by`; dealing without one would sort the rows first.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     compact = SMALLEST_SPLIT_BYTES // 16 < estimated_bytes(rows) < SMALLEST_SPLIT_BYTES * cores // 2
-    return rows.repartition(cores) if compact else rows
+    return rows.repartition(cores, by) if compact else rows

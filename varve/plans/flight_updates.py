@@ -9,6 +9,7 @@ from varve.flights.registries import merge_airport_edition
 from varve.flights.tables import MERGED_AIRPORTS
 from varve.lake.lake import Lake
 from varve.lake.partitions import PartitionedDataset
+from varve.operators.sizing import spread_if_compact
 from varve.plans.flights import accept_flight_files
 from varve.scratch import checkpoint
 from varve.sources.tables import SCHEMAS
@@ -24,7 +25,7 @@ def monthly_flights(lake: Lake) -> PartitionedDataset:
 
 def store_months(lake: Lake, bronze: DataFrame) -> None:
     """Start the monthly dataset from the rows of a Bronze flight table."""
-    _replace(lake, bronze, without_month=F.lit("none"))
+    _replace(lake, spread_if_compact(bronze, "_arquivo_origem"), without_month=F.lit("none"))
 
 
 def merge_landed_months(lake: Lake, lines: DataFrame) -> DataFrame:

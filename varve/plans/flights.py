@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.concurrency import side_by_side
 from varve.flights import tables
 from varve.flights.bronze import (
     AIRPORT_FILE,
@@ -55,17 +56,14 @@ class BronzeTables:
 
 def run_all(lake: Lake, landing: Landing, run: Run, codes: DataFrame | None = None) -> DataFrame:
     """Take landed files through all layers and the data contract, record the lineage, and return the wide table."""
-    bronze = BronzeTables(
-        load_bronze_flights(lake, landing.lines),
-        load_bronze_registry(lake, tables.BRONZE_AIRPORTS, AIRPORT_FILE, landing.registries),
-        load_bronze_registry(lake, tables.BRONZE_NATIONAL, NATIONAL_CARRIER_FILE, landing.registries),
-        load_bronze_registry(lake, tables.BRONZE_FOREIGN, FOREIGN_CARRIER_FILE, landing.registries),
-        lake.publish(tables.BRONZE_CODES, seed_codes(lake.spark) if codes is None else codes),
-    )
+    bronze = load_bronze(lake, landing, seed_codes(lake.spark) if codes is None else codes)
     silver, registries = load_silver(lake, bronze, run)
-    check_contract(lake, silver, registries, run)
-    load_quarantine(lake, silver, registries, run)
-    wide = load_gold(lake, silver, registries, run)
+    wide, *_ = side_by_side(
+        lake.spark,
+        lambda: load_gold(lake, silver, registries, run),
+        lambda: check_contract(lake, silver, registries, run),
+        lambda: load_quarantine(lake, silver, registries, run),
+    )
     written = (*tables.BRONZE_TABLES, *tables.SILVER_TABLES, tables.QUARANTINE, *tables.GOLD_TABLES)
     lake.append_log("lineage_events", write_events(lake.spark, tables.DOMAIN, written, run))
     return wide
@@ -74,6 +72,18 @@ def run_all(lake: Lake, landing: Landing, run: Run, codes: DataFrame | None = No
 # Bronze
 
 
+def load_bronze(lake: Lake, landing: Landing, codes: DataFrame) -> BronzeTables:
+    loaded = side_by_side(
+        lake.spark,
+        lambda: load_bronze_flights(lake, landing.lines),
+        lambda: load_bronze_registry(lake, tables.BRONZE_AIRPORTS, AIRPORT_FILE, landing.registries),
+        lambda: load_bronze_registry(lake, tables.BRONZE_NATIONAL, NATIONAL_CARRIER_FILE, landing.registries),
+        lambda: load_bronze_registry(lake, tables.BRONZE_FOREIGN, FOREIGN_CARRIER_FILE, landing.registries),
+        lambda: lake.publish(tables.BRONZE_CODES, codes),
+    )
+    return BronzeTables(*loaded)
+
+
 def accept_flight_files(lines: DataFrame) -> DataFrame:
     """The Bronze rows of all flight files with a complete header. Every other file is reported."""
     files = CsvFiles(lines, FLIGHT_LAYOUT)
@@ -110,16 +120,19 @@ def load_manifest(lake: Lake, landing: Landing) -> DataFrame:
 
 
 def load_silver(lake: Lake, bronze: BronzeTables, run: Run) -> tuple[DataFrame, Registries]:
-    registries = Registries(
-        load_silver_airports(lake, bronze.airports, run),
-        load_silver_carriers(lake, bronze.national, bronze.foreign, run),
-        _mirror(lake, tables.SILVER_CODES, bronze.codes, [bronze.codes], run),
+    flights, *registries = side_by_side(
+        lake.spark,
+        lambda: load_silver_flights(lake, bronze.flights, run),
+        lambda: load_silver_airports(lake, bronze.airports, run),
+        lambda: load_silver_carriers(lake, bronze.national, bronze.foreign, run),
+        lambda: _mirror(lake, tables.SILVER_CODES, bronze.codes, [bronze.codes], run),
     )
-    return load_silver_flights(lake, bronze.flights, run), registries
+    return flights, Registries(*registries)
 
 
 def load_silver_flights(lake: Lake, bronze: DataFrame, run: Run) -> DataFrame:
-    return _mirror(lake, tables.SILVER_FLIGHTS, type_flights(spread_if_compact(bronze)), [bronze], run)
+    typed = type_flights(spread_if_compact(bronze, "numero_voo"))
+    return _mirror(lake, tables.SILVER_FLIGHTS, typed, [bronze], run)
 
 
 def load_silver_airports(lake: Lake, bronze: DataFrame, run: Run) -> DataFrame:
@@ -158,8 +171,12 @@ def load_quarantine(lake: Lake, silver: DataFrame, registries: Registries, run:
 
 
 def load_gold(lake: Lake, silver: DataFrame, registries: Registries, run: Run) -> DataFrame:
-    dimension = load_airport_dimension(lake, silver, registries.airports, run)
-    return load_wide(lake, load_fact(lake, silver, registries, run), dimension, run)
+    fact, dimension = side_by_side(
+        lake.spark,
+        lambda: load_fact(lake, silver, registries, run),
+        lambda: load_airport_dimension(lake, silver, registries.airports, run),
+    )
+    return load_wide(lake, fact, dimension, run)
 
 
 def load_airport_dimension(lake: Lake, flights: DataFrame, airports: DataFrame, run: Run) -> DataFrame:

@@ -31,7 +31,8 @@ Selector = str | Sequence[str] | None
 
 def load_bronze(lake: Lake, lines: DataFrame, run: Run) -> None:
     """Land delivered lines. A new load time adds a snapshot; the same time again rewrites only that one."""
-    written = bronze_dataset(lake).replace(stamp_lines(lines).withColumn("_dag_run_id", F.lit(run.id)))
+    stamped = stamp_lines(spread_if_compact(lines, "source_file"))
+    written = bronze_dataset(lake).replace(stamped.withColumn("_dag_run_id", F.lit(run.id)))
     log.info("Run %s wrote %d lines to Bronze.", run.id, written)
 
 
@@ -47,9 +48,10 @@ def store_silver(lake: Lake, snapshot: DataFrame, run: Run) -> dict[int, str]:
 
 def replay_loads(lake: Lake, bronze: DataFrame, run: Run) -> None:
     """Apply every load to Silver in time order, which leaves each year at its newest acceptable load."""
-    lines = spread_if_compact(bronze)
+    lines = spread_if_compact(bronze, "line_no")
     counts = trade_counts(lines, ["_ingested_at", "year"]).dropna(subset="year").orderBy("_ingested_at")
-    for loaded_at, years in itertools.groupby(counts.toLocalIterator(), key=lambda row: row["_ingested_at"]):
+    # One row per Bronze snapshot folder.
+    for loaded_at, years in itertools.groupby(counts.collect(), key=lambda row: row["_ingested_at"]):
         load = lines.where(F.col("_ingested_at") == wall_clock_literal(loaded_at))
         _replace_years(lake, load, f"the load at {loaded_at}", years, run)
 

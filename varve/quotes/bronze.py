@@ -40,7 +40,7 @@ def _snapshot(bronze: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
     chosen = choose("_ingested_at").alias("_ingested_at")
     per_file = bronze.groupBy("_source_file").agg(chosen)
     one_per_year = per_file.groupBy(file_year("_source_file").alias("year")).agg(chosen)
-    return spread_if_compact(bronze).join(F.broadcast(one_per_year), ["year", "_ingested_at"])
+    return spread_if_compact(bronze, "line_no").join(F.broadcast(one_per_year), ["year", "_ingested_at"])
 
 
 def quality_counts(snapshot: DataFrame) -> DataFrame:

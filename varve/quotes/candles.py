@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
 from varve.functions.text import all_of, any_of
-from varve.operators.dedup import keep_greatest
 from varve.operators.ranking import top_per_group
 from varve.quotes.records import QUOTE_KEY, SPOT_MARKET
 from varve.scratch import checkpoint
@@ -50,7 +49,7 @@ def daily_candles(quotes: DataFrame, partitions: int | None = None) -> DataFrame
     valid = quotes.where(all_of(_candle_tests().values())).withColumnsRenamed(_CANDLE_NAMES)
     candles = valid.select("ticker", "time", "year", *CANDLE_VALUES)
     by_ticker = candles.repartition(partitions, "ticker") if partitions else candles.repartition("ticker")
-    return keep_greatest(by_ticker, ["ticker", "time"], ["year"]).drop("year")
+    return by_ticker.groupBy("ticker", "time").agg(*(F.max_by(name, "year").alias(name) for name in CANDLE_VALUES))
 
 
 def roll_up(daily: DataFrame, timeframes: Sequence[str]) -> DataFrame:

@@ -69,7 +69,8 @@ def reload_changes(bronze: DataFrame) -> DataFrame:
     next. One aggregation then picks the winner of both sides, so each line is shuffled without a self-join.
     Malformed trades are skipped.
     """
-    reloaded = lookup(spread_if_compact(bronze), stage(_comparisons(bronze)), ["year", "_ingested_at"], "inner")
+    lines = spread_if_compact(bronze, "line_no")
+    reloaded = lookup(lines, stage(_comparisons(bronze)), ["year", "_ingested_at"], "inner")
     record = F.struct("_source_file", "content")
     sides = (
         well_formed_trades(reloaded)

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.quotes import candles, explorer, history
+from varve.quotes import audits, candles, explorer, history
 from varve.quotes.bronze import latest_snapshot, quality_counts
 from varve.quotes.inputs import current_quotes, delivered_lines
 from varve.quotes.raw import Delivery, raw_findings
@@ -29,6 +29,16 @@ def quotes_bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_counts(latest_snapshot(delivered_lines(spark, data_dir)))
 
 
+def quotes_malformed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unreadable date or amount that makes Silver refuse a load, with its file and line."""
+    return audits.malformed_fields(delivered_lines(spark, data_dir).dropna(subset="year"))
+
+
+def quotes_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that a year's newest load states with different amounts, and the close that wins."""
+    return audits.conflicting_quotes(latest_snapshot(delivered_lines(spark, data_dir)))
+
+
 def quote_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's loads as numbered versions."""
     return history.load_history(delivered_lines(spark, data_dir))

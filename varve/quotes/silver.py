@@ -42,9 +42,10 @@ def winning_quotes(bronze: DataFrame, within: Sequence[str] = ("year",)) -> Data
 
 def silver_quotes(snapshot: DataFrame) -> DataFrame:
     """The quotes of a snapshot. A year with any malformed trade is refused whole, so none is ever partial."""
-    refused_years = flag_malformed(snapshot).where("malformed").select("year").distinct()
-    accepted = snapshot.drop(BRONZE_FILE).join(F.broadcast(refused_years), "year", "left_anti")
-    return winning_quotes(accepted).select(*QUOTE_COLUMNS)
+    # Unlike an anti join, this join is not pushed below the deduplication, so the check runs alongside it.
+    refused_years = flag_malformed(snapshot).where("malformed").select("year", "malformed").distinct()
+    quotes = winning_quotes(snapshot.drop(BRONZE_FILE)).join(F.broadcast(refused_years), "year", "left")
+    return quotes.where(F.col("malformed").isNull()).select(*QUOTE_COLUMNS)
 
 
 def market_summary(quotes: DataFrame, file_column: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -35,10 +36,6 @@ class Entry:
     def is_partition(self) -> bool:
         return self.is_folder and "=" in self.name
 
-    @property
-    def is_parquet(self) -> bool:
-        return not self.is_folder and self.name.endswith(".parquet")
-
 
 class Storage:
     """File operations with the session's Hadoop settings and credentials."""
@@ -71,21 +68,20 @@ class Storage:
 
     def glob(self, pattern: str) -> list[Entry]:
         """The visible entries that match `pattern`, by path."""
-        system, location = self._resolve(pattern)
-        matches = system.globStatus(location) or ()
-        entries = (Entry(match.getPath().toString(), match.isDirectory()) for match in matches)
-        return sorted((entry for entry in entries if not entry.is_hidden), key=lambda entry: entry.path)
+        return list(self._matches(pattern))
 
     def children(self, folder: str) -> list[Entry]:
         """The visible entries of a folder; none if it does not exist."""
         return self.glob(f"{escape_glob(folder)}/*")
 
+    def loose_parquet(self, folder: str) -> Entry | None:
+        """Some Parquet file that lies directly in `folder`."""
+        return next((entry for entry in self._matches(f"{escape_glob(folder)}/*.parquet") if not entry.is_folder), None)
+
     def first_parquet(self, folder: str) -> Entry | None:
-        """Some Parquet file at any depth under `folder`, found without listing everything."""
-        entries = self.children(folder)
-        loose = next((entry for entry in entries if entry.is_parquet), None)
-        deeper = (self.first_parquet(entry.path) for entry in entries if entry.is_folder)
-        return loose or next(filter(None, deeper), None)
+        """Some Parquet file at any depth under `folder`, found without visiting every subfolder."""
+        subfolders = (entry.path for entry in self._matches(f"{escape_glob(folder)}/*") if entry.is_folder)
+        return self.loose_parquet(folder) or next(filter(None, map(self.first_parquet, subfolders)), None)
 
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
@@ -108,6 +104,13 @@ class Storage:
         if system.exists(location) or not system.rename(draft, location):
             raise DestinationError(f"{path} already exists; another writer was faster.")
 
+    def _matches(self, pattern: str) -> Iterator[Entry]:
+        system, location = self._resolve(pattern)
+        for match in system.globStatus(location) or ():
+            entry = Entry(match.getPath().toString(), match.isDirectory())
+            if not entry.is_hidden:
+                yield entry
+
     def _resolve(self, path: str):
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._settings), location

@@ -9,6 +9,7 @@ from varve.flights.registries import Registries
 from varve.flights.silver import parse_times, type_flights
 from varve.functions.text import all_of, is_filled
 from varve.lake.lake import Lake
+from varve.operators.sizing import fits_broadcast
 from varve.streaming.job import StreamJob
 from varve.streaming.tables import StreamTable
 
@@ -19,7 +20,7 @@ class FactStream(StreamJob):
     name = "flights_fact"
 
     def __init__(self, lake: Lake, bronze: DataFrame, registries: Registries):
-        super().__init__(lake, bronze.select(*LEG_KEY))
+        super().__init__(lake, bronze.select(*LEG_KEY), spread_by="numero_voo")
         self._registries = registries
         self.fact = self._table("fato_voos", self._as_fact(parse_times(self.stream)).schema, _month("partida_prevista"))
 
@@ -41,7 +42,7 @@ class AirportDaysStream(StreamJob):
     _COUNTS = ("voos", "cancelados", "avaliados", "atrasados")
 
     def __init__(self, lake: Lake, bronze: DataFrame):
-        super().__init__(lake, bronze.where(is_filled("icao_origem")).select(*LEG_KEY))
+        super().__init__(lake, bronze.where(is_filled("icao_origem")).select(*LEG_KEY), spread_by="numero_voo")
         keys = parse_times(self.stream)
         self._legs = self._table("legs", keys.schema, _month("partida_prevista"))
         self._days = self._table("days", self._contributions(keys).schema, _month("partida_prevista_data"))
@@ -81,7 +82,7 @@ class ContractStream(StreamJob):
     _KEY = ("_arquivo_origem", "regra")
 
     def __init__(self, lake: Lake, bronze: DataFrame, registries: Registries):
-        super().__init__(lake, bronze)
+        super().__init__(lake, bronze, spread_by="numero_voo")
         self._registries = registries
         self.quarantine = self._table("vra_quarentena", quarantined(type_flights(bronze), registries).schema)
         self.counts = self._table("counts", "_arquivo_origem string, regra string, aprovadas bigint, reprovadas bigint")
@@ -100,8 +101,12 @@ def _month(column: str) -> Column:
 
 def _unseen_legs(batch: DataFrame, seen: StreamTable) -> DataFrame:
     """The batch's distinct leg keys that `seen` lacks. A repeat has the same month, so no other is read."""
-    months = seen.stored_parts_of(batch)
+    months, arrived = seen.stored_parts_of(batch), distinct_legs(batch).alias("arrived")
     if not months:
-        return distinct_legs(batch)
+        return arrived
     same_leg = all_of(F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in LEG_KEY)
-    return distinct_legs(batch).alias("arrived").join(seen.read(months).alias("seen"), same_leg, "left_anti")
+    known = seen.read(months).alias("seen")
+    if fits_broadcast(batch):
+        # A trickle of late rows can touch every month. It filters them in place instead of having them shuffled.
+        known = known.join(F.broadcast(arrived), same_leg, "left_semi")
+    return arrived.join(known, same_leg, "left_anti")

@@ -16,9 +16,10 @@ class StreamJob(ABC):
 
     name: str
 
-    def __init__(self, lake: Lake, stream: DataFrame):
+    def __init__(self, lake: Lake, stream: DataFrame, spread_by: str):
         self.lake = lake
         self.stream = stream
+        self._spread_by = spread_by
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -35,7 +36,7 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(spread_if_compact(batch), batch_id)
+        self.process(spread_if_compact(batch, self._spread_by), batch_id)
 
     def _table(self, name: str, schema: StructType | str, part: Column | None = None) -> StreamTable:
         return StreamTable(self.lake, self.lake.path("streams", self.name, name), schema, part)
