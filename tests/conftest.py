@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows any expression that lets the session's zone touch a wall-clock time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -55,6 +55,10 @@ def test_from_flight_files_to_answers(varve, tmp_path):
     (answer,) = varve("ask", "Which carrier recovers most?")
     assert (answer["label"], answer["value"]) == ("Asa", 30)
     assert [version["rows_written"] for version in varve("history", "gold.obt_voos")] == [1]
+    assert varve("quality")[0]["regra"] == "aeroporto_destino_no_cadastro_anac"
+    assert {"origem": "aviacao.gold.fato_voos", "destino": "aviacao.gold.obt_voos"} in varve("lineage")
+    assert all(column["column_comment"] for column in varve("columns"))
+    assert [file["linhas"] for file in varve("merge-flights", "--landing", tmp_path / "in")] == [1]
 
 
 def test_profiles_and_named_queries(varve, tmp_path, awkward_dir):

@@ -3,10 +3,12 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from varve.concurrency import side_by_side
 from varve.errors import DataQualityError, DestinationError, InvalidRequestError, MissingInputError
 from varve.governance.documentation import audit_tables
 from varve.governance.versions import compare_versions
@@ -34,6 +36,25 @@ def test_partitions_are_replaced_singly_and_survive_a_failed_write(spark, lake):
     assert rows_of(dataset.read_folders(["part=01", "part=absent"])) == [(7, "01")]
 
 
+def test_a_task_that_dies_half_way_is_neither_written_nor_counted_twice(spark, lake):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("lost on purpose")
+            yield batch
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    stored = lake.publish(NUMBERS, rows, expected_rows=50_000)
+    assert stored.count() == stored.distinct().count() == 50_000
+
+
+def test_side_by_side_steps_all_finish_before_a_failure_is_raised(spark, lake):
+    assert side_by_side(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
+    with pytest.raises(MissingInputError):
+        side_by_side(spark, lambda: lake.read_log("quality_events"), lambda: lake.publish(NUMBERS, spark.range(2)))
+    assert lake.read(NUMBERS).count() == 2
+
+
 def test_a_file_is_no_destination(spark, lake):
     lake.storage.create_text(lake.path("taken"), "keep me")
     with pytest.raises(DestinationError):
@@ -114,6 +135,13 @@ def test_discovery_goes_by_folder_shape(spark, lake):
     assert counts == {"bronze.cotacoes": 6, "bronze.o_dd_name": 4, "gold.data": 8, "silver.data": 2, "silver.later": 5}
 
 
+def test_discovery_copes_with_odd_column_names_and_nested_types(spark, lake):
+    rows = spark.sql("SELECT 1 AS `a b.c`, named_struct('x:y', array(1.5)) AS `select`, map('k', 'v') AS `é```")
+    rows.write.parquet(lake.path("silver", "nested"))
+    register_datasets(lake)
+    assert spark.sql('SELECT * FROM "silver"."nested"').collect() == rows.collect()
+
+
 def test_discovery_fails_without_a_lake_and_on_names_that_differ_only_in_case(spark, lake):
     with pytest.raises(MissingInputError):
         discover(lake)

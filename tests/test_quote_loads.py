@@ -171,6 +171,16 @@ def test_the_raw_gate_reads_bytes_and_tells_empty_from_missing(spark, tmp_path):
     ]
 
 
+def test_a_latin1_name_passes_the_gate_and_does_not_shift_the_prices(spark, lake, tmp_path):
+    record = trade()[:27] + "AÇÚCAR".ljust(12) + trade()[39:244] + "ã"
+    (tmp_path / "ano=2024").mkdir()
+    (tmp_path / "ano=2024/COTAHIST_A2024.TXT").write_bytes(f"{record}\r\n".encode("latin-1"))
+    files = Delivery.from_folder(spark, str(tmp_path), year_range(2024, 2024), FIRST_LOAD)
+    run_with_gates(lake, files, RUN, build_gold=False)
+    assert rows_of(bronze_dataset(lake).read(), "content") == [(record,)]
+    assert rows_of(silver_dataset(lake).read(), "preco_abertura", "volume_total") == [(10, 1)]
+
+
 def test_each_gate_stops_its_year_alone_and_gold_waits(spark, lake):
     files = (
         quote_file(2021, FIRST_LOAD, trade(), "short"),

@@ -19,7 +19,7 @@ from varve.flights.tables import DOMAIN, WIDE
 from varve.governance.documentation import audit_tables
 from varve.governance.lineage import recent_edges
 from varve.governance.quality_log import latest_results
-from varve.lake.catalog import list_tables
+from varve.lake.catalog import table_columns
 from varve.lake.discovery import describe_datasets, register_datasets
 from varve.lake.export import export_json, json_lines
 from varve.lake.lake import Lake
@@ -109,10 +109,14 @@ def datasets(spark: SparkSession, args: Arguments) -> DataFrame:
     return describe_datasets(Lake(spark, args.lake))
 
 
+def columns(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the columns of the lake's datasets with their types and descriptions."""
+    return table_columns(spark, _registered_tables(spark, args))
+
+
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the lake's tables with their tags and their undescribed columns."""
-    register_datasets(Lake(spark, args.lake))
-    return audit_tables(spark, list_tables(spark)).orderBy("layer", "table_name", "tag_name")
+    return audit_tables(spark, _registered_tables(spark, args)).orderBy("layer", "table_name", "tag_name")
 
 
 def history(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -173,6 +177,10 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return function(spark, args.data, lake=Lake(spark, args.lake))
 
 
+def _registered_tables(spark: SparkSession, args: Arguments) -> list[tuple[str, str]]:
+    return [(dataset.layer, dataset.table_name) for dataset in register_datasets(Lake(spark, args.lake))]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="varve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -204,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id")
 
     command(merge_flights)("--landing", required=True, help="folder that holds vra/*.csv")
-    for listing in (quality, lineage, datasets, audit):
+    for listing in (quality, lineage, datasets, columns, audit):
         command(listing)
 
     option = command(history)

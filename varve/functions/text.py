@@ -38,9 +38,15 @@ def first_match(column: str, pattern: str) -> Column:
     return F.get(F.regexp_extract_all(column, F.lit(pattern)), 0)
 
 
+def utf8_or_latin1(text: Column) -> Column:
+    """The text, decoded as Latin-1 if its bytes are not valid UTF-8. Invalid bytes would throw positions off."""
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.decode(text.cast("binary"), "ISO-8859-1"))
+
+
 def strip_carriage_return(line: Column) -> Column:
-    """The line without the one carriage return that a CRLF ending leaves behind."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    """The line without the one carriage return that a CRLF ending leaves. Cutting a byte suits any encoding."""
+    shortened = line.cast("binary").substr(F.lit(1), F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
 
 
 def name_or_placeholder(name: Column, placeholder: str, code: Column) -> Column:

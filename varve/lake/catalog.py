@@ -46,29 +46,29 @@ def register_table(
 ) -> None:
     """Point the spec's name at the Parquet files in `location`, without copying them.
 
-    While columns and documentation stay the same this is one atomic change of location.
+    While columns and documentation stay the same this is one atomic change of location. A table that was not
+    registered this way is never replaced, since dropping it could delete its files.
     """
     name, pattern = quoted(spec.layer, spec.name), escape_glob(location)
     definition = hashlib.sha256(json.dumps([asdict(spec), schema.jsonValue(), options]).encode()).hexdigest()
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise DestinationError(f"{spec.qualified_name} is taken by a view or by a table that owns its files.")
-        if _properties(spark, name).get(_DEFINITION) == definition:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION :location", args={"location": pattern})
+        registered = _properties(spark, name).get(_DEFINITION)
+        if registered is None:
+            raise DestinationError(f"{spec.qualified_name} is taken by a table that no lake registered.")
+        if registered == definition:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :pattern", args={"pattern": pattern})
             spark.catalog.refreshTable(name)
             return
         spark.sql(f"DROP TABLE {name}")
 
-    described = StructType([_described(column, spec.columns.get(column.name)) for column in schema])
-    spark.catalog.createTable(name, pattern, "parquet", described, spec.description, **options)
-    tags = {_TAG_PREFIX + tag: value for tag, value in spec.tags.items()}
-    _set_properties(spark, name, {_DEFINITION: definition, **tags})
-
-
-def list_tables(spark: SparkSession, layers: Iterable[str] = LAYERS) -> list[tuple[str, str]]:
-    """The layer and name of every table that the catalog has in `layers`."""
-    listings = (spark.sql(f"SHOW TABLES IN {quoted(layer)}") for layer in layers if spark.catalog.databaseExists(layer))
-    return [(row.namespace, row.tableName) for tables in listings for row in tables.collect() if not row.isTemporary]
+    bind = _Parameters()
+    columns = ", ".join(f"{_column_ddl(column)} COMMENT {bind(spec.columns.get(column.name, ''))}" for column in schema)
+    properties = {_DEFINITION: definition, **{_TAG_PREFIX + tag: value for tag, value in spec.tags.items()}}
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS ({bind.pairs(options)}) LOCATION {bind(pattern)} "
+        f"COMMENT {bind(spec.description)} TBLPROPERTIES ({bind.pairs(properties)})",
+        args=bind.values,
+    )
 
 
 def table_tags(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> DataFrame:
@@ -92,15 +92,23 @@ def table_columns(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> Dat
     return literal_frame(spark, rows, SCHEMAS["catalog_columns"])
 
 
-def _described(column: StructField, description: str | None) -> StructField:
-    return StructField(column.name, column.dataType, metadata={"comment": description} if description else {})
+class _Parameters:
+    """Collects the texts of a statement as named parameters, so that none needs escaping."""
+
+    def __init__(self):
+        self.values: dict[str, str] = {}
+
+    def __call__(self, text: str) -> str:
+        name = f"text{len(self.values)}"
+        self.values[name] = text
+        return f":{name}"
+
+    def pairs(self, entries: Mapping[str, str]) -> str:
+        return ", ".join(f"{self(key)} = {self(value)}" for key, value in entries.items())
 
 
-def _set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
-    assignments = ", ".join(f":key{index} = :value{index}" for index in range(len(properties)))
-    keys = {f"key{index}": key for index, key in enumerate(properties)}
-    values = {f"value{index}": value for index, value in enumerate(properties.values())}
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({assignments})", args=keys | values)
+def _column_ddl(column: StructField) -> str:
+    return StructType([StructField(column.name, column.dataType)]).toDDL()
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:

@@ -17,7 +17,7 @@ from varve.quotes.bronze import FAILING_COUNTS, quality_counts
 from varve.quotes.candles import parse_prefixes
 from varve.quotes.datasets import read_newest_bronze, silver_dataset
 from varve.quotes.raw import Delivery, raw_findings
-from varve.quotes.years import file_year, year_range
+from varve.quotes.years import broadcast_years, file_year, year_range
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def _newest_loads(delivery: Delivery) -> DataFrame:
 def _narrow(delivery: Delivery, loads: list[Row]) -> Delivery:
     """The part of the delivery that belongs to `loads`, of which there is one per year."""
     keys = [(load.year, load.loaded_at) for load in loads]
-    wanted = F.broadcast(literal_frame(delivery.lines.sparkSession, keys, "year int, loaded_at timestamp_ntz"))
+    wanted = broadcast_years(literal_frame(delivery.lines.sparkSession, keys, "year int, loaded_at timestamp_ntz"))
 
     def keep(rows: DataFrame) -> DataFrame:
         return rows.withColumn("year", file_year("source_file")).join(wanted, ["year", "loaded_at"]).drop("year")

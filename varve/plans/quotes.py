@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from varve.errors import EmptySelectionError, MissingInputError
 from varve.functions.numbers import MONEY_SUM
+from varve.functions.text import utf8_or_latin1
 from varve.functions.times import wall_clock_literal
 from varve.lake.lake import Lake
 from varve.lake.partitions import folder_tasks
@@ -32,7 +33,8 @@ Selector = str | Sequence[str] | None
 def load_bronze(lake: Lake, lines: DataFrame, run: Run) -> None:
     """Land delivered lines. A new load time adds a snapshot; the same time again rewrites only that one."""
     stamped = stamp_lines(spread_if_compact(lines, "source_file"))
-    written = bronze_dataset(lake).replace(stamped.withColumn("_dag_run_id", F.lit(run.id)))
+    stored = stamped.withColumns({"content": utf8_or_latin1(F.col("content")), "_dag_run_id": F.lit(run.id)})
+    written = bronze_dataset(lake).replace(stored)
     log.info("Run %s wrote %d lines to Bronze.", run.id, written)
 
 

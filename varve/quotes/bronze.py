@@ -9,7 +9,7 @@ from varve.functions.text import all_of, any_of, strip_carriage_return
 from varve.functions.times import folder_label
 from varve.operators.sizing import spread_if_compact
 from varve.quotes.records import ODD_LOT_MARKET, PRICES, QUOTE_KEY, is_trade, with_lenient_fields
-from varve.quotes.years import file_year
+from varve.quotes.years import broadcast_years, file_year
 
 FAILING_COUNTS = ("invalid_keys", "invalid_prices", "invalid_price_ranges")
 
@@ -40,7 +40,7 @@ def _snapshot(bronze: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
     chosen = choose("_ingested_at").alias("_ingested_at")
     per_file = bronze.groupBy("_source_file").agg(chosen)
     one_per_year = per_file.groupBy(file_year("_source_file").alias("year")).agg(chosen)
-    return spread_if_compact(bronze, "line_no").join(F.broadcast(one_per_year), ["year", "_ingested_at"])
+    return spread_if_compact(bronze, "line_no").join(broadcast_years(one_per_year), ["year", "_ingested_at"])
 
 
 def quality_counts(snapshot: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from varve.operators.frames import with_columns_once
 from varve.operators.lookup import lookup
 from varve.operators.sizing import spread_if_compact
 from varve.quotes.records import AMOUNTS, QUOTE_KEY, read_fields, well_formed_trades
+from varve.quotes.years import broadcast_years
 from varve.scratch import checkpoint, stage
 
 
@@ -45,7 +46,7 @@ def compare_first_and_current(bronze: DataFrame) -> DataFrame:
     in_first, in_current = (F.col("_ingested_at") == F.col(f"{end}_loaded_at") for end in ("first", "current"))
     surplus = F.col("surplus")
     differences = (
-        bronze.join(F.broadcast(one_per_year), "year")
+        bronze.join(broadcast_years(one_per_year), "year")
         .where(in_first != in_current)
         .groupBy("year", "content")
         .agg(F.sum(F.when(in_first, 1).otherwise(-1)).alias("surplus"))
@@ -56,7 +57,7 @@ def compare_first_and_current(bronze: DataFrame) -> DataFrame:
         )
     )
     return (
-        one_per_year.join(F.broadcast(differences), "year", "left")
+        one_per_year.join(broadcast_years(differences), "year", "left")
         .fillna({"only_in_first": 0, "only_in_current": 0})
         .withColumn("identical", F.col("only_in_first") + F.col("only_in_current") == 0)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from varve.operators.dedup import keep_greatest
 from varve.operators.frames import with_columns_once
 from varve.quotes.records import AMOUNTS, QUOTE_KEY, flag_malformed, is_trade, read_fields
+from varve.quotes.years import broadcast_years
 
 QUOTE_COLUMNS = ("year", *QUOTE_KEY, *AMOUNTS, "entity_id", "_bronze_ingested_at", "_raw_source_file")
 
@@ -44,7 +45,7 @@ def silver_quotes(snapshot: DataFrame) -> DataFrame:
     """The quotes of a snapshot. A year with any malformed trade is refused whole, so none is ever partial."""
     # Unlike an anti join, this join is not pushed below the deduplication, so the check runs alongside it.
     refused_years = flag_malformed(snapshot).where("malformed").select("year", "malformed").distinct()
-    quotes = winning_quotes(snapshot.drop(BRONZE_FILE)).join(F.broadcast(refused_years), "year", "left")
+    quotes = winning_quotes(snapshot.drop(BRONZE_FILE)).join(broadcast_years(refused_years), "year", "left")
     return quotes.where(F.col("malformed").isNull()).select(*QUOTE_COLUMNS)
 
 

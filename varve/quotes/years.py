@@ -1,7 +1,6 @@
 """File years, the unit in which quotes are delivered, checked and replaced.
 
-A year has four digits, so a table with one row per year has at most 10,000 rows. That bound is what allows
-the quote jobs to broadcast or collect such tables.
+A year has four digits, so there are at most 10,000. That is why the jobs may collect one row per year.
 """
 
 from collections.abc import Mapping
@@ -24,6 +23,11 @@ def file_year(source_file: str) -> Column:
     return first_match(source_file, FILE_YEAR_PATTERN).cast("int")
 
 
+def broadcast_years(per_year: DataFrame) -> DataFrame:
+    """Broadcast a table with a fixed number of rows per year, which stays small however large the data grows."""
+    return F.broadcast(per_year)
+
+
 def year_range(first: int, last: int) -> range:
     """The years from `first` to `last`, both included."""
     if not 0 <= first <= last <= LAST_YEAR:
@@ -41,7 +45,7 @@ def missing_years(layers: Mapping[str, DataFrame], years: range | None = None) -
     expected = present.sparkSession.range(years.start, years.stop, numPartitions=1).select(
         F.explode(F.lit(list(layers))).alias("layer"), F.col("id").cast("int").alias("year")
     )
-    return expected.join(F.broadcast(present), ["layer", "year"], "left_anti")
+    return expected.join(broadcast_years(present), ["layer", "year"], "left_anti")
 
 
 def require_years(rows: DataFrame, years: range, layer: str) -> None:
