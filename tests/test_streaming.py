@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.builders import FIRST_LOAD, SECOND_LOAD, quote_file, trade, write_file, write_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
+from varve.errors import DestinationError
 from varve.flights.registries import Registries
 from varve.queries import public_functions
 from varve.sources.tables import stream_table
@@ -45,6 +46,16 @@ def test_shuffled_arrivals_with_a_stop_in_the_middle_of_a_batch(spark, lake, tmp
         assert_same_table(job.quarantine.read(), run_sql(load_sql("flights_quarantine"), data_dir))
 
 
+def test_a_replayed_batch_is_skipped_but_a_lost_checkpoint_is_an_error(spark, lake):
+    rows = spark.range(3)
+    table = StreamTable(lake, lake.path("streams", "numbers"), rows.schema)
+    for batch_id in (0, 1, 1):
+        table.append(batch_id, rows)
+    with pytest.raises(DestinationError, match="checkpoint"):
+        table.append(0, rows)
+    assert (table.read().count(), table.read_last_batch().count()) == (6, 3)
+
+
 def test_corrections_lower_a_high_and_void_a_month_and_old_lines_never_return(spark, lake, tmp_path):
     def arrive(file: str, lines: list[tuple]) -> MonthlyCandleStream:
         write_file(tmp_path / f"quote_lines.parquet/{file}.parquet", "quote_lines", lines)

@@ -8,10 +8,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
+from varve.operators.ranking import top
+from varve.scratch import checkpoint
 
 DEFAULT_ROW_CAP = 1_000
 MAX_ROW_CAP = 100_000
@@ -44,10 +46,8 @@ def run_query(
 
     # One row beyond the cap shows whether there are more. Neutral names allow repeated ones in the answer.
     neutral = [f"_{index}" for index in range(len(columns))]
-    fetched = spark.sql(sql, args=values).limit(max_rows + 1).toDF(*neutral).coalesce(1)
-    rows = (
-        fetched.withColumn("row_no", (F.monotonically_increasing_id() + 1).cast("int"))
-        .withColumn("truncated", F.count("*").over(Window.partitionBy()) > max_rows)
-        .where(F.col("row_no") <= max_rows)
-    )
+    fetched = spark.sql(sql, args=values).limit(max_rows + 1).toDF(*neutral)
+    arrival = fetched.withColumn("arrival", F.monotonically_increasing_id())
+    numbered = checkpoint(top(arrival, ["arrival"], max_rows + 1, "row_no"))
+    rows = numbered.where(F.col("row_no") <= max_rows).select(*neutral, "row_no", F.lit(numbered.count() > max_rows))
     return Answer(columns, rows.toDF(*(name for name, _ in columns), "row_no", "truncated"))

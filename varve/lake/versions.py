@@ -55,10 +55,11 @@ class VersionedTable:
     def version(self, number: int | None = None) -> Version:
         """The record of a version, by default the current one."""
         numbers = self.numbers()
-        wanted = max(numbers, default=0) if number is None else number
-        if wanted not in numbers:
-            raise MissingInputError(f"{self.path} has no version {wanted}.")
-        return self._record(wanted)
+        if not numbers:
+            raise MissingInputError(f"No table has been published at {self.path}.")
+        if number is not None and number not in numbers:
+            raise MissingInputError(f"{self.path} has no version {number}.")
+        return self._record(numbers[-1] if number is None else number)
 
     def location(self, version: Version) -> str:
         return f"{self.path}/{version.folder}"

@@ -17,7 +17,8 @@ ONE_TASK_ROWS = 100_000
 
 def top(rows: DataFrame, order: Order, k: int, position: str) -> DataFrame:
     """The first `k` rows, numbered from 1. Each task passes on only its own first `k`."""
-    return rows.orderBy(*order).limit(k).withColumn(position, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(position, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def rank_all(rows: DataFrame, order: Order, position: str, at_most: int) -> DataFrame:

@@ -69,6 +69,12 @@ def run_all(lake: Lake, landing: Landing, run: Run, codes: DataFrame | None = No
     return wide
 
 
+def load_silver_and_gold(lake: Lake, bronze: BronzeTables, run: Run) -> DataFrame:
+    """Rebuild the layers above an existing Bronze, without the data contract, and return the wide table."""
+    silver, registries = load_silver(lake, bronze, run)
+    return load_gold(lake, silver, registries, run)
+
+
 # Bronze
 
 

@@ -224,8 +224,8 @@ def flights_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = N
 def airport_dimension(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every airport that flights use, enriched from the registry."""
     lake = lake or Lake.scratch(spark)
-    silver, registries = _flight_silver(spark, data_dir)
-    return flights.load_airport_dimension(lake, silver, registries.airports, Run.start()).drop("_processado_em")
+    legs, airports = inputs.bronze(spark, data_dir), type_airports(read_table(spark, data_dir, "airports"))
+    return flights.load_airport_dimension(lake, legs, airports, Run.start()).drop("_processado_em")
 
 
 def flights_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -246,14 +246,13 @@ def flights_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
 def flights_publish_documented(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The Silver and Gold tables published with descriptions and tags, as audited from the catalog."""
     lake = lake or Lake.scratch(spark)
-    run = Run.start()
-    flights.load_gold(lake, *flights.load_silver(lake, flights.BronzeTables.from_tables(spark, data_dir), run), run)
+    flights.load_silver_and_gold(lake, flights.BronzeTables.from_tables(spark, data_dir), Run.start())
     return audit_tables(spark, [(table.layer, table.name) for table in (*tables.SILVER_TABLES, *tables.GOLD_TABLES)])
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Proof by row counts that building Silver and Gold loses and multiplies no row."""
     lake = lake or Lake.scratch(spark)
-    run, bronze = Run.start(), flights.BronzeTables.from_tables(spark, data_dir)
-    flights.load_gold(lake, *flights.load_silver(lake, bronze, run), run)
+    bronze = flights.BronzeTables.from_tables(spark, data_dir)
+    flights.load_silver_and_gold(lake, bronze, Run.start())
     return flights.reconcile_layers(lake, bronze)

@@ -79,20 +79,22 @@ class ContractStream(StreamJob):
     """Keeps `counts` of passing and failing rows per file and rule, and adds failing rows to `quarantine`."""
 
     name = "contract_counts"
-    _KEY = ("_arquivo_origem", "regra")
 
     def __init__(self, lake: Lake, bronze: DataFrame, registries: Registries):
         super().__init__(lake, bronze, spread_by="numero_voo")
         self._registries = registries
-        self.quarantine = self._table("vra_quarentena", quarantined(type_flights(bronze), registries).schema)
-        self.counts = self._table("counts", "_arquivo_origem string, regra string, aprovadas bigint, reprovadas bigint")
+        silver = type_flights(bronze)
+        self.quarantine = self._table("vra_quarentena", quarantined(silver, registries).schema)
+        self.counts = self._table("counts", self._count(silver).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         silver = type_flights(batch)
         self.quarantine.append(batch_id, quarantined(silver, self._registries))
-        added = rule_counts(silver, self._registries, by=["_arquivo_origem"]).drop("posicao")
-        totals = (F.sum(name).alias(name) for name in ("aprovadas", "reprovadas"))
-        self.counts.replace(batch_id, self.counts.read().unionByName(added).groupBy(*self._KEY).agg(*totals))
+        rules = self.counts.read().unionByName(self._count(silver)).groupBy("_arquivo_origem", "regra")
+        self.counts.replace(batch_id, rules.agg(*(F.sum(name).alias(name) for name in ("aprovadas", "reprovadas"))))
+
+    def _count(self, silver: DataFrame) -> DataFrame:
+        return rule_counts(silver, self._registries, by=["_arquivo_origem"]).drop("posicao")
 
 
 def _month(column: str) -> Column:

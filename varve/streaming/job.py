@@ -38,5 +38,5 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.process(spread_if_compact(batch, self._spread_by), batch_id)
 
-    def _table(self, name: str, schema: StructType | str, part: Column | None = None) -> StreamTable:
+    def _table(self, name: str, schema: StructType, part: Column | None = None) -> StreamTable:
         return StreamTable(self.lake, self.lake.path("streams", self.name, name), schema, part)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from varve.lake.lake import Lake
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import MONTHLY, daily_candles, roll_up
-from varve.quotes.records import flag_malformed, is_trade, read_fields, well_formed_trades
+from varve.quotes.records import flag_malformed, is_trade, well_formed_trades, with_lenient_fields
 from varve.quotes.silver import BRONZE_LINEAGE, PRECEDENCE, QUOTE_COLUMNS, winning_quotes
 from varve.streaming.job import StreamJob
 
@@ -23,14 +23,14 @@ class QuoteStream(StreamJob):
     name = "quotes_upsert"
 
     def __init__(self, lake: Lake, lines: DataFrame):
-        trades = stamp_lines(lines).where(is_trade() & F.col("year").isNotNull())
-        super().__init__(lake, trades.select(*PRECEDENCE, "line_no"), spread_by="line_no")
+        with_year = stamp_lines(lines).where(F.col("year").isNotNull())
+        super().__init__(lake, with_year.select(*PRECEDENCE, "line_no"), spread_by="line_no")
         self.quarantine = self._table("malformed", self.stream.schema)
         self._quotes = self._table("quotes", winning_quotes(self.stream, within=()).schema, F.year("data_pregao"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch_id, flag_malformed(batch).where("malformed"))
-        years = self._quotes.stored_parts_of(batch.withColumns(read_fields(["data_pregao"])))
+        years = self._quotes.stored_parts_of(_trading_days(batch))
         stored = self._quotes.read(years).withColumnsRenamed({new: old for old, new in BRONZE_LINEAGE.items()})
         contenders = well_formed_trades(batch).select(*PRECEDENCE).unionByName(stored.select(*PRECEDENCE))
         self._quotes.replace(batch_id, winning_quotes(contenders, within=()), years)
@@ -55,14 +55,17 @@ class MonthlyCandleStream(QuoteStream):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
-        days = batch.withColumns(read_fields(["data_pregao"]))
-        months = [month for (month,) in days.select(_month_number("data_pregao")).distinct().collect() if month]
+        months = [month for (month,) in _trading_days(batch).select(_month_number("data_pregao")).distinct().collect()]
         years = {str(month // 100) for month in months}
         untouched = self.candles.read(years).where(~_month_number("time").isin(months))
         recomputed = _monthly(self._quotes.read(years).where(_month_number("data_pregao").isin(months)))
         self.candles.replace(batch_id, untouched.unionByName(recomputed), years)
 
 
+def _trading_days(lines: DataFrame) -> DataFrame:
+    return with_lenient_fields(lines.where(is_trade()), ["data_pregao"]).dropna(subset="data_pregao")
+
+
 def _month_number(day: str) -> Column:
     """The day's month as the number yyyyMM."""
     return F.year(day) * 100 + F.month(day)

@@ -1,13 +1,15 @@
 """Stored tables that micro-batches change exactly once."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.errors import DestinationError
 from varve.lake.lake import Lake
-from varve.lake.versions import VersionedTable
+from varve.lake.versions import Version, VersionedTable
+from varve.operators.frames import literal_frame
 from varve.sources.storage import escape_glob
 
 _PART = "part"
@@ -21,47 +23,56 @@ class StreamTable:
     `part` must be a calendar period or a constant, so that the parts are few enough to list.
     """
 
-    def __init__(self, lake: Lake, path: str, schema: StructType | str, part: Column | None = None):
+    def __init__(self, lake: Lake, path: str, schema: StructType, part: Column | None = None):
         self._lake = lake
         self._versions = VersionedTable(lake.spark, path)
-        self._schema = schema
+        self._schema = schema.toNullable()
         self._part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("unknown"))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts or of some."""
-        folders = self._folders()
-        return self._read([path for part in (folders if parts is None else parts) for path in folders.get(part, ())])
+        _, folders = self._state()
+        return self._read(path for part in (folders if parts is None else parts) for path in folders.get(part, ()))
 
     def read_last_batch(self) -> DataFrame:
         """The rows that the most recent batch wrote."""
-        written = self._versions.version().folder
-        return self._read([path for paths in self._folders().values() for path in paths if path.startswith(written)])
+        return self._read(self._folders_of(self._versions.version()).values())
 
     def stored_parts_of(self, rows: DataFrame) -> set[str]:
         """The stored parts that `rows` fall into."""
-        stored = self._folders().keys()
-        return stored & {part for (part,) in rows.select(self._part).distinct().collect()} if stored else set()
+        _, folders = self._state()
+        return folders.keys() & {part for (part,) in rows.select(self._part).distinct().collect()} if folders else set()
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         self.replace(batch_id, rows, parts=())
 
     def replace(self, batch_id: int, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """In one step, drop all parts or some and add `rows`, unless this batch has done so already."""
-        if batch_id <= self._details().get("batch_id", -1):
+        last_batch, stored = self._state()
+        if batch_id == last_batch:
             return
-        labelled = rows.select(*self._read([]).columns, self._part.alias(_PART))
+        if batch_id < last_batch:
+            raise DestinationError(f"{self._versions.path} is ahead of its stream, whose checkpoint must be lost.")
+        labelled = rows.select(*self._schema.names, self._part.alias(_PART))
         draft = self._versions.draft(labelled, "stream_batch", partition_by=_PART)
-        folders = {part: paths for part, paths in self._folders().items() if parts is not None and part not in parts}
-        for entry in self._lake.storage.children(self._versions.location(draft)):
-            folders.setdefault(entry.name.removeprefix(f"{_PART}="), []).append(f"{draft.folder}/{entry.name}")
+        folders = {} if parts is None else {part: paths for part, paths in stored.items() if part not in parts}
+        for part, path in self._folders_of(draft).items():
+            folders.setdefault(part, []).append(path)
         self._versions.commit(draft, {"batch_id": batch_id, "folders": folders})
 
-    def _details(self) -> dict:
-        return self._versions.version().details if self._versions.numbers() else {}
-
-    def _folders(self) -> dict[str, list[str]]:
-        return self._details().get("folders", {})
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        paths = (escape_glob(f"{self._versions.path}/{folder}") for folder in folders)
-        return self._lake.spark.read.schema(self._schema).parquet(*paths)
+    def _state(self) -> tuple[int, dict[str, list[str]]]:
+        """The last batch applied, and the folders of each part."""
+        if not self._versions.numbers():
+            return -1, {}
+        details = self._versions.version().details
+        return details["batch_id"], details["folders"]
+
+    def _folders_of(self, version: Version) -> dict[str, str]:
+        """The folder that a version wrote for each part."""
+        entries = self._lake.storage.children(self._versions.location(version))
+        return {entry.name.removeprefix(f"{_PART}="): f"{version.folder}/{entry.name}" for entry in entries}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [escape_glob(f"{self._versions.path}/{folder}") for folder in folders]
+        spark = self._lake.spark
+        return spark.read.schema(self._schema).parquet(*paths) if paths else literal_frame(spark, [], self._schema)
