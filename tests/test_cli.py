@@ -34,6 +34,7 @@ def test_from_quote_files_to_candles(varve, tmp_path):
 
     assert varve("tickers", "--search", "vv") == [{"ticker": "VVVV3"}]
     assert [candle["time"] for candle in varve("candles", "VVVV3", "--year", 2024)] == ["2024-01-02", "2024-01-03"]
+    assert "no Bronze data for: 2023" in varve("build-quotes", "--years", 2023, 2024, exit_code=1)
     assert "UNKNOWN" in varve("build-candles", "--prefixes", "UNKNOWN", exit_code=1)
     statement = "SELECT max(close) AS top FROM gold.candles JOIN cotacoes USING (ticker) WHERE year = :year"
     answer = varve("sql", statement, "--parameters", '{"year": 2024}')

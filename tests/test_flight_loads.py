@@ -46,7 +46,7 @@ def landing(spark) -> Landing:
 def loaded(spark, landing) -> Lake:
     """A lake whose first run stopped just before the wide table, and whose second went through."""
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     lake = Lake.scratch(spark)

@@ -12,7 +12,7 @@ from varve.queries import QUERIES
 @pytest.fixture
 def plan(capsys, setting, monkeypatch):
     """Renders a plan as it would be for inputs too large to need spreading."""
-    monkeypatch.setattr(sizing, "SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(sizing, "COMPACT_BYTES", 0)
     setting("spark.sql.maxMetadataStringLength", "10000")
     setting("spark.sql.debug.maxToStringFields", "1000")
 

@@ -15,9 +15,10 @@ from varve.plans.quote_gates import run_with_gates
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import CANDLE_VALUES, parse_prefixes
 from varve.quotes.datasets import bronze_dataset, gold_dataset, read_newest_bronze, silver_dataset
+from varve.quotes.queries import quotes_missing_years
 from varve.quotes.raw import Delivery, raw_findings
 from varve.quotes.silver import winning_quotes
-from varve.quotes.years import require_years, year_range
+from varve.quotes.years import year_range
 from varve.sql_files import load_sql
 
 RUN = Run("test-run", datetime(2026, 1, 1))
@@ -144,11 +145,22 @@ def test_selectors():
         parse_prefixes(["AA", " "])
 
 
-def test_year_ranges(spark):
+def test_an_open_year_range_reaches_the_known_years():
+    assert year_range(None, None) == range(0)
+    assert year_range(None, 2024, known=[2021, 2030]) == range(2021, 2025)
+    assert year_range(2031, None, known=[2021, 2030]) == range(2031, 2032)
+
+
+def test_missing_years_of_a_given_range(spark, awkward_dir):
+    assert rows_of(quotes_missing_years(spark, awkward_dir, 2025, 2026)) == [("bronze", 2026), ("raw", 2026)]
     with pytest.raises(InvalidRequestError):
-        year_range(2024, 2023)
+        quotes_missing_years(spark, awkward_dir, 2024, 2023)
+
+
+def test_silver_names_every_year_that_bronze_lacks(spark, lake):
+    quotes.load_bronze(lake, delivery(spark, quote_file(2023, FIRST_LOAD, trade())).lines, RUN)
     with pytest.raises(MissingInputError, match="2022, 2024"):
-        require_years(spark.sql("SELECT 2023 AS year"), year_range(2022, 2024), "raw")
+        quotes.load_silver(lake, RUN, year_range(2022, 2024))
 
 
 def test_the_raw_gate_reads_bytes_and_tells_empty_from_missing(spark, tmp_path):

@@ -33,7 +33,7 @@ from varve.queries import QUERIES, public_functions
 from varve.quotes.datasets import gold_dataset, register_short_names
 from varve.quotes.explorer import MAX_CANDLES, CandleWindow, look_up_candles, published_tickers, search_tickers
 from varve.quotes.raw import Delivery
-from varve.quotes.years import file_year, require_years, year_range
+from varve.quotes.years import require_years, year_range
 from varve.session import build_session
 from varve.sources.inferred_csv import read_csv_inferred
 
@@ -65,7 +65,7 @@ def load_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.no_gates:
         if args.prefixes or args.no_gold:
             raise InvalidRequestError("A run without gates builds all of Gold.")
-        require_years(delivery.files.withColumn("year", file_year("source_file")), years, "raw")
+        require_years(years, delivery.listed_years(), "raw")
         return quotes.run_without_gates(lake, delivery.lines, run, years)
     verdicts = run_with_gates(lake, delivery, run, *args.years, args.prefixes, build_gold=not args.no_gold)
     failed = verdicts.where(F.col("verdict") != LOADED).collect()
@@ -74,6 +74,15 @@ def load_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
     return verdicts
 
 
+def build_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild Silver quote years from their newest stored Bronze snapshots."""
+    lake = Lake(spark, args.lake)
+    refused = quotes.load_silver(lake, Run.start(args.run_id), year_range(*args.years))
+    if refused:
+        raise DataQualityError("; ".join(f"{year} refused ({reason})" for year, reason in sorted(refused.items())))
+    return quotes.layer_summary(lake)
+
+
 def build_candles(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild Gold candles from the stored Silver quotes."""
     lake = Lake(spark, args.lake)
@@ -202,6 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--loaded-at", type=datetime.fromisoformat, help="UTC load time; give the same one again to retry a load")
     option("--run-id")
 
+    option = command(build_quotes)
+    option("--years", required=True, nargs=2, type=int, metavar=("FIRST", "LAST"))
+    option("--run-id")
+
     option = command(build_candles)
     option("--prefixes", help="comma-separated ticker prefixes; all tickers by default")
     option("--run-id")

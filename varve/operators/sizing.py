@@ -8,8 +8,9 @@ from varve.scratch import stage
 MEGABYTE = 1024 * 1024
 BROADCAST_BYTES = 32 * MEGABYTE
 
-# Spark gives a scan task at least this much. Below a sixteenth of it, a shuffle costs more than it saves.
-SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
+# Spark gives a scan task at least 4 MB, so it leaves most cores idle on inputs up to this size.
+COMPACT_BYTES = 16 * MEGABYTE
+COMPACT_BYTES_PER_TASK = MEGABYTE // 4
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -32,11 +33,11 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def spread_if_compact(rows: DataFrame, by: str) -> DataFrame:
-    """Deal out rows to all cores if their files are too small to be split that far; large inputs stay in place.
+    """Deal rows out to more tasks if their files are too small to be split; larger inputs stay in place.
 
-    A few megabytes of Parquet can hold a month of rows, which one task would parse and write alone.
-    Any column with many values will do for `by`; dealing without one would sort the rows first.
+    A few megabytes of Parquet can hold a month of rows, which one task would parse and write alone. At that
+    size no value of `by` can be too hot, and dealing without a column would sort the rows first.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    compact = SMALLEST_SPLIT_BYTES // 16 < estimated_bytes(rows) < SMALLEST_SPLIT_BYTES * cores // 2
-    return rows.repartition(cores, by) if compact else rows
+    size = estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // COMPACT_BYTES_PER_TASK)
+    return rows.repartition(tasks, by) if size < COMPACT_BYTES and tasks > 1 else rows

@@ -182,23 +182,25 @@ def load_gold(lake: Lake, silver: DataFrame, registries: Registries, run: Run) -
         lambda: load_fact(lake, silver, registries, run),
         lambda: load_airport_dimension(lake, silver, registries.airports, run),
     )
-    return load_wide(lake, fact, dimension, run)
+    return load_wide(lake, fact, dimension, run, expected_rows=fact.count())
 
 
 def load_airport_dimension(lake: Lake, flights: DataFrame, airports: DataFrame, run: Run) -> DataFrame:
-    return _publish_gold(lake, tables.AIRPORT_DIMENSION, build_airport_dimension(flights, airports), run)
+    return lake.publish(tables.AIRPORT_DIMENSION, _processed(build_airport_dimension(flights, airports), run))
 
 
 def load_fact(lake: Lake, silver: DataFrame, registries: Registries, run: Run) -> DataFrame:
-    return _publish_gold(lake, tables.FACT, build_fact(rated_legs(silver), registries), run)
+    return lake.publish(tables.FACT, _processed(build_fact(rated_legs(silver), registries), run))
 
 
-def load_wide(lake: Lake, fact: DataFrame, airports: DataFrame, run: Run) -> DataFrame:
-    return _publish_gold(lake, tables.WIDE, build_wide(fact, airports), run)
+def load_wide(
+    lake: Lake, fact: DataFrame, airports: DataFrame, run: Run, expected_rows: int | None = None
+) -> DataFrame:
+    return lake.publish(tables.WIDE, _processed(build_wide(fact, airports), run), expected_rows)
 
 
-def _publish_gold(lake: Lake, table: TableSpec, rows: DataFrame, run: Run) -> DataFrame:
-    return lake.publish(table, rows.withColumn("_processado_em", run.time))
+def _processed(rows: DataFrame, run: Run) -> DataFrame:
+    return rows.withColumn("_processado_em", run.time)
 
 
 def reconcile_layers(lake: Lake, bronze: BronzeTables) -> DataFrame:

@@ -55,14 +55,12 @@ def run_with_gates(
     """
     prefixes = parse_prefixes(selector)
     newest = {load.year: load for load in _newest_loads(delivery).collect()}
-    first = min(newest, default=last_year) if first_year is None else first_year
-    last = max(newest, default=first) if last_year is None else last_year
-    reports = {year: YearReport(year) for year in (() if first is None else year_range(first, last))}
+    reports = {year: YearReport(year) for year in year_range(first_year, last_year, known=newest)}
 
     def in_play() -> list[int]:
         return [year for year, report in reports.items() if report.verdict == LOADED]
 
-    for year in reports.keys() - newest.keys():
+    for year in sorted(reports.keys() - newest.keys()):
         reports[year].fail("missing", "no file was delivered")
 
     for year, reason in _raw_failures(_narrow(delivery, [newest[year] for year in in_play()])).items():

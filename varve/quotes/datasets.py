@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from varve.lake.catalog import TableSpec
 from varve.lake.lake import Lake
 from varve.lake.partitions import PartitionedDataset
-from varve.operators.frames import union_all
 from varve.quotes.bronze import latest_snapshot
 from varve.quotes.silver import BRONZE_FILE
+from varve.quotes.years import require_years
+from varve.sources.storage import escape_glob
 
 QUOTE_SCHEMA = """year int, ticker string, data_pregao date, tipo_mercado string, preco_abertura decimal(18,2),
     preco_maximo decimal(18,2), preco_minimo decimal(18,2), preco_fechamento decimal(18,2),
@@ -41,25 +42,28 @@ def gold_dataset(lake: Lake) -> PartitionedDataset:
 def read_newest_bronze(lake: Lake, years: Collection[int] | None = None) -> DataFrame:
     """The newest stored snapshot of each year, with the Parquet file of each line. Older ones are not opened.
 
-    A year whose files lie directly in its folder, from before loads were kept apart, is read whole.
+    A year whose files lie directly in its folder, from before loads were kept apart, is read whole. It is an
+    error to ask for years that Bronze does not have.
     """
     dataset = bronze_dataset(lake)
+    year_folders = lake.storage.glob(f"{escape_glob(dataset.path)}/year=[0-9]*")
+    stored = {int(folder.name.removeprefix("year=")): folder for folder in year_folders}
+    require_years(years or (), stored, "Bronze")
+
     snapshots, unlabelled = [], []
-    for folder in lake.storage.children(dataset.path):
-        year = folder.name.removeprefix("year=")
-        if year.isdigit() and (years is None or int(year) in years):
-            loads = [entry.name for entry in lake.storage.children(folder.path) if entry.is_partition]
-            if loads:
-                snapshots.append(f"{folder.name}/{max(loads)}")
-            else:
-                unlabelled.append(folder.name)
+    for folder in (stored[year] for year in (stored if years is None else years)):
+        loads = [entry.name for entry in lake.storage.children(folder.path) if entry.is_partition]
+        if loads:
+            snapshots.append(f"{folder.name}/{max(loads)}")
+        else:
+            unlabelled.append(folder.name)
 
     def read(folders: list[str]) -> DataFrame:
         return dataset.read_folders(folders).withColumn(BRONZE_FILE, F.col("_metadata.file_path"))
 
     # A folder's label counts whole seconds, so the exact load time still decides within it.
     newest = latest_snapshot(read(snapshots))
-    return union_all([newest, read(unlabelled)]) if unlabelled else newest
+    return newest.unionByName(read(unlabelled)) if unlabelled else newest
 
 
 def register_gold(lake: Lake) -> None:

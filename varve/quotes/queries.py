@@ -18,10 +18,12 @@ def quotes_raw_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_findings(Delivery.from_tables(spark, data_dir))
 
 
-def quotes_missing_years(spark: SparkSession, data_dir: str, years: range | None = None) -> DataFrame:
+def quotes_missing_years(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """The years of a range for which no file is listed (`raw`) or no line was delivered (`bronze`)."""
     listed = read_table(spark, data_dir, "quote_files").withColumn("year", file_year("source_file"))
-    return missing_years({"raw": listed, "bronze": delivered_lines(spark, data_dir)}, years)
+    return missing_years({"raw": listed, "bronze": delivered_lines(spark, data_dir)}, first_year, last_year)
 
 
 def quotes_bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from varve.functions.text import any_of, strip_carriage_return
 from varve.functions.times import wall_clock_literal
 from varve.operators.frames import literal_frame
 from varve.quotes.records import HEADER, RECORD_BYTES, TRADE, TRAILER
+from varve.quotes.years import file_year
 from varve.sources.storage import Storage, escape_glob
 from varve.sources.tables import SCHEMAS, read_table
 from varve.sources.text_files import read_lines
@@ -44,6 +45,10 @@ class Delivery:
         relative = F.substring_index("source_file", "/", -2)
         return cls(files.withColumn("source_file", relative), lines.withColumn("source_file", relative))
 
+    def listed_years(self) -> set[int]:
+        years = self.files.select(file_year("source_file")).dropna().distinct()
+        return {year for (year,) in years.collect()}
+
 
 def line_fault(line: Column) -> Column:
     """The first structural fault of a line without its ending, or null."""

@@ -3,7 +3,7 @@
 A year has four digits, so there are at most 10,000. That is why the jobs may collect one row per year.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,28 +28,30 @@ def broadcast_years(per_year: DataFrame) -> DataFrame:
     return F.broadcast(per_year)
 
 
-def year_range(first: int, last: int) -> range:
-    """The years from `first` to `last`, both included."""
+def year_range(first: int | None, last: int | None, known: Collection[int] = ()) -> range:
+    """The years from `first` to `last`, both included. An open end reaches as far as the `known` years do."""
+    span = [year for year in (first, last, *known) if year is not None]
+    if not span:
+        return range(0)
+    first, last = min(span) if first is None else first, max(span) if last is None else last
     if not 0 <= first <= last <= LAST_YEAR:
         raise InvalidRequestError(f"{first} to {last} is not an ascending range of four-digit years.")
     return range(first, last + 1)
 
 
-def missing_years(layers: Mapping[str, DataFrame], years: range | None = None) -> DataFrame:
+def missing_years(layers: Mapping[str, DataFrame], first: int | None = None, last: int | None = None) -> DataFrame:
     """Each `layer` and `year` for which the layer has no row. By default the years span those of all layers."""
     years_held = union_labelled({name: rows.select("year") for name, rows in layers.items()}, "layer")
-    present = checkpoint(years_held.distinct())
-    if years is None:
-        first, last = present.agg(F.min("year"), F.max("year")).first()
-        years = range(0) if first is None else year_range(first, last)
+    present = checkpoint(years_held.distinct()).dropna()
+    years = year_range(first, last, known=[row.year for row in present.collect()])
     expected = present.sparkSession.range(years.start, years.stop, numPartitions=1).select(
         F.explode(F.lit(list(layers))).alias("layer"), F.col("id").cast("int").alias("year")
     )
     return expected.join(broadcast_years(present), ["layer", "year"], "left_anti")
 
 
-def require_years(rows: DataFrame, years: range, layer: str) -> None:
-    """Fail unless `rows` cover every year, naming all that are missing."""
-    missing = sorted(row.year for row in missing_years({layer: rows}, years).collect())
+def require_years(years: Iterable[int], present: Collection[int], layer: str) -> None:
+    """Fail unless every year is present, naming all that are missing."""
+    missing = sorted(set(years) - set(present))
     if missing:
         raise MissingInputError(f"There is no {layer} data for: {', '.join(map(str, missing))}")
