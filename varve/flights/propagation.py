@@ -46,87 +46,104 @@ def evening_inheritance(legs: DataFrame, min_days: int = 10) -> DataFrame:
     return airports.where(F.col("day_count") >= min_days)
 
 
-def with_inbound(legs: DataFrame) -> DataFrame:
-    """Each fully known `leg` with its `inbound`: the same flight's leg last due at its origin, or null.
+def departures_with_inbound(legs: DataFrame) -> DataFrame:
+    """Per flight, origin and scheduled time: its `legs`, `late_legs`, their `late_minutes`, and its `inbound`.
 
-    This is an as-of join without pairs. Arrivals and departures form one timeline per flight, airport and day,
-    and a running maximum hands each departure the latest arrival so far. The day keeps a busy flight number
-    from filling one task; an arrival whose turnaround crosses midnight also appears on the next day's timeline.
+    The inbound is the same flight's leg that was last due at that airport within the turnaround, or null. This is
+    an as-of join without pairs: arrivals and departures form a timeline per flight, airport and day, on which a
+    running maximum hands each departure the latest arrival. All events of one moment are combined before the
+    shuffle, so a timeline has at most a row per scheduled time, however many legs share it.
     """
-    usable = legs.where(is_filled(*FLIGHT, "icao_origem", "icao_destino")).dropna(
-        subset=["atraso_partida_min", "atraso_chegada_min"]
-    )
-    # The order of these fields decides between several possible inbounds.
-    leg = F.struct("chegada_prevista", "atraso_chegada_min", "atraso_partida_min", "partida_prevista", "icao_origem")
-    departs, arrives = F.col("partida_prevista"), F.col("chegada_prevista")
-    # On local clocks a leg may be due before it leaves. It can still only feed legs that leave after it.
-    ready = F.greatest(arrives, departs + timedelta(microseconds=1))
-    first_day, last_day = ready.cast("date"), (arrives + MAX_TURNAROUND).cast("date")
-
-    def event(airport: str, day: Column, time: Column, is_departure: bool) -> Column:
-        fields = {"airport": F.col(airport), "day": day, "time": time, "is_departure": F.lit(is_departure)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    events = F.array(
-        event("icao_origem", departs.cast("date"), departs, True),
-        event("icao_destino", first_day, ready, False),
-        F.when(last_day > first_day, event("icao_destino", last_day, ready, False)),
+    # Sorts are fastest with a column of many values first.
+    timeline = ["day", "airport", *FLIGHT]
+    late_delay = F.when(_late("delay"), F.col("delay"))
+    moments = (
+        _events(legs)
+        .groupBy("time", *timeline)
+        .agg(
+            F.max("arrival").alias("arrival"),
+            F.count("delay").alias("legs"),
+            F.count(late_delay).alias("late_legs"),
+            F.sum(late_delay).alias("late_minutes"),
+        )
     )
-    timeline = Window.partitionBy(*FLIGHT, "airport", "day").orderBy("time", "is_departure")
-    arrival = F.when(~F.col("is_departure"), F.col("leg"))
-    latest = F.max(arrival).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
-    connects = F.col("latest.chegada_prevista") + MAX_TURNAROUND >= F.col("time")
+    latest = F.max("arrival").over(Window.partitionBy(*timeline).orderBy("time"))
+    inbound = F.when(F.col("latest.chegada_prevista") + MAX_TURNAROUND >= F.col("time"), F.col("latest"))
     return (
-        usable.select(*FLIGHT, leg.alias("leg"), F.inline(events))
-        .where(F.col("day").isNotNull())
-        .withColumn("latest", latest)
-        .where("is_departure")
-        .select(*FLIGHT, "leg", F.when(connects, F.col("latest")).alias("inbound"))
+        moments.withColumn("latest", latest)
+        .where(F.col("legs") > 0)
+        .select(*FLIGHT, "airport", "time", "legs", "late_legs", "late_minutes", inbound.alias("inbound"))
+        .withColumnsRenamed({"airport": "icao_origem", "time": "partida_prevista"})
     )
 
 
 def knock_on_delays(legs: DataFrame) -> DataFrame:
     """Per carrier: its connections, and how many left late after a late and after a punctual inbound."""
-    leaves_late, inbound_late = _late("leg.atraso_partida_min"), _late("inbound.atraso_chegada_min")
-    connections = with_inbound(legs).where(F.col("inbound").isNotNull())
+    inbound_late = _late("inbound.atraso_chegada_min")
+    connections = departures_with_inbound(legs).where(F.col("inbound").isNotNull())
     return connections.groupBy("icao_empresa").agg(
-        F.count("*").alias("connections"),
-        F.count_if(inbound_late).alias("late_inbound"),
-        F.count_if(inbound_late & leaves_late).alias("late_after_late"),
-        F.count_if(~inbound_late & leaves_late).alias("late_after_punctual"),
+        F.sum("legs").alias("connections"),
+        _sum_if(inbound_late, "legs").alias("late_inbound"),
+        _sum_if(inbound_late, "late_legs").alias("late_after_late"),
+        _sum_if(~inbound_late, "late_legs").alias("late_after_punctual"),
     )
 
 
 def delay_roots(legs: DataFrame) -> DataFrame:
     """Per airport: the late legs that began a chain of delays there, and the legs and minutes that followed.
 
-    A late leg inherits its delay if its inbound both left and arrived late. Legs of one flight that leave one
-    airport at one time share their inbound, so chains are traced between such departures, not single legs.
+    A late leg inherits its delay if its inbound both left and arrived late; any other late leg begins a chain.
     """
-
-    def departure(side: str) -> Column:
-        return F.struct(*FLIGHT, f"{side}.icao_origem", f"{side}.partida_prevista")
-
     inherits = _late("inbound.atraso_partida_min") & _late("inbound.atraso_chegada_min")
-    departures = checkpoint(
-        with_inbound(legs)
-        .where(_late("leg.atraso_partida_min"))
-        .groupBy(departure("leg").alias("node"), F.when(inherits, departure("inbound")).alias("parent"))
-        .agg(F.count("*").alias("legs"), F.sum("leg.atraso_partida_min").alias("minutes"))
-    )
+    node = F.struct(*FLIGHT, "icao_origem", "partida_prevista")
+    parent = F.when(inherits, F.struct(*FLIGHT, "inbound.icao_origem", "inbound.partida_prevista"))
+    late = departures_with_inbound(legs).where(F.col("late_legs") > 0)
+    departures = checkpoint(late.select(node.alias("node"), parent.alias("parent"), "late_legs", "late_minutes"))
+
     inherited = F.col("parent").isNotNull()
     chains = trace_roots(departures.where(inherited).select("node", "parent"))
     return (
         departures.join(chains, "node", "left")
         .groupBy(F.coalesce("root.icao_origem", "node.icao_origem").alias("icao_origem"))
         .agg(
-            F.sum(F.when(inherited, 0).otherwise(F.col("legs"))).alias("root_legs"),
-            F.sum(F.when(inherited, F.col("legs")).otherwise(0)).alias("inherited_legs"),
-            F.sum(F.when(inherited, F.col("minutes")).otherwise(0)).alias("inherited_minutes"),
+            _sum_if(~inherited, "late_legs").alias("root_legs"),
+            _sum_if(inherited, "late_legs").alias("inherited_legs"),
+            _sum_if(inherited, "late_minutes").alias("inherited_minutes"),
             F.coalesce(F.max("steps"), F.lit(0)).alias("longest_chain"),
         )
     )
 
 
+def _events(legs: DataFrame) -> DataFrame:
+    """Each fully known leg as a departure with its `delay`, and as an `arrival` on every day that it can feed."""
+    known = legs.where(is_filled(*FLIGHT, "icao_origem", "icao_destino") & F.col("minutos_recuperados").isNotNull())
+    departs, arrives = F.col("partida_prevista"), F.col("chegada_prevista")
+    # On local clocks a leg may be due before it leaves. It can still only feed legs that leave after it.
+    ready = F.greatest(arrives, departs + timedelta(microseconds=1))
+    first_day, last_day = ready.cast("date"), (arrives + MAX_TURNAROUND).cast("date")
+
+    def event(airport: str, day: Column, time: Column, is_arrival: bool) -> Column:
+        fields = {"airport": F.col(airport), "day": day, "time": time, "is_arrival": F.lit(is_arrival)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    events = F.array(
+        event("icao_origem", departs.cast("date"), departs, False),
+        event("icao_destino", first_day, ready, True),
+        F.when(last_day > first_day, event("icao_destino", last_day, ready, True)),
+    )
+    # The order of these fields decides between several possible inbounds.
+    leg = F.struct("chegada_prevista", "atraso_chegada_min", "atraso_partida_min", "partida_prevista", "icao_origem")
+    is_arrival = F.col("is_arrival")
+    return (
+        known.select("*", F.inline(events))
+        .where(is_arrival.isNotNull())
+        .withColumns({"arrival": F.when(is_arrival, leg), "delay": F.when(~is_arrival, F.col("atraso_partida_min"))})
+    )
+
+
 def _late(delay: str) -> Column:
     return F.col(delay) > PUNCTUAL_MINUTES
+
+
+def _sum_if(condition: Column, column: str) -> Column:
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
