@@ -11,7 +11,6 @@ from varve.functions.delimited import Dialect
 from varve.functions.text import first_match
 from varve.operators.frames import union_labelled
 from varve.operators.lookup import lookup
-from varve.scratch import stage
 from varve.sources.csv_lines import CsvFiles, CsvLayout
 from varve.sources.manifest import fingerprint_files, fingerprint_lines
 from varve.sources.storage import Storage, escape_glob
@@ -145,9 +144,9 @@ def file_month() -> Column:
 
 
 def landed_months(landed: DataFrame) -> DataFrame:
-    """Each `file_month` that has landed rows, staged as a lookup table with the flag `has_landed`."""
+    """Each `file_month` that has landed rows, as a lookup table with the flag `has_landed`."""
     files = landed.select("_arquivo_origem").distinct()
-    return stage(files.select(file_month().alias("file_month"), F.lit(True).alias("has_landed")).distinct())
+    return files.select(file_month().alias("file_month"), F.lit(True).alias("has_landed")).distinct()
 
 
 def with_months_replaced(stored: DataFrame, landed: DataFrame) -> DataFrame:

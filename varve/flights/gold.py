@@ -46,7 +46,7 @@ def distinct_legs(silver: DataFrame) -> DataFrame:
     return silver.select(*LEG_KEY).distinct()
 
 
-def rate_legs(keys: DataFrame, punctual_minutes: int = PUNCTUAL_MINUTES) -> DataFrame:
+def with_ratings(keys: DataFrame, punctual_minutes: int = PUNCTUAL_MINUTES) -> DataFrame:
     """Add to leg keys everything that needs no registry: delays, punctuality, scope, route and calendar.
 
     One implausible delay discredits the leg's times, so all three delay figures become null; the leg stays.
@@ -83,7 +83,7 @@ def rate_legs(keys: DataFrame, punctual_minutes: int = PUNCTUAL_MINUTES) -> Data
 
 def rated_legs(silver: DataFrame) -> DataFrame:
     """Distinct, rated legs: all that an analysis needs if it shows no names."""
-    return rate_legs(distinct_legs(silver))
+    return with_ratings(distinct_legs(silver))
 
 
 def build_fact(legs: DataFrame, registries: Registries) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.text import is_filled
-from varve.operators.sizing import fits_broadcast
+from varve.operators.sizing import fits_broadcast, measured
 
 SALTS = 16
 
@@ -14,9 +14,10 @@ SALTS = 16
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of `table`, which has at most one row per key, to `rows`.
 
-    A small table is broadcast, so `rows` do not move. With a large one each key is salted over several
-    tasks, and adaptive execution can split further any partition that is still too large.
+    A small table is broadcast, so `rows` do not move; one that might be large is measured first. If it really
+    is, each key is salted over several tasks, and adaptive execution can split any that still gets too much.
     """
+    table = measured(table)
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)

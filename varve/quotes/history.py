@@ -8,7 +8,7 @@ from varve.operators.lookup import lookup
 from varve.operators.sizing import spread_if_compact
 from varve.quotes.records import AMOUNTS, QUOTE_KEY, read_fields, well_formed_trades
 from varve.quotes.years import broadcast_years
-from varve.scratch import checkpoint, stage
+from varve.scratch import checkpoint
 
 
 def load_history(bronze: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def reload_changes(bronze: DataFrame) -> DataFrame:
     Malformed trades are skipped.
     """
     lines = spread_if_compact(bronze, "line_no")
-    reloaded = lookup(lines, stage(_comparisons(bronze)), ["year", "_ingested_at"], "inner")
+    reloaded = lookup(lines, _comparisons(bronze), ["year", "_ingested_at"], "inner")
     record = F.struct("_source_file", "content")
     sides = (
         well_formed_trades(reloaded)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from varve.operators.frames import literal_frame
 from varve.operators.lookup import lookup
-from varve.operators.sizing import measured
 from varve.scratch import stage
 from varve.sources.storage import Storage, escape_glob
 
@@ -48,7 +47,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             (lines_so_far - F.col("last")).alias("shift"),
         )
     )
-    return lookup(scanned, measured(splits), ["uri", "split"]).select(
+    return lookup(scanned, splits, ["uri", "split"]).select(
         "path", "landed_at", (F.col("position") + F.col("shift")).alias("line_no"), "content"
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.flights.contract import quarantined, rule_counts
-from varve.flights.gold import LEG_KEY, build_fact, distinct_legs, rate_legs
+from varve.flights.gold import LEG_KEY, build_fact, distinct_legs, with_ratings
 from varve.flights.registries import Registries
 from varve.flights.silver import parse_times, type_flights
 from varve.functions.text import all_of, is_filled
@@ -28,7 +28,7 @@ class FactStream(StreamJob):
         self.fact.append(batch_id, self._as_fact(_unseen_legs(parse_times(batch), self.fact)))
 
     def _as_fact(self, keys: DataFrame) -> DataFrame:
-        return build_fact(rate_legs(keys), self._registries)
+        return build_fact(with_ratings(keys), self._registries)
 
 
 class AirportDaysStream(StreamJob):
@@ -72,7 +72,7 @@ class AirportDaysStream(StreamJob):
             "atraso_total_min": delay,
         }
         sums = (F.coalesce(amount.cast("bigint"), F.lit(0)).alias(name) for name, amount in amounts.items())
-        return rate_legs(keys).select(*self._KEY, *sums, delay.alias("atraso_maximo_min"))
+        return with_ratings(keys).select(*self._KEY, *sums, delay.alias("atraso_maximo_min"))
 
 
 class ContractStream(StreamJob):
