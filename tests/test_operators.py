@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, rows_of
 from varve.errors import InvalidRequestError
-from varve.operators import ranking, sizing
+from varve.operators import graph, ranking, sizing
 from varve.operators.compare import reconcile_counts, row_counts, surplus, upsert
 from varve.operators.dedup import keep_greatest, keep_least
 from varve.operators.expectations import count_outcomes, failing_rows
@@ -17,6 +17,7 @@ from varve.operators.graph import breadth_first, trace_roots
 from varve.operators.lookup import flag_registered, lookup
 from varve.operators.profile import describe_numeric, duplicate_count, estimate_distinct, null_counts
 from varve.operators.ranking import preview, rank_all, running_total
+from varve.scratch import checkpoint
 
 
 @pytest.fixture
@@ -110,9 +111,15 @@ def test_distinct_estimates_tell_nulls_by_position_and_from_empty_text(spark):
     assert rows_of(estimates) == [(None, 6, 5), ("f", 4, 4), ("g", 2, 2)]
 
 
-def test_breadth_first_matches_a_search_from_each_start(spark):
+@pytest.mark.parametrize(
+    ("deep_hops", "max_shortcuts"), [(1000, 0), (0, 10**6), (0, 2000)], ids=["single edges", "doubling", "capped"]
+)
+def test_breadth_first_matches_a_search_from_each_start(spark, monkeypatch, deep_hops, max_shortcuts):
+    monkeypatch.setattr(graph, "DEEP_HOPS", deep_hops)
+    monkeypatch.setattr(graph, "MAX_SHORTCUTS", max_shortcuts)
     pick = random.Random(3)
-    edges = [(pick.randrange(200), pick.randrange(200)) for _ in range(450)]
+    tail = [(node, node + 1) for node in range(185, 199)]
+    edges = [(pick.randrange(186), pick.randrange(186)) for _ in range(450)] + tail
     expected = []
     for start in range(200):
         seen, frontier, hops = set(), {start}, 0
@@ -127,6 +134,14 @@ def test_breadth_first_matches_a_search_from_each_start(spark):
     assert rows_of(reach.counts()) == sorted((*key, count) for key, count in counts.items())
 
 
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(graph, "checkpoint", lambda rows: passes.append(rows) or checkpoint(rows))
+    reach = breadth_first(spark.range(600).select("id", F.col("id") + 1), spark.range(1))
+    assert rows_of(reach.pairs(), "node", "hops") == [(node, node) for node in range(601)]
+    assert len(passes) <= 12
+
+
 def test_a_hub_does_not_multiply_its_sources_by_its_targets(spark):
     spokes = spark.range(1, 1281)
     edges = spokes.select("id", F.lit(0)).union(spokes.select(F.lit(0), "id"))

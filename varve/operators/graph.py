@@ -1,6 +1,5 @@
 """Walks over directed graphs of any depth, as repeated joins with a checkpoint after each pass."""
 
-import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -10,8 +9,13 @@ from varve.operators.frames import union_all
 from varve.operators.sizing import broadcast_if_small
 from varve.scratch import checkpoint, stage
 
-# A pass rewrites everything reached so far, so it pays to follow several edges in each.
-HOPS_PER_PASS = 4
+# A pass rewrites everything reached so far, so it pays to take several steps in each.
+STEPS_PER_PASS = 4
+
+# A search that gets this deep doubles the length of its steps after each pass, as long as the shortcuts that
+# this needs stay below the row limit. Otherwise it goes on with the steps that it has.
+DEEP_HOPS = 20
+MAX_SHORTCUTS = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -39,26 +43,67 @@ class Reach:
         return packed.join(self.starts, "block").where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
 
 
+@dataclass(frozen=True)
+class _Links:
+    """For each `node`, every `next` node at most `stride` edges away, and the `length` of the shortest way."""
+
+    rows: DataFrame
+    stride: int = 1
+
+    def step(self, frontier: DataFrame) -> DataFrame:
+        """Where the frontier's starts get to in one whole stride."""
+        whole = broadcast_if_small(self.rows.where(F.col("length") == self.stride))
+        arrivals = frontier.join(whole, "node").groupBy("block", F.col("next").alias("node"))
+        return arrivals.agg(F.bit_or("mask").alias("mask"))
+
+    def passed(self, frontiers: DataFrame) -> DataFrame:
+        """The nodes that a step from the frontiers passes over."""
+        partial = broadcast_if_small(self.rows.where(F.col("length") < self.stride))
+        hops = (F.col("hops") + F.col("length")).alias("hops")
+        arrivals = frontiers.join(partial, "node").groupBy("block", F.col("next").alias("node"), hops)
+        return arrivals.agg(F.bit_or("mask").alias("mask"))
+
+    def doubled(self) -> "_Links":
+        """Links of twice the stride, or these same ones if there would be too many. They are counted first."""
+        whole, onward = self.rows.where(F.col("length") == self.stride), self.rows.toDF("next", "beyond", "extra")
+        added = whole.join(onward.groupBy("next").count(), "next").agg(F.sum("count")).first()[0] or 0
+        if self.rows.count() + added > MAX_SHORTCUTS:
+            return self
+        longer = whole.join(onward, "next").select("node", "beyond", F.col("length") + F.col("extra"))
+        return _Links(_shortest(self.rows.union(longer)), 2 * self.stride)
+
+
 def breadth_first(edges: DataFrame, starts: DataFrame) -> Reach:
     """Search from all `starts` (one column) at once along `edges` (two columns: from, to)."""
-    links = broadcast_if_small(stage(edges.toDF("node", "next").where(F.col("node") != F.col("next")).distinct()))
-    packed = _pack(starts)
+    links = _Links(_shortest(edges.toDF("node", "next").withColumn("length", F.lit(1))))
+    packed, depth = _pack(starts), 0
     reached = packed.select("block", F.col("start").alias("node"), F.col("bit").alias("mask"), F.lit(0).alias("hops"))
-    nearer = Window.partitionBy("block", "node").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
-    newly_arrived = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("mask").over(nearer), F.lit(0))))
-
-    for depth in itertools.count(0, HOPS_PER_PASS):
-        waves = [reached]
-        frontier = reached.where(F.col("hops") == depth)
-        for hops in range(depth + 1, depth + HOPS_PER_PASS + 1):
-            arrivals = frontier.join(links, "node").groupBy("block", F.col("next").alias("node"))
-            frontier = arrivals.agg(F.bit_or("mask").alias("mask"))
-            waves.append(frontier.withColumn("hops", F.lit(hops)))
+    while True:
+        frontiers = [reached.where(F.col("hops") == depth)]
+        for _ in range(STEPS_PER_PASS):
+            depth += links.stride
+            frontiers.append(links.step(frontiers[-1]).withColumn("hops", F.lit(depth)))
+        between = [links.passed(union_all(frontiers[:-1]))] if links.stride > 1 else []
+
         progress = Observation()
-        first_arrivals = union_all(waves).withColumn("mask", newly_arrived).where(F.col("mask") != 0)
-        reached = checkpoint(first_arrivals.observe(progress, F.max("hops").alias("hops")))
-        if progress.get["hops"] != depth + HOPS_PER_PASS:
+        arrivals = _first_arrivals(union_all([reached, *frontiers[1:], *between]))
+        reached = checkpoint(arrivals.observe(progress, F.max("hops").alias("hops")))
+        if progress.get["hops"] != depth:
             return Reach(packed, reached)
+        if depth >= DEEP_HOPS:
+            links = links.doubled()
+
+
+def _shortest(ways: DataFrame) -> DataFrame:
+    elsewhere = ways.where(F.col("node") != F.col("next"))
+    return stage(elsewhere.groupBy("node", "next").agg(F.min("length").alias("length")))
+
+
+def _first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Keep each start's bit at a node only in the row with the fewest hops."""
+    nearer = Window.partitionBy("node", "block").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    already_there = F.coalesce(F.bit_or("mask").over(nearer), F.lit(0))
+    return arrivals.withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(already_there))).where(F.col("mask") != 0)
 
 
 def _pack(starts: DataFrame) -> DataFrame:
