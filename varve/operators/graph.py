@@ -43,39 +43,42 @@ class Reach:
         return packed.join(self.starts, "block").where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
 
 
-@dataclass(frozen=True)
 class _Links:
     """For each `node`, every `next` node at most `stride` edges away, and the `length` of the shortest way."""
 
-    rows: DataFrame
-    stride: int = 1
+    def __init__(self, ways: DataFrame, stride: int):
+        elsewhere = ways.where(F.col("node") != F.col("next"))
+        self.stride = stride
+        self._rows = stage(elsewhere.groupBy("node", "next").agg(F.min("length").alias("length")))
+        # Each step is used twice: as a result and to start the next. Spark computes it once only if it has no
+        # filter to push into one of the two uses, so none is left to infer.
+        whole = self._rows if stride == 1 else stage(self._rows.where(F.col("length") == stride))
+        self._whole = whole.where(F.col("node").isNotNull() & F.col("next").isNotNull())
 
     def step(self, frontier: DataFrame) -> DataFrame:
         """Where the frontier's starts get to in one whole stride."""
-        whole = broadcast_if_small(self.rows.where(F.col("length") == self.stride))
-        arrivals = frontier.join(whole, "node").groupBy("block", F.col("next").alias("node"))
-        return arrivals.agg(F.bit_or("mask").alias("mask"))
+        arrivals = frontier.join(broadcast_if_small(self._whole), "node")
+        return arrivals.groupBy("block", F.col("next").alias("node")).agg(F.bit_or("mask").alias("mask"))
 
     def passed(self, frontiers: DataFrame) -> DataFrame:
         """The nodes that a step from the frontiers passes over."""
-        partial = broadcast_if_small(self.rows.where(F.col("length") < self.stride))
+        arrivals = frontiers.join(broadcast_if_small(self._rows.where(F.col("length") < self.stride)), "node")
         hops = (F.col("hops") + F.col("length")).alias("hops")
-        arrivals = frontiers.join(partial, "node").groupBy("block", F.col("next").alias("node"), hops)
-        return arrivals.agg(F.bit_or("mask").alias("mask"))
+        return arrivals.groupBy("block", F.col("next").alias("node"), hops).agg(F.bit_or("mask").alias("mask"))
 
     def doubled(self) -> "_Links":
         """Links of twice the stride, or these same ones if there would be too many. They are counted first."""
-        whole, onward = self.rows.where(F.col("length") == self.stride), self.rows.toDF("next", "beyond", "extra")
-        added = whole.join(onward.groupBy("next").count(), "next").agg(F.sum("count")).first()[0] or 0
-        if self.rows.count() + added > MAX_SHORTCUTS:
+        onward = self._rows.toDF("next", "beyond", "extra")
+        added = self._whole.join(onward.groupBy("next").count(), "next").agg(F.sum("count")).first()[0] or 0
+        if self._rows.count() + added > MAX_SHORTCUTS:
             return self
-        longer = whole.join(onward, "next").select("node", "beyond", F.col("length") + F.col("extra"))
-        return _Links(_shortest(self.rows.union(longer)), 2 * self.stride)
+        longer = self._whole.join(onward, "next").select("node", "beyond", F.col("length") + F.col("extra"))
+        return _Links(self._rows.union(longer), 2 * self.stride)
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> Reach:
     """Search from all `starts` (one column) at once along `edges` (two columns: from, to)."""
-    links = _Links(_shortest(edges.toDF("node", "next").withColumn("length", F.lit(1))))
+    links = _Links(edges.toDF("node", "next").withColumn("length", F.lit(1)), stride=1)
     packed, depth = _pack(starts), 0
     reached = packed.select("block", F.col("start").alias("node"), F.col("bit").alias("mask"), F.lit(0).alias("hops"))
     while True:
@@ -94,11 +97,6 @@ def breadth_first(edges: DataFrame, starts: DataFrame) -> Reach:
             links = links.doubled()
 
 
-def _shortest(ways: DataFrame) -> DataFrame:
-    elsewhere = ways.where(F.col("node") != F.col("next"))
-    return stage(elsewhere.groupBy("node", "next").agg(F.min("length").alias("length")))
-
-
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
     """Keep each start's bit at a node only in the row with the fewest hops."""
     nearer = Window.partitionBy("node", "block").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
