@@ -41,7 +41,7 @@ def test_from_quote_files_to_candles(varve, tmp_path):
     assert answer == [{"top": "15.00", "row_no": 1, "truncated": False}]
 
 
-def test_from_flight_files_to_answers(varve, tmp_path):
+def test_from_flight_files_to_answers(varve, tmp_path, caplog):
     legs = land(tmp_path / "in/vra/VRA_20261.csv", BANNER, FLIGHT_HEADER, csv_record(leg(delays=(30, 0))))
     land(tmp_path / "in/referencias/publicos.csv", "Atualizado", AIRPORT_HEADER, "SBAA;;Plácido", encoding="latin-1")
     land(tmp_path / "in/referencias/empresas_nacionais.csv", BANNER, CARRIER_HEADER, "AAA;;Asa")
@@ -50,6 +50,7 @@ def test_from_flight_files_to_answers(varve, tmp_path):
     assert [(file["size_bytes"], file["sha256_16"], file["total_files"]) for file in manifest[2:]] == [
         (len(content), hashlib.sha256(content).hexdigest()[:16], 4) for content in (legs, b"")
     ]
+    assert "VRA_20262.csv is not loaded: its header lacks" in caplog.text
 
     (worst,) = varve("report", "worst_airports")
     assert (worst["nome_aeroporto_origem"], worst["pct_atrasados"]) == ("Plácido", 100)

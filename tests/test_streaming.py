@@ -1,5 +1,6 @@
 """Streams must end at the batch result whatever the arrival order, and however often they stop."""
 
+import os
 import random
 
 import pytest
@@ -15,7 +16,7 @@ from varve.sources.tables import stream_table
 from varve.sql_files import load_sql
 from varve.streaming import queries
 from varve.streaming.flights import ContractStream
-from varve.streaming.quotes import MonthlyCandleStream
+from varve.streaming.quotes import MonthlyCandleStream, QuoteStream
 from varve.streaming.tables import StreamTable
 
 STREAMS = public_functions(queries)
@@ -56,6 +57,24 @@ def test_a_replayed_batch_is_skipped_but_a_lost_checkpoint_is_an_error(spark, la
     assert (table.read().count(), table.read_last_batch().count()) == (6, 3)
 
 
+def test_a_running_stream_picks_up_files_however_old_they_are(spark, lake, tmp_path):
+    first, backdated = (tmp_path / f"{name}.parquet" for name in ("quote_lines.parquet/first", "backdated"))
+    write_file(first, "quote_lines", quote_file(2024, FIRST_LOAD, trade("AAAA3")))
+    write_file(backdated, "quote_lines", quote_file(2024, SECOND_LOAD, trade("BBBB3")))
+    os.utime(backdated, (0, 0))
+    job = QuoteStream(lake, stream_table(spark, str(tmp_path), "quote_lines"))
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        os.link(backdated, first.with_name(backdated.name))
+        # The first call may be answered by a trigger that listed the folder just before the file came.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.quotes(), "ticker") == [("AAAA3",), ("BBBB3",)]
+
+
 def test_corrections_lower_a_high_and_void_a_month_and_old_lines_never_return(spark, lake, tmp_path):
     def arrive(file: str, lines: list[tuple]) -> MonthlyCandleStream:
         write_file(tmp_path / f"quote_lines.parquet/{file}.parquet", "quote_lines", lines)

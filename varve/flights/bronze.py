@@ -15,7 +15,7 @@ from varve.sources.csv_lines import CsvFiles, CsvLayout
 from varve.sources.manifest import fingerprint_files, fingerprint_lines
 from varve.sources.storage import Storage, escape_glob
 from varve.sources.tables import read_table
-from varve.sources.text_files import LATIN_1, UTF_8, read_lines, read_whole_files, split_lines
+from varve.sources.text_files import LATIN_1, UTF_8, empty_files, read_lines, read_whole_files, split_lines
 
 # The header names that each kind of file must have, and the columns they become.
 FLIGHT_LAYOUT = CsvLayout(
@@ -100,10 +100,12 @@ class Landing:
         if not flight_paths:
             raise MissingInputError(f"There are no flight files in {landing_dir}/{FLIGHT_FOLDER}.")
         lines = read_lines(spark, flight_paths).withColumn("file_name", F.substring_index("path", "/", -1))
+        # An empty file stands in as one empty line, so that the header check reports it.
+        lines = lines.drop("path").unionByName(split_lines(empty_files(spark, flight_paths), UTF_8))
         registries = read_whole_files(spark, registry_paths)
         if renames:
             registries = registries.replace(dict(renames), subset="file_name")
-        return cls(lines.drop("path"), registries, read_whole_files(spark, flight_paths))
+        return cls(lines, registries, read_whole_files(spark, flight_paths))
 
     def manifest(self) -> DataFrame:
         """Every file with its `dataset`, size and checksum."""

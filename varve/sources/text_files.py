@@ -59,10 +59,14 @@ def read_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         _as_utc(F.col("modificationTime")).alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
-    # The scan gives no row for an empty file.
+    return scanned.unionByName(empty_files(spark, paths))
+
+
+def empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files among `paths` that have no bytes, shaped like `read_whole_files`. No scan gives a row for them."""
     storage = Storage(spark)
     empty = [(path.rsplit("/", 1)[-1], storage.modified_at(path), b"") for path in paths if not storage.size(path)]
-    return scanned.unionByName(literal_frame(spark, empty, scanned.schema))
+    return literal_frame(spark, empty, "file_name string, landed_at timestamp_ntz, file_bytes binary")
 
 
 def split_lines(files: DataFrame, encoding: str) -> DataFrame:
