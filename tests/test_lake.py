@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -196,7 +197,10 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_do_without_a_scratch_setting():
+    def session(master: str) -> SimpleNamespace:
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert Path(scratch_root(session("local[2]"))).is_dir()
     with pytest.raises(DestinationError, match="spark.checkpoint.dir"):
-        scratch_root(cluster)
+        scratch_root(session("yarn"))
