@@ -3,13 +3,18 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.errors import DestinationError
+from varve.sources.storage import Storage, escape_glob
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+Stager = Callable[[DataFrame], DataFrame]
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -22,7 +27,7 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise DestinationError(f"Set {SCRATCH_SETTING} to a folder that every executor can reach.")
     return _local_folder().name
 
@@ -45,6 +50,22 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the result has a measured size, so a later join can tell whether to broadcast it.
     """
-    path = scratch_path(rows.sparkSession, "stage")
+    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stager]:
+    """Gives a function like `stage` whose tables last only until the block ends.
+
+    They lie in a new folder that the block makes and then removes, so a result must be staged outside it.
+    """
+    folder = scratch_path(spark, "work")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        Storage(spark).remove(folder)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

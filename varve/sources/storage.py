@@ -92,18 +92,26 @@ class Storage:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         folder, name = path.rsplit("/", 1)
         system, location = self._resolve(path)
         draft = self._hadoop.Path(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(location) or not system.rename(draft, location):
             raise DestinationError(f"{path} already exists; another writer was faster.")
 
+    def remove(self, path: str) -> None:
+        """Remove a file or folder. Callers pass only paths that they made up and created themselves."""
+        system, location = self._resolve(path)
+        system.delete(location, True)
+
     def _matches(self, pattern: str) -> Iterator[Entry]:
         system, location = self._resolve(pattern)
         for match in system.globStatus(location) or ():
