@@ -35,16 +35,16 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
     draw, tokenizer = random.Random(1), Tokenizer.from_str(definition())
     rows = [(n, prose(n, draw.randrange(1, 700))) for n in range(400)] + [(1, "copy")] * 200 + odd_rows()
     rows.append((500, " a" * 2047))
-    expected = []
+    expected = Counter()
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        for start in range(0, len(ids), 2048):
-            piece = ids[start : start + 2048]
-            expected.append((doc_id, start, len(piece), zlib.crc32(np.array(piece, "<u4")), len(ids), piece))
+        expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
 
     packed = pack_documents(documents(spark, rows))
     pieces, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
-    assert in_order(piece[:6] for piece in pieces) == in_order(expected)
+    tokens = ((piece.doc_id, piece.doc_tokens, *token) for piece in pieces for token in enumerate(piece.ids, piece.start))
+    assert Counter(tokens) == expected
+    assert all(piece.ids_crc32 == zlib.crc32(np.array(piece.ids, "<u4")) for piece in pieces)
     filled = Counter()
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]
