@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
 from varve.llm.license_templates import PHRASES, TEMPLATES
-from varve.llm.tables import id_and_text, literal_table
+from varve.llm.tables import id_and_text
 from varve.llm.words import ALPHANUMERIC_WORD
+from varve.operators.frames import literal_frame
 from varve.scratch import stage
 
 CONTAINMENT = 0.8
@@ -133,7 +134,7 @@ def _containment_join(blocks: DataFrame, templates: list[_Template]) -> DataFram
     return (
         blocks.withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: rank_map[token])))
         .select("row", "word", "ranks", F.posexplode("ranks").alias("position", "rank"))
-        .join(F.broadcast(literal_table(blocks.sparkSession, prefixes, schema)), "rank")
+        .join(F.broadcast(literal_frame(blocks.sparkSession, prefixes, schema)), "rank")
         .where(long_enough & enough_left)
         # A pair counts only at its rarest common token, so it appears once without a shuffle.
         .where((F.array_min(shared) == F.col("rank")) & (F.size(shared) >= needed))

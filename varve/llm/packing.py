@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import Columns, bounds_of, lists, map_slices, ranges
 from varve.llm.packing_plan import Recipe, plan_windows
-from varve.llm.tables import id_and_text, literal_table, text_key
+from varve.llm.tables import id_and_text, text_key
 from varve.llm.tokenizing import encoder_for
+from varve.operators.frames import literal_frame
 from varve.operators.lookup import lookup
 from varve.scratch import Stager, stage, workspace
 
@@ -178,4 +179,4 @@ def _places(spark: SparkSession, recipes: list[Recipe], step: int, sequence_toke
             position += pieces * stride if is_loose(recipe) else 0
         position += 0 if is_loose(recipe) else recipe.repeats * sequence_tokens
     schema = "size bigint, first_rank bigint, end_rank bigint, first_position bigint, together int, stride int"
-    return literal_table(spark, places, schema)
+    return literal_frame(spark, places, schema)

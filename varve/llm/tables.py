@@ -1,12 +1,9 @@
 """The corpus tables, and the columns that all operators derive from a document."""
 
-import json
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from varve.operators.lookup import lookup
 from varve.sources.storage import escape_glob
@@ -20,13 +17,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(escape_glob(table_path(data_dir, name)))
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as part of the plan. Unlike `createDataFrame` on a list, reading them starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    encoded = json.dumps([dict(zip(fields.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(encoded), ArrayType(fields))))
-
-
 def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
