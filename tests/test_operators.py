@@ -37,13 +37,6 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, pairs, monke
     assert_same_table(lookup(pairs, names, "k", how), pairs.join(names, "k", how))
 
 
-@pytest.mark.parametrize(("rows", "is_spread"), [(10, False), (10**6, True), (10**12, False)])
-def test_only_compact_inputs_are_spread(spark, rows, is_spread):
-    numbers = spark.range(rows, numPartitions=1)
-    has_cores = spark.sparkContext.defaultParallelism > 1
-    assert (sizing.spread_if_compact(numbers, "id") is not numbers) == (is_spread and has_cores)
-
-
 def test_repeated_and_blank_registry_keys_match_nothing_extra(pairs):
     flagged = flag_registered(pairs, "k", pairs.where("k IS DISTINCT FROM 'b'"), "k", "known")
     assert rows_of(flagged, "k", "known") == [(None, False), ("", False), *[("a", True)] * 3, ("b", False)]

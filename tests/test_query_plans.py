@@ -10,9 +10,8 @@ from varve.queries import QUERIES
 
 
 @pytest.fixture
-def plan(capsys, setting, monkeypatch):
-    """Renders a plan as it would be for inputs too large to need spreading."""
-    monkeypatch.setattr(sizing, "COMPACT_BYTES", 0)
+def plan(capsys, setting):
+    """Renders a physical plan without abbreviations."""
     setting("spark.sql.maxMetadataStringLength", "10000")
     setting("spark.sql.debug.maxToStringFields", "1000")
 
@@ -61,3 +60,14 @@ def test_candles_combine_copies_before_the_shuffle_and_roll_up_in_place(spark, s
 def test_the_lineage_window_reaches_the_scan(spark, sample_dir, plan):
     text = plan(QUERIES["lineage_edges"](spark, sample_dir))
     assert "GreaterThanOrEqual(event_date" in text and "StringStartsWith(target_table_full_name" in text
+
+
+def test_superseded_loads_are_dropped_at_the_scan(spark, sample_dir, plan):
+    scans = [line for line in plan(QUERIES["candles_rollup"](spark, sample_dir)).splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and all("In(loaded_at" in scan.partition("PushedFilters")[2] for scan in scans), scans
+
+
+def test_a_page_drops_later_days_before_any_shuffle_but_checks_whole_years(spark, sample_dir, plan):
+    quotes, refusals, _ = plan(QUERIES["candles_page_before"](spark, sample_dir)).split("FileScan")
+    assert "< 2025-01-03" in quotes.rpartition("Exchange")[2]
+    assert "2025-01-03" not in refusals.partition("\n")[2]

@@ -8,10 +8,6 @@ from varve.scratch import stage
 MEGABYTE = 1024 * 1024
 BROADCAST_BYTES = 32 * MEGABYTE
 
-# Spark gives a scan task at least 4 MB, so it leaves most cores idle on inputs up to this size.
-COMPACT_BYTES = 16 * MEGABYTE
-COMPACT_BYTES_PER_TASK = MEGABYTE // 4
-
 
 def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark derives from the files behind a table, without a job. An unknown size is very large."""
@@ -30,14 +26,3 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def measured(table: DataFrame) -> DataFrame:
     """Stage a table drawn from a large one, so that its real size decides on a broadcast, not its source's."""
     return table if fits_broadcast(table) else stage(table)
-
-
-def spread_if_compact(rows: DataFrame, by: str) -> DataFrame:
-    """Deal rows out to more tasks if their files are too small to be split; larger inputs stay in place.
-
-    A few megabytes of Parquet can hold a month of rows, which one task would parse and write alone. At that
-    size no value of `by` can be too hot, and dealing without a column would sort the rows first.
-    """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // COMPACT_BYTES_PER_TASK)
-    return rows.repartition(tasks, by) if size < COMPACT_BYTES and tasks > 1 else rows

@@ -19,11 +19,11 @@ from varve.lake.lake import Lake
 from varve.lake.partitions import folder_tasks
 from varve.lake.runs import Run
 from varve.operators.frames import union_all
-from varve.operators.sizing import spread_if_compact
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import gold_candles, parse_prefixes, with_prefixes
 from varve.quotes.datasets import bronze_dataset, gold_dataset, read_newest_bronze, silver_dataset
 from varve.quotes.silver import trade_counts, winning_quotes
+from varve.scratch import workspace
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ Selector = str | Sequence[str] | None
 
 def load_bronze(lake: Lake, lines: DataFrame, run: Run) -> None:
     """Land delivered lines. A new load time adds a snapshot; the same time again rewrites only that one."""
-    stamped = stamp_lines(spread_if_compact(lines, "source_file"))
+    stamped = stamp_lines(lines)
     stored = stamped.withColumns({"content": utf8_or_latin1(F.col("content")), "_dag_run_id": F.lit(run.id)})
     written = bronze_dataset(lake).replace(stored)
     log.info("Run %s wrote %d lines to Bronze.", run.id, written)
@@ -50,12 +50,14 @@ def store_silver(lake: Lake, snapshot: DataFrame, run: Run) -> dict[int, str]:
 
 def replay_loads(lake: Lake, bronze: DataFrame, run: Run) -> None:
     """Apply every load to Silver in time order, which leaves each year at its newest acceptable load."""
-    lines = spread_if_compact(bronze, "line_no")
-    counts = trade_counts(lines, ["_ingested_at", "year"]).dropna(subset="year").orderBy("_ingested_at")
-    # One row per Bronze snapshot folder.
-    for loaded_at, years in itertools.groupby(counts.collect(), key=lambda row: row["_ingested_at"]):
-        load = lines.where(F.col("_ingested_at") == wall_clock_literal(loaded_at))
-        _replace_years(lake, load, f"the load at {loaded_at}", years, run)
+    with workspace(lake.spark) as hold:
+        # With a folder for each load, a step reads only its own lines.
+        lines = hold(bronze.dropna(subset="year"), partition_by="_ingested_date")
+        counts = trade_counts(lines, ["_ingested_at", "_ingested_date", "year"])
+        # One row per Bronze snapshot.
+        for (loaded_at, folder), years in itertools.groupby(sorted(counts.collect()), key=lambda row: row[:2]):
+            own_lines = (F.col("_ingested_date") == folder) & (F.col("_ingested_at") == wall_clock_literal(loaded_at))
+            _replace_years(lake, lines.where(own_lines), f"the load at {loaded_at}", years, run)
 
 
 def _replace_years(lake: Lake, load: DataFrame, load_name: str, years: Iterable[Row], run: Run) -> dict[int, str]:

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.text import all_of, any_of, strip_carriage_return
-from varve.functions.times import folder_label
-from varve.operators.sizing import spread_if_compact
+from varve.functions.times import folder_label, wall_clock_literal
 from varve.quotes.records import ODD_LOT_MARKET, PRICES, QUOTE_KEY, is_trade, with_lenient_fields
-from varve.quotes.years import broadcast_years, file_year
+from varve.quotes.years import file_year
 
 FAILING_COUNTS = ("invalid_keys", "invalid_prices", "invalid_price_ranges")
 
@@ -37,10 +36,15 @@ def first_snapshot(bronze: DataFrame) -> DataFrame:
 
 
 def _snapshot(bronze: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
+    """Each year's load is found once. As literals, the load times let every later scan skip the other loads."""
     chosen = choose("_ingested_at").alias("_ingested_at")
     per_file = bronze.groupBy("_source_file").agg(chosen)
-    one_per_year = per_file.groupBy(file_year("_source_file").alias("year")).agg(chosen)
-    return spread_if_compact(bronze, "line_no").join(broadcast_years(one_per_year), ["year", "_ingested_at"])
+    one_per_year = per_file.groupBy(file_year("_source_file")).agg(chosen).dropna().collect()
+    if not one_per_year:
+        return bronze.limit(0)
+    years, times = [year for year, _ in one_per_year], [wall_clock_literal(time) for _, time in one_per_year]
+    load_of_year = F.map_from_arrays(F.lit(years), F.array(*times))[F.col("year")]
+    return bronze.where(F.col("_ingested_at").isin(times) & (F.col("_ingested_at") == load_of_year))
 
 
 def quality_counts(snapshot: DataFrame) -> DataFrame:

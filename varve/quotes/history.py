@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from varve.operators.frames import with_columns_once
 from varve.operators.lookup import lookup
-from varve.operators.sizing import spread_if_compact
 from varve.quotes.records import AMOUNTS, QUOTE_KEY, read_fields, well_formed_trades
 from varve.quotes.years import broadcast_years
 from varve.scratch import checkpoint
@@ -70,8 +69,7 @@ def reload_changes(bronze: DataFrame) -> DataFrame:
     next. One aggregation then picks the winner of both sides, so each line is shuffled without a self-join.
     Malformed trades are skipped.
     """
-    lines = spread_if_compact(bronze, "line_no")
-    reloaded = lookup(lines, _comparisons(bronze), ["year", "_ingested_at"], "inner")
+    reloaded = lookup(bronze, _comparisons(bronze), ["year", "_ingested_at"], "inner")
     record = F.struct("_source_file", "content")
     sides = (
         well_formed_trades(reloaded)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varve.quotes import audits, candles, explorer, history
 from varve.quotes.bronze import latest_snapshot, quality_counts
@@ -82,7 +83,8 @@ def candles_page_before(
 ) -> DataFrame:
     """For every ticker, the page of daily candles that ends just before a day."""
     window = explorer.CandleWindow(before=before, limit=limit)
-    return explorer.candle_pages(candles.gold_candles(current_quotes(spark, data_dir)), window).drop("timeframe")
+    daily = candles.daily_candles(current_quotes(spark, data_dir)).withColumn("timeframe", F.lit(candles.DAILY))
+    return explorer.candle_pages(daily, window).drop("timeframe")
 
 
 def ticker_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from varve.sources.storage import Storage, escape_glob
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
-Stager = Callable[[DataFrame], DataFrame]
+Stager = Callable[..., DataFrame]
 
 
 @functools.cache
@@ -45,12 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet.
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into Parquet, with a folder per value of `partition_by` if that is given.
 
     Unlike a checkpoint, the result has a measured size, so a later join can tell whether to broadcast it.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "stage"))
+    return _written(rows, scratch_path(rows.sparkSession, "stage"), partition_by)
 
 
 @contextmanager
@@ -61,11 +61,11 @@ def workspace(spark: SparkSession) -> Iterator[Stager]:
     """
     folder = scratch_path(spark, "work")
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows, partition_by=None: _written(rows, f"{folder}/{uuid.uuid4().hex}", partition_by)
     finally:
         Storage(spark).remove(folder)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

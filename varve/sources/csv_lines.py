@@ -15,7 +15,7 @@ from varve.functions.delimited import Dialect
 from varve.functions.text import strip_carriage_return
 from varve.operators.frames import with_columns_once
 from varve.operators.lookup import lookup
-from varve.operators.sizing import measured, spread_if_compact
+from varve.operators.sizing import measured
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ class CsvFiles:
         A file whose header lacks one of them gives no rows.
         """
         names = self._layout.columns.values()
-        lines = spread_if_compact(self._lines, "line_no").where(self._is_record())
+        lines = self._lines.where(self._is_record())
         accepted = lookup(lines, self._headers.where(F.array_min("positions") >= 0), "file_name", "inner")
         picks = {name: F.get("fields", F.get("positions", index)) for index, name in enumerate(names)}
         values = (F.nullif(name, F.lit("")).alias(name) for name in names)

@@ -24,7 +24,7 @@ class QuoteStream(StreamJob):
 
     def __init__(self, lake: Lake, lines: DataFrame):
         with_year = stamp_lines(lines).where(F.col("year").isNotNull())
-        super().__init__(lake, with_year.select(*PRECEDENCE, "line_no"), spread_by="line_no")
+        super().__init__(lake, with_year.select(*PRECEDENCE, "line_no"))
         self.quarantine = self._table("malformed", self.stream.schema)
         self._quotes = self._table("quotes", winning_quotes(self.stream, within=()).schema, F.year("data_pregao"))
 
