@@ -5,6 +5,7 @@ linear softmax reads that. Vectors and softmax are trained together. A misspelt
 never saw keeps most of its n-grams, and so most of its meaning.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from varve.llm.learning import SparseRows, logistic_loss, minimise, sigmoid
 from varve.llm.sampling import SampleBound, sample_texts
 from varve.llm.tables import id_and_text, whole_text
 from varve.llm.words import NOT_ALPHANUMERIC, SPREAD, Words, hash_strings, text_bytes
-from varve.operators.lookup import lookup
+from varve.operators.frames import union_all
 from varve.scratch import Stager, workspace
 
 SUBWORD_LENGTHS = range(3, 8)
@@ -57,19 +58,25 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a bounded sample of the different texts that `labels` (`doc_id`, `toxic`) marks 0 and 1.
 
-    Only texts are features. Null labels are ignored, and a document with both labels is toxic. The subwords that
-    tell the classes apart best get a vector; all others keep the zero vector. Without labels every score is 0.5.
+    Only texts are features. Labels with a null are ignored, and a document with both labels is toxic. The
+    subwords that tell the classes apart best get a vector, ties going to the lesser hash; all others keep the zero
+    vector. Without labels every score is 0.5.
     """
     toxic = F.col("toxic")
-    known = labels.select(F.col("doc_id").cast("bigint"), toxic.cast("int")).where(toxic.isin(0, 1))
+    known = labels.select(F.col("doc_id").cast("bigint"), toxic.cast("int")).dropna().where(toxic.isin(0, 1))
+    verdicts = known.groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
+
+    def per_class(rows: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return union_all(choose(rows.where(toxic == label)) for label in (0, 1))
+
     with workspace(documents.sparkSession) as hold:
-        verdicts = hold(known.groupBy("doc_id").agg(F.max(toxic).alias("toxic")))
-        labelled = lookup(id_and_text(documents), verdicts, "doc_id", "inner").select("text", "toxic")
-        clean, harmful = (sample_texts(labelled.where(toxic == label), sample_per_class) for label in (0, 1))
-        schema = "order bigint, toxic int, words array<string>, shares array<float>"
-        sample = hold(clean.union(harmful))
+        # Drawing among the labels bounds the broadcast, so the corpus is read once and never shuffled.
+        drawn = per_class(verdicts, lambda ids: ids.orderBy(F.xxhash64("doc_id")).limit(sample_per_class.rows))
+        labelled = hold(id_and_text(documents).join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct())
+        sample = hold(per_class(labelled, lambda texts: sample_texts(texts, sample_per_class)))
         subwords, scales = _telling_subwords(sample, embedded_subwords, hold)
-        return _fit(map_slices(sample, _bags, schema).orderBy("order", "toxic").toArrow(), subwords, scales)
+        bags = map_slices(sample, _bags, "order bigint, toxic int, words array<string>, shares array<float>").toArrow()
+        return _fit(bags.sort_by([("order", "ascending"), ("toxic", "ascending")]), subwords, scales)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
