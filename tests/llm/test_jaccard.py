@@ -6,8 +6,10 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import documents, in_order, kept_rows, odd_rows, prose
+from varve.llm import jaccard, tables
 from varve.llm.components import connected_components
 from varve.llm.jaccard import Similarity, _PrefixJoin, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from varve.operators import sizing
 from varve.scratch import stage
 
 
@@ -75,15 +77,32 @@ def test_one_row_of_each_group_stays(spark):
     assert kept_rows(drop_near_duplicates(documents(spark, going + staying))) == in_order(staying)
 
 
-def test_a_large_group_is_connected_with_few_pairs_and_none_twice(spark, monkeypatch):
+@pytest.mark.parametrize("fragments", [0, 196], ids=["alone", "behind fragments that become its pivots"])
+def test_a_large_group_is_connected_with_few_pairs_and_none_twice(spark, monkeypatch, fragments):
+    def watched(join, pairs):
+        verified.extend(pairs.select("a", "b").collect())
+        return verify(join, pairs)
+
     verified, verify = [], _PrefixJoin.verified
-    monkeypatch.setattr(_PrefixJoin, "verified", lambda join, pairs: verified.extend(pairs.collect()) or verify(join, pairs))
+    monkeypatch.setattr(_PrefixJoin, "verified", watched)
     words = prose(3, 200).split()
     rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(600)]
-    assert {row.component_id for row in near_duplicate_groups(documents(spark, rows)).collect()} == {0}
+    pieces = [(1000 + n, " ".join(words[n : n + 5])) for n in range(fragments)]
+    found = near_duplicate_groups(documents(spark, rows + pieces)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {n: n if n >= 1000 else 0 for n, _ in rows + pieces}
     assert len(set(verified)) == len(verified) < 20 * len(rows)
 
 
+def test_shuffled_and_salted_joins_give_the_same_groups(spark, monkeypatch, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(tables, "COPIES_PER_TASK", 2)
+    monkeypatch.setattr(jaccard, "POSTINGS_PER_LOT", 3)
+    monkeypatch.setattr(jaccard, "CROWDED_TOKEN", 6)
+    rows = families(3)
+    assert in_order(near_duplicate_groups(documents(spark, rows)).collect()) == expected_groups(rows, Similarity())
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 

@@ -7,7 +7,7 @@ block nor a bucket grows with the corpus.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -38,51 +38,62 @@ class BlockReader(Protocol):
     def __call__(self, rows: pa.RecordBatch) -> CountedBlock: ...
 
 
-def with_corpus_counts(
-    rows: DataFrame, read: BlockReader, schema: str, hold: Stager, subsets: Sequence[str] = ()
-) -> DataFrame:
-    """The results of all blocks of `rows`.
-
-    The first total is over all rows. Each boolean column in `subsets` adds a total over the rows that it marks.
-    """
-    # Once written, the blocks stay the same for a task that has to run again.
-    blocks = map_slices(rows, _frozen, "text_bytes bigint, content binary")
-    blocks = hold(blocks.withColumn("block", F.monotonically_increasing_id()))
-    text_bytes = blocks.agg(F.sum("text_bytes")).first()[0] or 1
-    dropped_bits = np.uint64(64 - max(KEY_BITS, 32 + math.ceil(math.log2(text_bytes / TEXT_BYTES_PER_BUCKET))))
-
-    counts = [f"count_{index}" for index in range(1 + len(subsets))]
-    question = "block bigint, bucket bigint, keys array<int>, " + ", ".join(f"{name} array<int>" for name in counts)
-    answer = "block bigint, bucket bigint, " + ", ".join(f"{name} array<bigint>" for name in counts)
-    question_fields, answer_fields, result_fields = map(arrow_schema, (question, answer, schema))
-
-    def ask(block: pa.Scalar, content: pa.Scalar) -> pa.RecordBatch:
-        block_rows = _thawed(content)
-        grams = read(block_rows)
-        keys, which = np.unique(grams.keys >> dropped_bits, return_inverse=True)
-        buckets, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
-        marks = [slice(None), *(block_rows[name].to_numpy(zero_copy_only=False)[grams.owners] for name in subsets)]
-        values = [keys, *(np.bincount(which[marked], minlength=len(keys)) for marked in marks)]
-        packed = (lists(column.astype(np.int32), bounds_of(sizes)) for column in values)
-        return pa.record_batch([pa.repeat(block, len(buckets)), buckets.view(np.int64), *packed], schema=question_fields)
-
-    def add_up(asked: pa.Table) -> pa.Table:
-        _, which = np.unique(flat(asked["keys"]), return_inverse=True)
-        bounds = bounds_of(pc.list_value_length(asked["keys"]).to_numpy())
-        totals = (lists(np.bincount(which, flat(asked[name])).astype(np.int64)[which], bounds) for name in counts)
-        return pa.table([asked["block"], asked["bucket"], *totals], schema=answer_fields)
-
-    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grams = read(_thawed(block["content"][0]))
-        keys = grams.keys >> dropped_bits
-        _, which = np.unique(keys, return_inverse=True)
-        answers = answers.sort_by("bucket")
-        return pa.table(grams.result(keys, *(flat(answers[name])[which] for name in counts)), schema=result_fields)
-
-    contents = blocks.select("block", "content")
-    questions = contents.mapInArrow(lambda batches: (ask(*row) for b in batches for row in zip(*b.columns)), question)
-    answered = questions.groupBy("bucket").applyInArrow(add_up, answer)
-    return contents.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
+class Blocks:
+    """Rows with a `text`, written once in compressed blocks. Every pass, and every retry, finds the same blocks."""
+
+    def __init__(self, rows: DataFrame, hold: Stager):
+        frozen = map_slices(rows, _frozen, "text_bytes bigint, content binary")
+        self._blocks = hold(frozen.withColumn("block", F.monotonically_increasing_id()))
+
+    def map(self, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+        """The rows that `work` makes from each block, after the number of that `block`."""
+        fields = arrow_schema(schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, content in (row for batch in batches for row in zip(*batch.columns)):
+                made = pa.RecordBatch.from_pydict(work(_thawed(content)), schema=fields)
+                yield made.add_column(0, "block", pa.repeat(block, len(made)))
+
+        return self._blocks.select("block", "content").mapInArrow(run, f"block bigint, {schema}")
+
+    def with_corpus_counts(self, read: BlockReader, schema: str, subsets: Sequence[str] = ()) -> DataFrame:
+        """The results of all blocks.
+
+        The first total is over all rows. Each boolean column in `subsets` adds a total over the rows that it marks.
+        """
+        text_bytes = self._blocks.agg(F.sum("text_bytes")).first()[0] or 1
+        dropped_bits = np.uint64(64 - max(KEY_BITS, 32 + math.ceil(math.log2(text_bytes / TEXT_BYTES_PER_BUCKET))))
+
+        counts = [f"count_{index}" for index in range(1 + len(subsets))]
+        question = "bucket bigint, keys array<int>, " + ", ".join(f"{name} array<int>" for name in counts)
+        answer = "block bigint, bucket bigint, " + ", ".join(f"{name} array<bigint>" for name in counts)
+        answer_fields, result_fields = arrow_schema(answer), arrow_schema(schema)
+
+        def ask(rows: pa.RecordBatch) -> Columns:
+            grams = read(rows)
+            keys, which = np.unique(grams.keys >> dropped_bits, return_inverse=True)
+            buckets, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
+            marks = [slice(None), *(rows[name].to_numpy(zero_copy_only=False)[grams.owners] for name in subsets)]
+            values = [keys, *(np.bincount(which[marked], minlength=len(keys)) for marked in marks)]
+            packed = (lists(column.astype(np.int32), bounds_of(sizes)) for column in values)
+            return {"bucket": buckets.view(np.int64), **dict(zip(["keys", *counts], packed))}
+
+        def add_up(asked: pa.Table) -> pa.Table:
+            _, which = np.unique(flat(asked["keys"]), return_inverse=True)
+            bounds = bounds_of(pc.list_value_length(asked["keys"]).to_numpy())
+            totals = (lists(np.bincount(which, flat(asked[name])).astype(np.int64)[which], bounds) for name in counts)
+            return pa.table([asked["block"], asked["bucket"], *totals], schema=answer_fields)
+
+        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+            grams = read(_thawed(block["content"][0]))
+            keys = grams.keys >> dropped_bits
+            _, which = np.unique(keys, return_inverse=True)
+            answers = answers.sort_by("bucket")
+            return pa.table(grams.result(keys, *(flat(answers[name])[which] for name in counts)), schema=result_fields)
+
+        answered = self.map(ask, question).groupBy("bucket").applyInArrow(add_up, answer)
+        contents = self._blocks.select("block", "content").groupBy("block")
+        return contents.cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
 
 
 def _frozen(rows: pa.RecordBatch) -> Columns:

@@ -8,6 +8,8 @@ that remains is verified once on the whole sets, with shingles compared by 64-bi
 Exact copies are one node of the join, however many there are.
 """
 
+import itertools
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -20,12 +22,21 @@ from pyspark.sql import functions as F
 from varve.errors import InvalidRequestError
 from varve.llm.batches import Columns, bounds_of, lists, map_slices
 from varve.llm.components import connected_components
-from varve.llm.counting import with_corpus_counts
-from varve.llm.tables import attach_by_text, id_and_text, text_key
+from varve.llm.counting import Blocks
+from varve.llm.tables import attach_by_text, id_and_text, join_by_text, text_key
 from varve.llm.words import WHITE_SPACE, Words
-from varve.operators.lookup import lookup
+from varve.operators.frames import with_columns_once
+from varve.operators.ranking import top_per_group
+from varve.operators.sizing import broadcast_if_small
 from varve.scratch import Stager, stage, workspace
 
+# A token is crowded if more of its postings than this lie outside its largest component.
+CROWDED_TOKEN = 128
+DRAWN_PIVOTS = 4
+POSTINGS_PER_LOT = 1024
+
+# Pivots are drawn again only if the last ones left less than this share of the open pairs.
+_MOST_LEFT_OPEN = 0.8
 _SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 _POSTING = ", ".join(["token bigint", "position bigint", *(f"{name} bigint" for name in _SKETCH)])
 
@@ -67,7 +78,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
         join = _PrefixJoin(documents, similarity, hold)
         links = join.verified(join.candidates(join.postings, join.postings, F.col("a.node") < F.col("b.node")))
         for side in "ab":
-            links = lookup(links, join.texts.select("node", "text_key").toDF(side, f"key_{side}"), side)
+            links = links.join(join.texts.select("node", "text_key").toDF(side, f"key_{side}"), side)
         keys = F.least("key_a", "key_b").alias("left_key"), F.greatest("key_a", "key_b").alias("right_key")
         return stage(links.select(*keys, "jaccard")), stage(join.members)
 
@@ -80,7 +91,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """
     with workspace(documents.sparkSession) as hold:
         join = _PrefixJoin(documents, similarity, hold)
-        grouped = lookup(join.members, join.groups(), "text_key").select(
+        grouped = join_by_text(join.members, hold(join.groups())).select(
             "doc_id",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -147,37 +158,42 @@ class _PrefixJoin:
         self._similarity, self._hold = similarity, hold
         keyed = id_and_text(documents).withColumn("text_key", text_key("text"))
         schema = f"doc_id bigint, text_key binary, n_shingles bigint, prefix array<struct<{_POSTING}>>"
-        rows = hold(with_corpus_counts(keyed, partial(_Shingles, similarity), schema, hold))
+        rows = hold(Blocks(keyed, hold).with_corpus_counts(partial(_Shingles, similarity), schema))
         self.members = rows.drop("prefix")
-        different = rows.where(F.size("prefix") > 0).drop("doc_id").dropDuplicates(["text_key"])
-        self.texts = hold(different.withColumn("node", F.monotonically_increasing_id()))
+        different = rows.where(F.size("prefix") > 0).groupBy("text_key", "n_shingles", "prefix")
+        texts = different.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        self.texts = hold(texts.withColumn("node", F.monotonically_increasing_id()))
         self.postings = hold(self._useful_postings())
         self._sets = hold(self._sets_of(keyed))
 
-    def candidates(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-        """The `wanted` pairs of nodes, `a` < `b`, that share a posting's token and pass the filters there."""
-        on = (F.col("a.token") == F.col("b.token")) & wanted & self._may_link(F.col("a.entry"), F.col("b.entry"))
-        return _pairs(left.alias("a").join(right.alias("b"), on), "a.node", "b.node")
+    def candidates(self, probes: DataFrame, postings: DataFrame, wanted: Column) -> DataFrame:
+        """The `wanted` pairs of a probe `a` and a posting `b` that share their token and pass the filters there.
+
+        A token's postings are dealt into lots and each probe visits every lot, so no token fills a single task.
+        """
+        lots = F.ceil(F.col("nodes") / POSTINGS_PER_LOT)
+        a = probes.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))).alias("a")
+        b = postings.withColumn("lot", F.pmod(F.xxhash64("node"), lots)).alias("b")
+        met = a.join(b, ["token", "lot"]).where(wanted & self._may_link(F.col("a.entry"), F.col("b.entry")))
+        return _pairs(met, "b.node", hub="a.node")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those of the different `pairs` that link, with their `jaccard`."""
-        both = pairs.join(self._sets.toDF("a", "set_a"), "a").join(self._sets.toDF("b", "set_b"), "b")
-        shared, sizes = F.size(F.array_intersect("set_a", "set_b")).cast("bigint"), F.size("set_a") + F.size("set_b")
-        jaccard = (shared / (sizes - shared)).alias("jaccard")
-        return both.where(self._similarity.reached(shared, sizes)).select("a", "b", jaccard)
+        # The hub's set comes last. Its rows are large by then, so adaptive execution splits them by their true cost.
+        spokes = pairs.withColumn("spoke", F.col("a") + F.col("b") - F.col("hub"))
+        both = spokes.join(self._sets.toDF("spoke", "one"), "spoke").join(self._sets.toDF("hub", "other"), "hub")
+        shared, sizes = F.size(F.array_intersect("one", "other")).cast("bigint"), F.size("one") + F.size("other")
+        counted = with_columns_once(both, {"shared": shared}).where(self._similarity.reached(F.col("shared"), sizes))
+        return counted.select("a", "b", (F.col("shared") / (sizes - F.col("shared"))).alias("jaccard"))
 
     def groups(self) -> DataFrame:
-        """Per `text_key` in a component of several rows: its `root`, id and size, and if it `is_first` in it."""
-        nodes = lookup(self.texts.select("text_key", "node"), self._roots(), "node")
-        texts = self._hold(
-            self.members.groupBy("text_key")
-            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-            .join(nodes.select("text_key", F.coalesce("root", "node").alias("root")), "text_key")
-        )
+        """Per `text_key` in a component of several rows: its `copies`, `root`, id and size, and if it `is_first`."""
+        texts = _with_roots(self.texts.select("node", "text_key", "doc_id", "copies"), self._roots())
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
         components = texts.groupBy("root").agg(first, F.sum("copies").alias("component_size"))
-        return texts.join(components.where(F.col("component_size") > 1), "root").select(
+        return texts.join(broadcast_if_small(self._hold(components.where("component_size > 1"))), "root").select(
             "text_key",
+            "copies",
             "root",
             F.col("first.doc_id").alias("component_id"),
             "component_size",
@@ -188,20 +204,30 @@ class _PrefixJoin:
         """The components of all links, found without verifying the pairs inside a component.
 
         Each posting is first tried against its token's pivot alone, which connects a group of near copies with
-        about one pair per member. The full join then needs only the pairs across components, and of such a pair
-        at least one side lies outside the pivot's component.
+        about one pair per member. Where many postings stay apart, further pivots are drawn for as long as that
+        helps. The full join then needs only the pairs across components, and of such a pair at least one side
+        lies outside its token's largest component. Pivots only save work: the result does not depend on them.
         """
-        tried = self._hold(_pairs(self.postings.where("meets_pivot"), "node", "pivot"))
+        tried = self._hold(_pairs(self.postings.where("meets_pivot"), "node", hub="pivot"))
         roots = connected_components(self._hold(self.verified(tried).drop("jaccard")), self._hold)
-        placed = lookup(lookup(self.postings, roots, "node"), roots.toDF("pivot", "pivot_root"), "pivot")
-        placed = placed.withColumn("root", F.coalesce("root", "node"))
-        outside = placed.where(F.col("root") != F.coalesce("pivot_root", "pivot"))
-        across = self.candidates(outside, placed, F.col("a.root") != F.col("b.root"))
-        links = self._hold(self.verified(across.join(tried, ["a", "b"], "left_anti")).drop("jaccard"))
-        return roots if links.isEmpty() else connected_components(roots.union(links), self._hold)
+        crowded, open_pairs = F.col("outsiders") > CROWDED_TOKEN, math.inf
+        for attempt in itertools.count():
+            placed = _with_roots(self.postings, roots)
+            tokens = self._hold(_divided_tokens(placed))
+            placed = placed.join(broadcast_if_small(tokens), "token")
+            before, open_pairs = open_pairs, tokens.where(crowded).agg(F.sum("open_pairs")).first()[0] or 0
+            draws = 0 < open_pairs < _MOST_LEFT_OPEN * before
+            probes = _drawn_pivots(placed.where(crowded), attempt) if draws else placed.where("root != largest")
+            across = self.candidates(probes, placed, F.col("a.root") != F.col("b.root"))
+            pairs = self._hold(across.join(tried, ["a", "b"], "left_anti"))
+            tried, links = tried.union(pairs), self._hold(self.verified(pairs).drop("jaccard"))
+            if not links.isEmpty():
+                roots = connected_components(roots.union(links), self._hold)
+            if not draws:
+                return roots
 
     def _useful_postings(self) -> DataFrame:
-        """The postings that could meet another one of their token, with the token's most central node as `pivot`."""
+        """The postings that could meet another of their token's `nodes`, with the most central one as `pivot`."""
         entry = F.struct("position", F.col("n_shingles").alias("size"), "node", *_SKETCH).alias("entry")
         postings = self.texts.select("node", "n_shingles", F.inline("prefix")).select("token", "node", entry)
         tokens = postings.groupBy("token").agg(
@@ -209,10 +235,11 @@ class _PrefixJoin:
         )
         entry, central = F.col("entry"), F.col("central")
         meets_pivot = (entry.node != central.node) & self._may_link(entry, central)
+        # Adaptive execution can split a hot token only in a join that no aggregate shares its stage with.
         return (
-            postings.join(tokens.where(F.col("nodes") > 1), "token")
+            postings.join(broadcast_if_small(self._hold(tokens.where(F.col("nodes") > 1))), "token")
             .where(self._similarity.reached(entry.size - entry.position, entry.size + F.col("least_size")))
-            .select("token", "node", "entry", central.node.alias("pivot"), meets_pivot.alias("meets_pivot"))
+            .select("token", "nodes", "node", "entry", central.node.alias("pivot"), meets_pivot.alias("meets_pivot"))
         )
 
     def _may_link(self, a: Column, b: Column) -> Column:
@@ -232,10 +259,31 @@ class _PrefixJoin:
             shingles = _Shingles(similarity, rows)
             return {"node": rows["node"], "shingles": lists(shingles.keys.view(np.int64), bounds_of(shingles.sizes))}
 
-        needed = self._hold(self.texts.select("text_key", "node").join(self.postings.select("node").distinct(), "node"))
-        texts = lookup(keyed, needed, "text_key", "inner").select("node", "text").distinct()
+        needed = self.texts.select("node", "text_key", "copies").join(self.postings.select("node").distinct(), "node")
+        texts = join_by_text(keyed, self._hold(needed), "inner").select("node", "text").distinct()
         return map_slices(texts, sets, "node bigint, shingles array<bigint>")
 
 
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+def _pairs(rows: DataFrame, node: str, hub: str) -> DataFrame:
+    """Each pair once, as `a` < `b`. Its `hub` is the one of the two that may be in very many pairs."""
+    return rows.groupBy(F.least(node, hub).alias("a"), F.greatest(node, hub).alias("b")).agg(F.max(hub).alias("hub"))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _divided_tokens(placed: DataFrame) -> DataFrame:
+    """The tokens in several components: the `largest` one, the `outsiders` to it, and the pairs that are open."""
+    parts = placed.groupBy("token", "root").count().groupBy("token")
+    outsiders = F.sum("count") - F.max("count")
+    open_pairs = (outsiders.cast("double") * F.sum("count")).alias("open_pairs")
+    largest = F.max_by("root", "count").alias("largest")
+    return parts.agg(largest, outsiders.alias("outsiders"), open_pairs).where("outsiders > 0")
+
+
+def _drawn_pivots(placed: DataFrame, seed: int) -> DataFrame:
+    """For each token, the most central postings of a few components. The larger one is, the likelier it is drawn."""
+    draw = F.min(F.xxhash64("node", F.lit(seed))).alias("draw")
+    parts = placed.groupBy("token", "nodes", "root").agg(F.min("entry").alias("entry"), draw)
+    return top_per_group(parts, ["token"], ["draw"], DRAWN_PIVOTS, "place").withColumn("node", F.col("entry.node"))

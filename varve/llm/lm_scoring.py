@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
-from varve.llm.batches import Columns, map_slices
-from varve.llm.counting import KEY_BITS, with_corpus_counts
+from varve.llm.batches import Columns
+from varve.llm.counting import KEY_BITS, Blocks
 from varve.llm.tables import id_and_text
 from varve.llm.words import SPREAD, WHITE_SPACE, Words, hash_strings, repeats_within
 from varve.operators.lookup import lookup
@@ -52,11 +52,11 @@ def cross_entropy_difference(
     spark = documents.sparkSession
     with workspace(spark) as hold:
         targets = hold(target_ids.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("in_target")).distinct())
-        rows = lookup(id_and_text(documents), targets, "doc_id").fillna({"in_target": False})
-        unigrams = spark.sparkContext.broadcast(_count_words(rows, vocabulary_size, hold))
+        blocks = Blocks(lookup(id_and_text(documents), targets, "doc_id").fillna({"in_target": False}), hold)
+        unigrams = spark.sparkContext.broadcast(_count_words(blocks, vocabulary_size, hold))
         schema = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
-        losses = with_corpus_counts(
-            rows, lambda block: _Bigrams(block, unigrams.value, prior_weight), schema, hold, subsets=["in_target"]
+        losses = blocks.with_corpus_counts(
+            lambda rows: _Bigrams(rows, unigrams.value, prior_weight), schema, subsets=["in_target"]
         )
         return stage(losses.withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
@@ -75,18 +75,22 @@ class _Unigrams:
         return np.where(stop > first, first + _FIRST_WORD, _UNKNOWN)
 
 
-def _count_words(rows: DataFrame, vocabulary_size: int, hold: Stager) -> _Unigrams:
+def _count_words(blocks: Blocks, vocabulary_size: int, hold: Stager) -> _Unigrams:
     def count(batch: pa.RecordBatch) -> Columns:
         words = Words.split(batch["text"], WHITE_SPACE)
-        marked = batch["in_target"].to_numpy(zero_copy_only=False)[words.owners]
+        marked = batch["in_target"].to_numpy(zero_copy_only=False)
+        in_target = np.bincount(words.codes[marked[words.owners]], minlength=len(words.vocabulary))
+        hashes = pa.array(hash_strings(words.vocabulary).view(np.int64))
+        # A last row without a word counts the ends of the texts.
         return {
-            "word": hash_strings(words.vocabulary).view(np.int64),
-            "background": np.bincount(words.codes),
-            "target": np.bincount(words.codes[marked], minlength=len(words.vocabulary)),
+            "word": pa.concat_arrays([hashes, pa.nulls(1, hashes.type)]),
+            "background": np.append(np.bincount(words.codes), len(marked)),
+            "target": np.append(in_target, marked.sum()),
         }
 
     sums = [F.sum(name).alias(name) for name in ("background", "target")]
-    counts = hold(map_slices(rows, count, "word bigint, background bigint, target bigint").groupBy("word").agg(*sums))
+    tokens = hold(blocks.map(count, "word bigint, background bigint, target bigint").groupBy("word").agg(*sums))
+    counts, texts = tokens.dropna(), tokens.where(F.isnull("word")).agg(*sums).fillna(0).first()
 
     # There is one level per different count, so fewer than the square root of twice the target's words.
     levels = counts.groupBy(F.col("target").alias("level")).agg(F.count("*").alias("words"), *sums).collect()
@@ -96,7 +100,6 @@ def _count_words(rows: DataFrame, vocabulary_size: int, hold: Stager) -> _Unigra
         if words > vocabulary_size:
             least = max(least, level.level + 1)
     known = counts.where(F.col("target") >= least).toArrow().sort_by("word")
-    texts = rows.agg(F.count("*").alias("background"), F.count_if("in_target").alias("target")).first()
 
     def by_id(name: str) -> np.ndarray:
         unknown = sum(level[name] for level in levels if level.level < least)

@@ -55,7 +55,7 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     confident patterns, the last in the alphabet is named.
     """
     documents = id_and_text(documents)
-    attached, found = attach_by_text(documents, _spans_by_text(documents, bootstrap).select("text_key", "spans"))
+    attached, found = attach_by_text(documents, _spans_by_text(documents, bootstrap).drop("cuts"))
     return attached.select("doc_id", F.coalesce(F.col(found).spans, F.array()).alias("spans"))
 
 
@@ -64,8 +64,7 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
 
     Overlapping spans become one tag, that of the first and longest. A text without spans, null included, stays.
     """
-    cuts_by_text = _spans_by_text(id_and_text(documents), bootstrap).select("text_key", "cuts")
-    attached, found = attach_by_text(documents, cuts_by_text)
+    attached, found = attach_by_text(documents, _spans_by_text(id_and_text(documents), bootstrap).drop("spans"))
     # Bytes can be sliced in constant time, whereas a string is walked from its start.
     raw = unused_name()
     cuts = F.col(found).cuts
@@ -84,7 +83,7 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
 
 
 def _spans_by_text(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Per `text_key` with personal data: its `spans`, and the same as `cuts` in bytes and in reading order."""
+    """Per `text_key` with personal data: its `copies`, its `spans`, and those as `cuts` in bytes in reading order."""
     with workspace(documents.sparkSession) as hold:
         mentions = hold(_mentions(documents))
         discovered = _discover(mentions, documents, bootstrap, hold)
@@ -99,6 +98,7 @@ def _spans_by_text(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         cut = F.struct(F.col("byte_start").alias("start"), "kept_from", F.col("byte_end").alias("end"), "kind")
         return stage(
             spans.groupBy("text_key").agg(
+                F.max("copies").alias("copies"),
                 F.sort_array(F.collect_list(ranked)).span.alias("spans"),
                 F.sort_array(F.collect_list(cut)).alias("cuts"),
             )
