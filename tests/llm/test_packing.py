@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose
+from varve.llm import tokenizing
 from varve.llm.packing import TOKENIZER_FILE, assemble_sequences, pack_documents
 from varve.llm.packing_plan import exact_fillings, fit_repeats, plan_windows
 from varve.llm.tokenizing import WordwiseEncoder
@@ -22,13 +23,17 @@ def definition(name: str = TOKENIZER_FILE) -> str:
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_by_words_gives_the_tokenizers_ids(name):
+def test_encoding_by_words_gives_the_tokenizers_ids(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 50_000)
     draw = random.Random(0)
     parts = [*"    \n\t\r\x1c\x00\x85\xa0 ᠎   　'sa1.àé😀", "'ll", "word", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(5000)]
-    ids, bounds = WordwiseEncoder(definition(name)).encode(pa.array(["skipped", *texts])[1:])
-    expected = Tokenizer.from_str(definition(name)).encode_batch(texts, add_special_tokens=False)
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
+    encoder, tokenizer = WordwiseEncoder(definition(name)), Tokenizer.from_str(definition(name))
+    # Later batches meet remembered and forgotten words.
+    for batch in ([""], ["a"], ["a"], *(texts[first : first + 500] for first in range(0, 5000, 500)), [""]):
+        ids, bounds = encoder.encode(pa.array(["skipped", *batch])[1:])
+        expected = tokenizer.encode_batch(batch, add_special_tokens=False)
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in expected]
 
 
 def test_sequences_hold_every_id_once_with_little_padding(spark):
@@ -42,7 +47,7 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
 
     packed = pack_documents(documents(spark, rows))
     pieces, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
-    tokens = ((piece.doc_id, piece.doc_tokens, *token) for piece in pieces for token in enumerate(piece.ids, piece.start))
+    tokens = ((each.doc_id, each.doc_tokens, *token) for each in pieces for token in enumerate(each.ids, each.start))
     assert Counter(tokens) == expected
     assert all(piece.ids_crc32 == zlib.crc32(np.array(piece.ids, "<u4")) for piece in pieces)
     filled = Counter()
@@ -57,7 +62,9 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
 
 @pytest.mark.parametrize("least_fill, sequences, pieces", [(0, 64, 64), (0.97, 33, 96)])
 def test_pieces_of_over_half_a_sequence_are_cut_only_if_allowed(spark, least_fill, sequences, pieces):
-    packed = pack_documents(documents(spark, [(1, " a" * 32)] * 64), sequence_tokens=64, least_fill=least_fill).collect()
+    copies = documents(spark, [(1, " a" * 32)] * 64)
+    packed = pack_documents(copies, sequence_tokens=64, least_fill=least_fill).collect()
+    assert all(len(piece.ids) == piece.length and piece.offset + piece.length <= 64 for piece in packed)
     assert (len({piece.sequence_id for piece in packed}), len(packed)) == (sequences, pieces)
 
 

@@ -21,6 +21,7 @@ from varve.llm.tables import id_and_text, text_key
 from varve.llm.tokenizing import encoder_for
 from varve.operators.frames import literal_frame
 from varve.operators.lookup import lookup
+from varve.operators.sizing import broadcast_if_small
 from varve.scratch import Stager, stage, workspace
 
 SEQUENCE_TOKENS = 2048
@@ -32,6 +33,8 @@ SIZES = 256
 DEPTH = 4
 LEAST_FILL = 0.97
 
+_PLACE = "size bigint, first_rank bigint, end_rank bigint, first_position bigint, together int, stride int"
+
 
 def pack_documents(
     documents: DataFrame,
@@ -46,7 +49,8 @@ def pack_documents(
 
     A piece has `doc_id`, `start`, `length`, `ids_crc32` of its little-endian 32-bit ids, `doc_tokens`,
     `sequence_id`, a gapless `offset` and, with `keep_ids`, the `ids`. An empty or null text is one piece that holds
-    `end_id`. Pieces of one size tie, and which of them meet depends on how the input is partitioned.
+    `end_id`. Pieces of one size tie, and which of them meet depends on how the input is partitioned. Every row is
+    packed, also a repeated one or one without an id. Other columns are ignored, and no rows give no pieces.
 
     Planned combinations have up to `depth` pieces. Pieces that would fill less than `least_fill` of their sequence
     may be cut once more; 0 forbids that. The tokenizer's file is read on this machine and defaults to
@@ -56,30 +60,20 @@ def pack_documents(
     cutter = _Cutter(spark, Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)), end_id, keep_ids)
     step = next(n for n in range(-(-sequence_tokens // SIZES), sequence_tokens + 1) if sequence_tokens % n == 0)
     texts = id_and_text(documents).withColumn("text_key", text_key("text"))
+    # Ids are written once and stay out of the planning. Writing also fixes the numbering, which a retry would change.
+    pieces = stage(cutter.first_cut(texts, sequence_tokens).withColumn("piece", F.monotonically_increasing_id()))
     with workspace(spark) as hold:
-        ranked, histogram = _rank_by_size(cutter.first_cut(texts, sequence_tokens), step, sequence_tokens // step, hold)
-        places = _places(spark, plan_windows(histogram, depth), step, sequence_tokens, least_fill)
-        placed = stage(
-            ranked.join(F.broadcast(places), "size")
-            .where("rank >= first_rank AND rank < end_rank")
-            .withColumn("position", F.expr("first_position + (rank - first_rank) div together * stride"))
-            .select(*ranked.columns, "position")
-        )
-
-    room, length = sequence_tokens - F.col("position") % sequence_tokens, F.col("length")
-    overhanging = placed.where(length > room)
-    if not overhanging.isEmpty():
-        halves = F.explode(F.create_map(F.lit(0), room, room, length - room)).alias("skipped", "kept")
-        moved = {name: F.col(name) + F.col("skipped") for name in ("start", "position")}
-        parts = overhanging.select("*", halves).withColumns({**moved, "length": F.col("kept")})
-        placed = placed.where(length <= room).unionByName(cutter.refill(parts.select(*placed.columns), texts))
+        ranked, histogram = _rank_by_size(pieces.drop("ids"), step, sequence_tokens // step, hold)
+        places = _places(plan_windows(histogram, depth), step, sequence_tokens, least_fill)
+        laid = stage(_laid_out(ranked, literal_frame(spark, places, _PLACE), sequence_tokens))
 
-    in_sequence = Window.partitionBy("sequence_id").orderBy("position", F.desc("size"), "rank")
-    return (
-        placed.withColumn("sequence_id", F.expr(f"position div {sequence_tokens}"))
-        .withColumn("offset", F.sum(length).over(in_sequence) - length)
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids)
-    )
+    packed, recut = laid.where("NOT recut"), laid.where("recut")
+    if keep_ids:
+        packed = pieces.select("piece", "ids").join(broadcast_if_small(packed), "piece")
+    if not recut.isEmpty():
+        packed = packed.unionByName(cutter.refill(recut, texts))
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packed.select(*columns, "ids") if keep_ids else packed.select(*columns)
 
 
 def assemble_sequences(packed: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
@@ -145,8 +139,7 @@ def _rank_by_size(pieces: DataFrame, step: int, sizes: int, hold: Stager) -> tup
     """The pieces with their `size` in steps and their `rank` from 0 among that size, and the count of each size."""
     # Pieces are ranked in lots, so that a size that most pieces have, or a repeated row, fills no single task.
     lots = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lots))
-    sized = hold(pieces.withColumns({"size": F.ceil(F.col("length") / step), "lot": lot}))
+    sized = pieces.withColumns({"size": F.ceil(F.col("length") / step), "lot": F.pmod(F.xxhash64("piece"), lots)})
 
     earlier_lots = F.sum("count").over(Window.partitionBy("size").orderBy("lot")) - F.col("count")
     lot_counts = hold(sized.groupBy("size", "lot").count().withColumn("earlier", earlier_lots))
@@ -159,7 +152,7 @@ def _rank_by_size(pieces: DataFrame, step: int, sizes: int, hold: Stager) -> tup
     return ranked.select(*pieces.columns, "size", (F.col("earlier") + F.col("rank")).alias("rank")), histogram
 
 
-def _places(spark: SparkSession, recipes: list[Recipe], step: int, sequence_tokens: int, least_fill: float) -> DataFrame:
+def _places(recipes: list[Recipe], step: int, sequence_tokens: int, least_fill: float) -> list[tuple]:
     """For each size, where its ranges of ranks go among the positions of all sequences; a few rows per size.
 
     From `first_position` on, every `together` ranks advance by `stride`: by a sequence in a tight recipe, and by
@@ -178,5 +171,26 @@ def _places(spark: SparkSession, recipes: list[Recipe], step: int, sequence_toke
             used[size] += pieces
             position += pieces * stride if is_loose(recipe) else 0
         position += 0 if is_loose(recipe) else recipe.repeats * sequence_tokens
-    schema = "size bigint, first_rank bigint, end_rank bigint, first_position bigint, together int, stride int"
-    return literal_frame(spark, places, schema)
+    return places
+
+
+def _laid_out(ranked: DataFrame, places: DataFrame, sequence_tokens: int) -> DataFrame:
+    """Each piece with its `sequence_id` and `offset`. One that overhangs its sequence is `recut` into two."""
+    placed = (
+        ranked.join(F.broadcast(places), "size")
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("position", F.expr("first_position + (rank - first_rank) div together * stride"))
+    )
+    length = F.col("length")
+    fitting = F.least(length, sequence_tokens - F.col("position") % sequence_tokens)
+    halves = F.explode(F.create_map(F.lit(0), fitting, fitting, length - fitting)).alias("skipped", "kept")
+    moved = {name: F.col(name) + F.col("skipped") for name in ("start", "position")}
+    in_sequence = Window.partitionBy("sequence_id").orderBy("position", F.desc("size"), "rank")
+    return (
+        placed.select("*", halves)
+        .where("kept > 0")
+        .withColumns({**moved, "recut": F.col("kept") < length, "length": F.col("kept")})
+        .withColumn("sequence_id", F.expr(f"position div {sequence_tokens}"))
+        .withColumn("offset", F.sum(length).over(in_sequence) - length)
+        .select(*ranked.drop("size", "rank").columns, "sequence_id", "offset", "recut")
+    )
