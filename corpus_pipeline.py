@@ -36,8 +36,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 2048 tokens; an empty text is one token."""
-    return packing.pack_documents(docs, keep_ids=False)
+    """Each piece of each document, with its ids and its place in a sequence of 2048; an empty text is one token."""
+    return packing.pack_documents(docs)
 
 
 STAGES = [
