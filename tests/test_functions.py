@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from varve.functions.delimited import Dialect
-from varve.functions.json_values import parse_whole_json
+from varve.functions.json_values import is_json, objects_at
 from varve.functions.numbers import from_cents, is_cents, parse_decimal_comma, rounded_ratio
 from varve.functions.times import clock_time, folder_label, minutes_between, parse_compact_date, parse_wall_clock
 from varve.lake.export import json_lines
@@ -96,9 +96,22 @@ def test_stray_quotes_are_text(spark, dialect, fields):
     assert evaluate(spark, dialect.split, ['"a;b";"c;d"e']) == [fields]
 
 
-def test_json_must_be_valid_to_its_end(spark):
-    damaged = dict.fromkeys(['{"a":1', '{"a":1}}', '{"a":1} x', "{'a':1}", "", None], False)
-    assert_maps(spark, lambda text: parse_whole_json(text).isNotNull(), {'{"a":1} ': True} | damaged)
+def test_json_must_be_valid_to_its_end_but_may_repeat_keys(spark):
+    cut_or_continued = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},"x":1', '{"a":1},2', '1,"x"]', '{"a":[1,]}']
+    damaged = dict.fromkeys([*cut_or_continued, "{'a':1}", '{"a":NaN}', '{"a":"\t"}', "", None], False)
+    assert_maps(spark, is_json, dict.fromkeys(['{"a":1} ', '{"x":1,"x":2}', "null"], True) | damaged)
+
+
+def test_only_the_objects_of_a_real_array_are_listed(spark):
+    expected = {
+        '{"x":1,"x":2,"a":{"b":[{"y":"{é","y":2},7,null,[{}],"{}"]}}': ['{"y":"{é","y":2}'],
+        '{"a":{"b":[]}}': [],
+        '{"a":{"b":" [{}]"}}': None,
+        '{"a":{"b":{}}}': None,
+        '{"a":7}': None,
+        '{"a":{"b":[{}]}},"x":1': None,
+    }
+    assert_maps(spark, lambda text: objects_at(text, ["a", "b"]), expected)
 
 
 def test_json_export_loses_nothing(spark):

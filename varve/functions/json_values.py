@@ -1,11 +1,18 @@
 """Strict reading and lossless writing of JSON."""
 
+import functools
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varve.functions.text import column_named
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A quote before an opening bracket, plain or escaped. In valid JSON that only occurs within a string.
+_BRACKET_IN_STRING = r'"(?: |\\[nrt])*+(?:[{\[]|\\u00[57][bB])++'
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -39,12 +46,25 @@ def _decimals_as_text(value: Column, kind: T.DataType) -> Column:
     return value
 
 
-def parse_whole_json(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one valid JSON value.
+def is_json(text: Column) -> Column:
+    """Whether all of the text is one valid JSON value. Keys may repeat.
 
-    Spark stops reading after the first value and would accept anything behind it. Enclosing the text and
-    requiring a field that follows it makes the parser read to the end.
+    Spark stops reading after the first value and would accept anything behind it. So the text is read as the
+    first item of a list whose second and last item must be the text's own hash, which it cannot contain.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"read_to_end":true}')))
-    complete = F.try_variant_get(enclosed, "$.read_to_end", "boolean")
-    return F.when(complete, F.try_variant_get(enclosed, "$.value", "variant"))
+    seal = F.sha2(text, 256)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(items) == 2) & (F.get(items, 1) == seal), F.lit(False))
+
+
+def objects_at(text: Column, path: Sequence[str]) -> Column:
+    """The text of each object in the array that the keys of `path` lead to; null if the text is not valid JSON."""
+    schema = functools.reduce(lambda inner, key: T.StructType().add(key, inner), reversed(path), T.StringType())
+
+    def items(document: Column) -> Column:
+        return F.from_json(functools.reduce(operator.getitem, path, F.from_json(document, schema)), "array<string>")
+
+    # Strings are read without their quotes, so one could pass for an object or an array. Here none can.
+    true_kinds = items(F.regexp_replace(text, _BRACKET_IN_STRING, '"'))
+    objects = F.zip_with(items(text), true_kinds, lambda item, kind: F.when(kind.startswith("{"), item))
+    return F.when(is_json(text), F.array_compact(objects))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.functions.json_values import parse_whole_json
+from varve.functions.json_values import objects_at
 from varve.functions.numbers import WIDE_INTEGER, percentage
 from varve.lake.runs import Run
 
@@ -36,13 +36,12 @@ def progress_event(counts: DataFrame, dataset: str, run: Run) -> DataFrame:
 
 def rule_results(events: DataFrame) -> DataFrame:
     """Every rule result in the log, with its `update_id` and `event_time`. Damaged details give none."""
-    results = F.try_variant_get(parse_whole_json(F.col("details")), "$." + ".".join(_RESULTS_PATH), "array<variant>")
-    fields = (F.try_variant_get("result", f"$.{key}", kind).alias(name) for name, (key, kind) in _RESULT_FIELDS.items())
+    result = F.from_json("result", ", ".join(f"{key} {kind}" for key, kind in _RESULT_FIELDS.values()))
+    results = objects_at(F.col("details"), _RESULTS_PATH)
     return (
         events.where(F.col("event_type") == PROGRESS)
         .select("origin.update_id", "event_time", F.explode(results).alias("result"))
-        .where(F.schema_of_variant("result").startswith("OBJECT"))
-        .select("update_id", "event_time", *fields)
+        .select("update_id", "event_time", F.inline(F.array(result)).alias(*_RESULT_FIELDS))
     )
 
 
