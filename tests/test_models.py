@@ -9,7 +9,8 @@ import pytest
 
 from tests.builders import leg, table
 from tests.comparison import rows_of, run_sql
-from varve.flights import models, queries
+from varve.errors import ConvergenceError
+from varve.flights import inputs, models, queries
 from varve.flights.gold import rated_legs
 from varve.flights.silver import type_flights
 from varve.operators import additive_model
@@ -26,9 +27,7 @@ def rated(data_dir: str, columns: str) -> pd.DataFrame:
     return run_sql(with_dependencies(sql), data_dir).to_pandas()
 
 
-@pytest.mark.parametrize("direct_levels", [additive_model.DIRECT_SOLVER_LEVELS, 0], ids=["direct", "iterative"])
-def test_effects_are_the_ridge_solution(spark, awkward_dir, monkeypatch, direct_levels):
-    monkeypatch.setattr(additive_model, "DIRECT_SOLVER_LEVELS", direct_levels)
+def test_effects_are_the_ridge_solution(spark, awkward_dir):
     effects = queries.delay_factor_model(spark, awkward_dir).collect()
 
     as_text = (f"ifnull({name}::VARCHAR, 'None') AS {name}" for name in models.FACTORS)
@@ -43,6 +42,30 @@ def test_effects_are_the_ridge_solution(spark, awkward_dir, monkeypatch, direct_
     assert [row.effect_min for row in effects] == pytest.approx(expected, abs=0.01)
 
 
+def test_effects_of_thousands_of_values(spark):
+    draw = np.random.default_rng(2)
+    many, few = draw.integers(1500, size=6000), draw.integers(5, size=6000)
+    targets = many % 7 + 3 * few + draw.normal(size=6000)
+    rows = literal_frame(spark, zip(many, few, targets), "many bigint, few bigint, target double")
+    effects = additive_effects(rows, ["many", "few"], "target", 0.001).collect()
+
+    design = np.column_stack([{"many": many, "few": few}[row.factor] == int(row.factor_value) for row in effects]) * 1.0
+    normal = design.T @ design / 6000 + 0.001 * np.eye(len(effects))
+    expected = np.linalg.solve(normal, design.T @ (targets - targets.mean()) / 6000)
+    assert len(effects) > 1400
+    assert [row.effect for row in effects] == pytest.approx(expected, abs=0.01)
+
+
+def test_training_that_is_cut_short_is_an_error_and_saves_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(additive_model, "MAX_STEPS", 2)
+    monkeypatch.setattr(models, "MAX_TRAINING_STEPS", 2)
+    with pytest.raises(ConvergenceError):
+        queries.delay_factor_model(spark, awkward_dir)
+    with pytest.raises(ConvergenceError):
+        models.train_lateness_model(inputs.legs(spark, awkward_dir), str(tmp_path / "model"))
+    assert not (tmp_path / "model").exists()
+
+
 def test_effects_of_constant_and_of_absent_targets(spark):
     rows = literal_frame(spark, [("a", 3), (None, 3), ("b", None)], "factor_a string, target int")
     assert rows_of(additive_effects(rows, ["factor_a"], "target", 0.1), "baseline", "effect") == [(3, 0), (3, 0)]

@@ -23,3 +23,7 @@ class EmptySelectionError(VarveError):
 
 class InvalidRequestError(VarveError, ValueError):
     """The arguments of a request are malformed or contradict each other."""
+
+
+class ConvergenceError(VarveError):
+    """A solver stopped before it reached the accuracy that was asked for."""

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from varve.errors import ConvergenceError
 from varve.flights.gold import LEG_KEY
 from varve.functions.text import all_of, is_filled
 from varve.functions.times import wall_clock_literal
@@ -27,6 +28,8 @@ PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
 # The precision of the prior on each log-odds effect: a value needs about 150 legs to be half believed.
 PRIOR_STRENGTH = 20.0
 HASHED_FEATURES = 2**15
+# Training ends when the loss stops falling. Needing this many steps for that is an error, not a result.
+MAX_TRAINING_STEPS = 5_000
 
 
 def _rated(legs: DataFrame) -> DataFrame:
@@ -93,9 +96,12 @@ def train_lateness_model(legs: DataFrame, model_path: str) -> None:
         weightCol="weight",
         regParam=PRIOR_STRENGTH / examples.agg(F.sum("weight")).first()[0],
         standardization=False,
-        maxIter=20,
+        maxIter=MAX_TRAINING_STEPS,
     )
-    Pipeline(stages=[hasher, regression]).fit(examples).save(model_path)
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= MAX_TRAINING_STEPS:
+        raise ConvergenceError(f"The lateness model did not converge in {MAX_TRAINING_STEPS} steps.")
+    model.save(model_path)
 
 
 def score_lateness(legs: DataFrame, model_path: str) -> DataFrame:

@@ -7,19 +7,22 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varve.errors import ConvergenceError
 from varve.scratch import checkpoint
 
-# Up to this many factor values the normal equations are solved in one pass; beyond it, by iteration.
-DIRECT_SOLVER_LEVELS = 1024
+MAX_STEPS = 10_000
 _ALL_LEVELS = 2**31 - 1
 
 
-def additive_effects(rows: DataFrame, factors: Sequence[str], target: str, penalty: float) -> DataFrame:
+def additive_effects(
+    rows: DataFrame, factors: Sequence[str], target: str, penalty: float, tolerance: float = 0.01
+) -> DataFrame:
     """Per `factor` and `factor_value` (null is a value): its `rows`, the overall mean `baseline`, and its `effect`.
 
     A row's prediction is the baseline plus the effects of its values. The effects minimise the mean squared
     error plus `penalty` times the sum of their squares. Rows with the same values are reduced to one weighted
-    cell first, so the table is read once however many steps the solver takes.
+    cell first, so the table is read once however many steps the solver takes. It is an error unless every
+    effect is proven to be within `tolerance` of the minimum.
     """
     cells = checkpoint(
         rows.where(F.col(target).isNotNull())
@@ -50,11 +53,20 @@ def additive_effects(rows: DataFrame, factors: Sequence[str], target: str, penal
         weightCol="weight",
         predictionCol="effect",
         fitIntercept=False,
-        solver="normal" if len(encoder.vocabulary) <= DIRECT_SOLVER_LEVELS else "l-bfgs",
-        maxIter=1000,
+        solver="l-bfgs",
+        maxIter=MAX_STEPS,
         tol=1e-12,
     )
-    model = regression.fit(encoder.transform(observed.unionByName(shrinkage)))
+    examples = encoder.transform(observed.unionByName(shrinkage))
+    model = regression.fit(examples)
+
+    # The penalty curves the loss by at least 2 * penalty, so the slope that is left bounds the way to the minimum.
+    pull = (F.col("effect") - F.col("label")) * F.col("weight") / count
+    pulls = model.transform(examples).select(F.explode("terms").alias("term"), pull.alias("pull"))
+    slopes = pulls.groupBy("term").agg(F.sum("pull").alias("slope"))
+    error = slopes.agg(F.sqrt(F.sum(F.col("slope") ** 2))).first()[0] / penalty
+    if not error <= tolerance:
+        raise ConvergenceError(f"The effects may be {error:.3g} from their minimum, more than {tolerance}.")
     return model.transform(encoder.transform(alone)).select(*levels.columns, "effect")
 
 
