@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, rows_of
 from varve.errors import InvalidRequestError
-from varve.operators import graph, ranking, sizing
+from varve.operators import ranking, sizing
 from varve.operators.compare import reconcile_counts, row_counts, surplus, upsert
 from varve.operators.dedup import keep_greatest, keep_least
 from varve.operators.expectations import count_outcomes, failing_rows
 from varve.operators.frames import literal_frame
-from varve.operators.graph import breadth_first, trace_roots
+from varve.operators.graph import breadth_first, reachable, trace_roots
 from varve.operators.lookup import flag_registered, lookup
 from varve.operators.profile import describe_numeric, duplicate_count, estimate_distinct, null_counts
 from varve.operators.ranking import preview, rank_all, running_total
-from varve.scratch import checkpoint
+from varve.scratch import GrowingTable
 
 
 @pytest.fixture
@@ -104,35 +104,36 @@ def test_distinct_estimates_tell_nulls_by_position_and_from_empty_text(spark):
     assert rows_of(estimates) == [(None, 6, 5), ("f", 4, 4), ("g", 2, 2)]
 
 
-@pytest.mark.parametrize(
-    ("deep_hops", "max_shortcuts"), [(1000, 0), (0, 10**6), (0, 2000)], ids=["single edges", "doubling", "capped"]
-)
-def test_breadth_first_matches_a_search_from_each_start(spark, monkeypatch, deep_hops, max_shortcuts):
-    monkeypatch.setattr(graph, "DEEP_HOPS", deep_hops)
-    monkeypatch.setattr(graph, "MAX_SHORTCUTS", max_shortcuts)
+def test_breadth_first_matches_a_search_from_each_start(spark):
     pick = random.Random(3)
     tail = [(node, node + 1) for node in range(185, 199)]
-    edges = [(pick.randrange(186), pick.randrange(186)) for _ in range(450)] + tail
+    twins_on_a_cycle = [(200, 203), (201, 203), (202, 203), (203, 200), (203, 204), (204, 201)]
+    edges = [(pick.randrange(186), pick.randrange(186)) for _ in range(450)] + tail + twins_on_a_cycle
     expected = []
-    for start in range(200):
+    for start in range(205):
         seen, frontier, hops = set(), {start}, 0
         while frontier:
             expected += [(start, node, hops) for node in frontier]
             seen |= frontier
             frontier, hops = {to for origin, to in edges if origin in frontier} - seen, hops + 1
 
-    reach = breadth_first(literal_frame(spark, edges, "a bigint, b bigint"), spark.range(200))
+    reach = breadth_first(literal_frame(spark, edges, "a bigint, b bigint"), spark.range(205))
     assert rows_of(reach.pairs()) == sorted(expected)
     counts = Counter((start, hops) for start, _, hops in expected)
     assert rows_of(reach.counts()) == sorted((*key, count) for key, count in counts.items())
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes = []
-    monkeypatch.setattr(graph, "checkpoint", lambda rows: passes.append(rows) or checkpoint(rows))
-    reach = breadth_first(spark.range(600).select("id", F.col("id") + 1), spark.range(1))
-    assert rows_of(reach.pairs(), "node", "hops") == [(node, node) for node in range(601)]
-    assert len(passes) <= 12
+def test_a_long_cycle_is_followed_to_its_end_and_no_arrival_is_written_twice(spark, monkeypatch):
+    written, add = [], GrowingTable.add
+    monkeypatch.setattr(GrowingTable, "add", lambda *arguments: written.append(add(*arguments)) or written[-1])
+    reach = breadth_first(spark.range(30).select("id", (F.col("id") + 1) % 30), spark.range(1))
+    assert rows_of(reach.pairs(), "node", "hops") == [(node, node) for node in range(30)]
+    assert sum(rows.count() for rows in written) == 30
+
+
+def test_reachable_nodes_are_listed_once(spark):
+    edges = literal_frame(spark, [(0, 2), (1, 2), (2, 0), (3, 2), (2, 4)], "a bigint, b bigint")
+    assert rows_of(reachable(edges, spark.range(2))) == [(0,), (1,), (2,), (4,)]
 
 
 def test_a_hub_does_not_multiply_its_sources_by_its_targets(spark):
@@ -140,7 +141,7 @@ def test_a_hub_does_not_multiply_its_sources_by_its_targets(spark):
     edges = spokes.select("id", F.lit(0)).union(spokes.select(F.lit(0), "id"))
     reach = breadth_first(edges, spokes)
     assert reach.counts().agg(F.sum("nodes")).first()[0] == 1280 * 1281
-    assert reach.reached.count() < 1280 * 1281 / 40
+    assert reach.reached.count() == 1281
 
 
 def test_roots_are_found_at_any_depth(spark):

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import is_filled
@@ -11,7 +11,7 @@ from varve.functions.times import date_literal
 from varve.lake.catalog import TableSpec
 from varve.lake.runs import Run
 from varve.operators.frames import literal_frame
-from varve.operators.graph import breadth_first
+from varve.operators.graph import breadth_first, reachable
 from varve.scratch import stage
 from varve.sources.tables import SCHEMAS
 
@@ -57,6 +57,14 @@ def downstream_impact(events: DataFrame) -> DataFrame:
 def gold_provenance(events: DataFrame) -> DataFrame:
     """Each Gold table with every table loaded from files that it derives from, and the fewest steps between."""
     writes = stage(events.where(is_filled(TARGET)).select(SOURCE, TARGET).distinct())
-    reach = breadth_first(writes.where(is_filled(SOURCE)), writes.where(~is_filled(SOURCE)).select(TARGET))
-    gold = reach.pairs().where(F.split_part("node", F.lit("."), F.lit(2)) == "gold")
+    backward = writes.where(is_filled(SOURCE)).select(TARGET, SOURCE)
+    # One search backward finds the tables that lead to Gold, so that no root is followed into any other.
+    upstream = reachable(backward, writes.where(_is_gold(TARGET)).select(TARGET))
+    useful = writes.join(upstream.toDF(TARGET), TARGET, "left_semi").select(SOURCE, TARGET)
+    reach = breadth_first(useful.where(is_filled(SOURCE)), useful.where(~is_filled(SOURCE)).select(TARGET))
+    gold = reach.pairs().where(_is_gold("node"))
     return gold.select(F.col("node").alias("gold_table"), F.col("start").alias("root_table"), "hops")
+
+
+def _is_gold(table: str) -> Column:
+    return F.split_part(table, F.lit("."), F.lit(2)) == "gold"

@@ -1,4 +1,4 @@
-"""Walks over directed graphs of any depth, as repeated joins with a checkpoint after each pass."""
+"""Walks over directed graphs of any depth, as repeated joins whose results go to shared storage."""
 
 from dataclasses import dataclass
 
@@ -7,24 +7,19 @@ from pyspark.sql import functions as F
 
 from varve.operators.frames import union_all
 from varve.operators.sizing import broadcast_if_small
-from varve.scratch import checkpoint, stage
+from varve.scratch import GrowingTable, Stager, checkpoint, stage, workspace
 
-# A pass rewrites everything reached so far, so it pays to take several steps in each.
+# Each pass compares its arrivals with all earlier ones, so it pays to take several steps in each.
 STEPS_PER_PASS = 4
 
-# A search that gets this deep doubles the length of its steps after each pass, as long as the shortcuts that
-# this needs stay below the row limit. Otherwise it goes on with the steps that it has.
-DEEP_HOPS = 20
-MAX_SHORTCUTS = 10_000_000
-
 
 @dataclass(frozen=True)
 class Reach:
     """Which nodes each start reaches, and over how few edges. A start reaches itself with 0.
 
-    Starts are packed 64 to a `block`, one `bit` each. A row of `reached` tells in `mask` which starts of a
-    block first get to `node` after `hops` edges. Starts that share their way through a hub or a cycle
-    therefore share rows instead of multiplying them.
+    Starts with the same successors reach the same nodes, so they share one search. Searches are packed 64 to a
+    `block`, one `bit` each, and a row of `reached` tells in `mask` which of them first get to `node` after `hops`
+    edges, one or more. Starts that share their way through a hub or a cycle therefore share rows.
     """
 
     starts: DataFrame
@@ -32,84 +27,89 @@ class Reach:
 
     def pairs(self) -> DataFrame:
         """One row per `start` and reachable `node`, with `hops`."""
-        return self._per_start(self.reached).select("start", "node", "hops")
+        others = _unpack(self.reached).join(self.starts, ["block", "bit"]).where("node != start")
+        return others.select("start", "node", "hops").union(self.starts.select("start", "start", F.lit(0)))
 
     def counts(self) -> DataFrame:
         """Per `start` and `hops`, the number of `nodes` at that distance, without listing the pairs."""
         alike = self.reached.groupBy("block", "mask", "hops").agg(F.count("*").alias("nodes"))
-        return self._per_start(alike).groupBy("start", "hops").agg(F.sum("nodes").alias("nodes"))
-
-    def _per_start(self, packed: DataFrame) -> DataFrame:
-        return packed.join(self.starts, "block").where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-
-
-class _Links:
-    """For each `node`, every `next` node at most `stride` edges away, and the `length` of the shortest way."""
-
-    def __init__(self, ways: DataFrame, stride: int):
-        elsewhere = ways.where(F.col("node") != F.col("next"))
-        self.stride = stride
-        self._rows = stage(elsewhere.groupBy("node", "next").agg(F.min("length").alias("length")))
-        # Each step is used twice: as a result and to start the next. Spark computes it once only if it has no
-        # filter to push into one of the two uses, so none is left to infer.
-        whole = self._rows if stride == 1 else stage(self._rows.where(F.col("length") == stride))
-        self._whole = whole.where(F.col("node").isNotNull() & F.col("next").isNotNull())
-
-    def step(self, frontier: DataFrame) -> DataFrame:
-        """Where the frontier's starts get to in one whole stride."""
-        arrivals = frontier.join(broadcast_if_small(self._whole), "node")
-        return arrivals.groupBy("block", F.col("next").alias("node")).agg(F.bit_or("mask").alias("mask"))
-
-    def passed(self, frontiers: DataFrame) -> DataFrame:
-        """The nodes that a step from the frontiers passes over."""
-        arrivals = frontiers.join(broadcast_if_small(self._rows.where(F.col("length") < self.stride)), "node")
-        hops = (F.col("hops") + F.col("length")).alias("hops")
-        return arrivals.groupBy("block", F.col("next").alias("node"), hops).agg(F.bit_or("mask").alias("mask"))
-
-    def doubled(self) -> "_Links":
-        """Links of twice the stride, or these same ones if there would be too many. They are counted first."""
-        onward = self._rows.toDF("next", "beyond", "extra")
-        added = self._whole.join(onward.groupBy("next").count(), "next").agg(F.sum("count")).first()[0] or 0
-        if self._rows.count() + added > MAX_SHORTCUTS:
-            return self
-        longer = self._whole.join(onward, "next").select("node", "beyond", F.col("length") + F.col("extra"))
-        return _Links(self._rows.union(longer), 2 * self.stride)
+        per_search = _unpack(alike).groupBy("block", "bit", "hops").agg(F.sum("nodes").alias("nodes"))
+        # A search can lead back to one of its starts, which that start does not count again.
+        returns = self.starts.join(self.reached.withColumnRenamed("node", "start"), ["block", "start"])
+        changes = (
+            per_search.join(self.starts, ["block", "bit"])
+            .select("start", "hops", "nodes")
+            .union(returns.where(F.getbit("mask", "bit") == 1).select("start", "hops", F.lit(-1)))
+            .union(self.starts.select("start", F.lit(0), F.lit(1)))
+        )
+        return changes.groupBy("start", "hops").agg(F.sum("nodes").alias("nodes")).where("nodes > 0")
 
 
 def breadth_first(edges: DataFrame, starts: DataFrame) -> Reach:
-    """Search from all `starts` (one column) at once along `edges` (two columns: from, to)."""
-    links = _Links(edges.toDF("node", "next").withColumn("length", F.lit(1)), stride=1)
-    packed, depth = _pack(starts), 0
-    reached = packed.select("block", F.col("start").alias("node"), F.col("bit").alias("mask"), F.lit(0).alias("hops"))
-    while True:
-        frontiers = [reached.where(F.col("hops") == depth)]
-        for _ in range(STEPS_PER_PASS):
-            depth += links.stride
-            frontiers.append(links.step(frontiers[-1]).withColumn("hops", F.lit(depth)))
-        between = [links.passed(union_all(frontiers[:-1]))] if links.stride > 1 else []
+    """Search from all `starts` (one column) at once along `edges` (two columns: from, to).
 
-        progress = Observation()
-        arrivals = _first_arrivals(union_all([reached, *frontiers[1:], *between]))
-        reached = checkpoint(arrivals.observe(progress, F.max("hops").alias("hops")))
-        if progress.get["hops"] != depth:
-            return Reach(packed, reached)
-        if depth >= DEEP_HOPS:
-            links = links.doubled()
+    The number of passes is the greatest distance divided by `STEPS_PER_PASS`.
+    """
+    with workspace(edges.sparkSession) as hold:
+        links = hold(_links(edges))
+        first_steps = starts.toDF("start").distinct().join(links.toDF("start", "node"), "start", "left")
+        packed = stage(_pack(first_steps, hold))
+        seeds = packed.join(links.toDF("start", "node"), "start").groupBy("block", "node")
+        return Reach(packed, _search(links, seeds.agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")), hold))
+
+
+def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every `node` that any of the `starts` reaches, themselves included. It is one search, so one row each."""
+    with workspace(edges.sparkSession) as hold:
+        seeds = starts.toDF("node").distinct().selectExpr("0L AS block", "node", "1L AS mask")
+        return _search(hold(_links(edges)), seeds, hold).select("node")
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    return edges.toDF("node", "next").where("node != next").distinct()
+
+
+def _pack(first_steps: DataFrame, hold: Stager) -> DataFrame:
+    """Each `start` with the `block` and `bit` of its set of successors, which is told apart by a 128-bit hash."""
+    halves = {name: F.bit_xor(F.xxhash64(F.lit(name), "node")).alias(name) for name in ("low", "high")}
+    hashed = hold(first_steps.groupBy("start").agg(*halves.values()))
+    # Writing fixes the numbering, which a retry would change.
+    searches = hold(hashed.select(*halves).distinct().withColumn("number", F.monotonically_increasing_id()))
+    return hashed.join(searches, list(halves)).selectExpr("start", "number div 64 AS block", "int(number % 64) AS bit")
+
+
+def _unpack(packed: DataFrame) -> DataFrame:
+    """Each row once for every `bit` that is set in its mask."""
+    return packed.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(F.getbit("mask", "bit") == 1)
+
+
+def _search(links: DataFrame, seeds: DataFrame, hold: Stager) -> DataFrame:
+    """The `seeds` with 1 hop, and all first arrivals from them. A pass writes only the arrivals that are new."""
+    # Each step is used twice: as a result and to start the next. Spark computes it once only if it has no
+    # filter to push into one of the two uses, so none is left to infer.
+    links = broadcast_if_small(links.where("node IS NOT NULL AND next IS NOT NULL"))
+    reached, depth = GrowingTable(links.sparkSession), 1
+    frontier = reached.add(seeds.withColumn("hops", F.lit(depth)))
+    while not frontier.isEmpty():
+        steps = [frontier]
+        for hops in range(depth + 1, depth + STEPS_PER_PASS + 1):
+            onward = steps[-1].join(links, "node").groupBy("block", F.col("next").alias("node"))
+            steps.append(onward.agg(F.bit_or("mask").alias("mask"), F.lit(hops).alias("hops")))
+        arrivals = hold(union_all(steps[1:]))
+        earlier = reached.read().join(arrivals, ["block", "node"], "left_semi")
+        new = _first_arrivals(arrivals.unionByName(earlier)).where(F.col("hops") > depth)
+        depth += STEPS_PER_PASS
+        frontier = reached.add(new).where(F.col("hops") == depth)
+    return reached.read()
 
 
 def _first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Keep each start's bit at a node only in the row with the fewest hops."""
-    nearer = Window.partitionBy("node", "block").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    """Keep each search's bit at a node only in the row with the fewest hops."""
+    nearer = Window.partitionBy("block", "node").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
     already_there = F.coalesce(F.bit_or("mask").over(nearer), F.lit(0))
     return arrivals.withColumn("mask", F.col("mask").bitwiseAND(F.bitwise_not(already_there))).where(F.col("mask") != 0)
 
 
-def _pack(starts: DataFrame) -> DataFrame:
-    """Give each start a block and a bit. Staging fixes the numbering, which a retry would change."""
-    numbered = starts.toDF("start").distinct().withColumn("number", F.monotonically_increasing_id())
-    return stage(numbered.selectExpr("start", "number div 64 AS block", "shiftleft(1L, int(number % 64)) AS bit"))
-
-
 def trace_roots(links: DataFrame) -> DataFrame:
     """Follow `links` (two columns: node, its only parent; no cycles) to each `node`'s `root`, `steps` away.
 

@@ -66,6 +66,22 @@ def workspace(spark: SparkSession) -> Iterator[Stager]:
         Storage(spark).remove(folder)
 
 
+class GrowingTable:
+    """A staged table that gains a folder with each addition, so earlier rows are never written again."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_path(spark, "stage")
+        self._reader = spark.read
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Add the rows and return them as stored."""
+        self._reader.schema(rows.schema)
+        return _written(rows, f"{self._folder}/{uuid.uuid4().hex}", None)
+
+    def read(self) -> DataFrame:
+        return self._reader.parquet(escape_glob(self._folder), recursiveFileLookup=True)
+
+
 def _written(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
