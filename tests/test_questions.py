@@ -1,11 +1,20 @@
+"""All questions are made up for the tests."""
+
 import pytest
 
 from tests.comparison import rows_of, run_sql
+from varve.flights.filters import OneOf
 from varve.flights.queries import STANDING_QUESTIONS, flights_question_answering
-from varve.flights.vocabulary import interpret, unused_names
-from varve.sql_files import load_sql
+from varve.flights.readings import INHERITED, NotUnderstood, interpret
+from varve.flights.vocabulary import Term
+from varve.sql_files import load_sql, with_dependencies
 
 HIGHEST, LOWEST = False, True
+NAMES = {
+    "qjx": Term("carrier", OneOf("icao_empresa", ("QJX",)), "qjx"),
+    "evora": Term("place", OneOf("municipio", ("Évora",)), "evora"),
+    "vila de janeiro": Term("place", OneOf("municipio", ("Vila de Janeiro",)), "vila de janeiro"),
+}
 
 
 @pytest.mark.parametrize(
@@ -13,12 +22,12 @@ HIGHEST, LOWEST = False, True
     [
         (
             "Que aeroportos e rotas têm mais atrasos?",
-            [("airport", "pct_atrasados", HIGHEST), ("route", "pct_atrasados", HIGHEST)],
+            [("origin", "pct_atrasados", HIGHEST), ("route", "pct_atrasados", HIGHEST)],
         ),
         ("Quais as piores companhias em pontualidade?", [("carrier", "pct_pontuais", LOWEST)]),
         ("Which carriers are best on delays?", [("carrier", "pct_atrasados", LOWEST)]),
         (
-            "Which airline has the best punctuality and the fewest cancellations?",
+            "Which airline has the best punctuality and the fewest cancellations, controlling for size?",
             [("carrier", "pct_pontuais", HIGHEST), ("carrier", "pct_cancelados", LOWEST)],
         ),
         (
@@ -26,33 +35,98 @@ HIGHEST, LOWEST = False, True
             [("carrier", "recuperados_medio_min", HIGHEST), ("route", "recuperados_medio_min", LOWEST)],
         ),
         (
-            "Internacionais atrasam mais que domésticos? Em que aeroportos?",
-            [("scope", "pct_atrasados", HIGHEST), ("airport", "diferenca_min", HIGHEST)],
+            "Internacionais atrasam mais que domésticos? Quanto, e em que aeroportos?",
+            [("scope", "pct_atrasados", HIGHEST), ("origin", "diferenca_min", HIGHEST)],
+        ),
+        (
+            "Como varia o atraso por hora; quanto do atraso da noite é herdado da manhã?",
+            [("hour", "atraso_medio_min", HIGHEST), ("all", INHERITED, HIGHEST)],
         ),
         ("Mean arrival delay by destination airport", [("destination", "atraso_chegada_min", HIGHEST)]),
         ("Quantos voos por dia da semana?", [("weekday", "voos", HIGHEST)]),
         ("What share of flights is cancelled?", [("all", "pct_cancelados", HIGHEST)]),
-        ("Which airport has the nicest lounge?", []),
-        ("'; DROP TABLE gold.obt_voos", []),
+        ("How many flights were cancelled?", [("all", "cancelados", HIGHEST)]),
+        ("Which airline has the most late arrivals?", [("carrier", "pct_chegada_tardia", HIGHEST)]),
+        ("Which airports have the most arrivals?", [("destination", "voos", HIGHEST)]),
+        ("Which airports with at least 5000 flights have the most delays?", [("origin", "pct_atrasados", HIGHEST)]),
     ],
 )
 def test_how_questions_are_read(question, tables):
     assert [(reading.grouping, reading.measure, reading.ascending) for reading in interpret(question)] == tables
 
 
-def test_a_question_can_narrow_the_scope_and_the_length():
-    (reading,) = interpret("Top 3 international routes by cancellations")
-    assert (reading.filters, reading.length) == (("international",), 3)
+@pytest.mark.parametrize(
+    ("question", "filters"),
+    [
+        ("Top 3 international routes by cancellations", ["escopo_voo = Internacional"]),
+        ("Which foreign airports have the most delays?", ["pais_origem = Exterior"]),
+        ("Busiest international destinations", ["pais_destino = Exterior"]),
+        ("Mean delay in Brazil", ["pais_origem = Brasil"]),
+        ("Quais companhias mais atrasaram em janeiro?", ["month(mes_referencia) = 1"]),
+        ("Cancellations from November to January", ["month(mes_referencia) = 11 or 12 or 1"]),
+        ("Atrasos entre dezembro e fevereiro de 2026", ["2025-12-01 to 2026-02-28"]),
+        ("Delays before 2026-03", ["0001-01-01 to 2026-02-28"]),
+        ("Were there more delays in 2025 or 2026?", ["2025-01-01 to 2025-12-31", "2026-01-01 to 2026-12-31"]),
+        ("Late QJX flights on Mondays", ["icao_empresa = QJX, dia_semana = segunda"]),
+        ("Atraso de Évora para Vila de Janeiro", ["municipio_origem = Évora, municipio_destino = Vila de Janeiro"]),
+        ("Which airline arrives late most at the airport of Évora?", ["municipio_destino = Évora"]),
+        ("Delay of QJX in May? And in June?", [f"icao_empresa = QJX, month(mes_referencia) = {n}" for n in (5, 6)]),
+    ],
+)
+def test_filters(question, filters):
+    assert [", ".join(map(str, reading.filters)) for reading in interpret(question, NAMES)] == filters
 
 
-def test_names_that_cannot_be_filtered_by_are_reported():
-    assert unused_names("Top 3 Routes of QJX from Évora in 2026? Which are late?") == ["QJX", "Évora", "2026"]
-    assert not any(map(unused_names, STANDING_QUESTIONS))
+@pytest.mark.parametrize(
+    ("question", "floor", "length"),
+    [
+        ("Top 1000 routes with at least 5,000 flights by delay", 5000, 1000),
+        ("As cinco rotas com mais de 20 voos que mais atrasam", 21, 5),
+    ],
+)
+def test_a_question_can_set_the_floor_and_any_length(question, floor, length):
+    assert [(reading.floor, reading.length) for reading in interpret(question)] == [(floor, length)]
+
+
+@pytest.mark.parametrize(
+    ("question", "unclear"),
+    [
+        ("Which airport has the nicest lounge?", "nicest, lounge"),
+        ("'; DROP TABLE gold.obt_voos", "drop, table"),
+        ("", "no measure"),
+        ("Which airports?", "no measure"),
+        ("Which airlines were late last week?", "last, week"),
+        ("Delays by route, except in January", "except"),
+        ("Which foreign airlines cancel most?", "foreign"),
+        ("Which flights were cancelled?", "which"),
+        ("How many airports have delays?", "how many, airports"),
+        ("How many flights were not cancelled?", "not"),
+        ("How many flights were 2 hours late?", "2"),
+        ("Which airline is most often late at each airport?", "airline, airport"),
+        ("Which of the busiest airports cancel most?", "busiest, cancel"),
+        ("Which airlines have the most and the fewest delays?", "most, fewest"),
+        ("Which airlines are late more than average?", "than"),
+        ("What is the highest delay?", "highest"),
+        ("Average number of flights per day", "average, number"),
+        ("Delays between Évora and Vila de Janeiro", "between"),
+        ("Delays since March", "since"),
+        ("Delays on 2026-02-30", "2026-02-30"),
+    ],
+)
+def test_a_question_is_refused_unless_every_word_can_be_applied(question, unclear):
+    with pytest.raises(NotUnderstood, match=f"^{unclear}"):
+        interpret(question, NAMES)
 
 
 @pytest.fixture(scope="module")
 def answers(spark, sample_dir) -> list[dict]:
-    questions = [*STANDING_QUESTIONS, "What is the weather like?"]
+    questions = [
+        *STANDING_QUESTIONS,
+        "What is the weather like?",
+        "No Brasil, que rotas e aeroportos têm os piores atrasos na partida?",
+        "How many flights from sbq0 were cancelled in January 2026?",
+        "How much of the evening delay at SBQ0 is inherited from the morning?",
+    ]
     return flights_question_answering(spark, sample_dir, questions).toArrow().to_pylist()
 
 
@@ -65,6 +139,8 @@ def answers(spark, sample_dir) -> list[dict]:
         ((5, 2), "scope_gap_by_airport", "diferenca_min"),
         ((6, 1), "recovery_by_carrier", "recuperados_medio_min"),
         ((6, 2), "worst_recovery_routes", "recuperados_medio_min"),
+        ((8, 1), "worst_routes", "atraso_medio_min"),
+        ((8, 2), "worst_airports", "pct_atrasados"),
     ],
 )
 def test_answers_agree_with_the_reports(answers, sample_dir, asked, report, measure):
@@ -79,4 +155,15 @@ def test_a_series_is_listed_whole(answers, sample_dir):
 
 
 def test_a_question_outside_the_vocabulary_says_so(answers):
-    assert [(row["understood"], row["value"]) for row in answers if row["question_no"] == 7] == [(False, None)]
+    (row,) = (row for row in answers if row["question_no"] == 7)
+    assert (row["understood"], row["unclear"], row["value"]) == (False, "weather, like", None)
+
+
+def test_names_are_found_in_the_data_and_narrow_the_answer(answers, sample_dir):
+    expected = with_dependencies("""
+-- uses: flights_fact, evening_delay_inheritance
+SELECT count(*), (SELECT slope FROM evening_delay_inheritance WHERE icao_origem = 'SBQ0')
+FROM flights_fact WHERE icao_origem = 'SBQ0' AND voo_cancelado AND mes_referencia = DATE '2026-01-01'
+""")
+    values = {row["question_no"]: row["value"] for row in answers}
+    assert (values[9], values[10]) == pytest.approx(*rows_of(run_sql(expected, sample_dir)))

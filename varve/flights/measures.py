@@ -54,6 +54,13 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "atraso_medio_min": lambda: rounded_mean("atraso_partida_min"),
     "pct_atrasados": lambda: percentage(F.count_if(~F.col("partida_pontual")), F.count("partida_pontual")),
     "pct_pontuais": lambda: percentage(F.count_if("partida_pontual"), F.count("partida_pontual")),
+    "cancelados": lambda: F.count_if("voo_cancelado"),
+    "atrasados": lambda: F.count_if(~F.col("partida_pontual")),
+    "pontuais": lambda: F.count_if("partida_pontual"),
+    "chegadas_tardias": lambda: F.count_if(~F.col("chegada_pontual")),
+    "chegadas_pontuais": lambda: F.count_if("chegada_pontual"),
+    "pct_chegada_tardia": lambda: percentage(F.count_if(~F.col("chegada_pontual")), F.count("chegada_pontual")),
+    "pct_chegada_pontual": lambda: percentage(F.count_if("chegada_pontual"), F.count("chegada_pontual")),
     "atraso_saida_min": lambda: rounded_mean("atraso_partida_min"),
     "atraso_chegada_min": lambda: rounded_mean("atraso_chegada_min"),
     "recuperados_medio_min": lambda: rounded_mean("minutos_recuperados"),

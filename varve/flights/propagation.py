@@ -1,5 +1,6 @@
 """How delay spreads: from morning to evening at an airport, and from one leg of a flight to the next."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,11 @@ FLIGHT = ("icao_empresa", "numero_voo")
 
 def evening_inheritance(legs: DataFrame, min_days: int = 10) -> DataFrame:
     """Per origin: the regression of a day's mean evening delay on its mean morning delay, days weighing alike."""
+    return inheritance_by(legs.where(is_filled("icao_origem")), ["icao_origem"], min_days)
+
+
+def inheritance_by(legs: DataFrame, by: Sequence[str], min_days: int = 10) -> DataFrame:
+    """`evening_inheritance` for any grouping."""
 
     def mean_delay(hours: tuple[int, int]) -> Column:
         return F.avg(F.when(F.col("hora_partida_prevista").between(*hours), F.col("atraso_partida_min")))
@@ -29,21 +35,20 @@ def evening_inheritance(legs: DataFrame, min_days: int = 10) -> DataFrame:
         return F.min(name) < F.max(name)
 
     days = (
-        legs.where(is_filled("icao_origem"))
-        .groupBy("icao_origem", "partida_prevista_data")
+        legs.groupBy(*by, "partida_prevista_data")
         .agg(mean_delay(MORNING_HOURS).alias("morning"), mean_delay(EVENING_HOURS).alias("evening"))
         .dropna(subset=["morning", "evening"])
     )
     covariance = F.covar_pop("morning", "evening")
     spread = F.stddev_pop("morning") * F.stddev_pop("evening")
-    airports = days.groupBy("icao_origem").agg(
+    groups = days.groupBy(*by).agg(
         F.count("*").alias("day_count"),
         F.avg("morning").alias("morning_mean"),
         F.avg("evening").alias("evening_mean"),
         F.when(varies("morning"), covariance / F.var_pop("morning")).alias("slope"),
         F.when(varies("morning") & varies("evening"), covariance / spread).alias("correlation"),
     )
-    return airports.where(F.col("day_count") >= min_days)
+    return groups.where(F.col("day_count") >= min_days)
 
 
 def departures_with_inbound(legs: DataFrame) -> DataFrame:

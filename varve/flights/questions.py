@@ -1,71 +1,101 @@
 """Answers to plain-language questions, from the wide table and with the measures that the reports use."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.flights.gold import DOMESTIC, HOME, INTERNATIONAL
+from varve.flights.filters import Filter, OneOf
 from varve.flights.measures import delay_metrics
-from varve.flights.vocabulary import GAP, GROUPINGS, Reading, interpret, unused_names
+from varve.flights.propagation import inheritance_by
+from varve.flights.readings import GAP, GROUPINGS, INHERITED, NotUnderstood, Reading, interpret
+from varve.flights.vocabulary import ACCENTED, UNACCENTED, Term, possible_names
 from varve.functions.text import all_of
 from varve.operators.frames import literal_frame
 from varve.scratch import checkpoint
 
-FILTERS: dict[str, Callable[[], Column]] = {
-    "home origin": lambda: F.col("pais_origem") == HOME,
-    "home destination": lambda: F.col("pais_destino") == HOME,
-    "domestic": lambda: F.col("escopo_voo") == DOMESTIC,
-    "international": lambda: F.col("escopo_voo") == INTERNATIONAL,
-    "recovery known": lambda: F.col("minutos_recuperados").isNotNull(),
-}
-
 # A cut is the columns that legs are grouped by and the filters they must pass.
-Cut = tuple[tuple[str, ...], tuple[str, ...]]
+Cut = tuple[tuple[str, ...], tuple[Filter, ...]]
 _ALL_LEGS: Cut = ((), ())
 
+# What a name in a question can be, in order of preference. A place has a column on each side of a leg.
+_CARRIER_COLUMNS = ("icao_empresa", "nome_companhia")
+_PLACE_COLUMNS = ("icao", "nome_aeroporto", "municipio", "uf")
+
 _TABLE = ["question_no", "table_no"]
 _HOW_READ = ["grouping", "measure", "filters", "min_flights"]
 _RANKED = ["posicao", "label", "voos", "value"]
 _REQUESTS = """question_no int, table_no int, cut int, grouping string, measure string, filters string,
-    min_flights bigint, ascending boolean, length int"""
+    min_flights bigint, ascending boolean, length bigint"""
 
 
 def answer_questions(wide: DataFrame, questions: Sequence[str]) -> DataFrame:
-    """Answer all questions in one pass over the wide table: a row per question, table and ranked `label`.
+    """Answer all questions together: a row per question, table and ranked `label`, with how the question was read.
 
-    Each row says how its question was read, and which names in it were `ignored`. A question that was not
-    understood, or for which no group is busy enough, has one row without a label.
+    One pass over the wide table serves them all; names and inherited delay each take one more if they are asked
+    about. A question that is not `understood` has one row, with the words that were `unclear`. A table in which no
+    group is busy enough has one row without a label.
     """
-    spark = wide.sparkSession
-    readings = {
-        (question_no, table_no): reading
-        for question_no, question in enumerate(questions, 1)
-        for table_no, reading in enumerate(interpret(question), 1)
-    }
-    cuts = list(dict.fromkeys([_ALL_LEGS, *map(_cut, readings.values())]))
-    volumes = {"voos", "voos_domesticos", "voos_internacionais"}
-    measures = sorted(volumes | {reading.measure for reading in readings.values()})
-
-    members = wide.select("*", F.inline(F.array(*(_membership(number, cut) for number, cut in enumerate(cuts)))))
-    groups = checkpoint(delay_metrics(members, ["cut", "label"], measures, where=F.col("cut").isNotNull()))
-    all_legs = sum(row.voos for row in groups.where(F.col("cut") == cuts.index(_ALL_LEGS)).collect())
+    spark, names = wide.sparkSession, _find_names(wide, set().union(*map(possible_names, questions)))
+    readings, asked = {}, []
+    for question_no, question in enumerate(questions, 1):
+        try:
+            readings |= {(question_no, number): table for number, table in enumerate(interpret(question, names), 1)}
+            asked.append((question_no, question, True, None))
+        except NotUnderstood as unclear:
+            asked.append((question_no, question, False, str(unclear)))
+
+    populations = (((), reading.population) for reading in readings.values())
+    cuts = list(dict.fromkeys([_ALL_LEGS, *populations, *map(_cut, readings.values())]))
+    measures = sorted({"voos", "voos_domesticos", "voos_internacionais", *(r.measure for r in readings.values())})
+    groups = checkpoint(_measure(wide, cuts, measures))
+    ungrouped = F.col("cut").isin([number for number, (columns, _) in enumerate(cuts) if not columns])
+    legs_in = {cuts[row.cut]: row.voos for row in groups.where(ungrouped).collect()}
 
     def request(reading: Reading) -> tuple:
-        how_read = (reading.grouping, reading.measure, ", ".join(reading.filters), reading.floor.minimum(all_legs))
+        legs = legs_in.get(((), reading.population), 0)
+        floor = reading.floor if isinstance(reading.floor, int) else reading.floor.minimum(legs)
+        how_read = (reading.grouping, reading.measure, ", ".join(map(str, reading.filters)), floor)
         return (cuts.index(_cut(reading)), *how_read, reading.ascending, reading.length)
 
     requests = literal_frame(spark, [(*table, *request(reading)) for table, reading in readings.items()], _REQUESTS)
-    asked = [(number, question, ", ".join(unused_names(question))) for number, question in enumerate(questions, 1)]
     return (
-        literal_frame(spark, asked, "question_no int, question string, ignored string")
+        literal_frame(spark, asked, "question_no int, question string, understood boolean, unclear string")
         .join(requests, "question_no", "left")
         .join(_rank(groups, requests, measures), _TABLE, "left")
-        .withColumn("understood", F.col("table_no").isNotNull())
-        .select("question_no", "question", "understood", "ignored", "table_no", *_HOW_READ, *_RANKED)
+        .select("question_no", "question", "understood", "unclear", "table_no", *_HOW_READ, *_RANKED)
     )
 
 
+def _find_names(wide: DataFrame, phrases: Collection[str]) -> dict[str, Term]:
+    """Those of the phrases that are the whole name or code of a carrier, airport, town or state."""
+    if not phrases:
+        return {}
+    kinds = {name: name for name in _CARRIER_COLUMNS}
+    kinds |= {f"{name}_{side}": name for name in _PLACE_COLUMNS for side in ("origem", "destino")}
+    plain = F.trim(F.regexp_replace(F.translate(F.lower("name"), ACCENTED, UNACCENTED), r"[^\p{L}\p{N}]+", " "))
+    in_use = checkpoint(wide.unpivot([], list(kinds), "column", "name").distinct())
+    # A few rows per phrase: its spellings in each column.
+    matches = in_use.withColumn("phrase", plain).where(F.col("phrase").isin(*phrases)).collect()
+    names = {}
+    for phrase in {match.phrase for match in matches}:
+        own = [(kinds[match.column], match.name) for match in matches if match.phrase == phrase]
+        column = min(dict(own), key=list(kinds.values()).index)
+        spellings = tuple(sorted({name for kind, name in own if kind == column}))
+        names[phrase] = Term("carrier" if column in _CARRIER_COLUMNS else "place", OneOf(column, spellings), phrase)
+    return names
+
+
+def _measure(wide: DataFrame, cuts: Sequence[Cut], measures: Sequence[str]) -> DataFrame:
+    """The measures of every `label` of every `cut`."""
+    memberships = F.array(*(_membership(number, cut) for number, cut in enumerate(cuts)))
+    members, group = wide.select("*", F.inline(memberships)).where(F.col("cut").isNotNull()), ["cut", "label"]
+    measured = delay_metrics(members, group, [name for name in measures if name != INHERITED])
+    if INHERITED not in measures:
+        return measured
+    return measured.join(inheritance_by(members, group).select(*group, F.col("slope").alias(INHERITED)), group, "left")
+
+
 def _cut(reading: Reading) -> Cut:
     return GROUPINGS[reading.grouping].columns, reading.filters
 
@@ -75,7 +105,7 @@ def _membership(number: int, cut: Cut) -> Column:
     columns, filters = cut
     label = F.concat_ws(", ", *(F.col(name).cast("string") for name in columns)) if columns else F.lit("all flights")
     member = F.struct(F.lit(number).alias("cut"), F.when(label == "", "unknown").otherwise(label).alias("label"))
-    return F.when(all_of(FILTERS[name]() for name in filters), member)
+    return F.when(all_of(each.condition() for each in filters), member)
 
 
 def _rank(groups: DataFrame, requests: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -1,141 +1,154 @@
 """The business vocabulary that plain-language questions, in Portuguese or English, are matched against.
 
-It only chooses among fixed groupings, measures and filters. No SQL is generated, so an answer cannot
-misdefine a measure or forget a volume floor. Patterns apply to lower-case text without accents.
+Every word of a question must belong to one of its terms. Patterns apply to lower-case words without accents.
 """
 
 import re
-import unicodedata
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from varve.flights.measures import AIRPORT_FLOOR, CARRIER_FLOOR, NO_FLOOR, ROUTE_FLOOR, SCOPE_FLOOR, VolumeFloor
-from varve.flights.reports import DESTINATION, ORIGIN, ROUTE
-
-RANKING_LENGTH = 10
-GAP, RECOVERED = "diferenca_min", "recuperados_medio_min"
+from varve.flights.filters import OneOf, period
+from varve.flights.gold import ABROAD, DOMESTIC, HOME, INTERNATIONAL, WEEKDAYS
+from varve.flights.propagation import EVENING_HOURS, MORNING_HOURS
+
+ACCENTED, UNACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
+LONGEST_PHRASE = 12
+HOUR = "hora_partida_prevista"
+
+_ENGLISH_WEEKDAYS = "sunday monday tuesday wednesday thursday friday saturday".split()
+_TWO_TO_TEN = "two|dois|duas three|tres four|quatro five|cinco six|seis seven|sete eight|oito nine|nove ten|dez".split()
+
+
+def _hours(first: int, last: int) -> OneOf:
+    return OneOf(HOUR, tuple(range(first, last + 1)))
+
+
+# By kind of term: each meaning, and the words that have it.
+TERMS: dict[str, dict[object, str]] = {
+    "grouping": {
+        "destination": r"(aeroportos? de )?destinos?|destinations?( airports?)?",
+        "origin": r"(aeroportos? de )?orige(m|ns)|origins?( airports?)?",
+        "airport": r"aeroportos?|airports?",
+        "route": r"rotas?|routes?",
+        "carrier": r"(companhias?|empresas?)( aereas?)?|airlines?|carriers?",
+        "line_type": r"tipos? de linha|line types?",
+        "weekday": r"dias? da semana|weekday|days? of the week",
+        "hour": r"horas?|horarios?|longo do dia|hours?( of the day)?|time of day|(over|through|throughout) the day",
+        "day": r"dias?|diari[oa]|days?|daily",
+        "month": r"mes|meses|mensal|months?|monthly",
+        "scope": r"escopos?|scopes?",
+    },
+    "subject": {
+        "delay": r"atraso|delay",
+        "late": r"atras(os|a|am|ou|aram|ad[oa]s?)|delays|delayed|late|lateness",
+        "punctual": r"pontua(l|is|lidade)|no horario|punctual(ity)?|on time",
+        "cancelled": r"cancel(s|l?ed|l?ations?|a|am|ou|aram|ad[oa]s?|amentos?)?",
+        "recovered": r"recuper(a|am|ou|aram|acao|ados?)|recover(s|ed|y)?|ma(ke|kes|de) up",
+        "gap": r"diferenca|difference|gap",
+        "inherited": r"herda(do|m)?|(inherit(s|ed)?|carrie[sd] over)( from| to| into)?",
+        "flights": r"movimentad[oa]s?|busy|busiest",
+    },
+    "form": {
+        "count": r"quant[oa]s|numero|quantidade|how many|number|count",
+        "share": r"taxas?|percentual|porcentagem|frequencia|share|rates?|percent(age)?|%|often",
+        "mean": r"medi[oa]s?|(quantos )?minutos|mean|average|(how many )?minutes",
+    },
+    "event": {
+        "departure": r"partidas?|saidas?|partem|saem|departures?|departs?|departed|leaves?",
+        "arrival": r"chegadas?|chega|chegam|chegaram|arrivals?|arrives?|arrived",
+    },
+    "direction": {
+        "most": r"mais|most|more",
+        "fewest": r"menos|least|less|fewe(r|st)",
+        "highest": r"maior(es)?|highe(r|st)|largest|biggest|greatest",
+        "lowest": r"menor(es)?|lowe(r|st)|smallest",
+        "best": r"melhor(es)?|best|better",
+        "worst": r"pior(es)?|worst|worse",
+        "not": r"nao|not",
+    },
+    "filter": {
+        _hours(*MORNING_HOURS): r"manhas?|mornings?",
+        _hours(MORNING_HOURS[1] + 1, EVENING_HOURS[0] - 1): r"(a|da|de) tarde|afternoons?",
+        _hours(*EVENING_HOURS): r"noites?|noturn[oa]s?|evenings?",
+        OneOf("dia_semana", (WEEKDAYS[6], WEEKDAYS[0])): r"fi(m|ns) de semana|weekends?",
+        **{
+            OneOf("dia_semana", (day,)): f"{english}s?|{day}s?( feiras?)?"
+            for day, english in zip(WEEKDAYS, _ENGLISH_WEEKDAYS)
+        },
+    },
+    "scope": {DOMESTIC: r"domestic([oa]s?)?|naciona(l|is)", INTERNATIONAL: r"internaciona(l|is)|international"},
+    "nationality": {HOME: r"brasileir[oa]s?|brazilian", ABROAD: r"estrangeir[oa]s?|foreign"},
+    "place": {OneOf("pais", (HOME,)): r"bra[sz]il", OneOf("pais", (ABROAD,)): r"exterior|abroad"},
+    "side": {"origem": r"from|out of|(saindo|partindo|vindos) d[eoa]", "destino": r"to|into|para"},
+    "flights": {None: r"voos|flights"},
+    "which": {None: r"quais|which|top|list|liste|rank|ranking"},
+    "versus": {None: r"(mais|menos) (do )?que|do que|ou|than|or|versus|vs|compared (to|with)"},
+    "between": {None: r"entre|between"},
+    "and": {None: r"e|and|,"},
+    "stop": {None: r"[?;—]|, (e|and)"},
+    "filler": {
+        None: r"the|an?|of|in|on|at|by|per|for|with|during|each|every|what|how( much)?|is|are|was|were|do|does|did"
+        r"|has|have|had|s|it|its|they|their|that|this|there|ones|only|show|me|please|compare|overall|in total|gets?"
+        r"|flight|in the air|time|develops?|evolves?|changes?|vary|varies|builds? up|happens?|delivers?|concentrates?"
+        r"|[oa]s?|aos?|d[eoa]s?|em|n[oa]s?|por|pel[oa]s?|com|durante|cada|qual|que|como|quanto|sao|foi|foram|tem|teve"
+        r"|tiveram|ha|houve|isso|se|apenas|mostre|no geral|no total|voo|no ar|tempo|evolui|varia|acontece|entregam?"
+        r"|concentram?|controlando (por|pelo) porte( d[ea] operacao)?|controlling for (operation )?size"
+    },
+    # Phrases that mean something else than their single words.
+    "unknown": {
+        None: r"over time|longo do tempo|flight time|tempo de voo|this (month|day)|at least|pelo menos|at most"
+        r"|(segunda|quarta|quinta|sexta) (mais|menos|maior|menor|melhor|pior)"
+    },
+}
 
 
 @dataclass(frozen=True)
-class Grouping:
-    """One with a floor gives a ranking; the others are listed whole. `filters` always apply to it."""
-
+class Term:
+    kind: str
+    meaning: object
     words: str
-    columns: tuple[str, ...]
-    floor: VolumeFloor = NO_FLOOR
-    filters: tuple[str, ...] = ()
-
-
-# Where the words of two entries overlap, the earlier entry takes them.
-GROUPINGS = {
-    "destination": Grouping(
-        r"(aeroportos? de )?destinos?|destinations?( airports?)?", DESTINATION, AIRPORT_FLOOR, ("home destination",)
-    ),
-    "airport": Grouping(r"aeroportos?|airports?", ORIGIN, AIRPORT_FLOOR, ("home origin",)),
-    "route": Grouping(r"rotas?|routes?", ROUTE, ROUTE_FLOOR),
-    "carrier": Grouping(r"companhias?|empresas?|airlines?|carriers?", ("nome_companhia",), CARRIER_FLOOR),
-    "line_type": Grouping(r"tipos? de linha|line types?", ("descricao_tipo_linha",)),
-    "weekday": Grouping(r"dias? da semana|weekdays?|days? of the week", ("dia_semana",)),
-    "hour": Grouping(r"horas?|longo do dia|hours?|time of day|(over|through\w*) the day", ("hora_partida_prevista",)),
-    "day": Grouping(r"por dia|diari[oa]|(per|by) day|daily", ("partida_prevista_data",)),
-    "month": Grouping(r"mes|meses|mensal|months?|monthly", ("mes_referencia",)),
-    "scope": Grouping(r"escopos?|scopes?", ("escopo_voo",)),
-    "all": Grouping(r"no geral|overall", ()),
-}
-GROUPING_WORDS = {name: grouping.words for name, grouping in GROUPINGS.items()}
-SPECIFIC_MEASURES = {
-    GAP: r"diferenca|difference|gap",
-    RECOVERED: r"recuper\w*|recover\w*|ma(ke|kes|de) up",
-    "pct_pontuais": r"pontua\w*|punctual\w*|on time",
-    "pct_cancelados": r"cancel\w*",
-}
-# Words about delay and volume also occur in questions on the measures above. The first that fits counts, and
-# only where none of those is named.
-GENERAL_MEASURES = {
-    "atraso_chegada_min": r"atrasos? (medios? )?(de|na) chegada|arrival delays?",
-    "atraso_medio_min": r"atrasos? medios?|minutos|(mean|average) (departure )?delays?|minutes",
-    "pct_atrasados": r"atras\w*|delay\w*|late",
-    "voos": r"(quantos|mais|menos) voos|movimentad\w*|(how many|most|fewest) flights|busiest",
-}
-SCOPES = {"domestic": r"domestic\w*|naciona\w*", "international": r"interna[ct]iona\w*"}
-LOW_WORDS = r"menor\w*|menos|nao|least|lowest|fewest|smallest|not"
-BEST_WORDS, WORST_WORDS = r"melhor\w*|best", r"pior\w*|worst"
-LENGTH_WORDS = r"\b(?:top|os|as|the) ([1-9]\d{0,2})\b"
-HIGHER_IS_BETTER = (RECOVERED, "pct_pontuais", "voos")
 
 
-@dataclass(frozen=True)
-class Reading:
-    """One table that a question asks for. Without a `length` it lists all groups."""
-
-    grouping: str
-    measure: str
-    ascending: bool
-    filters: tuple[str, ...]
-    floor: VolumeFloor
-    length: int | None
-
-
-def interpret(question: str) -> list[Reading]:
-    """The tables that a question asks for; none if it names no measure. A follow-up keeps the measures before it."""
-    readings, measures = [], {}
-    for clause in re.split(r"[?;]|, (?:e|and) ", _plain(question)):
-        named, scopes = _measures_in(clause), _mentions(SCOPES, clause)
-        groupings = _mentions(GROUPING_WORDS, clause)
-        if not (named or groupings):
-            continue
-        measures = named or {measure: _is_ascending(measure, clause) for measure in measures}
-        compares_scopes = len(scopes) > 1
-        for grouping in groupings or ["scope" if compares_scopes else "all"]:
-            readings += [
-                _reading(clause, grouping, measure, ascending, [] if compares_scopes else scopes)
-                for measure, ascending in measures.items()
-            ]
-        if compares_scopes:
-            measures = {GAP: False}
-    return list(dict.fromkeys(readings))
-
-
-def unused_names(question: str) -> list[str]:
-    """The names and numbers in a question that no reading uses, such as a town or a year that it cannot filter by."""
-    known = GROUPING_WORDS | SPECIFIC_MEASURES | GENERAL_MEASURES | SCOPES
-    # A capital at the start of a sentence marks no name.
-    candidates = re.findall(r"(?<=[^.?!] )[A-ZÀ-Ý]\w+|\d[\w/-]*", re.sub(LENGTH_WORDS, "top", question, flags=re.I))
-    return [word for word in candidates if not _mentions(known, _plain(word))]
-
-
-def _plain(text: str) -> str:
-    return unicodedata.normalize("NFKD", text.lower()).encode("ascii", "ignore").decode()
-
-
-def _reading(clause: str, name: str, measure: str, ascending: bool, scopes: list[str]) -> Reading:
-    grouping = GROUPINGS[name]
-    is_ranking = grouping.floor != NO_FLOOR
-    filters = (*grouping.filters, *scopes, *(["recovery known"] if measure == RECOVERED else []))
-    count = re.search(LENGTH_WORDS, clause)
-    length = int(count[1]) if count else RANKING_LENGTH if is_ranking else None
-    floor = SCOPE_FLOOR if is_ranking and measure == GAP else grouping.floor
-    return Reading(name, measure, ascending, filters, floor, length)
-
-
-def _mentions(vocabulary: dict[str, str], text: str) -> list[str]:
-    """The vocabulary's entries that occur in the text."""
-    found = []
-    for name, words in vocabulary.items():
-        text, matches = re.subn(rf"\b({words})\b", " ", text)
-        if matches:
-            found.append(name)
-    return found
-
-
-def _measures_in(clause: str) -> dict[str, bool]:
-    """The measures that a clause names, each with whether its lowest values are wanted first."""
-    return {
-        measure: _is_ascending(measure, part)
-        for part in re.split(r"\b(?:e|and)\b", clause)
-        for measure in _mentions(SPECIFIC_MEASURES, part) or _mentions(GENERAL_MEASURES, part)[:1]
-    }
-
-
-def _is_ascending(measure: str, text: str) -> bool:
-    toward_low = WORST_WORDS if measure in HIGHER_IS_BETTER else BEST_WORDS
-    return bool(re.search(rf"\b({LOW_WORDS}|{toward_low})\b", text))
+def terms_of(question: str, names: Mapping[str, Term] | None = None) -> list[Term]:
+    """The question as terms, each the longest phrase that has a meaning. `names` adds carriers and places."""
+    words, terms = _words(question), []
+    while words:
+        phrases = (" ".join(words[:length]) for length in range(min(len(words), LONGEST_PHRASE), 0, -1))
+        found = (_term(phrase) or (names or {}).get(phrase) for phrase in phrases)
+        terms.append(next(filter(None, found), Term("unknown", None, words[0])))
+        words = words[len(terms[-1].words.split()) :]
+    return terms
+
+
+def possible_names(question: str) -> set[str]:
+    """The phrases that could be names in the data: those with a word that the vocabulary lacks."""
+    words, unknown = _words(question), {term.words for term in terms_of(question) if term.kind == "unknown"}
+    spans = (words[first : first + 1 + more] for first in range(len(words)) for more in range(LONGEST_PHRASE))
+    return {" ".join(span) for span in spans if unknown.intersection(span)}
+
+
+def _words(question: str) -> list[str]:
+    # Without its accent, "é" would be "and".
+    plain = re.sub(r"\bé\b", "is", question.lower()).translate(str.maketrans(ACCENTED, UNACCENTED))
+    return re.findall(r"""\d+(?:[.,-]\d+)+|\w+|[^\w\s.!:'’"()/-]""", plain)
+
+
+def _term(phrase: str) -> Term | None:
+    for kind, meanings in TERMS.items():
+        for meaning, words in meanings.items():
+            if re.fullmatch(words, phrase):
+                return Term(kind, meaning, phrase)
+    if days := period(phrase):
+        return Term("filter", days, phrase)
+    floor = re.fullmatch(r"(?:at least|pelo menos|no minimo|(more than|over|mais de)) (\S+) (?:flights|voos)", phrase)
+    if floor and (flights := _number(floor[2])):
+        return Term("floor", flights + bool(floor[1]), phrase)
+    if length := _number(phrase.removeprefix("top ")):
+        return Term("length" if phrase.startswith("top ") else "number", length, phrase)
+    return None
+
+
+def _number(word: str) -> int | None:
+    if re.fullmatch(r"[0-9]{1,18}|[0-9]{1,3}([.,][0-9]{3}){1,5}", word):
+        return int(re.sub("[.,]", "", word))
+    return next((number for number, words in enumerate(_TWO_TO_TEN, 2) if word in words.split("|")), None)
