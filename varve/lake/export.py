@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from varve.functions.json_values import json_object
+from varve.operators.frames import unique_names
 from varve.sources.storage import escape_glob
 
 
 def json_lines(rows: DataFrame) -> DataFrame:
-    """Each row of any table as a lossless JSON object, in the column `json_line`."""
-    return rows.select(json_object(rows.schema).alias("json_line"))
+    """Each row of any table as a lossless JSON object, in the column `json_line`. Repeated names get numbers."""
+    named = rows.toDF(*unique_names(rows.columns))
+    return named.select(json_object(named.schema).alias("json_line"))
 
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:

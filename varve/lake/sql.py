@@ -1,10 +1,10 @@
 """A caller's read-only SQL over the registered datasets.
 
-The guard stops statements that write or define. It is no sandbox: a query can still read any path and call
-any function that the session can, so callers that are not trusted need a session with narrow rights.
+The guard stops statements that write or define, and queries that could do so by running a script or a Java
+method. A query can still read any path that the session can, so access to data is a matter of the session's rights.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
+from varve.operators.frames import unique_names
 from varve.operators.ranking import top
 from varve.scratch import checkpoint
 
@@ -19,10 +20,17 @@ DEFAULT_ROW_CAP = 1_000
 MAX_ROW_CAP = 100_000
 MAX_SQL_LENGTH = 100_000
 
+# Spark's plan nodes for TRANSFORM ... USING, and for reflect, java_method and try_reflect.
+_RUNS_OUTSIDE_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
+_ADDED = ("row_no", "truncated")
+
 
 @dataclass(frozen=True)
 class Answer:
-    """The query's `columns` as (name, type), and its `rows` followed by two more: `row_no` and `truncated`."""
+    """The query's `columns` as (name, type), and its `rows` followed by two more: `row_no` and `truncated`.
+
+    In `rows`, a name that is already taken gets a number, as in `id`, `id_2`.
+    """
 
     columns: list[tuple[str, str]]
     rows: DataFrame
@@ -43,11 +51,26 @@ def run_query(
     except AnalysisException as error:
         raise InvalidRequestError(f"Not a single valid read-only query: {error.getMessage()}") from error
     columns = [(column.col_name, column.data_type) for column in described]
+    query = spark.sql(sql, args=values)
+    if not _RUNS_OUTSIDE_CODE.isdisjoint(_plan_nodes(query)):
+        raise InvalidRequestError("Not a read-only query: it runs a script or calls a Java method.")
 
-    # One row beyond the cap shows whether there are more. Neutral names allow repeated ones in the answer.
+    # One row beyond the cap shows whether there are more.
     neutral = [f"_{index}" for index in range(len(columns))]
-    fetched = spark.sql(sql, args=values).limit(max_rows + 1).toDF(*neutral)
+    fetched = query.limit(max_rows + 1).toDF(*neutral)
     arrival = fetched.withColumn("arrival", F.monotonically_increasing_id())
     numbered = checkpoint(top(arrival, ["arrival"], max_rows + 1, "row_no"))
     rows = numbered.where(F.col("row_no") <= max_rows).select(*neutral, "row_no", F.lit(numbered.count() > max_rows))
-    return Answer(columns, rows.toDF(*(name for name, _ in columns), "row_no", "truncated"))
+    return Answer(columns, rows.toDF(*unique_names((name for name, _ in columns), taken=_ADDED), *_ADDED))
+
+
+def _plan_nodes(query: DataFrame) -> Iterator[str]:
+    """The kind of every operator and expression in the query, with its views and subqueries resolved but not run."""
+    # Each node comes with whether it is an operator, which has expressions beside its children.
+    waiting = [(query._jdf.queryExecution().analyzed(), True)]
+    while waiting:
+        node, is_operator = waiting.pop()
+        yield node.nodeName()
+        inner = [(node.expressions(), False), (node.subqueries(), True)] if is_operator else []
+        for nodes, are_operators in ((node.children(), is_operator), *inner):
+            waiting += [(nodes.apply(index), are_operators) for index in range(nodes.size())]

@@ -1,6 +1,7 @@
 """Building, stacking and reshaping DataFrames."""
 
 import functools
+import itertools
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -41,3 +42,16 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 def fill_missing(rows: DataFrame, column: str, placeholder: object, flag: str = "was_null") -> DataFrame:
     """Replace the nulls of `column` by `placeholder`, and tell in `flag` which rows were filled."""
     return rows.withColumns({flag: F.col(column).isNull(), column: F.coalesce(column, F.lit(placeholder))})
+
+
+def unique_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The names, with `_2`, `_3` and so on added to each that is `taken` or repeats one in any case."""
+    names, used, result = list(names), {name.lower() for name in taken}, []
+    own = {name.lower() for name in names}
+    for name in names:
+        if name.lower() in used:
+            numbered = (f"{name}_{number}" for number in itertools.count(2))
+            name = next(option for option in numbered if option.lower() not in used | own)
+        used.add(name.lower())
+        result.append(name)
+    return result
