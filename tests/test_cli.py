@@ -41,6 +41,19 @@ def test_from_quote_files_to_candles(varve, tmp_path):
     assert answer == [{"top": "15.00", "row_no": 1, "truncated": False}]
 
 
+def test_each_quote_gate_runs_alone(varve, tmp_path):
+    for year, record in {2022: "too short", 2023: trade(prices=(0, 5, 1, 5)), 2024: trade()}.items():
+        land(tmp_path / f"ano={year}/COTAHIST_A{year}.TXT", record)
+    raw = ("--raw", tmp_path, "--years")
+    assert len(varve("check-raw", *raw, 2023, 2024, on_lake=False)) == 2
+    assert "2022 raw_failed (bad_width" in varve("check-raw", *raw, 2022, 2024, on_lake=False, exit_code=3)
+    assert "no raw data for: 2025" in varve("check-raw", *raw, 2024, 2025, on_lake=False, exit_code=1)
+
+    varve("load-quotes", *raw, 2023, 2024, "--no-gold", exit_code=3)
+    assert "2023 bronze_failed (1 invalid_prices)" in varve("check-bronze", "--years", 2023, 2024, exit_code=3)
+    assert [(year["total"], year["passed"]) for year in varve("check-bronze", "--years", 2024, 2024)] == [(1, True)]
+
+
 def test_from_flight_files_to_answers(varve, tmp_path, caplog):
     legs = land(tmp_path / "in/vra/VRA_20261.csv", BANNER, FLIGHT_HEADER, csv_record(leg(delays=(30, 0))))
     land(tmp_path / "in/referencias/publicos.csv", "Atualizado", AIRPORT_HEADER, "SBAA;;Plácido", encoding="latin-1")
@@ -60,7 +73,14 @@ def test_from_flight_files_to_answers(varve, tmp_path, caplog):
     assert varve("quality")[0]["regra"] == "aeroporto_destino_no_cadastro_anac"
     assert {"origem": "aviacao.gold.fato_voos", "destino": "aviacao.gold.obt_voos"} in varve("lineage")
     assert all(column["column_comment"] for column in varve("columns"))
-    assert [file["linhas"] for file in varve("merge-flights", "--landing", tmp_path / "in")] == [1]
+
+    land(tmp_path / "bad/vra/VRA_20262.csv", BANNER, FLIGHT_HEADER.replace("Voo", "Vôo"), csv_record(leg()))
+    assert "the stored tables stay" in varve("load-flights", "--landing", tmp_path / "bad", exit_code=3)
+    land(tmp_path / "next/vra/VRA_20262.csv", BANNER, FLIGHT_HEADER, csv_record(leg("2026-02-05 10:00:00")))
+    assert [file["linhas"] for file in varve("merge-flights", "--landing", tmp_path / "next")] == [1, 1]
+    assert {table["difference"] for table in varve("build-flights")} == {0}
+    months = varve("sql", "SELECT mes_referencia FROM gold.obt_voos ORDER BY 1")
+    assert [row["mes_referencia"] for row in months] == ["2026-01-01", "2026-02-01"]
 
 
 def test_profiles_and_named_queries(varve, tmp_path, awkward_dir):

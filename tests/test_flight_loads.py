@@ -14,6 +14,7 @@ from tests.builders import (
     table,
 )
 from tests.comparison import assert_same_table, rows_of
+from varve.errors import DataQualityError
 from varve.flights import tables
 from varve.flights.bronze import AIRPORT_FILE, Landing, with_months_replaced
 from varve.flights.gold import rated_legs
@@ -67,6 +68,29 @@ def test_a_restarted_run_repeats_nothing_and_keeps_quarantined_legs(loaded):
     assert quarantine == [("KXYZ", "aeroporto_destino_no_cadastro_anac", RUN.started_at)]
 
 
+def test_a_delivery_without_a_usable_record_changes_no_layer(spark, loaded, landing):
+    def versions() -> list[list[int]]:
+        every_table = (*tables.BRONZE_TABLES, *tables.SILVER_TABLES, *tables.GOLD_TABLES)
+        return [loaded.table(spec).numbers() for spec in every_table]
+
+    refused = flight_file("VRA_20261.csv", csv_record(leg()), header=FLIGHT_HEADER.replace("Número", "Numero"))
+    before, lines = versions(), table(spark, "flight_csv_lines", refused + flight_file("VRA_20262.csv"))
+    with pytest.raises(DataQualityError):
+        flights.run_all(loaded, replace(landing, lines=lines), RUN)
+    with pytest.raises(DataQualityError):
+        flights.load_bronze_flights(loaded, lines)
+    assert versions() == before
+
+
+def test_a_filter_on_the_month_prunes_the_stored_wide_table(spark, loaded, capsys):
+    register_datasets(loaded)
+    for wide in (loaded.read(tables.WIDE), spark.table("gold.obt_voos")):
+        january = wide.where("mes_referencia = DATE '2026-01-01'")
+        january.explain()
+        assert "PartitionFilters: [isnotnull(mes_referencia" in capsys.readouterr().out
+        assert january.count() == 2
+
+
 def test_every_column_of_every_table_is_described(spark, loaded):
     names = [(dataset.layer, dataset.name) for dataset in register_datasets(loaded)]
     assert len(names) == 13
@@ -120,8 +144,7 @@ def test_merging_months_again_changes_nothing_and_leaves_other_months_alone(spar
     stored = table(spark, "flight_legs", [leg(number="old", file=name) for name in files])
     landed = [line for name in ("VRA_20261_1.csv", "extra.csv") for line in flight_file(name, '"AAA";"new"')]
     lines = table(spark, "flight_csv_lines", landed)
-    flight_updates.store_months(lake, stored)
-    untouched = {path for path in flight_updates.monthly_flights(lake).read().inputFiles() if "=20261/" not in path}
+    untouched = {path for path in flights.store_bronze_flights(lake, stored).inputFiles() if "=20261/" not in path}
 
     for _ in range(2):
         merged = flight_updates.merge_landed_months(lake, lines)
@@ -133,6 +156,11 @@ def test_merging_months_again_changes_nothing_and_leaves_other_months_alone(spar
         ]
     assert untouched < set(merged.inputFiles())
     assert_same_table(with_months_replaced(stored, flights.accept_flight_files(lines)), merged)
+    assert_same_table(spark.table("bronze.vra"), merged)
+    assert_same_table(lake.table(tables.BRONZE_FLIGHTS).read(0), stored)
+
+    lake.publish(tables.BRONZE_FLIGHTS, stored)
+    assert_same_table(flight_updates.merge_landed_months(lake, lines), merged)
 
 
 def test_merging_an_airport_edition_again_changes_no_stored_value(spark, lake):

@@ -1,3 +1,5 @@
+import itertools
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -15,9 +17,11 @@ from varve.governance.documentation import audit_tables
 from varve.governance.versions import compare_versions
 from varve.lake.catalog import TableSpec
 from varve.lake.discovery import describe_datasets, discover, register_datasets
+from varve.lake.export import json_lines
 from varve.lake.partitions import PartitionedDataset
 from varve.lake.sql import run_query
 from varve.scratch import scratch_path, scratch_root
+from varve.sources.storage import Storage, escape_glob
 
 NUMBERS = TableSpec("silver", "numbers", "The team's numbers.", {"id": "It's a \\ number."}, {"owner": "it's ${us}"})
 
@@ -37,6 +41,33 @@ def test_partitions_are_replaced_singly_and_survive_a_failed_write(spark, lake):
     assert rows_of(dataset.read_folders(["part=01", "part=absent"])) == [(7, "01")]
 
 
+@pytest.mark.parametrize("dies", [False, True], ids=["one rename fails", "no later rename happens"])
+@pytest.mark.parametrize("renames", range(4))
+def test_a_stop_during_the_swap_leaves_every_partition_readable(spark, lake, monkeypatch, renames, dies):
+    dataset = PartitionedDataset(spark, lake.path("silver", "parts"), "load int, year int, day int", ("year", "day"))
+    move, attempts = Storage.move, itertools.count()
+
+    def load(number: int, days: int = 2):
+        return spark.range(days).selectExpr(f"{number} AS load", "2024 AS year", "int(id) AS day")
+
+    def failing_move(*arguments):
+        if (attempt := next(attempts)) == renames or (dies and attempt > renames):
+            raise InterruptedError
+        move(*arguments)
+
+    dataset.replace(load(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "move", failing_move)
+        dataset.replace(load(2))
+    expected = [(0, 2 if dies and renames > 1 else 1), (1, 1)]
+    register_datasets(lake)
+    for rows in (dataset.read(), dataset.read_folders(dataset.folders()), spark.table("silver.parts")):
+        assert rows_of(rows, "day", "load") == expected
+
+    dataset.replace(load(3, days=1))
+    assert rows_of(spark.read.parquet(escape_glob(dataset.path)), "day", "load") == [(0, 3), (1, 1)]
+
+
 def test_a_task_that_dies_half_way_is_neither_written_nor_counted_twice(spark, lake):
     def die_on_first_attempt(batches):
         for number, batch in enumerate(batches):
@@ -187,6 +218,33 @@ def test_only_a_single_query_runs(spark, lake, sql):
     assert spark.table("silver.numbers").count() == 1
 
 
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "SELECT TRANSFORM(id) USING 'touch {file}' AS (x) FROM range(1)",
+        "WITH run AS (FROM range(1) MAP id USING 'touch {file}' AS x) SELECT 1 WHERE EXISTS (SELECT * FROM run)",
+        "SELECT reflect({call})",
+        "SELECT * FROM range(1) ORDER BY (SELECT max(try_reflect({call})))",
+        "SELECT transform(array(1), x -> IDENTIFIER('java_' || 'method')({call})) FROM VALUES (1)",
+        "VALUES (reflect({call}))",
+        "SELECT * FROM range(length(reflect({call})))",
+    ],
+)
+def test_a_query_that_runs_outside_code_is_rejected_without_effect(spark, tmp_path, sql):
+    call = "'java.lang.System', 'setProperty', 'varve.test', 'changed'"
+    with pytest.raises(InvalidRequestError):
+        run_query(spark, sql.format(file=tmp_path / "made", call=call))
+    assert not (tmp_path / "made").exists()
+    assert spark.sql("SELECT reflect('java.lang.System', 'getProperty', 'varve.test', 'same')").first() == ("same",)
+
+
+def test_clashing_names_are_numbered_and_harmless_words_pass(spark):
+    answer = run_query(spark, "SELECT 'reflect(' AS a, 2 AS A, 3 AS a_2, transform(array(4), x -> x) AS row_no")
+    printed = json.loads(json_lines(answer.rows).first()[0])
+    assert printed == {"a": "reflect(", "A_3": 2, "a_2": 3, "row_no_2": [4], "row_no": 1, "truncated": False}
+    assert json_lines(spark.sql("SELECT 1 AS id, 2 AS id")).first()[0] == '{"id":1,"id_2":2}'
+
+
 @pytest.mark.parametrize("cap", [0, 100_001])
 def test_the_cap_has_limits(spark, cap):
     with pytest.raises(InvalidRequestError):

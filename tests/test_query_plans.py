@@ -63,8 +63,8 @@ def test_the_lineage_window_reaches_the_scan(spark, sample_dir, plan):
 
 
 def test_superseded_loads_are_dropped_at_the_scan(spark, sample_dir, plan):
-    scans = [line for line in plan(QUERIES["candles_rollup"](spark, sample_dir)).splitlines() if "FileScan" in line]
-    assert len(scans) == 2 and all("In(loaded_at" in scan.partition("PushedFilters")[2] for scan in scans), scans
+    scans = [line for line in plan(QUERIES["candles_rollup"](spark, sample_dir)).split("\n") if "FileScan" in line]
+    assert len(scans) == 2 and all("In(loaded_at" in scan.partition("PushedFilters")[2] for scan in scans)
 
 
 def test_a_page_drops_later_days_before_any_shuffle_but_checks_whole_years(spark, sample_dir, plan):

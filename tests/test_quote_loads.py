@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -58,6 +58,16 @@ def test_a_new_load_adds_a_snapshot_and_only_the_newest_is_opened(spark, lake):
     assert all("year=2024/_ingested_date=2025-03-09_02-30-00" in path for path in newest.inputFiles())
 
 
+def test_loads_within_one_second_both_stay_and_a_retry_rewrites_only_its_own(spark, lake):
+    soon_after = FIRST_LOAD + timedelta(milliseconds=5)
+    for loaded_at, *records in ((FIRST_LOAD, "a", "b"), (soon_after, "cut off"), (soon_after, "c")):
+        lines = [*quote_file(2024, loaded_at, *records), ("no year.txt", loaded_at, 1, records[0])]
+        quotes.load_bronze(lake, table(spark, "quote_lines", lines), RUN)
+    stored = rows_of(bronze_dataset(lake).read(), "year", "content")
+    assert stored == [(None, "a"), (None, "c"), (2024, "a"), (2024, "b"), (2024, "c")]
+    assert rows_of(read_newest_bronze(lake), "content") == [("c",)]
+
+
 def test_a_year_without_load_folders_is_read_whole_and_its_latest_record_wins(lake):
     files = (
         quote_file(2024, FIRST_LOAD, trade(prices=(1, 9999, 1, 9999)), trade("ONLY3"), suffix="_Z_OLD"),

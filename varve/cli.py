@@ -23,17 +23,19 @@ from varve.lake.catalog import table_columns
 from varve.lake.discovery import describe_datasets, register_datasets
 from varve.lake.export import export_json, json_lines
 from varve.lake.lake import Lake
-from varve.lake.runs import Run
+from varve.lake.runs import Run, utc_now
 from varve.lake.sql import DEFAULT_ROW_CAP, run_query
 from varve.lake.versions import VersionedTable
 from varve.operators.profile import describe_numeric
 from varve.plans import flight_updates, flights, quotes
-from varve.plans.quote_gates import LOADED, run_with_gates
+from varve.plans.quote_gates import LOADED, bronze_failures, raw_failures, run_with_gates
 from varve.queries import QUERIES, public_functions
-from varve.quotes.datasets import gold_dataset, register_short_names
+from varve.quotes.bronze import quality_counts
+from varve.quotes.datasets import gold_dataset, read_newest_bronze, register_short_names
 from varve.quotes.explorer import MAX_CANDLES, CandleWindow, look_up_candles, published_tickers, search_tickers
 from varve.quotes.raw import Delivery
 from varve.quotes.years import require_years, year_range
+from varve.scratch import checkpoint
 from varve.session import build_session
 from varve.sources.inferred_csv import read_csv_inferred
 
@@ -74,12 +76,26 @@ def load_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
     return verdicts
 
 
+def check_raw(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the structure of a range of yearly quote files without loading them, and list the files."""
+    years = year_range(*args.years)
+    delivery = Delivery.from_folder(spark, args.raw, years, utc_now())
+    require_years(years, delivery.listed_years(), "raw")
+    _require_no_failures(raw_failures(delivery), "raw_failed")
+    return delivery.files.select("source_file").orderBy("source_file")
+
+
+def check_bronze(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the keys and prices of the newest stored Bronze snapshots of a range of years, and show the counts."""
+    counts = checkpoint(quality_counts(read_newest_bronze(Lake(spark, args.lake), year_range(*args.years))))
+    _require_no_failures(bronze_failures(counts), "bronze_failed")
+    return counts.orderBy("year")
+
+
 def build_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild Silver quote years from their newest stored Bronze snapshots."""
     lake = Lake(spark, args.lake)
-    refused = quotes.load_silver(lake, Run.start(args.run_id), year_range(*args.years))
-    if refused:
-        raise DataQualityError("; ".join(f"{year} refused ({reason})" for year, reason in sorted(refused.items())))
+    _require_no_failures(quotes.load_silver(lake, Run.start(args.run_id), year_range(*args.years)), "refused")
     return quotes.layer_summary(lake)
 
 
@@ -98,11 +114,19 @@ def load_flights(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def merge_flights(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Replace or add the months of landed flight files in the monthly Bronze dataset, and count its rows."""
+    """Replace or add the months of landed flight files in Bronze, and count its rows. Follow with build-flights."""
     merged = flight_updates.merge_landed_months(Lake(spark, args.lake), Landing.from_folder(spark, args.landing).lines)
     return rows_per_file(merged).orderBy("_arquivo_origem")
 
 
+def build_flights(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild Silver, the data contract's results and Gold from the stored Bronze, and reconcile the row counts."""
+    lake = Lake(spark, args.lake)
+    bronze = flights.BronzeTables.from_lake(lake)
+    flights.rebuild(lake, bronze, Run.start(args.run_id))
+    return flights.reconcile_layers(lake, bronze)
+
+
 def quality(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show how the latest flight load fared under each data rule, the most failures first."""
     return latest_results(Lake(spark, args.lake).read_log("quality_events")).orderBy(F.desc("reprovadas"), "regra")
@@ -186,6 +210,11 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return function(spark, args.data, lake=Lake(spark, args.lake))
 
 
+def _require_no_failures(reasons: dict[int, str], verdict: str) -> None:
+    if reasons:
+        raise DataQualityError("; ".join(f"{year} {verdict} ({reason})" for year, reason in sorted(reasons.items())))
+
+
 def _registered_tables(spark: SparkSession, args: Arguments) -> list[tuple[str, str]]:
     return [(dataset.layer, dataset.table_name) for dataset in register_datasets(Lake(spark, args.lake))]
 
@@ -202,17 +231,25 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument("--lake", required=True, help="root folder of the lake")
         return subparser.add_argument
 
+    raw = {"required": True, "help": "folder that holds ano=YYYY/COTAHIST_AYYYY.TXT"}
+    years = {"required": True, "nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}
+
     option = command(load_quotes)
-    option("--raw", required=True, help="folder that holds ano=YYYY/COTAHIST_AYYYY.TXT")
-    option("--years", required=True, nargs=2, type=int, metavar=("FIRST", "LAST"))
+    option("--raw", **raw)
+    option("--years", **years)
     option("--prefixes", help="comma-separated ticker prefixes for Gold; all tickers by default")
     option("--no-gold", action="store_true", help="stop after Silver")
     option("--no-gates", action="store_true", help="skip the raw and Bronze gates")
     option("--loaded-at", type=datetime.fromisoformat, help="UTC load time; give the same one again to retry a load")
     option("--run-id")
 
+    option = command(check_raw, on_lake=False)
+    option("--raw", **raw)
+    option("--years", **years)
+    command(check_bronze)("--years", **years)
+
     option = command(build_quotes)
-    option("--years", required=True, nargs=2, type=int, metavar=("FIRST", "LAST"))
+    option("--years", **years)
     option("--run-id")
 
     option = command(build_candles)
@@ -225,6 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--run-id")
 
     command(merge_flights)("--landing", required=True, help="folder that holds vra/*.csv")
+    command(build_flights)("--run-id")
     for listing in (quality, lineage, datasets, columns, audit):
         command(listing)
 

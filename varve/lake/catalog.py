@@ -10,8 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from varve.errors import DestinationError
 from varve.operators.frames import literal_frame
-from varve.sources.parquet import ONLY_PARQUET
-from varve.sources.storage import escape_glob
+from varve.sources.parquet import Location
 from varve.sources.tables import SCHEMAS
 
 LAYERS = ("bronze", "silver", "gold")
@@ -41,15 +40,13 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def register_table(
-    spark: SparkSession, spec: TableSpec, location: str, schema: StructType, options: Mapping[str, str] = ONLY_PARQUET
-) -> None:
+def register_table(spark: SparkSession, spec: TableSpec, location: Location, schema: StructType) -> None:
     """Point the spec's name at the Parquet files in `location`, without copying them.
 
     While columns and documentation stay the same this is one atomic change of location. A table that was not
     registered this way is never replaced, since dropping it could delete its files.
     """
-    name, pattern = quoted(spec.layer, spec.name), escape_glob(location)
+    name, pattern, options = quoted(spec.layer, spec.name), location.pattern, location.options
     definition = hashlib.sha256(json.dumps([asdict(spec), schema.jsonValue(), options]).encode()).hexdigest()
     if spark.catalog.tableExists(name):
         registered = _properties(spark, name).get(_DEFINITION)
@@ -83,12 +80,13 @@ def table_tags(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> DataFr
 
 def table_columns(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> DataFrame:
     """The tables' columns with types and descriptions, shaped like the `catalog_columns` input."""
-    catalog = spark.catalog.currentCatalog()
-    rows = [
-        (catalog, layer, name, column.name, position, column.dataType.simpleString(), column.metadata.get("comment"))
-        for layer, name in tables
-        for position, column in enumerate(spark.table(quoted(layer, name)).schema)
-    ]
+    catalog, rows = spark.catalog.currentCatalog(), []
+    for table in tables:
+        # A scan's schema lacks the description of a partition column.
+        comments = {row.col_name: row.comment for row in spark.sql(f"DESCRIBE TABLE {quoted(*table)}").collect()}
+        for position, column in enumerate(spark.table(quoted(*table)).schema):
+            kind = column.dataType.simpleString()
+            rows.append((catalog, *table, column.name, position, kind, comments.get(column.name)))
     return literal_frame(spark, rows, SCHEMAS["catalog_columns"])
 
 

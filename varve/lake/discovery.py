@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from varve.errors import DestinationError, MissingInputError
 from varve.lake.catalog import LAYERS, TableSpec, quoted
 from varve.lake.lake import Lake
+from varve.lake.partitions import locate_partitions
 from varve.lake.versions import VersionedTable
 from varve.operators.frames import literal_frame, union_all
-from varve.sources.parquet import ONLY_PARQUET, dataset_schema
+from varve.sources.parquet import ONLY_PARQUET, Location, dataset_schema
 
 UNNAMED_DATASET = "data"
 
@@ -43,12 +44,11 @@ def register_datasets(lake: Lake) -> list[Dataset]:
     datasets = discover(lake)
     for dataset in datasets:
         table = VersionedTable(lake.spark, dataset.path)
-        if table.numbers():
+        if table.current():
             lake.expose(table)
             continue
-        options = _read_options(lake, dataset)
-        schema = dataset_schema(lake.spark, dataset.path, options)
-        lake.register(TableSpec(dataset.layer, dataset.table_name), dataset.path, schema, options)
+        location = _location(lake, dataset)
+        lake.register(TableSpec(dataset.layer, dataset.table_name), location, dataset_schema(lake.spark, location))
     return datasets
 
 
@@ -83,11 +83,13 @@ def _discover_layer(lake: Lake, layer: str) -> list[Dataset]:
 
 
 def _holds_data(lake: Lake, folder: str) -> bool:
-    return bool(VersionedTable(lake.spark, folder).numbers() or lake.storage.first_parquet(folder))
+    published = VersionedTable(lake.spark, folder).current()
+    return bool(published or locate_partitions(lake.storage, folder).first_file(lake.storage))
 
 
-def _read_options(lake: Lake, dataset: Dataset) -> dict[str, str]:
+def _location(lake: Lake, dataset: Dataset) -> Location:
     """Beside partition folders Spark would ignore loose files, so such a mix is read without partition columns."""
     storage = lake.storage
-    mixed = storage.loose_parquet(dataset.path) and any(entry.is_partition for entry in storage.children(dataset.path))
-    return {**ONLY_PARQUET, "recursiveFileLookup": "true"} if mixed else ONLY_PARQUET
+    if storage.loose_parquet(dataset.path) and any(entry.is_partition for entry in storage.children(dataset.path)):
+        return Location(dataset.path, options={**ONLY_PARQUET, "recursiveFileLookup": "true"})
+    return locate_partitions(storage, dataset.path)

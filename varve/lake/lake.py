@@ -1,17 +1,17 @@
 """A lake: one root folder with a folder per layer, and the event logs beside them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from varve.errors import DataQualityError, MissingInputError
 from varve.lake.catalog import TableSpec, quoted, register_table
 from varve.lake.partitions import COMPRESSION
-from varve.lake.versions import VersionedTable
+from varve.lake.versions import Version, VersionedTable
 from varve.scratch import scratch_path
-from varve.sources.parquet import ONLY_PARQUET
+from varve.sources.parquet import Location
 from varve.sources.storage import Storage
 from varve.sources.tables import read_table, table_path
 
@@ -37,17 +37,24 @@ class Lake:
         """The current version of a published table."""
         return self.table(spec).read()
 
-    def publish(self, spec: TableSpec, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    def publish(
+        self, spec: TableSpec, rows: DataFrame, expected_rows: int | None = None, split_by: str | Column | None = None
+    ) -> DataFrame:
         """Make `rows` the table's new version, name and document it in the catalog, and return it as stored.
 
         If the write fails or its row count is not `expected_rows`, the previous version stays current.
+        `split_by` is as in `VersionedTable.draft`.
         """
-        table = self.table(spec)
-        draft = table.draft(rows, "full_refresh")
+        draft = self.table(spec).draft(rows, "full_refresh", split_by)
         if expected_rows is not None and draft.rows_written != expected_rows:
             raise DataQualityError(
                 f"{spec.qualified_name} would have {draft.rows_written} rows instead of {expected_rows}."
             )
+        return self.commit(spec, draft)
+
+    def commit(self, spec: TableSpec, draft: Version) -> DataFrame:
+        """Publish a draft that is already written."""
+        table = self.table(spec)
         table.commit(draft, {"spec": asdict(spec)})
         self.expose(table)
         return table.read()
@@ -55,15 +62,16 @@ class Lake:
     def expose(self, table: VersionedTable) -> None:
         """Register a published table's current version, with the documentation that was stored beside it."""
         version = table.version()
-        self.register(TableSpec(**version.details["spec"]), table.location(version), version.schema)
+        spec = TableSpec(**version.details["spec"])
+        self.register(spec, table.location(version), version.schema, [version.partition_by])
 
-    def register(
-        self, spec: TableSpec, location: str, schema: StructType, options: Mapping[str, str] = ONLY_PARQUET
-    ) -> None:
+    def register(self, spec: TableSpec, location: Location, schema: StructType, partition_by: Collection = ()) -> None:
         """Name the files in `location` for SQL. A layer's database has a folder apart, so it owns no data."""
         folder = {"folder": self.path("_catalog", spec.layer)}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(spec.layer)} LOCATION :folder", args=folder)
-        register_table(self.spark, spec, location, schema, options)
+        # Spark reads partition columns last.
+        columns = sorted(schema, key=lambda column: column.name in partition_by)
+        register_table(self.spark, spec, location, StructType(columns))
 
     def append_log(self, name: str, events: DataFrame) -> None:
         """Add events to the log `name`, which is shaped like the input table of that name."""

@@ -1,5 +1,13 @@
-"""Parquet datasets that are replaced one partition at a time."""
+"""Parquet datasets that are replaced one partition at a time.
 
+A write goes to a hidden folder first. Then each old partition is set aside under `_replaced`, where it is kept,
+and the new one takes its name. If that fails, the renames are undone. If the process dies between the two renames
+of a partition, readers find the old one where it was set aside, and the next write puts it back.
+"""
+
+import uuid
+from collections.abc import Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,10 +16,14 @@ from pyspark.sql.types import StructType
 
 from varve.errors import DestinationError
 from varve.operators.frames import literal_frame
-from varve.sources.parquet import read_dataset
+from varve.sources.parquet import ONLY_PARQUET, Location
 from varve.sources.storage import Storage, escape_glob
 
 COMPRESSION = "zstd"
+# What Spark calls the folder of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_INCOMING, _REPLACED = "_incoming", "_replaced"
 
 
 def folder_tasks(spark: SparkSession) -> int:
@@ -19,9 +31,15 @@ def folder_tasks(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def locate_partitions(storage: Storage, path: str) -> Location:
+    """Where the current rows of the dataset at `path` are."""
+    stranded = _stranded(storage, path).values()
+    return Location(path, ["", *stranded], _from_any_depth(path)) if stranded else Location(path)
+
+
 @dataclass(frozen=True)
 class PartitionedDataset:
-    """A folder of `column=value` partitions with a declared schema."""
+    """A folder of `column=value` partitions with a declared schema. It takes one writer at a time."""
 
     spark: SparkSession
     path: str
@@ -32,33 +50,78 @@ class PartitionedDataset:
     def exists(self) -> bool:
         return Storage(self.spark).exists(self.path)
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in `rows`, leave all others, and return the rows written.
+    def folders(self) -> list[str]:
+        """The partition folders, named relative to the dataset."""
+        storage = Storage(self.spark)
+        return sorted([*self._folders_in(storage, self.path), *_stranded(storage, self.path)])
 
-        Spark writes to a staging folder and swaps partitions in only after every task has succeeded, so a
-        failed job changes nothing. If the process dies during the swap, running again completes it.
-        """
-        if Storage(self.spark).is_file(self.path):
+    def replace(self, rows: DataFrame) -> int:
+        """Replace the partitions that occur in `rows`, leave all others, and return the rows written."""
+        storage, write = Storage(self.spark), uuid.uuid4().hex
+        if storage.is_file(self.path):
             raise DestinationError(f"{self.path} is a file, not a folder.")
-        written = Observation()
+        incoming, written = f"{self.path}/{_INCOMING}/{write}", Observation()
         counted = rows.select(*StructType.fromDDL(self.schema).names).observe(written, F.count("*").alias("rows"))
-        (
-            counted.sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by), compression=COMPRESSION)
-        )
+        ordered = counted.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        try:
+            ordered.write.parquet(incoming, partitionBy=list(self.partition_by), compression=COMPRESSION)
+            self._swap_in(storage, incoming, f"{self.path}/{_REPLACED}/{write}")
+        finally:
+            # If undoing failed too, this write's folder is what leads readers to the old partition.
+            if not _stranded_by(storage, self.path, write):
+                storage.remove(incoming)
         return written.get["rows"]
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
         if not self.exists():
             return literal_frame(self.spark, [], self.schema)
-        return read_dataset(self.spark, self.path, self.schema).select(*StructType.fromDDL(self.schema).names)
+        rows = locate_partitions(Storage(self.spark), self.path).read(self.spark, self.schema)
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
-    def read_folders(self, folders: list[str]) -> DataFrame:
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some partition folders, named relative to the dataset, without listing any other."""
         storage = Storage(self.spark)
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        present = [escape_glob(path) for path in paths if storage.exists(path)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.path).parquet(*present) if present else reader.parquet()
+        stranded = _stranded(storage, self.path)
+        places = (stranded.get(folder, folder) for folder in folders)
+        present = [place for place in places if storage.exists(f"{self.path}/{place}")]
+        return Location(self.path, present, _from_any_depth(self.path) if present else {}).read(self.spark, self.schema)
+
+    def _swap_in(self, storage: Storage, incoming: str, replaced: str) -> None:
+        for folder, place in _stranded(storage, self.path).items():
+            storage.move(f"{self.path}/{place}", f"{self.path}/{folder}")
+        with ExitStack() as undo:
+            for folder in self._folders_in(storage, incoming):
+                current = f"{self.path}/{folder}"
+                set_aside = [(current, f"{replaced}/{folder}")] if storage.exists(current) else []
+                for source, target in (*set_aside, (f"{incoming}/{folder}", current)):
+                    storage.move(source, target)
+                    undo.callback(storage.move, target, source)
+            undo.pop_all()
+
+    def _folders_in(self, storage: Storage, root: str) -> list[str]:
+        entries = storage.glob("/".join([escape_glob(root), *(f"{name}=*" for name in self.partition_by)]))
+        return ["/".join(entry.path.split("/")[-len(self.partition_by) :]) for entry in entries]
+
+
+def _from_any_depth(path: str) -> dict[str, str]:
+    """Reader options under which a folder gives its partition values wherever it lies in the dataset."""
+    return {**ONLY_PARQUET, "basePath": path, "ignoreInvalidPartitionPaths": "true"}
+
+
+def _stranded(storage: Storage, path: str) -> dict[str, str]:
+    """The partitions that a stopped write set aside and did not replace, each with where it lies in the dataset."""
+    writes = (entry.name for entry in storage.children(f"{path}/{_INCOMING}"))
+    found = ((folder, write) for write in writes for folder in _stranded_by(storage, path, write))
+    return {folder: f"{_REPLACED}/{write}/{folder}" for folder, write in found}
+
+
+def _stranded_by(storage: Storage, path: str, write: str, parent: str = "") -> list[str]:
+    def partitions(root: str) -> set[str]:
+        return {f"{parent}{entry.name}" for entry in storage.children(f"{root}/{parent}") if entry.is_partition}
+
+    stranded = []
+    for folder in partitions(f"{path}/{_REPLACED}/{write}") & partitions(f"{path}/{_INCOMING}/{write}"):
+        below = _stranded_by(storage, path, write, f"{folder}/")
+        stranded += below if below or storage.exists(f"{path}/{folder}") else [folder]
+    return stranded

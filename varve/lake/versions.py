@@ -1,16 +1,20 @@
-"""Tables that are refreshed whole and keep their earlier versions.
+"""Tables that change in one step and keep their earlier versions.
 
-Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every refresh goes to a
+Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes to a
 folder of its own and counts only once a small record in `_versions` names it, so readers always get one
 complete version and a failed run leaves the current one as it was. Nothing is ever deleted.
+
+A table can be written in parts, such as months. A version then shares the parts that it does not change with
+the one before it.
 """
 
 import json
 import uuid
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,13 +22,18 @@ from varve.errors import MissingInputError
 from varve.lake.partitions import COMPRESSION
 from varve.lake.runs import utc_now
 from varve.operators.frames import literal_frame
-from varve.sources.parquet import read_dataset
+from varve.sources.parquet import ONLY_PARQUET, Location
 from varve.sources.storage import Storage
 
+_PART = "part"
+
 
 @dataclass(frozen=True)
 class Version:
-    """The record of one write. It has a `number` once it is committed; `details` is free for the writer."""
+    """The record of one write. It has a `number` once it is committed; `details` is free for the writer.
+
+    Its rows are in `folder`, by `partition_by` if that is set, or else in the folders that `parts` lists.
+    """
 
     folder: str
     operation: str
@@ -33,11 +42,18 @@ class Version:
     schema_json: dict
     number: int | None = None
     details: dict = field(default_factory=dict)
+    partition_by: str | None = None
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
+    def keeping(self, parts: Mapping[str, list[str]]) -> "Version":
+        """This version together with the folders of some earlier parts."""
+        own = {part: [*parts.get(part, ()), *folders] for part, folders in self.parts.items()}
+        return replace(self, parts={**parts, **own})
+
 
 class VersionedTable:
     """One table's folder. It takes one writer at a time."""
@@ -46,28 +62,44 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self._storage = Storage(spark)
+        self._newest: Version | None = None
 
     def numbers(self) -> list[int]:
         """The committed versions, oldest first."""
         records = self._storage.children(f"{self.path}/_versions")
         return sorted(int(record.name.removesuffix(".json")) for record in records)
 
+    def current(self) -> Version | None:
+        """The newest record, if there is one. Records are listed once; later calls only look for a successor."""
+        if self._newest is None and (numbers := self.numbers()):
+            self._newest = self._record(numbers[-1])
+        while self._newest and self._storage.exists(self._record_path(self._newest.number + 1)):
+            self._newest = self._record(self._newest.number + 1)
+        return self._newest
+
     def version(self, number: int | None = None) -> Version:
         """The record of a version, by default the current one."""
-        numbers = self.numbers()
-        if not numbers:
+        current = self.current()
+        if current is None:
             raise MissingInputError(f"No table has been published at {self.path}.")
-        if number is not None and number not in numbers:
+        if number is not None and not self._storage.exists(self._record_path(number)):
             raise MissingInputError(f"{self.path} has no version {number}.")
-        return self._record(numbers[-1] if number is None else number)
-
-    def location(self, version: Version) -> str:
-        return f"{self.path}/{version.folder}"
-
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
+        return current if number is None else self._record(number)
+
+    def location(self, version: Version, parts: Collection[str] | None = None) -> Location:
+        """Where the rows of a version are, or those of some of its parts."""
+        if not version.parts:
+            return Location(f"{self.path}/{version.folder}")
+        chosen = version.parts if parts is None else version.parts.keys() & parts
+        folders = sorted(folder for part in chosen for folder in version.parts[part])
+        # A part's name is no column.
+        return Location(self.path, folders, {**ONLY_PARQUET, "recursiveFileLookup": "true"})
+
+    def read(self, number: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, or those of some of its parts."""
         version = self.version(number)
-        return read_dataset(self.spark, self.location(version), version.schema)
+        rows = self.location(version, parts).read(self.spark, version.schema)
+        return rows.select(*version.schema.names) if version.partition_by else rows
 
     def history(self) -> DataFrame:
         """Every version with its time, operation and rows written."""
@@ -76,19 +108,29 @@ class VersionedTable:
         schema = "version int, written_at timestamp_ntz, operation string, rows_written bigint"
         return literal_frame(self.spark, rows, schema)
 
-    def draft(self, rows: DataFrame, operation: str, partition_by: str | None = None) -> Version:
-        """Write the rows to a new folder that no reader sees yet."""
+    def draft(self, rows: DataFrame, operation: str, split_by: str | Column | None = None) -> Version:
+        """Write the rows to a new folder that no reader sees yet.
+
+        `split_by` is the name of a partition column, or an expression that gives each row's part as plain text.
+        """
         # The underscore hides the versions from any scan of the table's folder, which would mix them.
-        folder = f"_data/{uuid.uuid4().hex}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by, compression=COMPRESSION)
+        folder, written = f"_data/{uuid.uuid4().hex}", Observation()
+        path, in_parts = f"{self.path}/{folder}", isinstance(split_by, Column)
+        labelled = rows.withColumn(_PART, split_by) if in_parts else rows
+        counted = labelled.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(path, partitionBy=_PART if in_parts else split_by, compression=COMPRESSION)
+
         schema = rows.schema.toNullable().jsonValue()
-        return Version(folder, operation, utc_now().isoformat(), written.get["rows"], schema)
+        draft = Version(folder, operation, utc_now().isoformat(), written.get["rows"], schema)
+        if not in_parts:
+            return replace(draft, partition_by=split_by)
+        names = (entry.name for entry in self._storage.children(path))
+        return replace(draft, parts={name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names})
 
     def commit(self, draft: Version, details: dict | None = None) -> Version:
         """Make a draft the current version."""
-        version = replace(draft, number=max(self.numbers(), default=-1) + 1, details=details or {})
+        current = self.current()
+        version = replace(draft, number=current.number + 1 if current else 0, details=details or {})
         self._storage.create_text(self._record_path(version.number), json.dumps(asdict(version)))
         return version
 

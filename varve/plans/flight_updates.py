@@ -1,45 +1,35 @@
 """Applying newly landed flight and registry files to what a lake already holds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.flights.audits import rows_per_airport
 from varve.flights.bronze import file_month
 from varve.flights.registries import merge_airport_edition
-from varve.flights.tables import MERGED_AIRPORTS
+from varve.flights.tables import BRONZE_FLIGHTS, MERGED_AIRPORTS
 from varve.lake.lake import Lake
-from varve.lake.partitions import PartitionedDataset
-from varve.plans.flights import accept_flight_files
+from varve.plans.flights import accept_flight_files, store_bronze_flights
 from varve.scratch import checkpoint
-from varve.sources.tables import SCHEMAS
-
-MONTH = "mes_arquivo"
-
-
-def monthly_flights(lake: Lake) -> PartitionedDataset:
-    """Bronze flights in one folder per file month, for lakes that are too large to refresh whole."""
-    schema = f"{SCHEMAS['flight_legs']}, {MONTH} string"
-    return PartitionedDataset(lake.spark, lake.path("bronze", "vra_mensal"), schema, (MONTH,))
-
-
-def store_months(lake: Lake, bronze: DataFrame) -> None:
-    """Start the monthly dataset from the rows of a Bronze flight table."""
-    _replace(lake, bronze, without_month=F.lit("none"))
 
 
 def merge_landed_months(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Replace each month that has landed rows, whole; leave all others untouched; return the stored table.
+    """In Bronze, replace each month that has landed rows, whole, as one new version; return the stored table.
 
-    Rows from a file without a month go to a folder for that file and landing, so they replace nothing else
-    and merging them again does not repeat them.
+    The files of all other months stay where they are. Rows from a file without a month form a part for that file
+    and landing, so they replace nothing else and merging them again does not repeat them.
     """
-    landing = F.sha2(F.concat_ws("@", "_arquivo_origem", F.col("_ingerido_em").cast("string")), 256)
-    _replace(lake, accept_flight_files(lines), without_month=F.concat(F.lit("none-"), landing))
-    return monthly_flights(lake).read().drop(MONTH)
+    table = lake.table(BRONZE_FLIGHTS)
+    stored = table.current()
+    if stored and stored.rows_written and not stored.parts:
+        # A table that was published in one piece is split into months once.
+        store_bronze_flights(lake, table.read())
+    earlier = table.version().parts if stored else {}
 
-
-def _replace(lake: Lake, rows: DataFrame, without_month: Column) -> None:
-    monthly_flights(lake).replace(rows.withColumn(MONTH, F.coalesce(file_month(), without_month)))
+    landing = F.sha2(F.concat_ws("@", "_arquivo_origem", F.col("_ingerido_em").cast("string")), 256)
+    month = F.coalesce(file_month(), F.concat(F.lit("none-"), landing))
+    draft = table.draft(accept_flight_files(lines), "month_merge", split_by=month)
+    untouched = {part: folders for part, folders in earlier.items() if part not in draft.parts}
+    return lake.commit(BRONZE_FLIGHTS, draft.keeping(untouched))
 
 
 def merge_airports(lake: Lake, held: DataFrame, edition: DataFrame, flights: DataFrame) -> DataFrame:

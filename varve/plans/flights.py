@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.concurrency import side_by_side
+from varve.errors import DataQualityError
 from varve.flights import tables
 from varve.flights.bronze import (
     AIRPORT_FILE,
@@ -20,6 +21,7 @@ from varve.flights.bronze import (
     Landing,
     RegistryFile,
     bronze_rows,
+    file_month,
 )
 from varve.flights.contract import quarantined, rule_counts
 from varve.flights.gold import build_airport_dimension, build_fact, build_wide, distinct_legs, rated_legs
@@ -52,10 +54,18 @@ class BronzeTables:
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "BronzeTables":
         return cls(*(read_table(spark, data_dir, name) for name in ("flight_legs", *REGISTRY_TABLES)))
 
+    @classmethod
+    def from_lake(cls, lake: Lake) -> "BronzeTables":
+        return cls(*map(lake.read, tables.BRONZE_TABLES))
+
 
 def run_all(lake: Lake, landing: Landing, run: Run, codes: DataFrame | None = None) -> DataFrame:
     """Take landed files through all layers and the data contract, record the lineage, and return the wide table."""
-    bronze = load_bronze(lake, landing, seed_codes(lake.spark) if codes is None else codes)
+    return rebuild(lake, load_bronze(lake, landing, seed_codes(lake.spark) if codes is None else codes), run)
+
+
+def rebuild(lake: Lake, bronze: BronzeTables, run: Run) -> DataFrame:
+    """Everything that `run_all` does after Bronze."""
     silver, registries = load_silver(lake, bronze, run)
     wide, *_ = side_by_side(
         lake.spark,
@@ -78,9 +88,10 @@ def load_silver_and_gold(lake: Lake, bronze: BronzeTables, run: Run) -> DataFram
 
 
 def load_bronze(lake: Lake, landing: Landing, codes: DataFrame) -> BronzeTables:
+    flights = _replacement_flights(lake, landing.lines)
     loaded = side_by_side(
         lake.spark,
-        lambda: load_bronze_flights(lake, landing.lines),
+        lambda: store_bronze_flights(lake, flights),
         lambda: load_bronze_registry(lake, tables.BRONZE_AIRPORTS, AIRPORT_FILE, landing.registries),
         lambda: load_bronze_registry(lake, tables.BRONZE_NATIONAL, NATIONAL_CARRIER_FILE, landing.registries),
         lambda: load_bronze_registry(lake, tables.BRONZE_FOREIGN, FOREIGN_CARRIER_FILE, landing.registries),
@@ -99,7 +110,20 @@ def accept_flight_files(lines: DataFrame) -> DataFrame:
 
 
 def load_bronze_flights(lake: Lake, lines: DataFrame) -> DataFrame:
-    return lake.publish(tables.BRONZE_FLIGHTS, accept_flight_files(lines))
+    """Replace the Bronze flights by the landed files. A delivery without a usable record never replaces a table."""
+    return store_bronze_flights(lake, _replacement_flights(lake, lines))
+
+
+def store_bronze_flights(lake: Lake, rows: DataFrame) -> DataFrame:
+    """Publish the rows in one part per file month, so that a later merge rewrites only the months that it brings."""
+    return lake.publish(tables.BRONZE_FLIGHTS, rows, split_by=F.coalesce(file_month(), F.lit("none")))
+
+
+def _replacement_flights(lake: Lake, lines: DataFrame) -> DataFrame:
+    rows, stored = accept_flight_files(lines), lake.table(tables.BRONZE_FLIGHTS)
+    if stored.current() and rows.isEmpty() and not stored.read().isEmpty():
+        raise DataQualityError("No landed flight file has a complete header and a record; the stored tables stay.")
+    return rows
 
 
 def load_bronze_registry(lake: Lake, table: TableSpec, file: RegistryFile, registries: DataFrame) -> DataFrame:
@@ -194,7 +218,8 @@ def load_fact(lake: Lake, silver: DataFrame, registries: Registries, run: Run) -
 def load_wide(
     lake: Lake, fact: DataFrame, airports: DataFrame, run: Run, expected_rows: int | None = None
 ) -> DataFrame:
-    return lake.publish(tables.WIDE, _processed(build_wide(fact, airports), run), expected_rows)
+    wide = _processed(build_wide(fact, airports), run)
+    return lake.publish(tables.WIDE, wide, expected_rows, split_by="mes_referencia")
 
 
 def _processed(rows: DataFrame, run: Run) -> DataFrame:

@@ -175,7 +175,7 @@ def carriers_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None =
 def flights_month_replace(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Bronze flights after merging the landed files: a republished month is replaced, a new one added."""
     lake = lake or Lake.scratch(spark)
-    flight_updates.store_months(lake, inputs.bronze(spark, data_dir))
+    flights.store_bronze_flights(lake, inputs.bronze(spark, data_dir))
     return flight_updates.merge_landed_months(lake, read_table(spark, data_dir, "flight_csv_lines"))
 
 

@@ -63,14 +63,14 @@ def run_with_gates(
     for year in sorted(reports.keys() - newest.keys()):
         reports[year].fail("missing", "no file was delivered")
 
-    for year, reason in _raw_failures(_narrow(delivery, [newest[year] for year in in_play()])).items():
+    for year, reason in raw_failures(_narrow(delivery, [newest[year] for year in in_play()])).items():
         reports[year].fail("raw_failed", reason)
 
     load_bronze(lake, _narrow(delivery, [newest[year] for year in in_play()]).lines, run)
     for year in in_play():
         reports[year].bronze_rows = newest[year].lines
 
-    for year, reason in _bronze_failures(read_newest_bronze(lake, in_play())).items():
+    for year, reason in bronze_failures(quality_counts(read_newest_bronze(lake, in_play()))).items():
         reports[year].fail("bronze_failed", reason)
 
     for year, reason in load_silver(lake, run, in_play()).items():
@@ -112,7 +112,8 @@ def _narrow(delivery: Delivery, loads: list[Row]) -> Delivery:
     return Delivery(keep(delivery.files), keep(delivery.lines))
 
 
-def _raw_failures(delivery: Delivery) -> dict[int, str]:
+def raw_failures(delivery: Delivery) -> dict[int, str]:
+    """The years that the raw gate stops, each with its first fault."""
     per_year = (
         raw_findings(delivery)
         .groupBy(file_year("source_file").alias("year"))
@@ -124,8 +125,9 @@ def _raw_failures(delivery: Delivery) -> dict[int, str]:
     }
 
 
-def _bronze_failures(snapshot: DataFrame) -> dict[int, str]:
-    failed = quality_counts(snapshot).where(~F.col("passed"))
+def bronze_failures(per_year: DataFrame) -> dict[int, str]:
+    """The years of `quality_counts` that the Bronze gate stops, each with its faults."""
+    failed = per_year.where(~F.col("passed"))
     return {
         counts.year: ", ".join(f"{counts[name]} {name}" for name in FAILING_COUNTS if counts[name]) or "no trades"
         for counts in failed.collect()

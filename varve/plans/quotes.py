@@ -21,7 +21,7 @@ from varve.lake.runs import Run
 from varve.operators.frames import union_all
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import gold_candles, parse_prefixes, with_prefixes
-from varve.quotes.datasets import bronze_dataset, gold_dataset, read_newest_bronze, silver_dataset
+from varve.quotes.datasets import bronze_dataset, gold_dataset, loads_beside, read_newest_bronze, silver_dataset
 from varve.quotes.silver import trade_counts, winning_quotes
 from varve.scratch import workspace
 
@@ -32,9 +32,9 @@ Selector = str | Sequence[str] | None
 
 def load_bronze(lake: Lake, lines: DataFrame, run: Run) -> None:
     """Land delivered lines. A new load time adds a snapshot; the same time again rewrites only that one."""
-    stamped = stamp_lines(lines)
-    stored = stamped.withColumns({"content": utf8_or_latin1(F.col("content")), "_dag_run_id": F.lit(run.id)})
-    written = bronze_dataset(lake).replace(stored)
+    bronze = bronze_dataset(lake)
+    stored = stamp_lines(lines).withColumns({"content": utf8_or_latin1(F.col("content")), "_dag_run_id": F.lit(run.id)})
+    written = bronze.replace(stored.unionByName(loads_beside(lake, stored)) if bronze.exists() else stored)
     log.info("Run %s wrote %d lines to Bronze.", run.id, written)
 
 

@@ -1,5 +1,6 @@
 """Where and how the quote layers are stored in a lake."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from varve.lake.catalog import TableSpec
 from varve.lake.lake import Lake
-from varve.lake.partitions import PartitionedDataset
+from varve.lake.partitions import NULL_PARTITION, PartitionedDataset, locate_partitions
+from varve.operators.frames import literal_frame
 from varve.quotes.bronze import latest_snapshot
 from varve.quotes.silver import BRONZE_FILE
 from varve.quotes.years import require_years
@@ -46,17 +48,15 @@ def read_newest_bronze(lake: Lake, years: Collection[int] | None = None) -> Data
     error to ask for years that Bronze does not have.
     """
     dataset = bronze_dataset(lake)
-    year_folders = lake.storage.glob(f"{escape_glob(dataset.path)}/year=[0-9]*")
-    stored = {int(folder.name.removeprefix("year=")): folder for folder in year_folders}
+    year_folders = [entry.name for entry in lake.storage.glob(f"{escape_glob(dataset.path)}/year=*")]
+    # Labels sort by time, and after their year's own folder, so the last folder of a year wins.
+    labelled = ((re.match(r"year=(\d+)", folder), folder) for folder in sorted([*year_folders, *dataset.folders()]))
+    stored = {int(year[1]): folder for year, folder in labelled if year}
     require_years(years or (), stored, "Bronze")
 
-    snapshots, unlabelled = [], []
-    for folder in (stored[year] for year in (stored if years is None else years)):
-        loads = [entry.name for entry in lake.storage.children(folder.path) if entry.is_partition]
-        if loads:
-            snapshots.append(f"{folder.name}/{max(loads)}")
-        else:
-            unlabelled.append(folder.name)
+    chosen = [stored[year] for year in (stored if years is None else years)]
+    snapshots = [folder for folder in chosen if "/" in folder]
+    unlabelled = [folder for folder in chosen if "/" not in folder]
 
     def read(folders: list[str]) -> DataFrame:
         return dataset.read_folders(folders).withColumn(BRONZE_FILE, F.col("_metadata.file_path"))
@@ -66,12 +66,26 @@ def read_newest_bronze(lake: Lake, years: Collection[int] | None = None) -> Data
     return newest.unionByName(read(unlabelled)) if unlabelled else newest
 
 
+def loads_beside(lake: Lake, lines: DataFrame) -> DataFrame:
+    """The stored lines of other loads in the folders that `lines` go to, whose labels count only whole seconds."""
+    load = ["year", "_ingested_date", "_ingested_at"]
+    # One row per snapshot that is being written.
+    loads = lines.select(*load).distinct().collect()
+
+    def folder(*values: object) -> str:
+        return "year={}/_ingested_date={}".format(*(NULL_PARTITION if value is None else value for value in values))
+
+    stored = bronze_dataset(lake).read_folders({folder(year, label) for year, label, _ in loads})
+    written = literal_frame(lake.spark, loads, lines.select(*load).schema)
+    return stored.join(written, [stored[name].eqNullSafe(written[name]) for name in load], "left_anti")
+
+
 def register_gold(lake: Lake) -> None:
     """Expose the stored candles to SQL as `gold.candles`, by their declared schema and even if there are none."""
     spec = TableSpec("gold", "candles", "Daily (1d) and monthly (1m) price candles of spot-market tickers.")
     candles = gold_dataset(lake)
-    columns = sorted(StructType.fromDDL(candles.schema), key=lambda column: column.name in candles.partition_by)
-    lake.register(spec, candles.path, StructType(columns))
+    location = locate_partitions(lake.storage, candles.path)
+    lake.register(spec, location, StructType.fromDDL(candles.schema), candles.partition_by)
 
 
 def register_short_names(lake: Lake) -> None:

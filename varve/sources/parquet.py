@@ -1,27 +1,53 @@
 """Parquet datasets whose files differ in their columns."""
 
-from collections.abc import Mapping
+import dataclasses
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varve.errors import MissingInputError
-from varve.sources.storage import Storage, escape_glob
+from varve.sources.storage import Entry, Storage, escape_glob, glob_of
 
 ONLY_PARQUET = {"pathGlobFilter": "*.parquet"}
 
 
-def dataset_schema(spark: SparkSession, path: str, options: Mapping[str, str] = ONLY_PARQUET) -> T.StructType:
+@dataclasses.dataclass(frozen=True)
+class Location:
+    """The Parquet files in some `folders` under `root`, and the `options` to read them with. "" is the root itself."""
+
+    root: str
+    folders: Sequence[str] = ("",)
+    options: Mapping[str, str] = dataclasses.field(default_factory=ONLY_PARQUET.copy)
+
+    @property
+    def pattern(self) -> str:
+        """All folders as the one path that a catalog table can have."""
+        return escape_glob(self.root) if self._endings == [""] else glob_of(self.root, self._endings)
+
+    def read(self, spark: SparkSession, schema: T.StructType | str | None = None) -> DataFrame:
+        """The rows. Without a `schema`, the footer of every file is read first."""
+        reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", "true")
+        return reader.options(**self.options).parquet(*(escape_glob(self.root + ending) for ending in self._endings))
+
+    def first_file(self, storage: Storage) -> Entry | None:
+        return next(filter(None, (storage.first_parquet(self.root + ending) for ending in self._endings)), None)
+
+    @property
+    def _endings(self) -> list[str]:
+        return [folder and f"/{folder}" for folder in self.folders]
+
+
+def dataset_schema(spark: SparkSession, location: Location) -> T.StructType:
     """The columns of all files, merged by name, followed by the partition columns.
 
     A partition column is a whole number or a date only where that loses nothing: `market=010` stays text.
     """
     storage = Storage(spark)
-    root = storage.absolute(path)
-    sample = storage.first_parquet(root)
+    root, sample = storage.absolute(location.root), location.first_file(storage)
     if sample is None:
-        raise MissingInputError(f"There are no Parquet files under {path}.")
+        raise MissingInputError(f"There are no Parquet files under {location.root}.")
     folders = sample.path.removeprefix(f"{root}/").split("/")[:-1]
     depths = {folder.partition("=")[0]: depth for depth, folder in enumerate(folders) if "=" in folder}
 
@@ -33,8 +59,7 @@ def dataset_schema(spark: SparkSession, path: str, options: Mapping[str, str] =
             return field
         return T.StructField(field.name, T.StringType())
 
-    merged = spark.read.options(mergeSchema="true", **options).parquet(escape_glob(root)).schema
-    return T.StructType([lossless(field) for field in merged])
+    return T.StructType([lossless(field) for field in location.read(spark).schema])
 
 
 def read_dataset(
@@ -44,5 +69,5 @@ def read_dataset(
 
     Without a `schema`, the footer of every file is read first.
     """
-    rows = spark.read.schema(schema or dataset_schema(spark, path)).options(**ONLY_PARQUET).parquet(escape_glob(path))
+    rows = Location(path).read(spark, schema or dataset_schema(spark, Location(path)))
     return rows.withColumn(file_column, F.col("_metadata.file_path")) if file_column else rows

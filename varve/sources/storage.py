@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -16,6 +16,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
+def glob_of(root: str, endings: Iterable[str]) -> str:
+    """One pattern for the paths that `root` makes with each of the `endings`."""
+    return escape_glob(root) + "{" + ",".join(escape_glob(ending).replace(",", r"\,") for ending in endings) + "}"
+
+
 @dataclass(frozen=True)
 class Entry:
     """A file or folder."""
@@ -41,7 +46,7 @@ class Storage:
     """File operations with the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -84,10 +89,13 @@ class Storage:
         return self.loose_parquet(folder) or next(filter(None, map(self.first_parquet, subfolders)), None)
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         system, location = self._resolve(path)
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -98,7 +106,7 @@ class Storage:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         folder, name = path.rsplit("/", 1)
         system, location = self._resolve(path)
-        draft = self._hadoop.Path(f"{folder}/.{name}.{uuid.uuid4().hex}")
+        draft = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(content)
@@ -107,6 +115,14 @@ class Storage:
         if system.exists(location) or not system.rename(draft, location):
             raise DestinationError(f"{path} already exists; another writer was faster.")
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Nothing that exists is replaced."""
+        system, location = self._resolve(target)
+        parent = location.getParent()
+        ready = not system.exists(location) and (system.exists(parent) or system.mkdirs(parent))
+        if not (ready and system.rename(self._path(source), location)):
+            raise DestinationError(f"{source} cannot be renamed to {target}.")
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Callers pass only paths that they made up and created themselves."""
         system, location = self._resolve(path)
@@ -120,5 +136,5 @@ class Storage:
                 yield entry
 
     def _resolve(self, path: str):
-        location = self._hadoop.Path(path)
+        location = self._path(path)
         return location.getFileSystem(self._settings), location
