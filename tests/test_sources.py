@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import FIRST_LOAD, SECOND_LOAD, table
 from tests.comparison import assert_same_table, rows_of
 from varve.errors import MissingInputError
+from varve.flights.bronze import Landing
 from varve.sources.inferred_csv import read_csv_inferred
 from varve.sources.manifest import fingerprint_files, fingerprint_lines
 from varve.sources.parquet import read_dataset
@@ -34,6 +35,20 @@ def test_a_file_has_one_fingerprint_whether_read_whole_or_as_lines(spark, tmp_pa
     assert_same_table(fingerprint_lines(lines.repartition(5)), whole)
 
 
+def test_landed_flight_files_are_hashed_exactly_without_being_read_whole(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    mark, records = "\ufeff".encode(), b"\xff;a\r\n" * 900
+    contents = [b"", mark, b"\n", b"abc", mark + b"\n", mark + records, mark + records + b"end", records + mark]
+    (tmp_path / "vra").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / f"vra/{number}.csv").write_bytes(content)
+    manifest = Landing.from_folder(spark, str(tmp_path)).manifest()
+    expected = [(f"{n}.csv", len(data), hashlib.sha256(data).hexdigest()[:16]) for n, data in enumerate(contents)]
+    assert rows_of(manifest, "file_name", "size_bytes", "sha256_16") == expected
+    assert not any(file.endswith(".csv") for file in manifest.inputFiles())
+
+
 def test_a_file_has_landed_when_its_last_line_has(spark):
     lines = table(spark, "flight_csv_lines", [("f", 1, "a", SECOND_LOAD), ("f", 2000, "b", FIRST_LOAD)])
     assert rows_of(fingerprint_lines(lines), "size_bytes", "landed_at") == [(4, SECOND_LOAD)]

@@ -15,7 +15,7 @@ from varve.sources.csv_lines import CsvFiles, CsvLayout
 from varve.sources.manifest import fingerprint_files, fingerprint_lines
 from varve.sources.storage import Storage, escape_glob
 from varve.sources.tables import read_table
-from varve.sources.text_files import LATIN_1, UTF_8, empty_files, read_lines, read_whole_files, split_lines
+from varve.sources.text_files import LATIN_1, UTF_8, files_without_lines, read_lines, read_whole_files, split_lines
 
 # The header names that each kind of file must have, and the columns they become.
 FLIGHT_LAYOUT = CsvLayout(
@@ -74,14 +74,10 @@ _AUDIT_NAMES = {"file_name": "_arquivo_origem", "landed_at": "_ingerido_em"}
 
 @dataclass(frozen=True)
 class Landing:
-    """Newly landed files: the `lines` of the flight files, and the `registries` as whole files.
-
-    Where the flight files themselves are at hand they are in `flight_files`, and give the exact checksums.
-    """
+    """Newly landed files: the `lines` of the flight files, and the `registries` as whole files."""
 
     lines: DataFrame
     registries: DataFrame
-    flight_files: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Landing":
@@ -101,16 +97,16 @@ class Landing:
             raise MissingInputError(f"There are no flight files in {landing_dir}/{FLIGHT_FOLDER}.")
         lines = read_lines(spark, flight_paths).withColumn("file_name", F.substring_index("path", "/", -1))
         # An empty file stands in as one empty line, so that the header check reports it.
-        lines = lines.drop("path").unionByName(split_lines(empty_files(spark, flight_paths), UTF_8))
+        lines = lines.drop("path").unionByName(split_lines(files_without_lines(spark, flight_paths), UTF_8))
         registries = read_whole_files(spark, registry_paths)
         if renames:
             registries = registries.replace(dict(renames), subset="file_name")
-        return cls(lines, registries, read_whole_files(spark, flight_paths))
+        return cls(lines, registries)
 
     def manifest(self) -> DataFrame:
         """Every file with its `dataset`, size and checksum."""
-        flights = fingerprint_lines(self.lines) if self.flight_files is None else fingerprint_files(self.flight_files)
-        return union_labelled({FLIGHT_FOLDER: flights, REGISTRY_FOLDER: fingerprint_files(self.registries)}, "dataset")
+        flights, registries = fingerprint_lines(self.lines), fingerprint_files(self.registries)
+        return union_labelled({FLIGHT_FOLDER: flights, REGISTRY_FOLDER: registries}, "dataset")
 
 
 @dataclass(frozen=True)

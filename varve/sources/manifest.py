@@ -3,16 +3,15 @@
 import hashlib
 import itertools
 from collections.abc import Iterator
-from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKSUM_DIGITS = 16
-LINES_PER_BLOCK = 512
 
 _FINGERPRINT = "file_name string, size_bytes bigint, sha256_16 string, landed_at timestamp_ntz"
 
@@ -28,28 +27,31 @@ def fingerprint_files(files: DataFrame) -> DataFrame:
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Size and SHA-256 prefix of files held as numbered lines, each followed by a line feed.
+    """Size and SHA-256 prefix of files of any size, held as numbered lines that are each followed by a line feed.
 
-    SHA-256 must see a file's bytes in sequence. Everything else is spread out: lines are put in order in
-    small blocks across the cluster, and a file's task only streams the finished blocks through the hash.
+    If `lines` has the column `file_size`, a file ends there, so its last line need not have a line feed.
+    SHA-256 must see a file's bytes in sequence, so one task streams each file, a batch of lines at a time.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "content")))["content"]
-    blocks = lines.groupBy("file_name", F.expr(f"line_no div {LINES_PER_BLOCK}").alias("block")).agg(
-        F.concat(F.array_join(ordered, "\n"), F.lit("\n")).cast("binary").alias("data"),
-        F.max("landed_at").alias("landed_at"),
-    )
     result = to_arrow_schema(StructType.fromDDL(_FINGERPRINT))
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file_name"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in itertools.pairwise([0, *ends]))
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for name, file_blocks in itertools.groupby(rows, key=lambda row: row["file_name"]):
-            checksum, size, landed_at = hashlib.sha256(), 0, datetime.min
-            for block in file_blocks:
-                checksum.update(block["data"])
-                size += len(block["data"])
-                landed_at = max(landed_at, block["landed_at"])
+        for name, file_runs in itertools.groupby(runs(batches), key=lambda run: run["file_name"][0].as_py()):
+            checksum, size, landed_at = hashlib.sha256(), 0, None
+            for run in file_runs:
+                data, file_size = b"".join(run["data"].to_numpy(zero_copy_only=False)), run["file_size"][0].as_py()
+                data = data if file_size is None else data[: file_size - size]
+                checksum.update(data)
+                size += len(data)
+                landed_at = max(filter(None, (landed_at, pc.max(run["landed_at"]).as_py())), default=None)
             prefix = checksum.hexdigest()[:CHECKSUM_DIGITS]
             yield pa.record_batch([[name], [size], [prefix], [landed_at]], schema=result)
 
-    in_order = blocks.repartition("file_name").sortWithinPartitions("file_name", "block")
-    return in_order.mapInArrow(digest, _FINGERPRINT)
+    sized = lines if "file_size" in lines.columns else lines.withColumn("file_size", F.lit(None).cast("bigint"))
+    data = F.concat(F.coalesce("content", F.lit("")), F.lit("\n")).cast("binary").alias("data")
+    in_order = sized.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    return in_order.select("file_name", "landed_at", "file_size", data).mapInArrow(digest, _FINGERPRINT)

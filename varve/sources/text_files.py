@@ -12,6 +12,7 @@ from varve.sources.storage import Storage, escape_glob
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def decode(data: Column, encoding: str) -> Column:
@@ -20,7 +21,7 @@ def decode(data: Column, encoding: str) -> Column:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line of the files: `path`, `landed_at`, `line_no` from 1, and `content` byte for byte.
+    """Every line of the files: `path`, `landed_at`, `file_size`, `line_no` from 1, and `content` byte for byte.
 
     Only a line feed ends a line; a carriage return before it stays. Large files are read in parallel splits,
     and each split's lines are numbered after those of the splits before it. The scan is staged because Spark
@@ -31,24 +32,31 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("_metadata.file_modification_time").alias("modified"),
+            F.col("_metadata.file_size"),
             F.monotonically_increasing_id().alias("position"),
+            (F.octet_length("value") + 1).alias("line_size"),
             F.col("value").alias("content"),
         )
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split"))
+    # Spark drops a leading byte order mark. Nothing else can make a file larger than its lines.
+    had_mark = F.col("file_size") > F.sum("size").over(Window.partitionBy("uri"))
     splits = (
-        scanned.groupBy("uri", "split", "modified")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        scanned.groupBy("uri", "split", "modified", "file_size")
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"), F.sum("line_size").alias("size"))
         .select(
             "uri",
             "split",
             _path_of(F.col("uri")).alias("path"),
             _as_utc(F.col("modified")).alias("landed_at"),
             (lines_so_far - F.col("last")).alias("shift"),
+            had_mark.alias("had_mark"),
         )
     )
+    line_no = F.col("position") + F.col("shift")
+    mark = F.when(F.col("had_mark") & (line_no == 1), BYTE_ORDER_MARK).otherwise("")
     return lookup(scanned, splits, ["uri", "split"]).select(
-        "path", "landed_at", (F.col("position") + F.col("shift")).alias("line_no"), "content"
+        "path", "landed_at", "file_size", line_no.alias("line_no"), F.concat(mark, "content").alias("content")
     )
 
 
@@ -59,21 +67,26 @@ def read_whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         _as_utc(F.col("modificationTime")).alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
-    return scanned.unionByName(empty_files(spark, paths))
+    return scanned.unionByName(_files_holding(spark, paths, [b""]))
 
 
-def empty_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files among `paths` that have no bytes, shaped like `read_whole_files`. No scan gives a row for them."""
+def files_without_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files among `paths` for which `read_lines` gives no row, shaped like `read_whole_files`."""
+    return _files_holding(spark, paths, [b"", BYTE_ORDER_MARK.encode()])
+
+
+def _files_holding(spark: SparkSession, paths: Sequence[str], contents: Sequence[bytes]) -> DataFrame:
     storage = Storage(spark)
-    empty = [(path.rsplit("/", 1)[-1], storage.modified_at(path), b"") for path in paths if not storage.size(path)]
-    return literal_frame(spark, empty, "file_name string, landed_at timestamp_ntz, file_bytes binary")
+    tiny = ((path, storage.read_bytes(path)) for path in paths if storage.size(path) in map(len, contents))
+    files = [(path.rsplit("/", 1)[-1], storage.modified_at(path), data) for path, data in tiny if data in contents]
+    return literal_frame(spark, files, "file_name string, landed_at timestamp_ntz, file_bytes binary")
 
 
 def split_lines(files: DataFrame, encoding: str) -> DataFrame:
-    """Whole files as `file_name`, `line_no`, `content` and `landed_at`."""
+    """Whole files as `file_name`, `line_no`, `content`, `landed_at` and `file_size`."""
     lines = F.posexplode(F.split(decode(F.col("file_bytes"), encoding), "\n")).alias("index", "content")
-    return files.select("file_name", "landed_at", lines).select(
-        "file_name", (F.col("index") + 1).cast("bigint").alias("line_no"), "content", "landed_at"
+    return files.select("file_name", "landed_at", F.octet_length("file_bytes").alias("file_size"), lines).select(
+        "file_name", (F.col("index") + 1).cast("bigint").alias("line_no"), "content", "landed_at", "file_size"
     )
 
 
