@@ -2,22 +2,27 @@
 
 import os
 import random
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import FIRST_LOAD, SECOND_LOAD, quote_file, trade, write_file, write_tables
+from tests.builders import FIRST_LOAD, SECOND_LOAD, leg, quote_file, table, trade, write_file, write_tables
 from tests.comparison import assert_same_table, rows_of, run_sql
 from varve.errors import DestinationError
 from varve.flights.registries import Registries
+from varve.lake.versions import VersionedTable
 from varve.queries import public_functions
+from varve.sources.storage import Storage
 from varve.sources.tables import stream_table
 from varve.sql_files import load_sql
 from varve.streaming import queries
-from varve.streaming.flights import ContractStream
+from varve.streaming.flights import ContractStream, FactStream
 from varve.streaming.quotes import MonthlyCandleStream, QuoteStream
-from varve.streaming.tables import StreamTable
+from varve.streaming.tables import MAX_FOLDERS_PER_PART, StreamLog, StreamTable
 
 STREAMS = public_functions(queries)
 
@@ -49,12 +54,57 @@ def test_shuffled_arrivals_with_a_stop_in_the_middle_of_a_batch(spark, lake, tmp
 
 def test_a_replayed_batch_is_skipped_but_a_lost_checkpoint_is_an_error(spark, lake):
     rows = spark.range(3)
-    table = StreamTable(lake, lake.path("streams", "numbers"), rows.schema)
-    for batch_id in (0, 1, 1):
-        table.append(batch_id, rows)
-    with pytest.raises(DestinationError, match="checkpoint"):
-        table.append(0, rows)
-    assert (table.read().count(), table.read_last_batch().count()) == (6, 3)
+    whole, log = StreamTable(lake, lake.path("whole"), rows.schema), StreamLog(lake, lake.path("log"), rows.schema)
+    for append in (partial(whole.append, parts=["all"]), log.append):
+        for batch_id in (0, 1, 1):
+            append(batch_id, rows)
+        with pytest.raises(DestinationError, match="checkpoint"):
+            append(0, rows)
+    assert whole.read().count() == log.read().count() == 6
+
+
+def test_a_batch_opens_few_folders_and_one_record_however_many_came_before(spark, lake, monkeypatch):
+    numbers = StreamTable(lake, lake.path("numbers"), spark.range(0).schema, F.col("id") % 2)
+    opened, read_text, children = [], Storage.read_text, Storage.children
+    monkeypatch.setattr(Storage, "read_text", lambda storage, path: opened.append(path) or read_text(storage, path))
+    monkeypatch.setattr(Storage, "children", lambda storage, path: opened.append(path) or children(storage, path))
+    for batch_id in range(50):
+        opened.clear()
+        numbers.append(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1), [str(batch_id % 2)])
+        assert batch_id < 2 or sum("_versions" in path for path in opened) == 1
+        parts = VersionedTable(spark, lake.path("numbers")).version().parts
+        assert max(map(len, parts.values())) <= MAX_FOLDERS_PER_PART
+    assert rows_of(numbers.read()) == [(number,) for number in range(50)]
+
+
+def test_a_late_quote_rewrites_only_its_month(spark, lake):
+    def arrive(batch_id: int, loaded_at: datetime, *days: str) -> int:
+        lines = quote_file(2024, loaded_at, *(trade(day=day) for day in days))
+        job = QuoteStream(lake, table(spark, "quote_lines", lines))
+        job.process(job.stream, batch_id)
+        return VersionedTable(spark, lake.path("streams", job.name, "quotes")).version().rows_written
+
+    assert arrive(0, FIRST_LOAD, "20240102", "20240103", "20240201", "20240301") == 4
+    assert arrive(1, SECOND_LOAD, "20240202") == 2
+
+
+def test_a_late_leg_is_compared_only_with_its_day(spark, lake, awkward_dir, monkeypatch):
+    def arrive(batch_id: int, *days: int) -> FactStream:
+        legs = table(spark, "flight_legs", [leg(f"2026-01-0{day} 10:00:00") for day in days])
+        job = FactStream(lake, legs, Registries.from_tables(spark, awkward_dir))
+        job.process(job.stream, batch_id)
+        return job
+
+    def watched(*arguments):
+        files.extend((rows := read(*arguments)).inputFiles())
+        return rows
+
+    files, read = [], StreamTable.read
+    arrive(0, 5, 6, 7)
+    monkeypatch.setattr(StreamTable, "read", watched)
+    job = arrive(1, 6, 8)
+    assert files and all("2026-01-06" in file for file in files)
+    assert job.fact.read().count() == 4
 
 
 def test_a_running_stream_picks_up_files_however_old_they_are(spark, lake, tmp_path):

@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from varve.flights.contract import quarantined, rule_counts
 from varve.flights.gold import LEG_KEY, build_fact, distinct_legs, with_ratings
 from varve.flights.registries import Registries
-from varve.flights.silver import parse_times, type_flights
+from varve.flights.silver import TIMES, parse_times, type_flights
 from varve.functions.text import all_of, is_filled
 from varve.lake.lake import Lake
 from varve.operators.sizing import fits_broadcast
 from varve.streaming.job import StreamJob
 from varve.streaming.tables import StreamTable
 
+# The most arriving legs that are sent to every executor to find their stored repeats.
+BROADCAST_LEGS = 100_000
+
 
 class FactStream(StreamJob):
     """Adds each leg to `fact` once, however late and in whatever form it is repeated."""
@@ -22,57 +25,37 @@ class FactStream(StreamJob):
     def __init__(self, lake: Lake, bronze: DataFrame, registries: Registries):
         super().__init__(lake, bronze.select(*LEG_KEY))
         self._registries = registries
-        self.fact = self._table("fato_voos", self._as_fact(parse_times(self.stream)).schema, _month("partida_prevista"))
+        self.fact = self._table("fato_voos", self._as_fact(parse_times(self.stream)).schema, _day_of_leg())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.fact.append(batch_id, self._as_fact(_unseen_legs(parse_times(batch), self.fact)))
+        arrived = parse_times(batch)
+        days = self.fact.count_by_part(arrived)
+        self.fact.append(batch_id, self._as_fact(_unseen_legs(arrived, self.fact, days)), days)
 
     def _as_fact(self, keys: DataFrame) -> DataFrame:
         return build_fact(with_ratings(keys), self._registries)
 
 
 class AirportDaysStream(StreamJob):
-    """Keeps departures, cancellations and delays per airport and day.
-
-    Legs are only ever added, so a day's figures are its stored totals plus those of the legs not seen before.
-    """
+    """Keeps departures, cancellations and delays per airport and day, computed again for the days a batch touches."""
 
     name = "airport_days"
-    _KEY = ("icao_origem", "partida_prevista_data")
-    _COUNTS = ("voos", "cancelados", "avaliados", "atrasados")
 
     def __init__(self, lake: Lake, bronze: DataFrame):
         super().__init__(lake, bronze.where(is_filled("icao_origem")).select(*LEG_KEY))
         keys = parse_times(self.stream)
-        self._legs = self._table("legs", keys.schema, _month("partida_prevista"))
-        self._days = self._table("days", self._contributions(keys).schema, _month("partida_prevista_data"))
+        self._legs = self._table("legs", keys.schema, _day_of_leg())
+        self._days = self._table("days", _airport_days(keys).schema, F.col("partida_prevista_data"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scheduled = parse_times(batch).where(F.col("partida_prevista").isNotNull())
-        self._legs.append(batch_id, _unseen_legs(scheduled, self._legs))
-        added = self._contributions(self._legs.read_last_batch())
-        months = self._days.stored_parts_of(added)
-        days = self._days.read(months).unionByName(added).groupBy(*self._KEY)
-        sums = (F.sum(name).alias(name) for name in (*self._COUNTS, "atraso_total_min"))
-        self._days.replace(batch_id, days.agg(*sums, F.max("atraso_maximo_min").alias("atraso_maximo_min")), months)
+        days = self._legs.count_by_part(scheduled)
+        self._legs.append(batch_id, _unseen_legs(scheduled, self._legs, days), days)
+        self._days.replace(batch_id, _airport_days(self._legs.read(days)), days)
 
     def days(self) -> DataFrame:
         """The current figures of every airport and day."""
-        mean = F.try_divide("atraso_total_min", "avaliados").alias("atraso_medio_min")
-        return self._days.read().select(*self._KEY, *self._COUNTS, mean, "atraso_maximo_min")
-
-    def _contributions(self, keys: DataFrame) -> DataFrame:
-        """What each leg adds to its day."""
-        delay = F.col("atraso_partida_min")
-        amounts = {
-            "voos": F.lit(1),
-            "cancelados": F.col("voo_cancelado"),
-            "avaliados": delay.isNotNull(),
-            "atrasados": ~F.col("partida_pontual"),
-            "atraso_total_min": delay,
-        }
-        sums = (F.coalesce(amount.cast("bigint"), F.lit(0)).alias(name) for name, amount in amounts.items())
-        return with_ratings(keys).select(*self._KEY, *sums, delay.alias("atraso_maximo_min"))
+        return self._days.read()
 
 
 class ContractStream(StreamJob):
@@ -84,7 +67,7 @@ class ContractStream(StreamJob):
         super().__init__(lake, bronze)
         self._registries = registries
         silver = type_flights(bronze)
-        self.quarantine = self._table("vra_quarentena", quarantined(silver, registries).schema)
+        self.quarantine = self._log("vra_quarentena", quarantined(silver, registries).schema)
         self.counts = self._table("counts", self._count(silver).schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -97,18 +80,29 @@ class ContractStream(StreamJob):
         return rule_counts(silver, self._registries, by=["_arquivo_origem"]).drop("posicao")
 
 
-def _month(column: str) -> Column:
-    return F.trunc(F.col(column).cast("date"), "month")
+def _day_of_leg() -> Column:
+    """The day of a leg's first known time, so that legs without a schedule are spread over the days too."""
+    return F.coalesce(*TIMES).cast("date")
+
+
+def _airport_days(keys: DataFrame) -> DataFrame:
+    delay = F.col("atraso_partida_min")
+    days = with_ratings(keys).groupBy("icao_origem", "partida_prevista_data")
+    return days.agg(
+        F.count("*").alias("voos"),
+        F.count_if("voo_cancelado").alias("cancelados"),
+        F.count(delay).alias("avaliados"),
+        F.count_if(~F.col("partida_pontual")).alias("atrasados"),
+        F.avg(delay).alias("atraso_medio_min"),
+        F.max(delay).alias("atraso_maximo_min"),
+    )
 
 
-def _unseen_legs(batch: DataFrame, seen: StreamTable) -> DataFrame:
-    """The batch's distinct leg keys that `seen` lacks. A repeat has the same month, so no other is read."""
-    months, arrived = seen.stored_parts_of(batch), distinct_legs(batch).alias("arrived")
-    if not months:
-        return arrived
+def _unseen_legs(batch: DataFrame, seen: StreamTable, days: dict[str, int]) -> DataFrame:
+    """The batch's distinct leg keys that `seen` lacks. A repeat has the same day, so only `days` are read."""
+    arrived, known = distinct_legs(batch).alias("arrived"), seen.read(days).alias("seen")
     same_leg = all_of(F.col(f"arrived.{name}").eqNullSafe(F.col(f"seen.{name}")) for name in LEG_KEY)
-    known = seen.read(months).alias("seen")
-    if fits_broadcast(batch):
-        # A trickle of late rows can touch every month. It filters them in place instead of having them shuffled.
+    if sum(days.values()) <= BROADCAST_LEGS and fits_broadcast(batch):
+        # A trickle of late rows can touch many days. It filters them in place instead of having them shuffled.
         known = known.join(F.broadcast(arrived), same_leg, "left_semi")
     return arrived.join(known, same_leg, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from varve.lake.lake import Lake
-from varve.streaming.tables import StreamTable
+from varve.streaming.tables import StreamLog, StreamTable
 
 
 class StreamJob(ABC):
@@ -35,3 +35,6 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType, part: Column | None = None) -> StreamTable:
         return StreamTable(self.lake, self.lake.path("streams", self.name, name), schema, part)
+
+    def _log(self, name: str, schema: StructType) -> StreamLog:
+        return StreamLog(self.lake, self.lake.path("streams", self.name, name), schema)

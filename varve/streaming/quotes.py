@@ -3,13 +3,15 @@
 Unlike the batch load, which replaces a year whole, these upsert single quotes and never delete one.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.lake.lake import Lake
 from varve.quotes.bronze import stamp_lines
 from varve.quotes.candles import MONTHLY, daily_candles, roll_up
-from varve.quotes.records import flag_malformed, is_trade, well_formed_trades, with_lenient_fields
+from varve.quotes.records import flag_malformed, read_fields, well_formed_trades
 from varve.quotes.silver import BRONZE_LINEAGE, PRECEDENCE, QUOTE_COLUMNS, winning_quotes
 from varve.streaming.job import StreamJob
 
@@ -18,6 +20,7 @@ class QuoteStream(StreamJob):
     """Keeps the newest load's record of every quote, and sets malformed trades aside in `quarantine`.
 
     A stored quote keeps its line, so it competes with later arrivals by the same rule in any arrival order.
+    A batch rewrites only the trading months that it has quotes for.
     """
 
     name = "quotes_upsert"
@@ -25,20 +28,25 @@ class QuoteStream(StreamJob):
     def __init__(self, lake: Lake, lines: DataFrame):
         with_year = stamp_lines(lines).where(F.col("year").isNotNull())
         super().__init__(lake, with_year.select(*PRECEDENCE, "line_no"))
-        self.quarantine = self._table("malformed", self.stream.schema)
-        self._quotes = self._table("quotes", winning_quotes(self.stream, within=()).schema, F.year("data_pregao"))
+        self.quarantine = self._log("malformed", self.stream.schema)
+        stored = winning_quotes(self.stream, within=())
+        self._quotes = self._table("quotes", stored.schema, F.trunc("data_pregao", "month"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch_id, flag_malformed(batch).where("malformed"))
-        years = self._quotes.stored_parts_of(_trading_days(batch))
-        stored = self._quotes.read(years).withColumnsRenamed({new: old for old, new in BRONZE_LINEAGE.items()})
-        contenders = well_formed_trades(batch).select(*PRECEDENCE).unionByName(stored.select(*PRECEDENCE))
-        self._quotes.replace(batch_id, winning_quotes(contenders, within=()), years)
+        trades = well_formed_trades(batch).select(*PRECEDENCE)
+        months = self._quotes.count_by_part(trades.withColumns(read_fields(["data_pregao"])))
+        stored = self._quotes.read(months).withColumnsRenamed({new: old for old, new in BRONZE_LINEAGE.items()})
+        self._quotes.replace(batch_id, winning_quotes(trades.union(stored.select(*PRECEDENCE)), within=()), months)
+        self._follow_up(months, batch_id)
 
     def quotes(self) -> DataFrame:
         """The current quotes."""
         return self._quotes.read().select(*QUOTE_COLUMNS)
 
+    def _follow_up(self, months: Collection[str], batch_id: int) -> None:
+        """Update whatever derives from the quotes of the months that a batch has changed."""
+
 
 class MonthlyCandleStream(QuoteStream):
     """Also keeps monthly `candles`.
@@ -51,24 +59,10 @@ class MonthlyCandleStream(QuoteStream):
 
     def __init__(self, lake: Lake, lines: DataFrame):
         super().__init__(lake, lines)
-        self.candles = self._table("candles", _monthly(self.quotes()).schema, F.year("time"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        months = [month for (month,) in _trading_days(batch).select(_month_number("data_pregao")).distinct().collect()]
-        years = {str(month // 100) for month in months}
-        untouched = self.candles.read(years).where(~_month_number("time").isin(months))
-        recomputed = _monthly(self._quotes.read(years).where(_month_number("data_pregao").isin(months)))
-        self.candles.replace(batch_id, untouched.unionByName(recomputed), years)
-
-
-def _trading_days(lines: DataFrame) -> DataFrame:
-    return with_lenient_fields(lines.where(is_trade()), ["data_pregao"]).dropna(subset="data_pregao")
-
+        self.candles = self._table("candles", _monthly(self.quotes()).schema, F.col("time"))
 
-def _month_number(day: str) -> Column:
-    """The day's month as the number yyyyMM."""
-    return F.year(day) * 100 + F.month(day)
+    def _follow_up(self, months: Collection[str], batch_id: int) -> None:
+        self.candles.replace(batch_id, _monthly(self._quotes.read(months)), months)
 
 
 def _monthly(quotes: DataFrame) -> DataFrame:

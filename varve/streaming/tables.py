@@ -1,6 +1,10 @@
-"""Stored tables that micro-batches change exactly once."""
+"""Stored tables that micro-batches change exactly once.
 
-from collections.abc import Collection, Iterable
+A batch that Spark replays after a stop finds its own write and is skipped; one that stopped half-way left no trace.
+"""
+
+import uuid
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,71 +12,81 @@ from pyspark.sql.types import StructType
 
 from varve.errors import DestinationError
 from varve.lake.lake import Lake
-from varve.lake.versions import Version, VersionedTable
+from varve.lake.partitions import COMPRESSION
+from varve.lake.versions import VersionedTable
 from varve.operators.frames import literal_frame
-from varve.sources.storage import escape_glob
+from varve.sources.parquet import read_dataset
 
-_PART = "part"
+MAX_FOLDERS_PER_PART = 4
 
 
 class StreamTable:
-    """A table split into parts, such as months, that a batch adds to or replaces.
+    """A table split into parts, such as days, that a batch adds to or replaces. Batch n commits version n.
 
-    Each batch commits one version, whose record lists the folders that then make up every part. A batch that
-    Spark replays after a stop finds its own version and is skipped; one that stopped half-way left no trace.
-    `part` must be a calendar period or a constant, so that the parts are few enough to list.
+    `part` must be a calendar period or a constant. With few folders per part, a batch then opens one record
+    and a number of folders that do not grow with the batches before it.
     """
 
     def __init__(self, lake: Lake, path: str, schema: StructType, part: Column | None = None):
-        self._lake = lake
         self._versions = VersionedTable(lake.spark, path)
         self._schema = schema.toNullable()
         self._part = F.lit("all") if part is None else F.coalesce(part.cast("string"), F.lit("unknown"))
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of all parts or of some."""
-        _, folders = self._state()
-        return self._read(path for part in (folders if parts is None else parts) for path in folders.get(part, ()))
-
-    def read_last_batch(self) -> DataFrame:
-        """The rows that the most recent batch wrote."""
-        return self._read(self._folders_of(self._versions.version()).values())
+        if not self._stored():
+            return literal_frame(self._versions.spark, [], self._schema)
+        return self._versions.read(parts=parts)
 
-    def stored_parts_of(self, rows: DataFrame) -> set[str]:
-        """The stored parts that `rows` fall into."""
-        _, folders = self._state()
-        return folders.keys() & {part for (part,) in rows.select(self._part).distinct().collect()} if folders else set()
+    def count_by_part(self, rows: DataFrame) -> dict[str, int]:
+        """The parts that `rows` fall into, with their number in each."""
+        return dict(rows.groupBy(self._part).count().collect())
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        self.replace(batch_id, rows, parts=())
+    def append(self, batch_id: int, rows: DataFrame, parts: Collection[str]) -> None:
+        """Add `rows`, which lie in `parts`. A part that has its most folders is rewritten with them as one."""
+        stored = self._stored()
+        full = [part for part in parts if len(stored.get(part, ())) >= MAX_FOLDERS_PER_PART]
+        self.replace(batch_id, rows.select(*self._schema.names).union(self.read(full)), full)
 
     def replace(self, batch_id: int, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """In one step, drop all parts or some and add `rows`, unless this batch has done so already."""
-        last_batch, stored = self._state()
-        if batch_id == last_batch:
+        current = self._versions.current()
+        if current and batch_id < current.number:
+            raise _lost_checkpoint(self._versions.path)
+        if current and batch_id == current.number:
             return
-        if batch_id < last_batch:
-            raise DestinationError(f"{self._versions.path} is ahead of its stream, whose checkpoint must be lost.")
-        labelled = rows.select(*self._schema.names, self._part.alias(_PART))
-        draft = self._versions.draft(labelled, "stream_batch", partition_by=_PART)
-        folders = {} if parts is None else {part: paths for part, paths in stored.items() if part not in parts}
-        for part, path in self._folders_of(draft).items():
-            folders.setdefault(part, []).append(path)
-        self._versions.commit(draft, {"batch_id": batch_id, "folders": folders})
-
-    def _state(self) -> tuple[int, dict[str, list[str]]]:
-        """The last batch applied, and the folders of each part."""
-        if not self._versions.numbers():
-            return -1, {}
-        details = self._versions.version().details
-        return details["batch_id"], details["folders"]
-
-    def _folders_of(self, version: Version) -> dict[str, str]:
-        """The folder that a version wrote for each part."""
-        entries = self._lake.storage.children(self._versions.location(version))
-        return {entry.name.removeprefix(f"{_PART}="): f"{version.folder}/{entry.name}" for entry in entries}
-
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [escape_glob(f"{self._versions.path}/{folder}") for folder in folders]
-        spark = self._lake.spark
-        return spark.read.schema(self._schema).parquet(*paths) if paths else literal_frame(spark, [], self._schema)
+        # Rebalancing gives each part few files, and still splits a large part over several tasks.
+        labelled = rows.withColumn("_part", self._part).hint("rebalance", "_part").select(*self._schema.names)
+        kept = {} if parts is None else {part: paths for part, paths in self._stored().items() if part not in parts}
+        self._versions.commit(self._versions.draft(labelled, "stream_batch", self._part).keeping(kept))
+
+    def _stored(self) -> dict[str, list[str]]:
+        current = self._versions.current()
+        return current.parts if current else {}
+
+
+class StreamLog:
+    """Rows that batches only add, such as a quarantine. Each batch has its own folder and reads no other."""
+
+    def __init__(self, lake: Lake, path: str, schema: StructType):
+        self._lake, self._path, self._schema = lake, path, schema.toNullable()
+
+    def read(self) -> DataFrame:
+        if not self._lake.storage.exists(self._path):
+            return literal_frame(self._lake.spark, [], self._schema)
+        return read_dataset(self._lake.spark, self._path, self._schema).select(*self._schema.names)
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        storage, draft = self._lake.storage, f"{self._path}/_{uuid.uuid4().hex}"
+        if storage.exists(self._folder(batch_id + 1)):
+            raise _lost_checkpoint(self._path)
+        if not storage.exists(self._folder(batch_id)):
+            rows.select(*self._schema.names).write.parquet(draft, compression=COMPRESSION)
+            storage.move(draft, self._folder(batch_id))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/batch={batch_id}"
+
+
+def _lost_checkpoint(path: str) -> DestinationError:
+    return DestinationError(f"{path} is ahead of its stream, whose checkpoint must be lost.")
