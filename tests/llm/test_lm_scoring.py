@@ -4,17 +4,14 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
-from varve.llm import counting
+from varve.llm import counting, lm_scoring
 from varve.llm.lm_scoring import PRIOR_WEIGHT, cross_entropy_difference
 
 
 def by_brute_force(rows: list[tuple], targets: set[int], vocabulary_size: int) -> list[tuple]:
-    texts = [(text or "").encode().lower().split() for _, text in rows]
+    texts = [["end", *(text or "").encode().lower().split(), "end"] for _, text in rows]
     marked = [doc_id in targets for doc_id, _ in rows]
-    counts, least = Counter(word for words, mark in zip(texts, marked) if mark for word in words), 2
-    while len(vocabulary := {word for word, count in counts.items() if count >= least}) > vocabulary_size:
-        least += 1
-    texts = [["end", *(word if word in vocabulary else "unknown" for word in words), "end"] for words in texts]
+    assert vocabulary_size == pytest.approx(len(set().union(*texts)), rel=0.05)
 
     def size(members: list[bool]) -> int:
         return sum(len(tokens) - 1 for tokens, member in zip(texts, members) if member)
@@ -25,7 +22,7 @@ def by_brute_force(rows: list[tuple], targets: set[int], vocabulary_size: int) -
         pairs = Counter(pair for tokens in others for pair in zip(tokens, tokens[1:]))
         scale, total, bits = size(marked) / max(size(members), 1), words.total(), 0
         for before, token in zip(texts[row], texts[row][1:]):
-            prior = (scale * words[token] + 1) / (scale * total + len(vocabulary) + 2)
+            prior = (scale * words[token] + 1) / (scale * total + vocabulary_size)
             followed = scale * pairs[before, token] + PRIOR_WEIGHT * prior
             bits -= math.log2(followed / (scale * words[before] + PRIOR_WEIGHT))
         return bits / (len(texts[row]) - 1)
@@ -37,12 +34,15 @@ def ids(spark, values):
     return spark.createDataFrame([(value,) for value in values], "doc_id bigint")
 
 
-@pytest.mark.parametrize("vocabulary_size, bucket_bytes", [(10_000, counting.TEXT_BYTES_PER_BUCKET), (30, 64)])
-def test_losses_equal_those_of_plain_counting(spark, monkeypatch, vocabulary_size, bucket_bytes):
+@pytest.mark.parametrize("bucket_bytes", [counting.TEXT_BYTES_PER_BUCKET, 64])
+def test_losses_equal_those_of_plain_counting(spark, monkeypatch, bucket_bytes):
+    sizes, measure = [], lm_scoring._model_sizes
+    monkeypatch.setattr(lm_scoring, "_model_sizes", lambda blocks: sizes.append(measure(blocks)) or sizes[0])
     monkeypatch.setattr(counting, "TEXT_BYTES_PER_BUCKET", bucket_bytes)
     rows, targets = [(n, prose(n, 100 + n)) for n in range(20)] + odd_rows(), {*range(8), 9001, 9005}
-    found = cross_entropy_difference(documents(spark, rows), ids(spark, [*targets, 1, None]), vocabulary_size).collect()
-    expected = sorted((str(row[0]), *losses) for row, losses in zip(rows, by_brute_force(rows, targets, vocabulary_size)))
+    found = cross_entropy_difference(documents(spark, rows), ids(spark, [*targets, 1, None])).collect()
+    losses = by_brute_force(rows, targets, sizes[0].vocabulary)
+    expected = sorted((str(doc_id), *own) for (doc_id, _), own in zip(rows, losses))
     got = sorted((str(row.doc_id), row.n_tokens, row.target_loss, row.background_loss) for row in found)
     assert got == [pytest.approx(row) for row in expected]
     assert all(row.score == row.target_loss - row.background_loss for row in found)
@@ -51,7 +51,8 @@ def test_losses_equal_those_of_plain_counting(spark, monkeypatch, vocabulary_siz
 
 def test_unseen_texts_like_the_target_score_lower(spark):
     rows = [(n, prose(n, 200) if n < 40 else prose(n, 200).replace("a", "y")) for n in range(60)]
-    scores = {row.doc_id: row.score for row in cross_entropy_difference(documents(spark, rows), ids(spark, range(20))).collect()}
+    scored = cross_entropy_difference(documents(spark, rows), ids(spark, range(20)))
+    scores = dict(scored.select("doc_id", "score").collect())
     assert max(scores[n] for n in range(20, 40)) < min(scores[n] for n in range(40, 60))
 
 

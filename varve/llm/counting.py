@@ -1,9 +1,9 @@
 """Counting n-grams over a whole corpus and telling every document the counts of its own.
 
 This is a count and a join back. As one row per n-gram it would shuffle several times the corpus, so rows carry
-arrays instead: a block of documents sends its different keys, already counted, to the buckets that own them, and
-gets the totals back in the same order. The most frequent key therefore costs one entry per block, and neither a
-block nor a bucket grows with the corpus.
+packed bytes instead: a block of documents sends its different keys, already counted, to the buckets that own them,
+and gets the totals back in the same order. Buckets multiply with the corpus, and the most frequent key costs its
+bucket a few bytes per block.
 """
 
 import math
@@ -12,16 +12,15 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Columns, arrow_schema, bounds_of, flat, lists, map_slices
+from varve.llm.batches import Columns, arrow_schema, bounds_of, map_slices, ranges
+from varve.llm.words import text_bytes
 from varve.scratch import Stager
 
-# A key is told apart by its bucket and 32 more bits, so by at least its 40 highest bits.
-KEY_BITS = 40
 TEXT_BYTES_PER_BUCKET = 8 << 20
+LEAST_BUCKETS = 256
 
 
 class CountedBlock(Protocol):
@@ -56,32 +55,40 @@ class Blocks:
 
         return self._blocks.select("block", "content").mapInArrow(run, f"block bigint, {schema}")
 
-    def with_corpus_counts(self, read: BlockReader, schema: str, subsets: Sequence[str] = ()) -> DataFrame:
+    def with_corpus_counts(
+        self, read: BlockReader, schema: str, key_bytes: int, subsets: Sequence[str] = ()
+    ) -> DataFrame:
         """The results of all blocks.
 
         The first total is over all rows. Each boolean column in `subsets` adds a total over the rows that it marks.
+        Among the million or so keys of its bucket, a key is told apart by `key_bytes` bytes.
         """
-        text_bytes = self._blocks.agg(F.sum("text_bytes")).first()[0] or 1
-        dropped_bits = np.uint64(64 - max(KEY_BITS, 32 + math.ceil(math.log2(text_bytes / TEXT_BYTES_PER_BUCKET))))
+        size = self._blocks.agg(F.sum("text_bytes")).first()[0] or 0
+        bucket_bits = math.ceil(math.log2(max(LEAST_BUCKETS, size / TEXT_BYTES_PER_BUCKET)))
+        sent_bits = min(8 * key_bytes, 64 - bucket_bits)
+        dropped_bits = 64 - bucket_bits - sent_bits
 
         counts = [f"count_{index}" for index in range(1 + len(subsets))]
-        question = "bucket bigint, keys array<int>, " + ", ".join(f"{name} array<int>" for name in counts)
-        answer = "block bigint, bucket bigint, " + ", ".join(f"{name} array<bigint>" for name in counts)
+        counted = ", ".join(f"{name} binary" for name in counts)
+        question, answer = f"bucket bigint, keys binary, {counted}", f"block bigint, bucket bigint, {counted}"
         answer_fields, result_fields = arrow_schema(answer), arrow_schema(schema)
 
         def ask(rows: pa.RecordBatch) -> Columns:
             grams = read(rows)
             keys, which = np.unique(grams.keys >> dropped_bits, return_inverse=True)
-            buckets, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
+            buckets, sizes = np.unique(keys >> sent_bits, return_counts=True)
             marks = [slice(None), *(rows[name].to_numpy(zero_copy_only=False)[grams.owners] for name in subsets)]
-            values = [keys, *(np.bincount(which[marked], minlength=len(keys)) for marked in marks)]
-            packed = (lists(column.astype(np.int32), bounds_of(sizes)) for column in values)
-            return {"bucket": buckets.view(np.int64), **dict(zip(["keys", *counts], packed))}
+            uses = (_packed(np.bincount(which[marked], minlength=len(keys)), bounds_of(sizes)) for marked in marks)
+            low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
+            sent = _binary(low_bytes, bounds_of(sizes) * key_bytes)
+            return {"bucket": buckets.view(np.int64), "keys": sent, **dict(zip(counts, uses))}
 
         def add_up(asked: pa.Table) -> pa.Table:
-            _, which = np.unique(flat(asked["keys"]), return_inverse=True)
-            bounds = bounds_of(pc.list_value_length(asked["keys"]).to_numpy())
-            totals = (lists(np.bincount(which, flat(asked[name])).astype(np.int64)[which], bounds) for name in counts)
+            low_bytes, bounds = text_bytes(asked["keys"].combine_chunks())
+            keys = np.pad(low_bytes.reshape(-1, key_bytes), [(0, 0), (0, 8 - key_bytes)]).view("<u8").ravel()
+            _, which = np.unique(keys, return_inverse=True)
+            sums = (np.bincount(which, _unpacked(asked[name])).astype(np.int64) for name in counts)
+            totals = (_packed(each[which], bounds // key_bytes) for each in sums)
             return pa.table([asked["block"], asked["bucket"], *totals], schema=answer_fields)
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -89,16 +96,37 @@ class Blocks:
             keys = grams.keys >> dropped_bits
             _, which = np.unique(keys, return_inverse=True)
             answers = answers.sort_by("bucket")
-            return pa.table(grams.result(keys, *(flat(answers[name])[which] for name in counts)), schema=result_fields)
+            totals = (_unpacked(answers[name])[which] for name in counts)
+            return pa.table(grams.result(keys, *totals), schema=result_fields)
 
         answered = self.map(ask, question).groupBy("bucket").applyInArrow(add_up, answer)
         contents = self._blocks.select("block", "content").groupBy("block")
         return contents.cogroup(answered.groupBy("block")).applyInArrow(finish, schema)
 
 
+def _packed(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The counts between each two bounds as varints: seven bits to a byte, whose eighth says that more follow."""
+    sizes = 1 + (128 ** np.arange(1, 9)).searchsorted(counts, side="right")
+    data = (np.repeat(counts, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) | 128
+    starts = bounds_of(sizes)
+    data[starts[1:] - 1] &= 127
+    return _binary(data, starts[bounds])
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    data, _ = text_bytes(column.combine_chunks())
+    sizes = np.diff(np.flatnonzero(data < 128), prepend=-1)
+    return np.add.reduceat((data & 127) << 7 * ranges(0, sizes), bounds_of(sizes)[:-1])
+
+
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
 def _frozen(rows: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
     return {"text_bytes": [rows["text"].nbytes], "content": [sink.getvalue().to_pybytes()]}

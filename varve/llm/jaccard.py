@@ -158,7 +158,8 @@ class _PrefixJoin:
         self._similarity, self._hold = similarity, hold
         keyed = id_and_text(documents).withColumn("text_key", text_key("text"))
         schema = f"doc_id bigint, text_key binary, n_shingles bigint, prefix array<struct<{_POSTING}>>"
-        rows = hold(Blocks(keyed, hold).with_corpus_counts(partial(_Shingles, similarity), schema))
+        # Short keys suffice: shingles that share one only become a candidate that verification drops.
+        rows = hold(Blocks(keyed, hold).with_corpus_counts(partial(_Shingles, similarity), schema, key_bytes=4))
         self.members = rows.drop("prefix")
         different = rows.where(F.size("prefix") > 0).groupBy("text_key", "n_shingles", "prefix")
         texts = different.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

@@ -1,142 +1,109 @@
 """Scoring documents by how much better a target language model predicts them than a model of the whole corpus.
 
-Both are bigram models with the same smoothing over one vocabulary, the words that the target repeats. Every other
-word is one unknown word to both, so their losses can be subtracted token by token.
+Both are bigram models with the same smoothing over one vocabulary, every word of the corpus, so their losses can
+be subtracted token by token. No count is pruned, and neither model is ever collected or broadcast.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
 from varve.llm.batches import Columns
-from varve.llm.counting import KEY_BITS, Blocks
+from varve.llm.counting import Blocks
 from varve.llm.tables import id_and_text
 from varve.llm.words import SPREAD, WHITE_SPACE, Words, hash_strings, repeats_within
 from varve.operators.lookup import lookup
-from varve.scratch import Stager, stage, workspace
+from varve.scratch import stage, workspace
 
-# Two ids fit a key without collisions. One id is the unknown word, and one both starts and ends every text.
-_ID_BITS = KEY_BITS // 2
-_UNKNOWN, _BOUNDARY, _FIRST_WORD = 0, 1, 2
-MAX_VOCABULARY = 2**_ID_BITS - _FIRST_WORD
-
-MIN_TARGET_COUNT = 2
 PRIOR_WEIGHT = 100.0
 
+# The token that both starts and ends every text.
+_BOUNDARY = SPREAD
+
 
 def cross_entropy_difference(
-    documents: DataFrame,
-    target_ids: DataFrame,
-    vocabulary_size: int = MAX_VOCABULARY,
-    prior_weight: float = PRIOR_WEIGHT,
+    documents: DataFrame, target_ids: DataFrame, prior_weight: float = PRIOR_WEIGHT
 ) -> DataFrame:
     """Per document: `n_tokens`, `target_loss` and `background_loss` in bits per token, and their difference `score`.
 
     A lower score means more like the target: the documents whose `doc_id` is in `target_ids`, marked `in_target`.
     The background is all documents, with its counts scaled down to the target's size so that neither model wins
-    by having seen more. With n tokens, v ids and counts c, both models are
+    by having seen more. With n tokens, v different ones and counts c, both models are
 
         P(w) = (c(w) + 1) / (n + v)        P(w | u) = (c(u, w) + prior_weight * P(w)) / (c(u) + prior_weight)
 
-    A row's own tokens are left out of the counts that score it, so being in the target is no advantage; those of
-    its copies stay in. Tokens are the end of the text and the words between white space, with A-Z in lower case, so
-    an empty text has one. If more than `vocabulary_size` words repeat in the target, the count needed rises until
-    they fit, and ties stay or go together. Without target documents both models are uniform and every score is 0.
+    Tokens are the words between white space, with A-Z in lower case, and the end of the text, so a null or empty
+    text has one. N-grams are counted by hash, which about one in a million shares with another. A row's own tokens
+    are left out of the counts that score it, so being in the target is no advantage; those of its copies stay in.
+
+    Every row is scored whole, also a repeated one. A null id is never in the target, and other columns are ignored.
+    No rows give no scores. Without target documents both models are uniform and every score is 0.
     """
-    if not 0 <= vocabulary_size <= MAX_VOCABULARY or prior_weight <= 0:
-        raise InvalidRequestError(f"Need a vocabulary of at most {MAX_VOCABULARY} words and a positive prior weight.")
-    spark = documents.sparkSession
-    with workspace(spark) as hold:
+    if prior_weight <= 0:
+        raise InvalidRequestError("The prior weight must be positive.")
+    with workspace(documents.sparkSession) as hold:
         targets = hold(target_ids.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("in_target")).distinct())
         blocks = Blocks(lookup(id_and_text(documents), targets, "doc_id").fillna({"in_target": False}), hold)
-        unigrams = spark.sparkContext.broadcast(_count_words(blocks, vocabulary_size, hold))
         schema = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
-        losses = blocks.with_corpus_counts(
-            lambda rows: _Bigrams(rows, unigrams.value, prior_weight), schema, subsets=["in_target"]
-        )
+        scorer = partial(_Scorer, _model_sizes(blocks), prior_weight)
+        losses = blocks.with_corpus_counts(scorer, schema, key_bytes=5, subsets=["in_target"])
         return stage(losses.withColumn("score", F.col("target_loss") - F.col("background_loss")))
 
 
-@dataclass(frozen=True)
-class _Unigrams:
-    """The vocabulary as sorted word `hashes`, and each id's count in the `background` and the `target`."""
-
-    hashes: np.ndarray
-    background: np.ndarray
-    target: np.ndarray
-
-    def ids(self, words: pa.Array) -> np.ndarray:
-        hashes = hash_strings(words).view(np.int64)
-        first, stop = self.hashes.searchsorted(hashes), self.hashes.searchsorted(hashes, side="right")
-        return np.where(stop > first, first + _FIRST_WORD, _UNKNOWN)
+def _model_sizes(blocks: Blocks) -> Row:
+    """The tokens of the `target` and of the `background`, and the size of the `vocabulary` to about 2%.
 
+    That size is the same constant in both models, so an exact count is not worth a shuffle.
+    """
 
-def _count_words(blocks: Blocks, vocabulary_size: int, hold: Stager) -> _Unigrams:
-    def count(batch: pa.RecordBatch) -> Columns:
-        words = Words.split(batch["text"], WHITE_SPACE)
-        marked = batch["in_target"].to_numpy(zero_copy_only=False)
+    def count(rows: pa.RecordBatch) -> Columns:
+        words = Words.split(rows["text"], WHITE_SPACE)
+        marked = rows["in_target"].to_numpy(zero_copy_only=False)
         in_target = np.bincount(words.codes[marked[words.owners]], minlength=len(words.vocabulary))
-        hashes = pa.array(hash_strings(words.vocabulary).view(np.int64))
-        # A last row without a word counts the ends of the texts.
         return {
-            "word": pa.concat_arrays([hashes, pa.nulls(1, hashes.type)]),
-            "background": np.append(np.bincount(words.codes), len(marked)),
+            "token": np.append(hash_strings(words.vocabulary), _BOUNDARY).view(np.int64),
             "target": np.append(in_target, marked.sum()),
+            "background": np.append(np.bincount(words.codes), len(marked)),
         }
 
-    sums = [F.sum(name).alias(name) for name in ("background", "target")]
-    tokens = hold(blocks.map(count, "word bigint, background bigint, target bigint").groupBy("word").agg(*sums))
-    counts, texts = tokens.dropna(), tokens.where(F.isnull("word")).agg(*sums).fillna(0).first()
-
-    # There is one level per different count, so fewer than the square root of twice the target's words.
-    levels = counts.groupBy(F.col("target").alias("level")).agg(F.count("*").alias("words"), *sums).collect()
-    least, words = MIN_TARGET_COUNT, 0
-    for level in sorted(levels, reverse=True):
-        words += level.words
-        if words > vocabulary_size:
-            least = max(least, level.level + 1)
-    known = counts.where(F.col("target") >= least).toArrow().sort_by("word")
+    sums = (F.sum(name).alias(name) for name in ("target", "background"))
+    counts = blocks.map(count, "token bigint, target bigint, background bigint")
+    return counts.agg(F.approx_count_distinct("token", 0.02).alias("vocabulary"), *sums).first()
 
-    def by_id(name: str) -> np.ndarray:
-        unknown = sum(level[name] for level in levels if level.level < least)
-        return np.concatenate([[unknown, texts[name]], known[name].to_numpy()])
 
-    return _Unigrams(known["word"].to_numpy(), by_id("background"), by_id("target"))
+class _Scorer:
+    """The n-grams of a block of texts: first every token, and then every token with the one before it."""
 
-
-class _Bigrams:
-    """Every token of a block of texts with the one before it."""
-
-    def __init__(self, rows: pa.RecordBatch, unigrams: _Unigrams, prior_weight: float):
+    def __init__(self, sizes: Row, prior_weight: float, rows: pa.RecordBatch):
         words = Words.split(rows["text"], WHITE_SPACE)
-        self._rows, self._unigrams, self._prior_weight = rows, unigrams, prior_weight
-        self._lengths = words.counts + 1
-        self._tokens = np.insert(unigrams.ids(words.vocabulary)[words.codes], words.bounds[1:], _BOUNDARY)
-        self.owners = np.repeat(np.arange(len(rows)), self._lengths)
-        pairs = (np.roll(self._tokens, 1) << _ID_BITS | self._tokens).astype(np.uint64)
-        self.keys = pairs * SPREAD << np.uint64(64 - KEY_BITS)
+        self._sizes, self._prior_weight, self._rows, self._lengths = sizes, prior_weight, rows, words.counts + 1
+        tokens = np.insert(hash_strings(words.vocabulary)[words.codes], words.bounds[1:], _BOUNDARY)
+        before = np.roll(tokens, 1)
+        self.keys = np.append(tokens, ((before ^ before >> 32) * SPREAD + tokens) * SPREAD)
+        self.owners = np.tile(np.repeat(np.arange(len(rows)), self._lengths), 2)
 
     def result(self, keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> Columns:
-        own_pairs, own_words = repeats_within(self.owners, keys), repeats_within(self.owners, self._tokens)
-        before, own_before = np.roll(self._tokens, 1), np.roll(own_words, 1)
-
-        def loss(word_counts: np.ndarray, pair_counts: np.ndarray, counted: np.ndarray) -> np.ndarray:
-            own, scale = counted[self.owners], self._unigrams.target.sum() / max(word_counts.sum(), 1)
-            others = (scale * (word_counts.sum() - counted * self._lengths) + len(word_counts))[self.owners]
-            prior = (scale * (word_counts[self._tokens] - own * own_words) + 1) / others
-            followed = scale * (pair_counts - own * own_pairs) + self._prior_weight * prior
-            bits = np.log2((scale * (word_counts[before] - own * own_before) + self._prior_weight) / followed)
-            return np.bincount(self.owners, bits) / self._lengths
+        own, (owners, _) = repeats_within(self.owners, keys), np.split(self.owners, 2)
+
+        def loss(counts: np.ndarray, tokens: int, counted: np.ndarray) -> np.ndarray:
+            scale = self._sizes.target / max(tokens, 1)
+            words, pairs = np.split(scale * (counts - counted[self.owners] * own), 2)
+            prior = (words + 1) / (scale * (tokens - counted * self._lengths) + self._sizes.vocabulary)[owners]
+            # A text's first token follows the boundary, which is also its last token.
+            before, ends = np.roll(words, 1), np.cumsum(self._lengths)
+            before[ends - self._lengths] = words[ends - 1]
+            bits = np.log2((before + self._prior_weight) / (pairs + self._prior_weight * prior))
+            return np.bincount(owners, bits) / self._lengths
 
         in_target = self._rows["in_target"].to_numpy(zero_copy_only=False)
         return {
             "doc_id": self._rows["doc_id"],
             "in_target": in_target,
             "n_tokens": self._lengths,
-            "target_loss": loss(self._unigrams.target, target, in_target),
-            "background_loss": loss(self._unigrams.background, background, np.ones_like(in_target)),
+            "target_loss": loss(target, self._sizes.target, in_target),
+            "background_loss": loss(background, self._sizes.background, np.ones_like(in_target)),
         }
