@@ -13,7 +13,7 @@ _FUNCTION_WORDS = "the of and to in is".split()
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = """
     text_key score spans row words finding size rank start length in_target toxic block node root value path
-    component_id prefix keep _salt
+    component_id prefix keep _salt copies piece ids
 """.split()
 
 

@@ -15,7 +15,8 @@ from varve.llm.toxicity import score_toxicity, train_toxicity_model
 
 def junk(seed: int) -> str:
     words = prose(seed, 80).split()
-    return ["$$$ ".join(words), " | ".join(words), " ".join(words[:1] * 80), "!! ".join(words[:20] * 4).upper()][seed % 4]
+    kinds = ["$$$ ".join(words), " | ".join(words), " ".join(words[:1] * 80), "!! ".join(words[:20] * 4).upper()]
+    return kinds[seed % 4]
 
 
 def insulting(seed: int, insults: list[str]) -> str:
@@ -49,11 +50,13 @@ def test_every_kind_of_junk_goes_and_prose_stays(spark):
 
 def test_a_corpus_without_junk_loses_nothing(spark):
     rows = [(n, prose(n, 1 + n).rstrip("." * (n % 2))) for n in range(200)]
-    assert kept_rows(drop_low_quality(documents(spark, rows), train_quality_model(documents(spark, rows)))) == in_order(rows)
+    table = documents(spark, rows)
+    assert kept_rows(drop_low_quality(table, train_quality_model(table))) == in_order(rows)
 
 
 def test_unseen_misspellings_are_toxic(spark):
-    rows = [(n, insulting(n, ["blockhead", "nincompoop", "dunderhead"]) if n % 5 == 0 else prose(n, 80)) for n in range(300)]
+    insults = ["blockhead", "nincompoop", "dunderhead"]
+    rows = [(n, insulting(n, insults) if n % 5 == 0 else prose(n, 80)) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (1, 0), (None, 1), (9000, 0), (777, 1)]
     table = documents(spark, rows + odd_rows())
     model = train_toxicity_model(table, spark.createDataFrame(labels, "doc_id bigint, toxic int"))

@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from varve.llm import queries
+from varve.llm.__main__ import main
 from varve.llm.tables import read_corpus_table
 from varve.scratch import stage
 from varve.sql_files import load_sql
@@ -47,6 +48,14 @@ def test_digests_of_licenses_and_personal_data(spark, tmp_path):
     ]
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    table = documents(spark, [(1, QUESTION), (2, None)])
+    data_dir = write_corpus(tmp_path, documents=table, benchmark=benchmark(spark))
+    main(["benchmark_contamination", "--data", data_dir, "--output", f"{tmp_path}/out"], spark)
+    written = spark.read.parquet(f"{tmp_path}/out").select("doc_id", "n_hit")
+    assert in_order(written.collect()) == [(1, 20), (2, 0)]
+
+
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     rows = queries.quality_scores(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(rows.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())

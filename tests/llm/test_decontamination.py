@@ -57,9 +57,10 @@ def test_passages_are_all_occurrences_of_all_windows(spark, automaton_characters
 
 def test_only_quoting_rows_are_dropped(spark):
     quoting = [(1, f"See: {ITEMS[2][1]}"), (None, ITEMS[4][1])]
-    assert kept_rows(drop_contaminated(documents(spark, quoting + odd_rows()), benchmark(spark))) == in_order(odd_rows())
+    kept = drop_contaminated(documents(spark, quoting + odd_rows()), benchmark(spark))
+    assert kept_rows(kept) == in_order(odd_rows())
 
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
-    assert in_order(find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect()) == [(1, 2, [], [])]
+    assert find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, 2, [], [])]

@@ -34,8 +34,9 @@ def test_seeds_are_the_valid_leftmost_matches(spark):
     parts = ["a@b.c", "_", "@", ".", "-", " ", "+1", "(55) ", "😀", "é", "0", "0255", "256", "1.2.3.4", "555-0100"]
     parts += ["4111 1111 1111 1111", "4111111111111112", "\n"]
     rows = [(doc_id, "".join(draw.choices(parts, k=40))) for doc_id in range(300)]
-    rows += [rows[0], (None, rows[1][1])]
-    without = [*odd_rows(), (400, "1" * 200_000), (401, "1 " * 100_000), (402, "a" * 200_000 + "@"), (403, "a." * 50_000 + "_")]
+    rows += [rows[0], (None, rows[1][1]), (300, "é a@b.example or 1.2.3.4, " * 10_000)]
+    long_runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "a." * 50_000 + "_"]
+    without = [*odd_rows(), *enumerate(long_runs, 400)]
     found = find_personal_data(documents(spark, rows + without)).collect()
     spans = [(row.doc_id, [span[:3] for span in row.spans if span.kind in SEEDS]) for row in found]
     expected = [(doc_id, seeds_of(text)) for doc_id, text in rows] + [(doc_id, []) for doc_id, _ in without]

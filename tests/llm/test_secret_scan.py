@@ -27,7 +27,8 @@ def snippet(seed: int) -> tuple[int, str, str, bool]:
 
 
 def test_the_forest_removes_false_alarms_on_held_out_findings(spark):
-    table = spark.createDataFrame(map(snippet, range(900)), "doc_id bigint, text string, file string, is_secret boolean")
+    schema = "doc_id bigint, text string, file string, is_secret boolean"
+    table = spark.createDataFrame(map(snippet, range(900)), schema)
     candidates = find_candidates(table, path_column="file")
     reviewed = candidates.where("doc_id < 600").join(table.select("doc_id", "is_secret"), "doc_id")
     unusual = spark.createDataFrame([(None, None, None, None, False), ("x", "", "", "", None)], REVIEWED)

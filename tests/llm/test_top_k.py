@@ -8,15 +8,16 @@ from varve.llm.top_k import _Shard, build_index, integer_vectors, search
 
 
 def vectors(spark, rows):
-    table = spark.createDataFrame([(*row, "mine") for row in rows], "vec_id bigint, embedding array<double>, vector string")
-    return integer_vectors(table)
+    schema = "vec_id bigint, embedding array<double>, vector string"
+    return integer_vectors(spark.createDataFrame([(*row, "mine") for row in rows], schema))
 
 
 def by_brute_force(rows: list[tuple], k: int) -> list[tuple]:
     whole = [(vec_id, tuple(math.floor(256 * x) for x in values)) for vec_id, values in rows]
     expected = []
     for query_id, query in {row for row in whole if row[0] % 10 == 0}:
-        scored = sorted((-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in whole if vec_id != query_id)
+        others = [row for row in whole if row[0] != query_id]
+        scored = sorted((-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in others)
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)]
     return in_order(expected)
 

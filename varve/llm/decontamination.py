@@ -40,7 +40,11 @@ def find_contamination(
     `benchmark` has `item_id` and the text columns `fields`, such as a question and its answer. A field shorter
     than a window is one window, and one without words has none. Items that share an id are listed once; an item
     without an id marks passages but is not listed. A passage is a longest run of words inside windows, given in
-    words and as `start` and exclusive `end` in code points of the original text. A text without words has none.
+    words and as `start` and exclusive `end` in code points of the original text. Touching windows form one passage.
+
+    A null or empty text has no passage, and a long one is scanned whole. Every row gets its own result, also a
+    repeated one or one without an id. Other columns are ignored. No documents give no results, and an empty
+    benchmark marks nothing.
 
     A benchmark whose windows exceed `automaton_characters` is split over several automata, which read the
     documents in turn and give the same result.
@@ -56,7 +60,7 @@ def drop_contaminated(
     window_words: int = WINDOW_WORDS,
     automaton_characters: int = AUTOMATON_CHARACTERS,
 ) -> DataFrame:
-    """The rows, with all their columns, in which `find_contamination` finds no passage."""
+    """The rows, with all their columns, in which `find_contamination` finds no passage. Null texts stay."""
     finding = unused_name()
     scanned = _scan(documents, _windows(benchmark, fields, window_words), finding, automaton_characters)
     return scanned.where(F.size(F.col(finding).passages) == 0).drop(finding)

@@ -87,7 +87,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     """Per document: `n_shingles`, the least `doc_id` that links lead to as `component_id`, and `component_size`.
 
     Repeated rows are copies of each other. A row without `doc_id` links like any other but names no component,
-    so a component of such rows alone has a null id.
+    so a component of such rows alone has a null id. A null or empty text is a component of its own, and a long one
+    is compared whole. A pair exactly on the threshold links. Other columns are ignored, and no rows give no results.
     """
     with workspace(documents.sparkSession) as hold:
         join = _PrefixJoin(documents, similarity, hold)
@@ -101,7 +102,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, of each component of `near_duplicate_groups`: one with the least `doc_id`."""
+    """One row, with all its columns, of each component of `near_duplicate_groups`: one with the least `doc_id`.
+
+    If that id has several texts in the component, the lesser hash wins. Rows without words all stay.
+    """
     with workspace(documents.sparkSession) as hold:
         groups = stage(_PrefixJoin(documents, similarity, hold).groups())
     attached, name = attach_by_text(documents, groups)

@@ -44,8 +44,10 @@ def scan_licenses(
 
     A mention has the `word` at which a phrase starts, from 0, and its `label`. A match has the first `word` of a
     block that holds at least the share `containment` of a `template`'s tokens, with its `label` and that share.
-    Every such block and template is listed, also in a tie, and phrases count as templates. Case is ignored. A
-    text without words has two empty lists.
+    Every such block and template is listed, also in a tie, and phrases count as templates. Case is ignored.
+
+    A null text, or one without words, has two empty lists, and a long one is scanned whole. Every row gets its own
+    result, also a repeated one or one without an id. Other columns are ignored, and no rows give no results.
     """
     labelled = [(label, text) for label, texts in templates.items() for text in texts]
     labelled += [(label, phrase) for phrase, label in phrases.items()]
@@ -87,7 +89,8 @@ def _digests(documents: DataFrame, tokens: set[str], phrases: Mapping[str, str])
         starts = F.filter("places", lambda word: F.slice(words, word + 1, len(phrase)) == F.lit(phrase))
         return F.transform(starts, lambda word: F.struct(word.alias("word"), F.lit(label).alias("label")))
 
-    mentions = F.array(*(mentions_of(_words(phrase), label) for phrase, label in phrases.items()))
+    by_phrase = F.array(*(mentions_of(_words(phrase), label) for phrase, label in phrases.items()))
+    mentions = F.flatten(by_phrase.cast("array<array<struct<word: bigint, label: string>>>"))
     return (
         documents.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit(ALPHANUMERIC_WORD), 0).alias("words"))
         .withColumn("places", F.array_compact(F.transform(words, place_if_wanted)))
@@ -95,7 +98,7 @@ def _digests(documents: DataFrame, tokens: set[str], phrases: Mapping[str, str])
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size(words).cast("bigint").alias("n_words"),
-            F.array_sort(F.flatten(mentions.cast("array<array<struct<word: bigint, label: string>>>"))).alias("mentions"),
+            F.array_sort(mentions).alias("mentions"),
             F.transform("places", lambda word: F.struct(word.alias("at"), token_at(word).alias("token"))).alias("hits"),
         )
     )

@@ -53,6 +53,9 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     it. Seeds are the leftmost non-overlapping matches of their kind that pass its check, with confidence 1 and no
     pattern. Seeds of different kinds may overlap; a discovered identifier overlaps none. Between equally
     confident patterns, the last in the alphabet is named.
+
+    A null or empty text has no spans, and a long one is searched whole. Every row gets its own result, also a
+    repeated one or one without an id. Other columns are ignored, and no rows give no results.
     """
     documents = id_and_text(documents)
     attached, found = attach_by_text(documents, _spans_by_text(documents, bootstrap).drop("cuts"))
@@ -63,6 +66,7 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
     """Every row with each span of its `text` replaced by a tag such as `[EMAIL]`.
 
     Overlapping spans become one tag, that of the first and longest. A text without spans, null included, stays.
+    So do repeated rows and all other columns, whatever their names.
     """
     attached, found = attach_by_text(documents, _spans_by_text(id_and_text(documents), bootstrap).drop("spans"))
     # Bytes can be sliced in constant time, whereas a string is walked from its start.
@@ -209,7 +213,8 @@ def _pattern_graph(mentions: DataFrame, documents: DataFrame, bootstrap: Bootstr
         .select("words", F.posexplode_outer("words").alias("at", "word"))
         .select(F.explode(F.array(word, F.concat(word, F.lit(" "), following))).alias("context"))
     )
-    occurrences = lookup(contexts, supported.select("context").distinct(), "context", "inner").groupBy("context").count()
+    wanted = supported.select("context").distinct()
+    occurrences = lookup(contexts, wanted, "context", "inner").groupBy("context").count()
     # The added occurrence keeps a pattern that was seen a few times from being certain.
     seen = F.greatest("count", "filled") + 1
     promising = supported.join(occurrences, "context").where(F.col("filled") / seen >= bootstrap.confidence)

@@ -73,7 +73,11 @@ def train_quality_model(documents: DataFrame, sample: SampleBound = TRAINING_SAM
 
 
 def score_quality(documents: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
-    """Per document: its `score` from 0 to 1, and whether to `keep` it, which a tie with `keep_from` does."""
+    """Per document: its `score` from 0 to 1, and whether to `keep` it, which a tie with `keep_from` does.
+
+    A null text, or one without words, scores 0, and a long one is scored whole. Every row gets its own result,
+    also a repeated one or one without an id. Other columns are ignored, and no rows give no results.
+    """
     score = score_column(documents.sparkSession, model, whole_text())
     return documents.select("doc_id", score.alias("score")).withColumn("keep", F.col("score") >= keep_from)
 

@@ -49,7 +49,10 @@ class SecretFilter:
 
 def find_candidates(documents: DataFrame, path_column: str | None = None) -> DataFrame:
     """One row per possible secret: `doc_id`, `path`, `start` and exclusive `end` in code points, the `value`, and
-    the text just `before` and `after` it. A document without any, such as an empty one, gives no row.
+    the text just `before` and `after` it. A document without any, such as a null or empty one, gives no row.
+
+    A long text is searched whole, and a null path is empty. Every row gives its own candidates, also a repeated
+    one or one without an id. Other columns are ignored, and no rows give no candidates.
     """
 
     def find(rows: pa.RecordBatch) -> Columns:

@@ -82,7 +82,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int
 
     Indexed rows with the query's own id are passed over, and ties go to the smaller id. With fewer candidates all
     are returned. A shorter vector counts as padded with zeros. A repeated indexed row is a candidate each time; a
-    repeated query is answered once, and queries that share an id share one ranking.
+    repeated query is answered once, and queries that share an id share one ranking. Other columns are ignored, and
+    an empty index or no queries give no rows.
     """
     if k < 1:
         raise InvalidRequestError("k must be at least 1.")

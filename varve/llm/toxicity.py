@@ -80,7 +80,11 @@ def train_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per document: its `score` from 0 to 1, and `predicted`, which is 1 from a score of 0.5 on."""
+    """Per document: its `score` from 0 to 1, and `predicted`, which is 1 from a score of 0.5 on.
+
+    A null or empty text gets the score of the bias alone, and a long one is scored whole. Every row gets its own
+    result, also a repeated one or one without an id. Other columns are ignored, and no rows give no results.
+    """
     scored = documents.select("doc_id", score_column(documents.sparkSession, model, whole_text()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
