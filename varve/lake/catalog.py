@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +40,17 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def register_table(spark: SparkSession, spec: TableSpec, location: Location, schema: StructType) -> None:
+def register_table(
+    spark: SparkSession, spec: TableSpec, location: Location, schema: StructType, partition_by: Collection = ()
+) -> None:
     """Point the spec's name at the Parquet files in `location`, without copying them.
 
     While columns and documentation stay the same this is one atomic change of location. A table that was not
     registered this way is never replaced, since dropping it could delete its files.
     """
     name, pattern, options = quoted(spec.layer, spec.name), location.pattern, location.options
+    # Spark reads partition columns last.
+    schema = StructType(sorted(schema, key=lambda column: column.name in partition_by))
     definition = hashlib.sha256(json.dumps([asdict(spec), schema.jsonValue(), options]).encode()).hexdigest()
     if spark.catalog.tableExists(name):
         registered = _properties(spark, name).get(_DEFINITION)
@@ -66,6 +70,9 @@ def register_table(spark: SparkSession, spec: TableSpec, location: Location, sch
         f"COMMENT {bind(spec.description)} TBLPROPERTIES ({bind.pairs(properties)})",
         args=bind.values,
     )
+    # Spark takes a partition column from the folder names, without its description.
+    for column in spec.columns.keys() & partition_by:
+        spark.sql(f"ALTER TABLE {name} ALTER COLUMN {quoted(column)} COMMENT ?", args=[spec.columns[column]])
 
 
 def table_tags(spark: SparkSession, tables: Iterable[tuple[str, str]]) -> DataFrame:

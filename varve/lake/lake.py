@@ -69,9 +69,7 @@ class Lake:
         """Name the files in `location` for SQL. A layer's database has a folder apart, so it owns no data."""
         folder = {"folder": self.path("_catalog", spec.layer)}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(spec.layer)} LOCATION :folder", args=folder)
-        # Spark reads partition columns last.
-        columns = sorted(schema, key=lambda column: column.name in partition_by)
-        register_table(self.spark, spec, location, StructType(columns))
+        register_table(self.spark, spec, location, schema, partition_by)
 
     def append_log(self, name: str, events: DataFrame) -> None:
         """Add events to the log `name`, which is shaped like the input table of that name."""
