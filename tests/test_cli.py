@@ -2,11 +2,13 @@
 
 import hashlib
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.builders import AIRPORT_HEADER, BANNER, CARRIER_HEADER, FLIGHT_HEADER, csv_record, leg, trade
 from varve.cli import main
+from varve.scratch import scratch_root
 
 
 @pytest.fixture
@@ -41,7 +43,8 @@ def test_from_quote_files_to_candles(varve, tmp_path):
     assert answer == [{"top": "15.00", "row_no": 1, "truncated": False}]
 
 
-def test_each_quote_gate_runs_alone(varve, tmp_path):
+def test_each_quote_gate_runs_alone_and_leaves_nothing_staged(spark, varve, tmp_path):
+    staged = set(Path(scratch_root(spark)).rglob("*.parquet"))
     for year, record in {2022: "too short", 2023: trade(prices=(0, 5, 1, 5)), 2024: trade()}.items():
         land(tmp_path / f"ano={year}/COTAHIST_A{year}.TXT", record)
     raw = ("--raw", tmp_path, "--years")
@@ -52,6 +55,7 @@ def test_each_quote_gate_runs_alone(varve, tmp_path):
     varve("load-quotes", *raw, 2023, 2024, "--no-gold", exit_code=3)
     assert "2023 bronze_failed (1 invalid_prices)" in varve("check-bronze", "--years", 2023, 2024, exit_code=3)
     assert [(year["total"], year["passed"]) for year in varve("check-bronze", "--years", 2024, 2024)] == [(1, True)]
+    assert set(Path(scratch_root(spark)).rglob("*.parquet")) == staged
 
 
 def test_from_flight_files_to_answers(varve, tmp_path, caplog):

@@ -24,7 +24,7 @@ from varve.lake.discovery import describe_datasets, register_datasets
 from varve.lake.export import export_json, json_lines
 from varve.lake.lake import Lake
 from varve.lake.runs import Run, utc_now
-from varve.lake.sql import DEFAULT_ROW_CAP, run_query
+from varve.lake.sql import DEFAULT_ROW_CAP, MAX_ROW_CAP, run_query
 from varve.lake.versions import VersionedTable
 from varve.operators.profile import describe_numeric
 from varve.plans import flight_updates, flights, quotes
@@ -35,7 +35,7 @@ from varve.quotes.datasets import gold_dataset, read_newest_bronze, register_sho
 from varve.quotes.explorer import MAX_CANDLES, CandleWindow, look_up_candles, published_tickers, search_tickers
 from varve.quotes.raw import Delivery
 from varve.quotes.years import require_years, year_range
-from varve.scratch import checkpoint
+from varve.scratch import checkpoint, temporary_scratch
 from varve.session import build_session
 from varve.sources.inferred_csv import read_csv_inferred
 
@@ -47,13 +47,10 @@ REPORTS = public_functions(reports)
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 0, 1 for a failure, or 3 for bad data, which no retry will fix."""
     args = _parser().parse_args(argv)
+    spark = spark or build_session()
     try:
-        result = args.run(spark or build_session(), args)
-        if args.output:
-            export_json(result, args.output)
-        else:
-            for row in json_lines(result).toLocalIterator():
-                print(row.json_line)
+        with temporary_scratch(spark):
+            _deliver(args.run(spark, args), args.output)
     except VarveError as error:
         print(f"varve: {error}", file=sys.stderr)
         return 3 if isinstance(error, DataQualityError) else 1
@@ -210,6 +207,18 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return function(spark, args.data, lake=Lake(spark, args.lake))
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Executors write a result of any size to `output`; only a small one may pass through this process."""
+    if output:
+        export_json(result, output)
+        return
+    lines = json_lines(result).take(MAX_ROW_CAP + 1)
+    if len(lines) > MAX_ROW_CAP:
+        raise InvalidRequestError(f"The result has over {MAX_ROW_CAP} rows, too many to print. Give --output.")
+    for row in lines:
+        print(row.json_line)
+
+
 def _require_no_failures(reasons: dict[int, str], verdict: str) -> None:
     if reasons:
         raise DataQualityError("; ".join(f"{year} {verdict} ({reason})" for year, reason in sorted(reasons.items())))

@@ -15,6 +15,8 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 
 Stager = Callable[..., DataFrame]
 
+_own_folders: list[str] = []
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -34,7 +36,18 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under the scratch root that nothing has used yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = _own_folders[-1] if _own_folders else scratch_root(spark)
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Within the block, all that any thread stages goes to a new folder, which the block then removes."""
+    _own_folders.append(scratch_path(spark, "run"))
+    try:
+        yield
+    finally:
+        Storage(spark).remove(_own_folders.pop())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     # Parsing costs far more than opening a file, so scans are split finely enough to use every core.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Jobs share their parsing stages. Keeping the generated classes keeps their compiled code, too.

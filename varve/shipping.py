@@ -2,12 +2,13 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from varve.scratch import scratch_path
+from varve.scratch import scratch_root
 from varve.sources.storage import Storage
 
 _PACKAGE = Path(__file__).parent
@@ -26,7 +27,8 @@ def ship_package(spark: SparkSession) -> None:
             # A package that was itself imported from an archive came with --py-files and lists nothing here.
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-        path = f"{scratch_path(spark, 'code')}.zip"
+        # Executors that join later need the file, so it lies outside any temporary folder.
+        path = f"{scratch_root(spark)}/code-{uuid.uuid4().hex}.zip"
         Storage(spark).create_bytes(path, content.getvalue())
         context.addPyFile(path)
         _served_applications.add(context.applicationId)
