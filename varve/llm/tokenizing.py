@@ -1,78 +1,104 @@
 """Token ids of many texts from a `tokenizers` file, encoding each different word only once."""
 
 import functools
+import string
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from varve.llm.batches import bounds_of, ranges
+from varve.llm.batches import bounds_of, flat, lists
 from varve.llm.words import Words, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets the words that it has encoded once they take about this much memory.
-_MEMORY_BYTES = 96 << 20
-_ENTRY_BYTES = 160
-_WORDS_PER_CALL = 4096
+# A worker forgets the words that it has encoded once they take this much memory.
+_MEMORY_BYTES = 32 << 20
+_WORDS_PER_CALL = 1024
 
 # The next-to-last UTF-8 bytes of all white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_BYTES = np.arange(256)
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 
 
 class WordwiseEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never merges a space with a visible character before it, so a text can be cut there
-    and its words looked up. With any other kind of tokenizer a whole text is one word.
+    A plain byte-level tokenizer never merges a space with a visible character before it, nor a letter with a mark
+    after it. A text can be cut at such places and its words looked up. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_spaces = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not any(token.rstrip or " " in token.content for token in added)
-        )
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._by_words = _is_plain_byte_level(tokenizer)
+        self._known = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.uint32())}).empty_table()
+
+        added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._is_mark = (_BYTES < 0x80) & ~_IS_LETTER & ~np.isin(_BYTES, list(b"".join(added.values())))
+        # A byte-level vocabulary spells each byte as one character.
+        tokens = {number: token for token, number in tokenizer.get_vocab().items()} | added
+        self._token_bytes = np.bincount(list(tokens), list(map(len, tokens.values()))).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
+        if not self._by_words:
+            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            whole = [each.ids for each in encodings]
+            return np.fromiter(chain.from_iterable(whole), ID_TYPE), bounds_of(list(map(len, whole)))
         words = self._words(texts)
-        encoded = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        word_sizes = sizes[words.codes]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(bounds_of(sizes)[words.codes], word_sizes)]
-        return ids, bounds_of(word_sizes)[words.bounds]
+        encoded = self._look_up(words.vocabulary).take(words.codes)
+        return flat(encoded), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _words(self, texts: pa.Array) -> Words:
         data, text_bounds = text_bytes(texts)
         first = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-            last, next_to_last = data[spaces - 1], data[spaces - 2]
-            first[spaces] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(next_to_last, _WIDE_SPACE_BYTES))
+        marks = np.flatnonzero(self._is_mark[data[2:]]) + 2
+        last, next_to_last = data[marks - 1], data[marks - 2]
+        visible = (last > ord(" ")) & ((last < 0x80) | ~np.isin(next_to_last, _WIDE_SPACE_BYTES))
+        first[marks] = np.where(data[marks] == ord(" "), visible, _IS_LETTER[last])
         first[text_bounds] = True
         starts = np.flatnonzero(first[:-1])
         return Words.cut(data, starts, starts.searchsorted(text_bounds))
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        encoded = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        calls = (missing[start : start + _WORDS_PER_CALL] for start in range(0, len(missing), _WORDS_PER_CALL))
-        fresh = (self._tokenizer.encode_batch_fast(words[call].tolist(), add_special_tokens=False) for call in calls)
-        for index, encoding in zip(missing, chain.from_iterable(fresh)):
-            encoded[index] = self._known[words[index]] = np.array(encoding.ids, ID_TYPE).tobytes()
-            self._known_bytes += _ENTRY_BYTES + len(words[index]) + len(encoded[index])
-        return encoded
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the different `words`."""
+        places = pc.index_in(self._known["word"], words)
+        remembered, found = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        fresh = pa.table([new_words, self._encode_words(new_words)], schema=self._known.schema)
+        self._known = pa.concat_tables([self._known if self._known.nbytes < _MEMORY_BYTES else remembered, fresh])
+        in_order = np.empty(len(words), np.int64)
+        in_order[np.append(found, missing)] = np.arange(len(words))
+        return pa.concat_tables([remembered, fresh])["ids"].combine_chunks().take(in_order)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Many words go into one call. The lengths of the tokens tell where each word's ids end."""
+        calls = (words.slice(first, _WORDS_PER_CALL) for first in range(0, len(words), _WORDS_PER_CALL))
+        encode = functools.partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        encodings = (encode([call.to_numpy(zero_copy_only=False).tolist()])[0] for call in calls)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), ID_TYPE)
+        return lists(ids, bounds_of(self._token_bytes[ids]).searchsorted(text_bytes(words)[1]))
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the usual pattern, and its tokens spell out exactly the bytes of a text."""
+    splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(model, models.BPE)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(model.token_to_id, splitter.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
+    )
 
 
 @functools.lru_cache(maxsize=1)
