@@ -215,14 +215,15 @@ class _PrefixJoin:
         """
         tried = self._hold(_pairs(self.postings.where("meets_pivot"), "node", hub="pivot"))
         roots = connected_components(self._hold(self.verified(tried).drop("jaccard")), self._hold)
-        crowded, open_pairs = F.col("outsiders") > CROWDED_TOKEN, math.inf
+        open_pairs = math.inf
         for attempt in itertools.count():
             placed = _with_roots(self.postings, roots)
             tokens = self._hold(_divided_tokens(placed))
-            placed = placed.join(broadcast_if_small(tokens), "token")
-            before, open_pairs = open_pairs, tokens.where(crowded).agg(F.sum("open_pairs")).first()[0] or 0
+            crowded = tokens.where(F.col("outsiders") > CROWDED_TOKEN)
+            before, open_pairs = open_pairs, crowded.agg(F.sum("open_pairs")).first()[0] or 0
             draws = 0 < open_pairs < _MOST_LEFT_OPEN * before
-            probes = _drawn_pivots(placed.where(crowded), attempt) if draws else placed.where("root != largest")
+            placed = placed.join(broadcast_if_small(self._hold(crowded) if draws else tokens), "token")
+            probes = _drawn_pivots(placed, attempt) if draws else placed.where("root != largest")
             across = self.candidates(probes, placed, F.col("a.root") != F.col("b.root"))
             pairs = self._hold(across.join(tried, ["a", "b"], "left_anti"))
             tried, links = tried.union(pairs), self._hold(self.verified(pairs).drop("jaccard"))

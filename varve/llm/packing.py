@@ -147,7 +147,7 @@ def _rank_by_size(pieces: DataFrame, step: int, sizes: int, hold: Stager) -> tup
     for size, count in lot_counts.groupBy("size").sum("count").collect():
         histogram[size] = count
 
-    in_lot = Window.partitionBy("size", "lot").orderBy("doc_id", "text_key", "start")
+    in_lot = Window.partitionBy("size", "lot").orderBy("piece")
     ranked = lookup(sized.withColumn("rank", F.row_number().over(in_lot) - 1), lot_counts, ["size", "lot"], "inner")
     return ranked.select(*pieces.columns, "size", (F.col("earlier") + F.col("rank")).alias("rank")), histogram
 
