@@ -109,6 +109,11 @@ def test_a_question_can_set_the_floor_and_any_length(question, floor, length):
         ("What is the highest delay?", "highest"),
         ("Average number of flights per day", "average, number"),
         ("Delays between Évora and Vila de Janeiro", "between"),
+        ("What share of cancelled flights are international?", "share, cancelled, are"),
+        ("Which airlines have no cancellations?", "no cancellations"),
+        ("How late are late flights on average?", "late"),
+        ("Which routes vary most in delay?", "vary, most"),
+        ("How many flights arrive in the morning?", "morning"),
         ("Delays since March", "since"),
         ("Delays on 2026-02-30", "2026-02-30"),
     ],
@@ -145,7 +150,7 @@ def answers(spark, sample_dir) -> list[dict]:
 )
 def test_answers_agree_with_the_reports(answers, sample_dir, asked, report, measure):
     answer = sorted((row["posicao"], row["value"]) for row in answers if (row["question_no"], row["table_no"]) == asked)
-    assert answer == rows_of(run_sql(load_sql(report), sample_dir), "posicao", measure)[:10]
+    assert answer == rows_of(run_sql(load_sql(report), sample_dir), "posicao", measure)
 
 
 def test_a_series_is_listed_whole(answers, sample_dir):

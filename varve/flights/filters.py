@@ -71,7 +71,7 @@ def _one_period(phrase: str) -> Filter | None:
     if named := re.fullmatch(f"({'|'.join(MONTHS)})(?:(?: de| of)? ({_YEAR}))?", phrase):
         month = MONTHS.index(named[1]) % 12 + 1
         return _whole_month(int(named[2]), month) if named[2] else OneOf(MONTH_OF_YEAR, (month,))
-    if not (numeric := re.fullmatch(rf"({_YEAR})(?:-(0[1-9]|1[0-2])(?:-(\d\d))?)?", phrase)):
+    if not (numeric := re.fullmatch(rf"(?:year |ano de )?({_YEAR})(?:-(0[1-9]|1[0-2])(?:-(\d\d))?)?", phrase)):
         return None
     year, month, day = (part and int(part) for part in numeric.groups())
     days = _whole_month(year, month) if month else Days(date(year, 1, 1), date(year, 12, 31))

@@ -82,6 +82,9 @@ def _find_names(wide: DataFrame, phrases: Collection[str]) -> dict[str, Term]:
         own = [(kinds[match.column], match.name) for match in matches if match.phrase == phrase]
         column = min(dict(own), key=list(kinds.values()).index)
         spellings = tuple(sorted({name for kind, name in own if kind == column}))
+        if column.startswith("icao") and phrase.upper() in spellings:
+            # Everywhere else in the lake, a padded or lower-case code is another code.
+            spellings = (phrase.upper(),)
         names[phrase] = Term("carrier" if column in _CARRIER_COLUMNS else "place", OneOf(column, spellings), phrase)
     return names
 

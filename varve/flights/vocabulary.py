@@ -87,17 +87,20 @@ TERMS: dict[str, dict[object, str]] = {
     "and": {None: r"e|and|,"},
     "stop": {None: r"[?;—]|, (e|and)"},
     "filler": {
-        None: r"the|an?|of|in|on|at|by|per|for|with|during|each|every|what|how( much)?|is|are|was|were|do|does|did"
-        r"|has|have|had|s|it|its|they|their|that|this|there|ones|only|show|me|please|compare|overall|in total|gets?"
-        r"|flight|in the air|time|develops?|evolves?|changes?|vary|varies|builds? up|happens?|delivers?|concentrates?"
-        r"|[oa]s?|aos?|d[eoa]s?|em|n[oa]s?|por|pel[oa]s?|com|durante|cada|qual|que|como|quanto|sao|foi|foram|tem|teve"
-        r"|tiveram|ha|houve|isso|se|apenas|mostre|no geral|no total|voo|no ar|tempo|evolui|varia|acontece|entregam?"
-        r"|concentram?|controlando (por|pelo) porte( d[ea] operacao)?|controlling for (operation )?size"
+        "verb": r"is|are|was|were|do|does|did|has|have|had|gets?|happens?|delivers?|concentrates?"
+        r"|sao|foi|foram|tem|teve|tiveram|ha|houve|acontecem?|entregam?|concentram?",
+        "change": r"develops?|evolves?|changes?|vary|varies|builds? up|evolui|variam?",
+        None: r"the|an?|of|in|on|at|by|per|for|with|during|each|every|what|how( much)?|s|it|its|they|their|that|this"
+        r"|there|ones|only|show|me|please|compare|overall|in total|flight|in the air|time|to fly"
+        r"|[oa]s?|aos?|d[eoa]s?|em|n[oa]s?|por|pel[oa]s?|com|durante|cada|qual|que|como|quanto|isso|se|apenas|mostre"
+        r"|no geral|no total|voo|no ar|tempo|para voar"
+        r"|controlando (por|pelo) porte( d[ea] operacao)?|controlling for (operation )?size",
     },
     # Phrases that mean something else than their single words.
     "unknown": {
         None: r"over time|longo do tempo|flight time|tempo de voo|this (month|day)|at least|pelo menos|at most"
-        r"|(segunda|quarta|quinta|sexta) (mais|menos|maior|menor|melhor|pior)"
+        r"|(segunda|quarta|quinta|sexta) (mais|menos|maior|menor|melhor|pior)|may (cancel|recover|arrive|depart|have)"
+        r"|no (cancel\w*|delay\w*|late|flights?|recover\w*|punctual|on|arriv\w*|depart\w*|international|domestic)"
     },
 }
 
