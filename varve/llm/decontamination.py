@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import arrow_schema, map_slices
-from varve.llm.tables import id_and_text, unused_name, whole_text
+from varve.llm.tables import attach_by_text, id_and_text, text_key, unused_name, whole_text
 from varve.llm.words import ALPHANUMERIC_WORD, NOT_ALPHANUMERIC, byte_table
+from varve.operators.frames import union_all, with_columns_once
 from varve.scratch import stage, workspace
 
 WINDOW_WORDS = 10
@@ -46,8 +47,8 @@ def find_contamination(
     repeated one or one without an id. Other columns are ignored. No documents give no results, and an empty
     benchmark marks nothing.
 
-    A benchmark whose windows exceed `automaton_characters` is split over several automata, which read the
-    documents in turn and give the same result.
+    A benchmark whose windows exceed `automaton_characters` is split over several automata, which each read
+    the documents and together give the same result.
     """
     windows = _windows(benchmark, fields, window_words)
     return _scan(id_and_text(documents), windows, "finding", automaton_characters).select("doc_id", "finding.*")
@@ -102,12 +103,27 @@ def _scan(documents: DataFrame, windows: DataFrame, finding: str, automaton_char
         windows = hold(windows)
         characters = windows.agg(F.sum(F.length("window") + F.size("item_ids"))).first()[0] or 1
         parts = math.ceil(characters / automaton_characters)
-        scanned = documents.withColumn(finding, F.lit(None).cast(f"struct<{_FINDING}>"))
-        for part in range(parts):
-            share = windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part)
-            # Writing between the passes keeps a task from holding several automata at once.
-            scanned = (stage(scanned) if part else scanned).withColumn(finding, _search(share, F.col(finding)))
-        return scanned
+        *others, last = (windows.where(F.pmod(F.xxhash64("window"), parts) == part) for part in range(parts))
+        if not others:
+            return documents.withColumn(finding, _search(last, _no_finding()))
+        attached, earlier = attach_by_text(documents, stage(_hits_by_text(documents, others)))
+        return attached.withColumn(finding, _search(last, F.col(earlier))).drop(earlier)
+
+
+def _hits_by_text(documents: DataFrame, shares: Sequence[DataFrame]) -> DataFrame:
+    """The `item_ids` and `passages` of the texts that quote any of several automata. No task holds more than one."""
+    keyed = documents.select(text_key(whole_text()).alias("text_key"), "text")
+
+    def hits(share: DataFrame) -> DataFrame:
+        found = with_columns_once(keyed, {"found": _search(share, _no_finding())}).where("size(found.passages) > 0")
+        return found.groupBy("text_key", "found").count()
+
+    together = (F.flatten(F.collect_list(F.col("found")[name])).alias(name) for name in ("item_ids", "passages"))
+    return union_all(map(hits, shares)).groupBy("text_key").agg(F.max("count").alias("copies"), *together)
+
+
+def _no_finding() -> Column:
+    return F.lit(None).cast(f"struct<{_FINDING}>")
 
 
 def _search(windows: DataFrame, earlier: Column) -> Column:
