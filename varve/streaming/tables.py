@@ -51,10 +51,11 @@ class StreamTable:
     def replace(self, batch_id: int, rows: DataFrame, parts: Collection[str] | None = None) -> None:
         """In one step, drop all parts or some and add `rows`, unless this batch has done so already."""
         current = self._versions.current()
-        if current and batch_id < current.number:
-            raise _lost_checkpoint(self._versions.path)
-        if current and batch_id == current.number:
+        last_batch = current.number if current else -1
+        if batch_id == last_batch:
             return
+        if batch_id != last_batch + 1:
+            raise _out_of_step(self._versions.path)
         # Rebalancing gives each part few files, and still splits a large part over several tasks.
         labelled = rows.withColumn("_part", self._part).hint("rebalance", "_part").select(*self._schema.names)
         kept = {} if parts is None else {part: paths for part, paths in self._stored().items() if part not in parts}
@@ -79,7 +80,7 @@ class StreamLog:
     def append(self, batch_id: int, rows: DataFrame) -> None:
         storage, draft = self._lake.storage, f"{self._path}/_{uuid.uuid4().hex}"
         if storage.exists(self._folder(batch_id + 1)):
-            raise _lost_checkpoint(self._path)
+            raise _out_of_step(self._path)
         if not storage.exists(self._folder(batch_id)):
             rows.select(*self._schema.names).write.parquet(draft, compression=COMPRESSION)
             storage.move(draft, self._folder(batch_id))
@@ -88,5 +89,5 @@ class StreamLog:
         return f"{self._path}/batch={batch_id}"
 
 
-def _lost_checkpoint(path: str) -> DestinationError:
-    return DestinationError(f"{path} is ahead of its stream, whose checkpoint must be lost.")
+def _out_of_step(path: str) -> DestinationError:
+    return DestinationError(f"{path} does not match its stream's checkpoint, so one of them was lost.")
