@@ -97,6 +97,7 @@ def test_shuffled_and_salted_joins_give_the_same_groups(spark, monkeypatch, sett
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(tables, "COPIES_PER_TASK", 2)
+    monkeypatch.setattr(tables, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(jaccard, "POSTINGS_PER_LOT", 3)
     monkeypatch.setattr(jaccard, "CROWDED_TOKEN", 6)
     rows = families(3)

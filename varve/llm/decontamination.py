@@ -116,10 +116,10 @@ def _hits_by_text(documents: DataFrame, shares: Sequence[DataFrame]) -> DataFram
 
     def hits(share: DataFrame) -> DataFrame:
         found = with_columns_once(keyed, {"found": _search(share, _no_finding())}).where("size(found.passages) > 0")
-        return found.groupBy("text_key", "found").count()
+        return found.select("text_key", "found").distinct()
 
     together = (F.flatten(F.collect_list(F.col("found")[name])).alias(name) for name in ("item_ids", "passages"))
-    return union_all(map(hits, shares)).groupBy("text_key").agg(F.max("count").alias("copies"), *together)
+    return union_all(map(hits, shares)).groupBy("text_key").agg(*together)
 
 
 def _no_finding() -> Column:

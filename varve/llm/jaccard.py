@@ -192,13 +192,12 @@ class _PrefixJoin:
         return counted.select("a", "b", (F.col("shared") / (sizes - F.col("shared"))).alias("jaccard"))
 
     def groups(self) -> DataFrame:
-        """Per `text_key` in a component of several rows: its `copies`, `root`, id and size, and if it `is_first`."""
+        """Per `text_key` in a component of several rows: its `root`, id and size, and if it `is_first` in it."""
         texts = _with_roots(self.texts.select("node", "text_key", "doc_id", "copies"), self._roots())
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
         components = texts.groupBy("root").agg(first, F.sum("copies").alias("component_size"))
         return texts.join(broadcast_if_small(self._hold(components.where("component_size > 1"))), "root").select(
             "text_key",
-            "copies",
             "root",
             F.col("first.doc_id").alias("component_id"),
             "component_size",
@@ -265,7 +264,7 @@ class _PrefixJoin:
             shingles = _Shingles(similarity, rows)
             return {"node": rows["node"], "shingles": lists(shingles.keys.view(np.int64), bounds_of(shingles.sizes))}
 
-        needed = self.texts.select("node", "text_key", "copies").join(self.postings.select("node").distinct(), "node")
+        needed = self.texts.select("node", "text_key").join(self.postings.select("node").distinct(), "node")
         texts = join_by_text(keyed, self._hold(needed), "inner").select("node", "text").distinct()
         return map_slices(texts, sets, "node bigint, shingles array<bigint>")
 

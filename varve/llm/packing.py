@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import Columns, bounds_of, lists, map_slices, ranges
 from varve.llm.packing_plan import Recipe, plan_windows
-from varve.llm.tables import id_and_text, text_key
+from varve.llm.tables import id_and_text, join_by_text, text_key
 from varve.llm.tokenizing import encoder_for
 from varve.operators.frames import literal_frame
 from varve.operators.lookup import lookup
@@ -115,7 +115,7 @@ class _Cutter:
     def refill(self, pieces: DataFrame, texts: DataFrame) -> DataFrame:
         """The `pieces` with the ids of their changed ranges. Only their own texts are tokenised again."""
         bare = pieces.drop("ids_crc32", "ids")
-        own_texts = lookup(texts.drop("doc_id"), bare.select("text_key").distinct(), "text_key", "inner").distinct()
+        own_texts = join_by_text(texts.drop("doc_id"), bare.select("text_key").distinct(), "inner").distinct()
 
         def fill(rows: pa.RecordBatch) -> Columns:
             ids, bounds = self._encode(rows)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.sizing import fits_broadcast, measured
+from varve.scratch import stage
 from varve.sources.storage import escape_glob
 from varve.sources.tables import table_path
 
 COPIES_PER_TASK = 10_000
+SAMPLED_SHARE = 0.001
 # A text beyond the most copied ones holds at most one in this many rows.
 SALTED_TEXTS = 100_000
 
@@ -40,25 +42,26 @@ def unused_name() -> str:
 
 
 def join_by_text(rows: DataFrame, facts: DataFrame, how: str = "left", key: str = "text_key") -> DataFrame:
-    """The `rows` with the columns of `facts`, which has one row per text and there the number of its `copies`.
+    """The `rows` with the columns of `facts`, which has at most one row per text.
 
-    Facts grow with the corpus. Beyond the size of a broadcast both sides are shuffled, and a text with many
-    copies is salted over as many tasks as its number calls for. No other row of `facts` is repeated.
+    Facts grow with the corpus, so beyond the size of a broadcast both sides are shuffled. A sample of the rows
+    then shows which texts have many copies, and each of those is salted over as many tasks as it needs. The
+    sample only places rows; all of them are joined.
     """
     facts, salt = measured(facts), unused_name()
     if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts.drop("copies")), key, how)
-    most_copied = facts.where(F.col("copies") > COPIES_PER_TASK).orderBy(F.desc("copies"), key).limit(SALTED_TEXTS)
-    hot = F.broadcast(most_copied.select(key, F.ceil(F.col("copies") / COPIES_PER_TASK).alias(salt)))
+        return rows.join(F.broadcast(facts), key, how)
+    tasks = F.floor(F.count("*") / SAMPLED_SHARE / COPIES_PER_TASK).alias(salt)
+    copied = rows.sample(SAMPLED_SHARE, seed=0).groupBy(key).agg(tasks).where(F.col(salt) > 1)
+    hot = F.broadcast(stage(copied.orderBy(F.desc(salt)).limit(SALTED_TEXTS)))
     salts = F.coalesce(salt, F.lit(1))
     salted = rows.join(hot, key, "left").withColumn(salt, F.spark_partition_id() % salts)
     repeated = facts.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.drop("copies"), [key, salt], how).drop(salt)
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def attach_by_text(documents: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with one more column, and its name: their row of `facts` as in `join_by_text`, or null."""
+    """The documents with one more column, and its name: the row of `facts` with their `text_key`, or null."""
     key, name = unused_name(), unused_name()
-    fact = F.struct(*facts.drop("text_key", "copies").columns)
-    packed = facts.select(F.col("text_key").alias(key), "copies", fact.alias(name))
+    packed = facts.select(F.col("text_key").alias(key), F.struct(*facts.drop("text_key").columns).alias(name))
     return join_by_text(documents.withColumn(key, text_key(whole_text())), packed, key=key).drop(key), name
