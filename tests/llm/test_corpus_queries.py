@@ -33,6 +33,15 @@ def test_against_sql(spark, sample_dir, name):
     assert_same_table(getattr(queries, name)(spark, sample_dir), run_sql(load_sql(name), sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"), [(queries.license_scan, "license_mentions"), (queries.jaccard_join, "jaccard_components")]
+)
+def test_the_columns_that_sql_can_state(spark, data_root, query, statement):
+    data_dir = str(data_root / "sf0.001")
+    expected = run_sql(load_sql(statement), data_dir)
+    assert_same_table(query(spark, data_dir).select(*expected.column_names), expected)
+
+
 def test_digests_of_licenses_and_personal_data(spark, tmp_path):
     # The addresses are made up for the test.
     rows = [(1, "MIT License, Apache License. All rights reserved. 1.2.3.4 a@b.example"), (2, None)]
