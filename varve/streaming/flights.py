@@ -45,13 +45,16 @@ class AirportDaysStream(StreamJob):
         super().__init__(lake, bronze.where(is_filled("icao_origem")).select(*LEG_KEY))
         keys = parse_times(self.stream)
         self._legs = self._table("legs", keys.schema, _day_of_leg())
-        self._days = self._table("days", _airport_days(keys).schema, F.col("partida_prevista_data"))
+        self._days = self._table("days", _airport_days(keys).schema, F.trunc("partida_prevista_data", "month"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         scheduled = parse_times(batch).where(F.col("partida_prevista").isNotNull())
         days = self._legs.count_by_part(scheduled)
         self._legs.append(batch_id, _unseen_legs(scheduled, self._legs, days), days)
-        self._days.replace(batch_id, _airport_days(self._legs.read(days)), days)
+        # The figures have one row per airport and day, so a month of them stays small.
+        months = {f"{day[:7]}-01" for day in days}
+        untouched = self._days.read(months).where(~F.col("partida_prevista_data").cast("string").isin(*days))
+        self._days.replace(batch_id, untouched.union(_airport_days(self._legs.read(days))), months)
 
     def days(self) -> DataFrame:
         """The current figures of every airport and day."""
