@@ -64,6 +64,8 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     changed = {
         "é😀 a@b.example, 1.2.3.4 ü": "é😀 [EMAIL], [IP] ü",
         "x@10.0.0.1": "[EMAIL]",
+        "😀 a@b.example\r\n" * 30_000 + "é" * 999: "😀 [EMAIL]\r\n" * 30_000 + "é" * 999,
+        "é" * 249 + "1.2.3.4": "é" * 249 + "[IP]",
         "+1 555 0100 1.2.3.4.example@a.b end": "[PHONE] end",
         "4111-1111-1111-1111 or 4111111111111112": "[CARD] or 4111111111111112",
     }

@@ -32,6 +32,7 @@ _SHAPES = {
 _SHORTEST_IDENTIFIER = 6
 # Words further than this many characters from an identifier are not its neighbours.
 _CONTEXT_CHARACTERS = 80
+_CHUNK_CHARACTERS = 256
 
 
 @dataclass(frozen=True)
@@ -69,37 +70,42 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
     So do repeated rows and all other columns, whatever their names.
     """
     attached, found = attach_by_text(documents, _spans_by_text(id_and_text(documents), bootstrap).drop("spans"))
-    # Bytes can be sliced in constant time, whereas a string is walked from its start.
-    raw = unused_name()
-    cuts = F.col(found).cuts
+    # Every substring walks its string from the start. Taken from chunks, many of them still need linear time.
+    chunks, cuts = unused_name(), F.col(found).cuts
+
+    def part(start: Column, end: Column) -> Column:
+        first, last = (F.floor(place / _CHUNK_CHARACTERS).cast("int") for place in (start, end))
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.substring(around, start % _CHUNK_CHARACTERS + 1, end - start)
 
     def up_to_and_with(cut: Column) -> Column:
-        kept = F.substring(raw, cut.kept_from + 1, cut.start - cut.kept_from).cast("string")
-        return F.when(cut.start >= cut.kept_from, F.concat(kept, F.lit("["), F.upper(cut.kind), F.lit("]")))
+        tag = F.concat(F.lit("["), F.upper(cut.kind), F.lit("]"))
+        return F.when(cut.start >= cut.kept_from, F.concat(part(cut.kept_from, cut.start), tag))
 
-    rest = F.substring(raw, F.array_max(cuts.end) + 1, F.length(raw)).cast("string")
+    chunked = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0)
+    rest = part(F.array_max(cuts.end), F.size(chunks) * _CHUNK_CHARACTERS)
     redacted = F.concat(F.array_join(F.transform(cuts, up_to_and_with), ""), rest)
     return (
-        attached.withColumn(raw, F.when(cuts.isNotNull(), whole_text().cast("binary")))
-        .withColumn("text", F.coalesce(redacted, F.col("text")))
-        .drop(found, raw)
+        attached.withColumn(chunks, F.when(cuts.isNotNull(), chunked))
+        .withColumn("text", F.when(cuts.isNull(), F.col("text")).otherwise(redacted))
+        .drop(found, chunks)
     )
 
 
 def _spans_by_text(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Per `text_key` with personal data: its `spans`, and the same as `cuts` in bytes and in reading order."""
+    """Per `text_key` with personal data: its `spans`, and the same as `cuts` in reading order."""
     with workspace(documents.sparkSession) as hold:
         mentions = hold(_mentions(documents))
         discovered = _discover(mentions, documents, bootstrap, hold)
         seeds = mentions.where("seed").withColumn("confidence", F.lit(1.0))
         vouched = lookup(mentions.where(~F.col("seed")), discovered, "value", "inner")
 
-        reading_order = Window.partitionBy("text_key").orderBy("byte_start", F.desc("byte_end"), "kind")
-        covered = F.max("byte_end").over(reading_order.rowsBetween(Window.unboundedPreceding, -1))
+        reading_order = Window.partitionBy("text_key").orderBy("start", F.desc("end"), "kind")
+        covered = F.max("end").over(reading_order.rowsBetween(Window.unboundedPreceding, -1))
         spans = seeds.unionByName(vouched, allowMissingColumns=True).withColumn("kept_from", F.nvl(covered, F.lit(0)))
         span = F.struct("kind", "start", "end", "confidence", "pattern").alias("span")
         ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
-        cut = F.struct(F.col("byte_start").alias("start"), "kept_from", F.col("byte_end").alias("end"), "kind")
+        cut = F.struct("start", "kept_from", "end", "kind")
         return stage(
             spans.groupBy("text_key").agg(
                 F.sort_array(F.collect_list(ranked)).span.alias("spans"),
@@ -132,7 +138,6 @@ def _matches(documents: DataFrame) -> DataFrame:
             "number",
             "value",
             F.length(gap).alias("gap"),
-            F.octet_length(gap).alias("byte_gap"),
             F.slice(F.reverse(_words(F.right(gap, F.lit(_CONTEXT_CHARACTERS)))), 1, 2).alias("before"),
             F.slice(_words(F.left(next_gap, F.lit(_CONTEXT_CHARACTERS))), 1, 2).alias("after"),
         )
@@ -148,8 +153,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
         _matches(documents)
         .repartition("text_key")
         .withColumn("end", F.sum(F.col("gap") + F.length(value)).over(so_far))
-        .withColumn("byte_end", F.sum(F.col("byte_gap") + F.octet_length(value)).over(so_far).cast("int"))
-        .withColumns({"start": end - F.length(value), "byte_start": F.col("byte_end") - F.octet_length(value)})
+        .withColumn("start", end - F.length(value))
         .where(_is_valid(F.col("kind"), value))
         .withColumn("seed", F.col("kind") != DISCOVERED)
     )
