@@ -15,28 +15,39 @@ from varve.shipping import ship_package
 
 # Array code needs some tens of bytes for each byte of text that it works on.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and have Spark send them a slice at a time unless told otherwise.
+
+    By default Spark sends up to 64 MB at once, and each task then holds several copies of that outside the heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows with about `max_bytes` of text each. A longer text stays whole."""
+    """Consecutive ranges of rows that each end with the text that reaches `max_bytes`. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+        stop = min(int(np.searchsorted(ends, before + max_bytes)) + 1, len(texts))
         yield slice(start, stop)
         start = stop
 
 
 def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """The rows that `work` makes from each slice of `rows`, whose column `text` is never null."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +60,7 @@ def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
 
 def score_column(spark: SparkSession, score: Callable[[pa.Array], np.ndarray], text: Column) -> Column:
     """The number that `score` gives each text. Its model, of a fixed size, is sent to each executor once."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(score)
 
     @F.arrow_udf("double")

@@ -18,11 +18,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Columns, map_slices
+from varve.llm.batches import Columns, map_slices, prepare_workers
 from varve.llm.tables import whole_text
 from varve.llm.words import NOT_ALPHANUMERIC, Words
 from varve.scratch import workspace
-from varve.shipping import ship_package
 
 MAX_TRAINING_FINDINGS = 10_000
 DICTIONARY_WORDS = 20_000
@@ -132,7 +131,7 @@ def _context_words() -> Column:
 
 
 def _with_features(findings: DataFrame, dictionary: Sequence[str], context_words: Sequence[str]) -> DataFrame:
-    ship_package(findings.sparkSession)
+    prepare_workers(findings.sparkSession)
 
     @F.arrow_udf("double")
     def dictionary_coverage(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

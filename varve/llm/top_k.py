@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.errors import InvalidRequestError
-from varve.llm.batches import arrow_schema, bounds_of, flat, lists
+from varve.llm.batches import arrow_schema, bounds_of, flat, lists, prepare_workers
 from varve.operators.lookup import lookup
 from varve.scratch import stage
-from varve.shipping import ship_package
 
 SCALE = 256
 SHARD_VALUES = 1 << 20
@@ -47,7 +46,7 @@ def integer_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
 
 def build_index(vectors: DataFrame, shard_values: int = SHARD_VALUES) -> DataFrame:
     """One row per shard of about `shard_values` components of `integer_vectors`, made without a shuffle."""
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     fields = arrow_schema(_SHARD)
 
     def shard_of(rows: pa.Table) -> pa.RecordBatch:
@@ -87,7 +86,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int
     """
     if k < 1:
         raise InvalidRequestError("k must be at least 1.")
-    ship_package(index.sparkSession)
+    prepare_workers(index.sparkSession)
     different = stage(queries.select("vec_id", "vector").distinct())
     block_count = max(1, math.ceil(different.count() / queries_per_block))
     block = F.pmod(F.hash("vec_id", "vector"), F.lit(block_count)).alias("block")
