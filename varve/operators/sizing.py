@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from varve.scratch import stage
 
 MEGABYTE = 1024 * 1024
-BROADCAST_BYTES = 32 * MEGABYTE
+# These are bytes of Parquet, which take several times as much memory as a hash table.
+BROADCAST_BYTES = 10 * MEGABYTE
 
 
 def estimated_bytes(table: DataFrame) -> int:
