@@ -3,6 +3,9 @@
 import random
 import string
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from varve.llm.secret_scan import corpus_dictionary, find_candidates, judge_candidates, train_secret_filter
 
@@ -27,6 +30,8 @@ def snippet(seed: int) -> tuple[int, str, str, bool]:
 
 
 def test_the_forest_removes_false_alarms_on_held_out_findings(spark):
+    # After this, the session cannot be sent to a task, so the model must not refer to it.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     schema = "doc_id bigint, text string, file string, is_secret boolean"
     table = spark.createDataFrame(map(snippet, range(900)), schema)
     candidates = find_candidates(table, path_column="file")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from varve.llm.batches import Columns, map_slices, prepare_workers
 from varve.llm.tables import whole_text
 from varve.llm.words import NOT_ALPHANUMERIC, Words
-from varve.scratch import workspace
+from varve.scratch import scratch_path, workspace
 
 MAX_TRAINING_FINDINGS = 10_000
 DICTIONARY_WORDS = 20_000
@@ -103,7 +103,10 @@ def train_secret_filter(
         context_words = [row.word for row in uses.orderBy(F.desc("count"), "word").take(CONTEXT_WORDS)]
         learner = RandomForestClassifier(numTrees=TREES, maxDepth=14, featureSubsetStrategy="onethird", seed=0)
         forest = learner.fit(hold(_with_features(sample, dictionary, context_words).select("label", "features")))
-    return SecretFilter(forest, dictionary, context_words)
+    # A fitted model refers to the session through its training summary, which tasks cannot take. A loaded one does not.
+    path = scratch_path(findings.sparkSession, "forest")
+    forest.save(path)
+    return SecretFilter(RandomForestClassificationModel.load(path), dictionary, context_words)
 
 
 def judge_candidates(candidates: DataFrame, model: SecretFilter) -> DataFrame:
