@@ -242,7 +242,7 @@ class _PrefixJoin:
         meets_pivot = (entry.node != central.node) & self._may_link(entry, central)
         # Adaptive execution can split a hot token only in a join that no aggregate shares its stage with.
         return (
-            postings.join(broadcast_if_small(self._hold(tokens.where(F.col("nodes") > 1))), "token")
+            postings.join(self._hold(tokens.where(F.col("nodes") > 1)), "token")
             .where(self._similarity.reached(entry.size - entry.position, entry.size + F.col("least_size")))
             .select("token", "nodes", "node", "entry", central.node.alias("pivot"), meets_pivot.alias("meets_pivot"))
         )

@@ -21,7 +21,6 @@ from varve.llm.tables import id_and_text, join_by_text, text_key
 from varve.llm.tokenizing import encoder_for
 from varve.operators.frames import literal_frame
 from varve.operators.lookup import lookup
-from varve.operators.sizing import broadcast_if_small
 from varve.scratch import Stager, stage, workspace
 
 SEQUENCE_TOKENS = 2048
@@ -69,7 +68,7 @@ def pack_documents(
 
     packed, recut = laid.where("NOT recut"), laid.where("recut")
     if keep_ids:
-        packed = pieces.select("piece", "ids").join(broadcast_if_small(packed), "piece")
+        packed = pieces.select("piece", "ids").join(packed, "piece")
     if not recut.isEmpty():
         packed = packed.unionByName(cutter.refill(recut, texts))
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
