@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.quotes import audits, candles, explorer, history
+from varve.quotes import audits, candles, explorer, history, indicators
 from varve.quotes.bronze import latest_snapshot, quality_counts
 from varve.quotes.inputs import current_quotes, delivered_lines
 from varve.quotes.raw import Delivery, raw_findings
@@ -73,6 +73,11 @@ def candle_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(*candles.CANDLE_KEY, "volume_total", "direction")
 
 
+def candle_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily candle's return, moving averages, volatility and drawdown over its ticker's whole history."""
+    return indicators.price_indicators(candles.daily_candles(current_quotes(spark, data_dir)))
+
+
 def most_traded_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten most traded tickers, with their share of its volume."""
     return candles.most_traded(candles.daily_candles(current_quotes(spark, data_dir)))
