@@ -3,8 +3,10 @@
 import pytest
 
 from tests.comparison import rows_of, run_sql
+from varve.flights import inputs
 from varve.flights.filters import OneOf
 from varve.flights.queries import STANDING_QUESTIONS, flights_question_answering
+from varve.flights.questions import answer_questions, first_tables
 from varve.flights.readings import INHERITED, NotUnderstood, interpret
 from varve.flights.vocabulary import Term
 from varve.sql_files import load_sql, with_dependencies
@@ -61,6 +63,8 @@ def test_how_questions_are_read(question, tables):
         ("Top 3 international routes by cancellations", ["escopo_voo = Internacional"]),
         ("Which foreign airports have the most delays?", ["pais_origem = Exterior"]),
         ("Busiest international destinations", ["pais_destino = Exterior"]),
+        ("Mean delay from Évora to foreign airports", ["municipio_origem = Évora, pais_destino = Exterior"]),
+        ("Quais companhias mais atrasam para os aeroportos brasileiros?", ["pais_destino = Brasil"]),
         ("Mean delay in Brazil", ["pais_origem = Brasil"]),
         ("Quais companhias mais atrasaram em janeiro?", ["month(mes_referencia) = 1"]),
         ("Cancellations from November to January", ["month(mes_referencia) = 11 or 12 or 1"]),
@@ -159,6 +163,13 @@ def test_a_series_is_listed_whole(answers, sample_dir):
     assert by_hour == {str(hour): delay for hour, delay in expected}
 
 
+def test_only_the_first_of_two_groupings_is_answered_and_the_other_is_named(spark, awkward_dir):
+    questions = ["Which airlines and routes have the most delays?", "How many flights of ZZ9 were cancelled?"]
+    answers = first_tables(answer_questions(inputs.wide(spark, awkward_dir), questions)).toArrow()
+    assert set(rows_of(answers, "grouping", "left_out")) == {("carrier", "pct_atrasados by route"), ("all", None)}
+    assert rows_of(answers, "question_no", "filters", "label", "value")[-1] == (2, "icao_empresa = ZZ9", None, 0)
+
+
 def test_a_question_outside_the_vocabulary_says_so(answers):
     (row,) = (row for row in answers if row["question_no"] == 7)
     assert (row["understood"], row["unclear"], row["value"]) == (False, "weather, like", None)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from varve.flights import audits, contract, inputs, models, network, propagation, reports
 from varve.flights.bronze import FLIGHT_LAYOUT, bronze_rows
-from varve.flights.questions import answer_questions
+from varve.flights.questions import answer_questions, first_tables
 from varve.flights.registries import FOREIGN, NATIONAL, Registries, one_carrier_per_code
 from varve.flights.silver import DELAYS, type_flights
 from varve.operators.frames import union_labelled
@@ -25,6 +25,14 @@ STANDING_QUESTIONS = (
     "Are international flights delayed more than domestic ones, and at which airports?",
     "Quais companhias mais recuperam tempo no ar, e quais rotas recuperam menos?",
 )
+NARROWED_QUESTIONS = (
+    "Quais companhias mais atrasaram em janeiro de 2026?",
+    "Which foreign airports have the most delays?",
+    "How many flights of QJX were cancelled from March to May 2026?",
+    "What is the mean arrival delay from SBQ0 to foreign airports?",
+    "Quanto do atraso noturno em SBQ0 é herdado da manhã?",
+    "Which airlines are late when it rains?",
+)
 
 
 # Before and while loading
@@ -188,6 +196,14 @@ def flights_question_answering(
     return answer_questions(inputs.wide(spark, data_dir), questions)
 
 
+def flights_narrowed_questions(
+    spark: SparkSession, data_dir: str, questions: Sequence[str] = NARROWED_QUESTIONS
+) -> DataFrame:
+    """One ranking or number for each question about a period, carrier, airport or country, or its refusal."""
+    answers = first_tables(answer_questions(inputs.wide(spark, data_dir), questions))
+    return answers.dropna(subset="posicao").select("question_no", "posicao", "understood", "label", "value")
+
+
 # Why flights are late, and where they go
 
 

@@ -1,5 +1,6 @@
 """Answers to plain-language questions, from the wide table and with the measures that the reports use."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from varve.flights.filters import Filter, OneOf
 from varve.flights.measures import delay_metrics
 from varve.flights.propagation import inheritance_by
-from varve.flights.readings import GAP, GROUPINGS, INHERITED, NotUnderstood, Reading, interpret
-from varve.flights.vocabulary import ACCENTED, UNACCENTED, Term, possible_names
-from varve.functions.text import all_of
+from varve.flights.readings import COUNTS, GAP, INHERITED, NotUnderstood, Reading, interpret
+from varve.flights.vocabulary import ACCENTED, UNACCENTED, Term, possible_names, written_codes
+from varve.functions.text import all_of, any_of
 from varve.operators.frames import literal_frame
 from varve.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # A cut is the columns that legs are grouped by and the filters they must pass.
 Cut = tuple[tuple[str, ...], tuple[Filter, ...]]
 _ALL_LEGS: Cut = ((), ())
@@ -33,16 +36,19 @@ def answer_questions(wide: DataFrame, questions: Sequence[str]) -> DataFrame:
     """Answer all questions together: a row per question, table and ranked `label`, with how the question was read.
 
     One pass over the wide table serves them all; names and inherited delay each take one more if they are asked
-    about. A question that is not `understood` has one row, with the words that were `unclear`. A table in which no
-    group is busy enough has one row without a label.
+    about. A question that is not `understood` has one row, with the words that were `unclear`. So has a table without
+    a grouping, even if no leg passes its filters: a count is then 0. Neither has a label. A ranking in which no group
+    is busy enough has one row without a position.
     """
     spark, names = wide.sparkSession, _find_names(wide, set().union(*map(possible_names, questions)))
     readings, asked = {}, []
     for question_no, question in enumerate(questions, 1):
         try:
-            readings |= {(question_no, number): table for number, table in enumerate(interpret(question, names), 1)}
+            tables = interpret(question, written_codes(question) | names)
+            readings |= {(question_no, number): table for number, table in enumerate(tables, 1)}
             asked.append((question_no, question, True, None))
         except NotUnderstood as unclear:
+            log.warning("Question %d is refused, since this cannot be applied: %s.", question_no, unclear)
             asked.append((question_no, question, False, str(unclear)))
 
     populations = (((), reading.population) for reading in readings.values())
@@ -59,14 +65,30 @@ def answer_questions(wide: DataFrame, questions: Sequence[str]) -> DataFrame:
         return (cuts.index(_cut(reading)), *how_read, reading.ascending, reading.length)
 
     requests = literal_frame(spark, [(*table, *request(reading)) for table, reading in readings.items()], _REQUESTS)
+    is_total = F.col("grouping") == "all"
     return (
         literal_frame(spark, asked, "question_no int, question string, understood boolean, unclear string")
         .join(requests, "question_no", "left")
         .join(_rank(groups, requests, measures), _TABLE, "left")
+        .withColumns(
+            {
+                "posicao": F.when(is_total | ~F.col("understood"), 1).otherwise(F.col("posicao")),
+                "voos": F.coalesce("voos", F.when(is_total, 0)),
+                "value": F.coalesce("value", F.when(is_total & F.col("measure").isin(COUNTS), 0.0)),
+            }
+        )
         .select("question_no", "question", "understood", "unclear", "table_no", *_HOW_READ, *_RANKED)
     )
 
 
+def first_tables(answers: DataFrame) -> DataFrame:
+    """Of `answer_questions`, only each question's first table. `left_out` says what else the question asked for."""
+    is_later = F.coalesce(F.col("table_no") > 1, F.lit(False))
+    table = F.concat_ws(" ", "measure", F.lit("by"), "grouping", F.nullif("filters", F.lit("")))
+    later = F.sort_array(F.collect_set(F.when(is_later, table)).over(Window.partitionBy("question_no")))
+    return answers.withColumn("left_out", F.nullif(F.array_join(later, "; "), F.lit(""))).where(~is_later)
+
+
 def _find_names(wide: DataFrame, phrases: Collection[str]) -> dict[str, Term]:
     """Those of the phrases that are the whole name or code of a carrier, airport, town or state."""
     if not phrases:
@@ -82,7 +104,7 @@ def _find_names(wide: DataFrame, phrases: Collection[str]) -> dict[str, Term]:
         own = [(kinds[match.column], match.name) for match in matches if match.phrase == phrase]
         column = min(dict(own), key=list(kinds.values()).index)
         spellings = tuple(sorted({name for kind, name in own if kind == column}))
-        if column.startswith("icao") and phrase.upper() in spellings:
+        if column.startswith("icao"):
             # Everywhere else in the lake, a padded or lower-case code is another code.
             spellings = (phrase.upper(),)
         names[phrase] = Term("carrier" if column in _CARRIER_COLUMNS else "place", OneOf(column, spellings), phrase)
@@ -96,18 +118,22 @@ def _measure(wide: DataFrame, cuts: Sequence[Cut], measures: Sequence[str]) -> D
     measured = delay_metrics(members, group, [name for name in measures if name != INHERITED])
     if INHERITED not in measures:
         return measured
-    return measured.join(inheritance_by(members, group).select(*group, F.col("slope").alias(INHERITED)), group, "left")
+    # Unlike single columns, structs match where both labels are null.
+    key = F.struct(*group).alias("group")
+    slopes = inheritance_by(members, group).select(key, F.col("slope").alias(INHERITED))
+    return measured.select("*", key).join(slopes, "group", "left").drop("group")
 
 
 def _cut(reading: Reading) -> Cut:
-    return GROUPINGS[reading.grouping].columns, reading.filters
+    return reading.columns, reading.filters
 
 
 def _membership(number: int, cut: Cut) -> Column:
     """A leg's group in one cut, or null if the cut leaves the leg out."""
     columns, filters = cut
-    label = F.concat_ws(", ", *(F.col(name).cast("string") for name in columns)) if columns else F.lit("all flights")
-    member = F.struct(F.lit(number).alias("cut"), F.when(label == "", "unknown").otherwise(label).alias("label"))
+    values = [F.col(name).cast("string") for name in columns]
+    label = F.when(any_of(value.isNotNull() for value in values), F.concat_ws(", ", *values))
+    member = F.struct(F.lit(number).alias("cut"), label.alias("label"))
     return F.when(all_of(each.condition() for each in filters), member)
 
 

@@ -130,6 +130,14 @@ def possible_names(question: str) -> set[str]:
     return {" ".join(span) for span in spans if unknown.intersection(span)}
 
 
+def written_codes(question: str) -> dict[str, Term]:
+    """The words that stand out in capitals as codes: three characters for a carrier, and four for an airport."""
+    codes = [] if question.isupper() else re.findall(r"\b[A-Z][A-Z0-9]{2,3}\b", question)
+    kinds = {3: ("carrier", "icao_empresa"), 4: ("place", "icao")}
+    meanings = ((code, *kinds[len(code)]) for code in codes)
+    return {code.lower(): Term(kind, OneOf(column, (code,)), code.lower()) for code, kind, column in meanings}
+
+
 def _words(question: str) -> list[str]:
     # Without its accent, "é" would be "and".
     plain = re.sub(r"\bé\b", "is", question.lower()).translate(str.maketrans(ACCENTED, UNACCENTED))
