@@ -135,7 +135,9 @@ def test_a_missing_or_refused_registry_is_reported_and_keeps_the_stored_edition(
 
     refused = registry_file("aerodromos.csv", AIRPORT_HEADER.replace("CIAD", "ciad"), "SBAA", encoding="latin-1")
     assert load(table(spark, "registry_files", [])) == 0
-    assert load(landing.registries) == load(table(spark, "registry_files", [refused])) == 2
+    assert not lake.table(tables.BRONZE_AIRPORTS).numbers()
+    assert (load(landing.registries), load(table(spark, "registry_files", [refused]))) == (2, 0)
+    assert lake.read(tables.BRONZE_AIRPORTS).count() == 2
     assert "it has not landed" in caplog.text and "its header lacks CIAD" in caplog.text
 
 

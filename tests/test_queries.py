@@ -30,6 +30,8 @@ def test_boundary_cases(spark, awkward_dir, name):
         "carrier_scorecard",
         "recovery_by_carrier",
         "evening_delay_inheritance",
+        "flights_narrowed_questions",
+        "candle_indicators",
         "most_traded_tickers",
         "candles_page_before",
         "candles_window",
@@ -45,6 +47,9 @@ def test_floors_and_limits_on_tables_large_enough_to_reach_them(spark, sample_di
     [
         "quotes_gated_run",
         "quotes_manual_run",
+        "quotes_lake_update",
+        "flights_lake_update",
+        "flights_narrowed_questions",
         "quotes_missing_years",
         "lake_sql_query",
         "flights_full_run",

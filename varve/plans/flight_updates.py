@@ -1,22 +1,53 @@
 """Applying newly landed flight and registry files to what a lake already holds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.concurrency import side_by_side
 from varve.flights.audits import rows_per_airport
-from varve.flights.bronze import file_month
+from varve.flights.bronze import Landing, file_month
 from varve.flights.registries import merge_airport_edition
 from varve.flights.tables import BRONZE_FLIGHTS, MERGED_AIRPORTS
 from varve.lake.lake import Lake
-from varve.plans.flights import accept_flight_files, store_bronze_flights
+from varve.lake.runs import Run
+from varve.plans.flights import (
+    REGISTRY_FILES,
+    BronzeTables,
+    accept_flight_files,
+    load_bronze_registry,
+    rebuild,
+    store_bronze_flights,
+)
 from varve.scratch import checkpoint
 
 
+def update_lake(lake: Lake, landing: Landing, run: Run) -> DataFrame:
+    """Merge the landed files into Bronze, rebuild all layers from the stored Bronze, and return the wide table.
+
+    Every table changes by a whole new version, so an update that is repeated, or stopped and restarted, ends alike.
+    """
+    merge_landing(lake, landing)
+    return rebuild(lake, BronzeTables.from_lake(lake), run)
+
+
+def merge_landing(lake: Lake, landing: Landing) -> DataFrame:
+    """Merge the landed months into Bronze and replace each registry that has a usable file. Returns the flights."""
+    flights, *_ = side_by_side(
+        lake.spark,
+        lambda: merge_landed_months(lake, landing.lines),
+        *(partial(load_bronze_registry, lake, *registry, landing.registries) for registry in REGISTRY_FILES),
+    )
+    return flights
+
+
 def merge_landed_months(lake: Lake, lines: DataFrame) -> DataFrame:
     """In Bronze, replace each month that has landed rows, whole, as one new version; return the stored table.
 
     The files of all other months stay where they are. Rows from a file without a month form a part for that file
-    and landing, so they replace nothing else and merging them again does not repeat them.
+    and landing, so they replace nothing else and merging them again does not repeat them. Without any landed
+    row, the stored version stays current.
     """
     table = lake.table(BRONZE_FLIGHTS)
     stored = table.current()
@@ -28,6 +59,8 @@ def merge_landed_months(lake: Lake, lines: DataFrame) -> DataFrame:
     landing = F.sha2(F.concat_ws("@", "_arquivo_origem", F.col("_ingerido_em").cast("string")), 256)
     month = F.coalesce(file_month(), F.concat(F.lit("none-"), landing))
     draft = table.draft(accept_flight_files(lines), "month_merge", split_by=month)
+    if stored and not draft.rows_written:
+        return table.read()
     untouched = {part: folders for part, folders in earlier.items() if part not in draft.parts}
     return lake.commit(BRONZE_FLIGHTS, draft.keeping(untouched))
 

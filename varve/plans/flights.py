@@ -5,7 +5,9 @@ complete, so a run that stopped leaves no half-written table and is finished by
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,13 @@ from varve.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Each Bronze registry, and the file that it is loaded from.
+REGISTRY_FILES = (
+    (tables.BRONZE_AIRPORTS, AIRPORT_FILE),
+    (tables.BRONZE_NATIONAL, NATIONAL_CARRIER_FILE),
+    (tables.BRONZE_FOREIGN, FOREIGN_CARRIER_FILE),
+)
+
 
 @dataclass(frozen=True)
 class BronzeTables:
@@ -73,11 +82,34 @@ def rebuild(lake: Lake, bronze: BronzeTables, run: Run) -> DataFrame:
         lambda: check_contract(lake, silver, registries, run),
         lambda: load_quarantine(lake, silver, registries, run),
     )
-    written = (*tables.BRONZE_TABLES, *tables.SILVER_TABLES, tables.QUARANTINE, *tables.GOLD_TABLES)
-    lake.append_log("lineage_events", write_events(lake.spark, tables.DOMAIN, written, run))
+    _record_lineage(lake, (*tables.BRONZE_TABLES, *tables.SILVER_TABLES, tables.QUARANTINE, *tables.GOLD_TABLES), run)
     return wide
 
 
+def rebuild_silver(lake: Lake, run: Run) -> DataFrame:
+    """Rebuild Silver, the rule counts and the quarantine from the stored Bronze. Returns the Silver flights."""
+    silver, registries = load_silver(lake, BronzeTables.from_lake(lake), run)
+    side_by_side(
+        lake.spark,
+        lambda: check_contract(lake, silver, registries, run),
+        lambda: load_quarantine(lake, silver, registries, run),
+    )
+    _record_lineage(lake, (*tables.SILVER_TABLES, tables.QUARANTINE), run)
+    return silver
+
+
+def rebuild_gold(lake: Lake, run: Run) -> DataFrame:
+    """Rebuild Gold from the stored Silver. Returns the wide table."""
+    registries = Registries(*map(lake.read, (tables.SILVER_AIRPORTS, tables.SILVER_CARRIERS, tables.SILVER_CODES)))
+    wide = load_gold(lake, lake.read(tables.SILVER_FLIGHTS), registries, run)
+    _record_lineage(lake, tables.GOLD_TABLES, run)
+    return wide
+
+
+def _record_lineage(lake: Lake, written: Iterable[TableSpec], run: Run) -> None:
+    lake.append_log("lineage_events", write_events(lake.spark, tables.DOMAIN, written, run))
+
+
 def load_silver_and_gold(lake: Lake, bronze: BronzeTables, run: Run) -> DataFrame:
     """Rebuild the layers above an existing Bronze, without the data contract, and return the wide table."""
     silver, registries = load_silver(lake, bronze, run)
@@ -92,14 +124,24 @@ def load_bronze(lake: Lake, landing: Landing, codes: DataFrame) -> BronzeTables:
     loaded = side_by_side(
         lake.spark,
         lambda: store_bronze_flights(lake, flights),
-        lambda: load_bronze_registry(lake, tables.BRONZE_AIRPORTS, AIRPORT_FILE, landing.registries),
-        lambda: load_bronze_registry(lake, tables.BRONZE_NATIONAL, NATIONAL_CARRIER_FILE, landing.registries),
-        lambda: load_bronze_registry(lake, tables.BRONZE_FOREIGN, FOREIGN_CARRIER_FILE, landing.registries),
+        *(partial(_newest_edition, lake, *registry, landing.registries) for registry in REGISTRY_FILES),
         lambda: lake.publish(tables.BRONZE_CODES, codes),
     )
     return BronzeTables(*loaded)
 
 
+def store_bronze(lake: Lake, bronze: BronzeTables) -> None:
+    """Publish tables that were loaded elsewhere as the lake's Bronze."""
+    side_by_side(
+        lake.spark,
+        lambda: store_bronze_flights(lake, bronze.flights),
+        lambda: lake.publish(tables.BRONZE_AIRPORTS, bronze.airports),
+        lambda: lake.publish(tables.BRONZE_NATIONAL, bronze.national),
+        lambda: lake.publish(tables.BRONZE_FOREIGN, bronze.foreign),
+        lambda: lake.publish(tables.BRONZE_CODES, bronze.codes),
+    )
+
+
 def accept_flight_files(lines: DataFrame) -> DataFrame:
     """The Bronze rows of all flight files with a complete header. Every other file is reported."""
     files = CsvFiles(lines, FLIGHT_LAYOUT)
@@ -127,17 +169,22 @@ def _replacement_flights(lake: Lake, lines: DataFrame) -> DataFrame:
 
 
 def load_bronze_registry(lake: Lake, table: TableSpec, file: RegistryFile, registries: DataFrame) -> DataFrame:
-    """Publish one registry. A missing or refused file is reported and never wipes out a stored edition."""
+    """Publish one registry and return it. A missing or refused file is reported, gives no rows and changes nothing."""
     opened = file.open(registries)
     header = opened.check().select("accepted", "missing_columns").first()
     if not (header and header.accepted):
         problem = f"its header lacks {header.missing_columns}" if header else "it has not landed"
         log.warning("%s is not loaded: %s.", file.file_name, problem)
-        if lake.table(table).numbers():
-            return lake.read(table)
+        return file.rows(opened).limit(0)
     return lake.publish(table, file.rows(opened))
 
 
+def _newest_edition(lake: Lake, table: TableSpec, file: RegistryFile, registries: DataFrame) -> DataFrame:
+    """The landed edition, else the stored one, else an empty one, so that flights can be loaded without a registry."""
+    landed = load_bronze_registry(lake, table, file, registries)
+    return lake.read(table) if lake.table(table).current() else lake.publish(table, landed)
+
+
 def load_manifest(lake: Lake, landing: Landing) -> DataFrame:
     """Publish the size and checksum of every landed file, and return them with the totals on each row."""
     files = lake.publish(tables.MANIFEST, landing.manifest())

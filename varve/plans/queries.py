@@ -20,7 +20,7 @@ from varve.lake.lake import Lake
 from varve.lake.runs import Run
 from varve.lake.sql import DEFAULT_ROW_CAP, run_query
 from varve.operators.frames import union_labelled
-from varve.plans import flight_updates, flights, quotes
+from varve.plans import flight_updates, flights, quote_updates, quotes
 from varve.plans.quote_gates import run_with_gates
 from varve.quotes.bronze import latest_snapshot
 from varve.quotes.candles import CANDLE_KEY, CANDLE_VALUES, gold_candles
@@ -59,6 +59,12 @@ def quotes_gated_run(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return run_with_gates(lake, Delivery.from_tables(spark, data_dir), Run.start()).drop("reason")
 
 
+def quotes_lake_update(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """One lake taken through every delivery in turn: each run's verdicts, and what the layers held after it."""
+    lake = lake or Lake.scratch(spark)
+    return quote_updates.apply_deliveries(lake, Delivery.from_tables(spark, data_dir)).drop("reason")
+
+
 def quotes_manual_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Bronze, Silver and Gold in turn without gates, and what each then holds."""
     lake = lake or Lake.scratch(spark)
@@ -145,6 +151,13 @@ def flights_full_run(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     return flights.run_all(lake, landing, Run.start(), codes).drop("_processado_em")
 
 
+def flights_lake_update(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The wide table after merging the landed months and registries into Bronze and rebuilding all above it."""
+    lake = lake or Lake.scratch(spark)
+    flights.store_bronze(lake, flights.BronzeTables.from_tables(spark, data_dir))
+    return flight_updates.update_lake(lake, Landing.from_tables(spark, data_dir), Run.start()).drop("_processado_em")
+
+
 def file_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Every landed flight and registry file with its size and checksum, and the totals."""
     lake = lake or Lake.scratch(spark)
@@ -158,7 +171,7 @@ def flights_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def airports_bronze_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """The landed Latin-1 airport registry as a Bronze table."""
+    """The landed Latin-1 airport registry as a Bronze table; no rows if its file is missing or refused."""
     lake = lake or Lake.scratch(spark)
     files = read_table(spark, data_dir, "registry_files")
     return flights.load_bronze_registry(lake, tables.BRONZE_AIRPORTS, AIRPORT_FILE, files)

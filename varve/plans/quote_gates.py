@@ -4,6 +4,7 @@ Each stage is one Spark job over all years still in play. Only per-year verdicts
 """
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -54,8 +55,30 @@ def run_with_gates(
     Returns one row per year: its `verdict`, the `reason` for a failure, its rows per layer, and `gold_built`.
     """
     prefixes = parse_prefixes(selector)
-    newest = {load.year: load for load in _newest_loads(delivery).collect()}
-    reports = {year: YearReport(year) for year in year_range(first_year, last_year, known=newest)}
+    newest = {load.year: load for load in newest_loads(delivery).collect()}
+    years = year_range(first_year, last_year, known=newest)
+    return _load_years(lake, delivery, run, newest, years, prefixes, build_gold)
+
+
+def apply_delivery(lake: Lake, delivery: Delivery, run: Run) -> DataFrame:
+    """Like `run_with_gates`, for exactly the delivered years: one that lies between them is untouched, not missing.
+
+    A year that fails keeps its stored quotes, and all candles stay as they are. A delivery without a year does nothing.
+    """
+    newest = {load.year: load for load in newest_loads(delivery).collect()}
+    return _load_years(lake, delivery, run, newest, sorted(newest), prefixes=None, build_gold=bool(newest))
+
+
+def _load_years(
+    lake: Lake,
+    delivery: Delivery,
+    run: Run,
+    newest: Mapping[int, Row],
+    years: Iterable[int],
+    prefixes: Selector,
+    build_gold: bool,
+) -> DataFrame:
+    reports = {year: YearReport(year) for year in years}
 
     def in_play() -> list[int]:
         return [year for year, report in reports.items() if report.verdict == LOADED]
@@ -63,10 +86,10 @@ def run_with_gates(
     for year in sorted(reports.keys() - newest.keys()):
         reports[year].fail("missing", "no file was delivered")
 
-    for year, reason in raw_failures(_narrow(delivery, [newest[year] for year in in_play()])).items():
+    for year, reason in raw_failures(narrow(delivery, [newest[year] for year in in_play()])).items():
         reports[year].fail("raw_failed", reason)
 
-    load_bronze(lake, _narrow(delivery, [newest[year] for year in in_play()]).lines, run)
+    load_bronze(lake, narrow(delivery, [newest[year] for year in in_play()]).lines, run)
     for year in in_play():
         reports[year].bronze_rows = newest[year].lines
 
@@ -85,7 +108,7 @@ def run_with_gates(
     return literal_frame(lake.spark, [(*astuple(report), gold_built) for report in reports.values()], _REPORT)
 
 
-def _newest_loads(delivery: Delivery) -> DataFrame:
+def newest_loads(delivery: Delivery) -> DataFrame:
     """Per year: its newest `loaded_at` in the listing or the lines, and how many `lines` that load has."""
     weighted = (
         rows.select("source_file", "loaded_at", F.lit(weight).alias("lines"))
@@ -101,7 +124,7 @@ def _newest_loads(delivery: Delivery) -> DataFrame:
     )
 
 
-def _narrow(delivery: Delivery, loads: list[Row]) -> Delivery:
+def narrow(delivery: Delivery, loads: list[Row]) -> Delivery:
     """The part of the delivery that belongs to `loads`, of which there is one per year."""
     keys = [(load.year, load.loaded_at) for load in loads]
     wanted = broadcast_years(literal_frame(delivery.lines.sparkSession, keys, "year int, loaded_at timestamp_ntz"))

@@ -41,17 +41,22 @@ def gold_dataset(lake: Lake) -> PartitionedDataset:
     return PartitionedDataset(lake.spark, path, _GOLD_SCHEMA, ("ticker",), sort_by=("timeframe", "time"))
 
 
+def newest_bronze_folders(lake: Lake) -> dict[int, str]:
+    """By year, the folder of its newest stored snapshot."""
+    dataset = bronze_dataset(lake)
+    year_folders = [entry.name for entry in lake.storage.glob(f"{escape_glob(dataset.path)}/year=*")]
+    # Labels sort by time, and after their year's own folder, so the last folder of a year wins.
+    labelled = ((re.match(r"year=(\d+)", folder), folder) for folder in sorted([*year_folders, *dataset.folders()]))
+    return {int(year[1]): folder for year, folder in labelled if year}
+
+
 def read_newest_bronze(lake: Lake, years: Collection[int] | None = None) -> DataFrame:
     """The newest stored snapshot of each year, with the Parquet file of each line. Older ones are not opened.
 
     A year whose files lie directly in its folder, from before loads were kept apart, is read whole. It is an
     error to ask for years that Bronze does not have.
     """
-    dataset = bronze_dataset(lake)
-    year_folders = [entry.name for entry in lake.storage.glob(f"{escape_glob(dataset.path)}/year=*")]
-    # Labels sort by time, and after their year's own folder, so the last folder of a year wins.
-    labelled = ((re.match(r"year=(\d+)", folder), folder) for folder in sorted([*year_folders, *dataset.folders()]))
-    stored = {int(year[1]): folder for year, folder in labelled if year}
+    dataset, stored = bronze_dataset(lake), newest_bronze_folders(lake)
     require_years(years or (), stored, "Bronze")
 
     chosen = [stored[year] for year in (stored if years is None else years)]

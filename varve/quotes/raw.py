@@ -33,10 +33,10 @@ class Delivery:
         return cls(read_table(spark, data_dir, "quote_files"), read_table(spark, data_dir, "quote_lines"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, raw_dir: str, years: range, loaded_at: datetime) -> "Delivery":
-        """The text files of `years` as one load, read as plain lines without header or quoting."""
-        storage = Storage(spark)
-        patterns = (f"{escape_glob(raw_dir)}/{YEAR_FILES.format(year=year)}" for year in years)
+    def from_folder(cls, spark: SparkSession, raw_dir: str, years: range | None, loaded_at: datetime) -> "Delivery":
+        """The text files of `years`, or of any year, as one load, read as plain lines without header or quoting."""
+        storage, wanted = Storage(spark), ["[0-9]" * 4] if years is None else years
+        patterns = (f"{escape_glob(raw_dir)}/{YEAR_FILES.format(year=year)}" for year in wanted)
         paths = [entry.path for pattern in patterns for entry in storage.glob(pattern) if not entry.is_folder]
         files = literal_frame(spark, [(path, loaded_at) for path in paths], SCHEMAS["quote_files"])
         lines = read_lines(spark, paths).select(
