@@ -36,6 +36,7 @@ def test_from_quote_files_to_candles(varve, tmp_path):
 
     assert varve("tickers", "--search", "vv") == [{"ticker": "VVVV3"}]
     assert [candle["time"] for candle in varve("candles", "VVVV3", "--year", 2024)] == ["2024-01-02", "2024-01-03"]
+    assert [candle["daily_return"] for candle in varve("indicators", "--prefixes", "VV")] == [None, 0]
     assert "no Bronze data for: 2023" in varve("build-quotes", "--years", 2023, 2024, exit_code=1)
     assert "UNKNOWN" in varve("build-candles", "--prefixes", "UNKNOWN", exit_code=1)
     statement = "SELECT max(close) AS top FROM gold.candles JOIN cotacoes USING (ticker) WHERE year = :year"
@@ -58,6 +59,19 @@ def test_each_quote_gate_runs_alone_and_leaves_nothing_staged(spark, varve, tmp_
     assert set(Path(scratch_root(spark)).rglob("*.parquet")) == staged
 
 
+def test_a_delivery_of_scattered_years_is_applied_and_audited(varve, tmp_path):
+    for year in (2022, 2024):
+        land(tmp_path / f"raw/ano={year}/COTAHIST_A{year}.TXT", trade(day=f"{year}0103"))
+    raw = ("--raw", tmp_path / "raw")
+    assert [(year["year"], year["gold_built"]) for year in varve("update-quotes", *raw)] == [(2022, True), (2024, True)]
+    assert [gate["status"] for gate in varve("audit-quotes", *raw, "--years", 2024, 2024)] == ["passed", "passed"]
+
+    land(tmp_path / "raw/ano=2023/COTAHIST_A2023.TXT", "short", "short")
+    failure = varve("audit-quotes", *raw, "--years", 2022, 2024, "--findings", tmp_path / "found", exit_code=3)
+    assert "raw 2023 failed (2 bad_width); bronze 2023 missing" in failure
+    assert sum(len(file.read_text().splitlines()) for file in (tmp_path / "found/raw").glob("part-*")) == 2
+
+
 def test_from_flight_files_to_answers(varve, tmp_path, caplog):
     legs = land(tmp_path / "in/vra/VRA_20261.csv", BANNER, FLIGHT_HEADER, csv_record(leg(delays=(30, 0))))
     land(tmp_path / "in/referencias/publicos.csv", "Atualizado", AIRPORT_HEADER, "SBAA;;Plácido", encoding="latin-1")
@@ -83,6 +97,8 @@ def test_from_flight_files_to_answers(varve, tmp_path, caplog):
     land(tmp_path / "next/vra/VRA_20262.csv", BANNER, FLIGHT_HEADER, csv_record(leg("2026-02-05 10:00:00")))
     assert [file["linhas"] for file in varve("merge-flights", "--landing", tmp_path / "next")] == [1, 1]
     assert {table["difference"] for table in varve("build-flights")} == {0}
+    assert {"table_name": "obt_voos", "count": 2} in varve("build-flights", "--only", "gold")
+    assert {table["difference"] for table in varve("update-flights", "--landing", tmp_path / "next")} == {0}
     months = varve("sql", "SELECT mes_referencia FROM gold.obt_voos ORDER BY 1")
     assert [row["mes_referencia"] for row in months] == ["2026-01-01", "2026-02-01"]
 

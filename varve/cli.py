@@ -10,12 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.errors import DataQualityError, InvalidRequestError, VarveError
+from varve.errors import DataQualityError, InvalidRequestError, MissingInputError, VarveError
 from varve.flights import reports
 from varve.flights.audits import rows_per_file
 from varve.flights.bronze import Landing
-from varve.flights.questions import answer_questions
-from varve.flights.tables import DOMAIN, WIDE
+from varve.flights.questions import answer_questions, first_tables
+from varve.flights.tables import DOMAIN, GOLD_TABLES, SILVER_TABLES, WIDE
 from varve.governance.documentation import audit_tables
 from varve.governance.lineage import recent_edges
 from varve.governance.quality_log import latest_results
@@ -26,13 +26,17 @@ from varve.lake.lake import Lake
 from varve.lake.runs import Run, utc_now
 from varve.lake.sql import DEFAULT_ROW_CAP, MAX_ROW_CAP, run_query
 from varve.lake.versions import VersionedTable
+from varve.operators.frames import union_all, union_labelled
 from varve.operators.profile import describe_numeric
 from varve.plans import flight_updates, flights, quotes
-from varve.plans.quote_gates import LOADED, bronze_failures, raw_failures, run_with_gates
+from varve.plans.quote_gates import LOADED, apply_delivery, bronze_failures, raw_failures, run_with_gates
 from varve.queries import QUERIES, public_functions
 from varve.quotes.bronze import quality_counts
+from varve.quotes.candles import DAILY, parse_prefixes, with_prefixes
 from varve.quotes.datasets import gold_dataset, read_newest_bronze, register_short_names
 from varve.quotes.explorer import MAX_CANDLES, CandleWindow, look_up_candles, published_tickers, search_tickers
+from varve.quotes.gate_audits import audit_bronze, audit_raw
+from varve.quotes.indicators import price_indicators
 from varve.quotes.raw import Delivery
 from varve.quotes.years import require_years, year_range
 from varve.scratch import checkpoint, temporary_scratch
@@ -42,6 +46,7 @@ from varve.sources.inferred_csv import read_csv_inferred
 Arguments = argparse.Namespace
 
 REPORTS = public_functions(reports)
+FLIGHT_LAYERS = {"silver": (flights.rebuild_silver, SILVER_TABLES), "gold": (flights.rebuild_gold, GOLD_TABLES)}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -66,11 +71,32 @@ def load_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
             raise InvalidRequestError("A run without gates builds all of Gold.")
         require_years(years, delivery.listed_years(), "raw")
         return quotes.run_without_gates(lake, delivery.lines, run, years)
-    verdicts = run_with_gates(lake, delivery, run, *args.years, args.prefixes, build_gold=not args.no_gold)
-    failed = verdicts.where(F.col("verdict") != LOADED).collect()
-    if failed:
-        raise DataQualityError("; ".join(f"{year.year} {year.verdict} ({year.reason})" for year in failed))
-    return verdicts
+    return _all_loaded(run_with_gates(lake, delivery, run, *args.years, args.prefixes, build_gold=not args.no_gold))
+
+
+def update_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply a delivery of any years to a lake. A year that fails a gate keeps its quotes, and Gold then stays."""
+    run = Run.start(args.run_id)
+    delivery = Delivery.from_folder(spark, args.raw, None, args.loaded_at or run.started_at)
+    if not delivery.listed_years():
+        raise MissingInputError(f"There are no quote files in {args.raw}.")
+    return _all_loaded(apply_delivery(Lake(spark, args.lake), delivery, run))
+
+
+def audit_quotes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how each year of a raw folder, of a lake's Bronze or of both fares at its gate. Nothing is changed."""
+    audits = [audit_raw(spark, args.raw, *args.years)] if args.raw else []
+    audits += [audit_bronze(Lake(spark, args.lake), *args.years)] if args.lake else []
+    if not audits:
+        raise InvalidRequestError("Give --raw, --lake or both.")
+    if args.findings:
+        for gate in audits:
+            export_json(gate.findings, f"{args.findings}/{gate.gate}")
+    summary = union_all(gate.summary() for gate in audits)
+    if not all(gate.passed for gate in audits):
+        _deliver(summary, args.output)
+        raise DataQualityError("; ".join(problem for gate in audits for problem in gate.problems()))
+    return summary
 
 
 def check_raw(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -111,16 +137,28 @@ def load_flights(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def merge_flights(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Replace or add the months of landed flight files in Bronze, and count its rows. Follow with build-flights."""
-    merged = flight_updates.merge_landed_months(Lake(spark, args.lake), Landing.from_folder(spark, args.landing).lines)
+    """Merge landed months and registries into Bronze, and count its flight rows. Follow with build-flights."""
+    landing = Landing.from_folder(spark, args.landing, dict(args.rename))
+    merged = flight_updates.merge_landing(Lake(spark, args.lake), landing)
     return rows_per_file(merged).orderBy("_arquivo_origem")
 
 
+def update_flights(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge landed months and registries into Bronze, rebuild Silver and Gold, and reconcile the row counts."""
+    lake, landing = Lake(spark, args.lake), Landing.from_folder(spark, args.landing, dict(args.rename))
+    flight_updates.update_lake(lake, landing, Run.start(args.run_id))
+    return flights.reconcile_layers(lake, flights.BronzeTables.from_lake(lake))
+
+
 def build_flights(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rebuild Silver, the data contract's results and Gold from the stored Bronze, and reconcile the row counts."""
-    lake = Lake(spark, args.lake)
+    """Rebuild Silver with the data contract's results, Gold or both from the stored layer below, and count the rows."""
+    lake, run = Lake(spark, args.lake), Run.start(args.run_id)
+    if args.only:
+        rebuild, written = FLIGHT_LAYERS[args.only]
+        rebuild(lake, run)
+        return union_labelled({table.name: lake.read(table).groupBy().count() for table in written}, "table_name")
     bronze = flights.BronzeTables.from_lake(lake)
-    flights.rebuild(lake, bronze, Run.start(args.run_id))
+    flights.rebuild(lake, bronze, run)
     return flights.reconcile_layers(lake, bronze)
 
 
@@ -171,6 +209,12 @@ def candles(spark: SparkSession, args: Arguments) -> DataFrame:
     return look_up_candles(Lake(spark, args.lake), args.ticker, window).orderBy("row_no")
 
 
+def indicators(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the stored daily candles their returns, moving averages, volatility and drawdown."""
+    daily = gold_dataset(Lake(spark, args.lake)).read().where(F.col("timeframe") == DAILY)
+    return price_indicators(with_prefixes(daily, parse_prefixes(args.prefixes)))
+
+
 def tickers(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the tickers that can be looked up."""
     published = published_tickers(gold_dataset(Lake(spark, args.lake)).read())
@@ -186,7 +230,7 @@ def report(spark: SparkSession, args: Arguments) -> DataFrame:
 def ask(spark: SparkSession, args: Arguments) -> DataFrame:
     """Answer questions in plain Portuguese or English from the stored wide table."""
     answers = answer_questions(Lake(spark, args.lake).read(WIDE), args.questions)
-    return answers.orderBy("question_no", "table_no", "posicao")
+    return (first_tables(answers) if args.first else answers).orderBy("question_no", "table_no", "posicao")
 
 
 def profile(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -219,6 +263,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         print(row.json_line)
 
 
+def _all_loaded(verdicts: DataFrame) -> DataFrame:
+    failed = verdicts.where(F.col("verdict") != LOADED).collect()
+    if failed:
+        raise DataQualityError("; ".join(f"{year.year} {year.verdict} ({year.reason})" for year in failed))
+    return verdicts
+
+
 def _require_no_failures(reasons: dict[int, str], verdict: str) -> None:
     if reasons:
         raise DataQualityError("; ".join(f"{year} {verdict} ({reason})" for year, reason in sorted(reasons.items())))
@@ -242,6 +293,7 @@ def _parser() -> argparse.ArgumentParser:
 
     raw = {"required": True, "help": "folder that holds ano=YYYY/COTAHIST_AYYYY.TXT"}
     years = {"required": True, "nargs": 2, "type": int, "metavar": ("FIRST", "LAST")}
+    loaded_at = {"type": datetime.fromisoformat, "help": "UTC load time; give the same one again to retry a load"}
 
     option = command(load_quotes)
     option("--raw", **raw)
@@ -249,9 +301,20 @@ def _parser() -> argparse.ArgumentParser:
     option("--prefixes", help="comma-separated ticker prefixes for Gold; all tickers by default")
     option("--no-gold", action="store_true", help="stop after Silver")
     option("--no-gates", action="store_true", help="skip the raw and Bronze gates")
-    option("--loaded-at", type=datetime.fromisoformat, help="UTC load time; give the same one again to retry a load")
+    option("--loaded-at", **loaded_at)
+    option("--run-id")
+
+    option = command(update_quotes)
+    option("--raw", **raw)
+    option("--loaded-at", **loaded_at)
     option("--run-id")
 
+    option = command(audit_quotes, on_lake=False)
+    option("--raw", help=raw["help"])
+    option("--lake", help="root folder of the lake whose Bronze is checked")
+    option("--years", **years)
+    option("--findings", help="new folder for every raw fault with its file and line, and every failed Bronze check")
+
     option = command(check_raw, on_lake=False)
     option("--raw", **raw)
     option("--years", **years)
@@ -265,13 +328,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--prefixes", help="comma-separated ticker prefixes; all tickers by default")
     option("--run-id")
 
-    option = command(load_flights)
-    option("--landing", required=True, help="folder that holds vra/*.csv and referencias/*.csv")
-    option("--rename", nargs=2, action="append", default=[], metavar=("LANDED", "STANDARD"), help="registry file name")
-    option("--run-id")
+    for job in (load_flights, merge_flights, update_flights):
+        option = command(job)
+        option("--landing", required=True, help="folder that holds vra/*.csv and referencias/*.csv")
+        option("--rename", nargs=2, action="append", default=[], metavar=("LANDED", "STANDARD"), help="registry file")
+        if job is not merge_flights:
+            option("--run-id")
 
-    command(merge_flights)("--landing", required=True, help="folder that holds vra/*.csv")
-    command(build_flights)("--run-id")
+    option = command(build_flights)
+    option("--only", choices=FLIGHT_LAYERS, help="rebuild this layer alone")
+    option("--run-id")
     for listing in (quality, lineage, datasets, columns, audit):
         command(listing)
 
@@ -294,9 +360,13 @@ def _parser() -> argparse.ArgumentParser:
 
     command(tickers)("--search", default="", help="text that the tickers must contain")
     command(report)("name", choices=REPORTS)
-    command(ask)("questions", nargs="+")
+    command(indicators)("--prefixes", help="comma-separated ticker prefixes; all tickers by default")
     command(profile, on_lake=False)("path")
 
+    option = command(ask)
+    option("questions", nargs="+")
+    option("--first", action="store_true", help="answer only the first thing that a question asks; name the rest")
+
     option = command(query, on_lake=False)
     option("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     option("--data", required=True, help="folder that holds the input tables")
