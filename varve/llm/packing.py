@@ -112,16 +112,20 @@ class _Cutter:
         return map_slices(texts, cut, schema)
 
     def refill(self, pieces: DataFrame, texts: DataFrame) -> DataFrame:
-        """The `pieces` with the ids of their changed ranges. Only their own texts are tokenised again."""
-        bare = pieces.drop("ids_crc32", "ids")
-        own_texts = join_by_text(texts.drop("doc_id"), bare.select("text_key").distinct(), "inner").distinct()
+        """The `pieces` with the ids of their changed ranges. Only their own texts are tokenised again.
+
+        Cuts fall on whole steps, so a text has at most two different ranges per size, however many copies it has.
+        """
+        wanted = pieces.select("text_key", "start", "length").distinct()
+        own_texts = join_by_text(texts.drop("doc_id"), wanted.select("text_key").distinct(), "inner").distinct()
 
         def fill(rows: pa.RecordBatch) -> Columns:
             ids, bounds = self._encode(rows)
             contents = _contents(ids, bounds[:-1] + rows["start"].to_numpy(), rows["length"].to_numpy())
             return dict(zip(rows.column_names, rows.columns)) | contents
 
-        return map_slices(bare.join(own_texts, "text_key"), fill, f"{bare.schema.toDDL()}, {self._content}")
+        filled = map_slices(wanted.join(own_texts, "text_key"), fill, f"{wanted.schema.toDDL()}, {self._content}")
+        return lookup(pieces.drop("ids_crc32", "ids"), stage(filled), wanted.columns, "inner")
 
     def _encode(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids, bounds = encoder_for(self._definition.value).encode(rows["text"])
