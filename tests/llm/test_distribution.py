@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from varve.llm import tables
+from varve.llm.jaccard import near_duplicate_groups
 from varve.llm.lm_scoring import cross_entropy_difference
 from varve.llm.packing import pack_documents
+from varve.llm.pii import find_personal_data
 from varve.operators import sizing
 from varve.scratch import stage
 
@@ -26,6 +28,21 @@ def test_a_text_that_is_a_third_of_the_rows_is_spread_over_tasks(spark, setting,
     assert sum(per_task) == joined.count() == 30_000 and max(per_task) < 7_000
 
 
+def pack_into_short_sequences(rows):
+    return pack_documents(rows, sequence_tokens=64)
+
+
+@pytest.mark.parametrize("apply", [pack_into_short_sequences, find_personal_data, near_duplicate_groups])
+def test_results_stay_the_same_when_nothing_is_small_enough_to_broadcast(spark, setting, monkeypatch, apply):
+    # The addresses and the handle are made up for the test.
+    rows = [(n, " a" * 32) for n in range(200)] + [(n, f"Write to user{n}@b.example") for n in range(200, 220)]
+    table = stage(documents(spark, [*rows, (220, "Write to handle_77")]))
+    expected = in_order(apply(table).collect())
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
+    assert in_order(apply(table).collect()) == expected
+
+
 def score_against_the_first(rows):
     return cross_entropy_difference(rows, rows.where("doc_id < 9"))
 

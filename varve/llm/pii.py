@@ -237,7 +237,7 @@ def _discover(mentions: DataFrame, documents: DataFrame, bootstrap: Bootstrap, h
             .agg(F.round(F.sum(belief * F.col("share")), 9).alias("confidence"), F.count(belief).alias("support"))
             .where((F.col("confidence") >= bootstrap.confidence) & (F.col("support") >= bootstrap.support))
         )
-        vouched = graph.where(~F.col("seed")).join(trusted, "pattern")
+        vouched = lookup(graph.where(~F.col("seed")), hold(trusted), "pattern", "inner")
         best = vouched.groupBy("value").agg(F.max(F.struct("confidence", "pattern")).alias("best"))
         discovered = hold(best.select("value", "best.*"))
         before, total = total, discovered.agg(F.round(F.sum("confidence"), 6)).first()[0]
