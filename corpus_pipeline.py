@@ -4,12 +4,19 @@ A stage is a function of (spark, docs, sf_dir). All but the last return the colu
 Rows with nulls, repeated rows and empty tables are treated as the stages' operators describe.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.errors import DestinationError
+from varve.lake.versions import VersionedTable
 from varve.llm import decontamination, jaccard, packing, pii, quality
 from varve.llm.tables import read_corpus_table
-from varve.scratch import stage, workspace
+from varve.scratch import stage, temporary_scratch, workspace
+from varve.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +64,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in earlier:
             docs = hold(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, data_dir: str, stages_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Like `run`, with each stage's result kept under `stages_dir`; also returns the rows that each stage gave.
+
+    A stage counts only once it is written whole, and a restart goes on after the last such stage. The folder belongs
+    to one `data_dir`, whose tables must not change in between.
+    """
+    docs, rows, source = read_corpus_table(spark, data_dir, "documents"), {}, {"data_dir": data_dir}
+    for name, apply in STAGES:
+        table = VersionedTable(spark, f"{stages_dir}/{name}")
+        if not table.current():
+            with temporary_scratch(spark):
+                table.commit(table.draft(apply(spark, docs, data_dir), name), source)
+        if table.version().details != source:
+            raise DestinationError(f"{stages_dir} holds the stages of another corpus.")
+        docs, rows[name] = table.read(), table.version().rows_written
+    return docs, rows
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn documents into training sequences, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--stages", required=True, help="folder for each stage's result; give it again to resume")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    pieces, rows = run_resumably(spark or build_session(), args.data, args.stages)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
+    print(json.dumps(rows))
+
+
+if __name__ == "__main__":
+    main()
