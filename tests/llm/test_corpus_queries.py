@@ -1,6 +1,7 @@
 """The queries and the pipeline on whole tables."""
 
 import hashlib
+import json
 import zlib
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import documents, in_order, odd_rows, prose
+from varve.errors import DestinationError
 from varve.llm import queries
 from varve.llm.__main__ import main
 from varve.llm.tables import read_corpus_table
@@ -65,6 +67,15 @@ def test_the_command_line_writes_a_result(spark, tmp_path):
     assert in_order(written.collect()) == [(1, 20), (2, 0)]
 
 
+def test_the_command_line_takes_reviewed_secrets(spark, tmp_path):
+    # The password is made up for the test.
+    reviewed = spark.createDataFrame([], "value string, before string, after string, path string, is_secret boolean")
+    data_dir = write_corpus(tmp_path, documents=documents(spark, [(1, "pwd: 'made-up!'")]), reviewed=reviewed)
+    folders = ["--data", data_dir, "--reviewed", f"{data_dir}/reviewed.parquet", "--output", f"{tmp_path}/out"]
+    main(["secret_findings", "--path-column", "path", *folders], spark)
+    assert [row[:3] for row in spark.read.parquet(folders[-1]).collect()] == [(1, 6, 14)]
+
+
 def test_quality_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     rows = queries.quality_scores(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(rows.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
@@ -111,6 +122,27 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert in_order(piece[:1] for piece in pieces if piece.start == 0) == in_order(row[:1] for row in inputs[-1])
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_whole_stage(spark, tmp_path, monkeypatch, capsys):
+    table = documents(spark, [(1, prose(1, 50)), (2, QUESTION), (3, None)])
+    data_dir = write_corpus(tmp_path, documents=table, benchmark=benchmark(spark))
+    folders = ["--stages", f"{tmp_path}/stages", "--output", f"{tmp_path}/sequences"]
+
+    def stop(spark, docs, data_dir):
+        return docs.where("assert_true(doc_id != 3, 'stopped on purpose') IS NULL")
+
+    def start(first, last, data_dir=data_dir):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("decontamination", first), ("packing", last)])
+        corpus_pipeline.main(["--data", data_dir, *folders], spark)
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        start(corpus_pipeline.drop_benchmark_leaks, stop)
+    start(stop, corpus_pipeline.pack_sequences)
+    assert json.loads(capsys.readouterr().out) == {"decontamination": 2, "packing": 2}
+    assert [len(row.piece_lengths) for row in spark.read.parquet(folders[-1]).collect()] == [2]
+    with pytest.raises(DestinationError):
+        start(stop, stop, write_corpus(tmp_path / "other", documents=table))
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     data_dir = write_corpus(tmp_path, documents=documents(spark, []), benchmark=benchmark(spark).limit(0))
     assert corpus_pipeline.run(spark, data_dir).collect() == []

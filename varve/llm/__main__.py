@@ -11,13 +11,20 @@ from varve.session import build_session
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    named = public_functions(queries)
     parser = argparse.ArgumentParser(prog="varve.llm", description=__doc__)
-    parser.add_argument("name", choices=named)
-    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and the other tables")
-    parser.add_argument("--output", required=True, help="new folder for the result")
-    args = parser.parse_args(argv)
-    named[args.name](spark or build_session(), args.data).write.parquet(args.output)
+    commands = parser.add_subparsers(required=True, metavar="query")
+    for name, query in public_functions(queries).items():
+        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
+        command.set_defaults(query=query)
+        command.add_argument("--data", dest="data_dir", required=True, help="folder that holds documents.parquet")
+        command.add_argument("--output", required=True, help="new folder for the result")
+    option = commands.choices["secret_findings"].add_argument
+    option("--reviewed", required=True, help="Parquet findings with value, before, after, path and is_secret")
+    option("--path-column", help="the column of the documents that holds their file paths")
+
+    options = vars(parser.parse_args(argv))
+    query, output = options.pop("query"), options.pop("output")
+    query(spark or build_session(), **options).write.parquet(output)
 
 
 if __name__ == "__main__":

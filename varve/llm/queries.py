@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm import decontamination, jaccard, licenses, lm_scoring, packing, pii, quality, top_k, toxicity
+from varve.llm.secret_scan import scan_secrets
 from varve.llm.tables import read_corpus_table
+from varve.sources.storage import escape_glob
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def secret_findings(spark: SparkSession, data_dir: str, reviewed: str, path_column: str | None = None) -> DataFrame:
+    """Per possible secret: its place, and the verdict of a forest that learns from a table of reviewed findings."""
+    return scan_secrets(_documents(spark, data_dir), spark.read.parquet(escape_glob(reviewed)), path_column)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 50, the five others with the highest integer inner product."""
     vectors = top_k.integer_vectors(read_corpus_table(spark, data_dir, "embeddings"))

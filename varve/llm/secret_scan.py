@@ -46,6 +46,12 @@ class SecretFilter:
     context_words: Sequence[str]
 
 
+def scan_secrets(documents: DataFrame, reviewed: DataFrame, path_column: str | None = None) -> DataFrame:
+    """`judge_candidates` for all candidates, by a forest fitted on the `reviewed` findings and the corpus's words."""
+    model = train_secret_filter(reviewed, corpus_dictionary(documents))
+    return judge_candidates(find_candidates(documents, path_column), model)
+
+
 def find_candidates(documents: DataFrame, path_column: str | None = None) -> DataFrame:
     """One row per possible secret: `doc_id`, `path`, `start` and exclusive `end` in code points, the `value`, and
     the text just `before` and `after` it. A document without any, such as a null or empty one, gives no row.
