@@ -8,6 +8,7 @@ from varve.flights.silver import CODES, DELAYS, TIMES, with_delays
 from varve.functions.text import is_filled, name_or_placeholder, pair_label
 from varve.functions.times import clock_time
 from varve.operators.lookup import distinct_keys, lookup
+from varve.operators.sizing import copies_together
 
 # What makes a leg the same leg. The reason code and the file that reported it do not.
 LEG_KEY = (*CODES, *TIMES, "situacao_voo")
@@ -43,7 +44,7 @@ def is_plausible(delay: str) -> Column:
 
 def distinct_legs(silver: DataFrame) -> DataFrame:
     """The key of every leg, once. Only the key is shuffled, since all else about a leg follows from it."""
-    return silver.select(*LEG_KEY).distinct()
+    return copies_together(silver.select(*LEG_KEY), LEG_KEY).distinct()
 
 
 def with_ratings(keys: DataFrame, punctual_minutes: int = PUNCTUAL_MINUTES) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.errors import MissingInputError
+from varve.lake.folders import write_folders
 from varve.lake.partitions import COMPRESSION
 from varve.lake.runs import utc_now
 from varve.operators.frames import literal_frame
@@ -108,17 +109,24 @@ class VersionedTable:
         schema = "version int, written_at timestamp_ntz, operation string, rows_written bigint"
         return literal_frame(self.spark, rows, schema)
 
-    def draft(self, rows: DataFrame, operation: str, split_by: str | Column | None = None) -> Version:
+    def draft(
+        self, rows: DataFrame, operation: str, split_by: str | Column | None = None, rebalanced: bool = False
+    ) -> Version:
         """Write the rows to a new folder that no reader sees yet.
 
         `split_by` is the name of a partition column, or an expression that gives each row's part as plain text.
+        Rows that are `rebalanced` by part come in tasks small enough to sort, which suits many small parts.
         """
         # The underscore hides the versions from any scan of the table's folder, which would mix them.
         folder, written = f"_data/{uuid.uuid4().hex}", Observation()
         path, in_parts = f"{self.path}/{folder}", isinstance(split_by, Column)
         labelled = rows.withColumn(_PART, split_by) if in_parts else rows
         counted = labelled.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(path, partitionBy=_PART if in_parts else split_by, compression=COMPRESSION)
+        column = _PART if in_parts else split_by
+        if column and not rebalanced:
+            write_folders(counted, path, column, COMPRESSION)
+        else:
+            counted.write.parquet(path, partitionBy=column, compression=COMPRESSION)
 
         schema = rows.schema.toNullable().jsonValue()
         draft = Version(folder, operation, utc_now().isoformat(), written.get["rows"], schema)

@@ -1,13 +1,23 @@
 """Decisions that depend on how large a table is."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varve.functions.text import column_named
 from varve.scratch import stage
 
 MEGABYTE = 1024 * 1024
 # These are bytes of Parquet, which take several times as much memory as a hash table.
 BROADCAST_BYTES = 10 * MEGABYTE
+# The Parquet whose rows one task should group, and the most that it may. They take some twenty times that in memory.
+GROUP_BYTES, MAX_GROUP_BYTES = 4 * MEGABYTE, 32 * MEGABYTE
+# To this many tasks Spark shuffles rows as they come; for more, it first buffers them.
+UNBUFFERED_TASKS = 200
+
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -27,3 +37,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def measured(table: DataFrame) -> DataFrame:
     """Stage a table drawn from a large one, so that its real size decides on a broadcast, not its source's."""
     return table if fits_broadcast(table) else stage(table)
+
+
+def copies_together(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Prepare to group by a nearly unique `key`: deal the rows out by it, over as many tasks as the input needs.
+
+    Left alone, Spark first groups each whole split in memory, which saves nothing where most rows differ. The
+    grouping reuses this shuffle, and holds one entry for a key however many copies arrive. An input that is small,
+    or of unknown size, is left to Spark.
+    """
+    size = _input_bytes(rows)
+    if not GROUP_BYTES < size < _UNKNOWN_BYTES:
+        return rows
+    wanted = min(math.ceil(size / GROUP_BYTES), UNBUFFERED_TASKS)
+    tasks = max(wanted, math.ceil(size / MAX_GROUP_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *map(column_named, key))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` come from. Unlike an estimate of the result, no join multiplies it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))

@@ -59,7 +59,7 @@ class StreamTable:
         # Rebalancing gives each part few files, and still splits a large part over several tasks.
         labelled = rows.withColumn("_part", self._part).hint("rebalance", "_part").select(*self._schema.names)
         kept = {} if parts is None else {part: paths for part, paths in self._stored().items() if part not in parts}
-        self._versions.commit(self._versions.draft(labelled, "stream_batch", self._part).keeping(kept))
+        self._versions.commit(self._versions.draft(labelled, "stream_batch", self._part, rebalanced=True).keeping(kept))
 
     def _stored(self) -> dict[str, list[str]]:
         current = self._versions.current()
