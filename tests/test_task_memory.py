@@ -67,3 +67,9 @@ def test_overlapping_and_failed_folder_writes_leave_the_session_as_it_was(spark,
             lambda: write_folders(failing, str(tmp_path / "bad"), "month"),
         )
     assert (spark.conf.get(WRITERS, None), spark.conf.get(SPLITS)) == (None, "1m")
+
+
+def test_reconciling_layers_has_no_step_that_spills_a_split(steps_of):
+    steps = steps_of("layer_reconciliation")
+    assert sorts_by(steps, "mes_referencia") == []
+    assert groupings_of_splits(steps, "numero_voo") == []
