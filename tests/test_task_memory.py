@@ -73,3 +73,7 @@ def test_reconciling_layers_has_no_step_that_spills_a_split(steps_of):
     steps = steps_of("layer_reconciliation")
     assert sorts_by(steps, "mes_referencia") == []
     assert groupings_of_splits(steps, "numero_voo") == []
+
+
+def test_publishing_does_not_sort_the_wide_table(steps_of):
+    assert sorts_by(steps_of("flights_publish_documented"), "mes_referencia") == []
