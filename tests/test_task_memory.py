@@ -77,3 +77,7 @@ def test_reconciling_layers_has_no_step_that_spills_a_split(steps_of):
 
 def test_publishing_does_not_sort_the_wide_table(steps_of):
     assert sorts_by(steps_of("flights_publish_documented"), "mes_referencia") == []
+
+
+def test_repeats_are_counted_after_the_shuffle(steps_of):
+    assert groupings_of_splits(steps_of("flights_duplicate_count"), "numero_voo") == []

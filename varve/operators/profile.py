@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from varve.errors import InvalidRequestError
 from varve.functions.text import column_named, is_filled
 from varve.operators.ranking import running_total
+from varve.operators.sizing import copies_together
 from varve.scratch import checkpoint
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -49,7 +50,8 @@ def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row: how many rows repeat another in every column, nulls being equal."""
     copies = F.col("_copies")
     total = F.coalesce(F.sum(copies), F.lit(0))
-    groups = rows.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias("_copies"))
+    dealt = copies_together(rows, rows.columns)
+    groups = dealt.groupBy(*map(column_named, rows.columns)).agg(F.count("*").alias("_copies"))
     return groups.agg(
         total.alias("row_count"),
         F.count("*").alias("distinct_rows"),
