@@ -10,8 +10,11 @@ from tests.comparison import rows_of
 from tests.executed import groupings_of_splits, recorded_steps, sorts_by
 from tests.test_queries import check
 from varve.concurrency import side_by_side
+from varve.governance.versions import compare_versions
+from varve.lake.catalog import TableSpec
 from varve.lake.folders import OPEN_FILES, write_folders
 from varve.operators import sizing
+from varve.operators.frames import literal_frame
 from varve.scratch import stage
 
 WRITERS, SPLITS = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
@@ -81,3 +84,13 @@ def test_publishing_does_not_sort_the_wide_table(steps_of):
 
 def test_repeats_are_counted_after_the_shuffle(steps_of):
     assert groupings_of_splits(steps_of("flights_duplicate_count"), "numero_voo") == []
+
+
+def test_versions_are_compared_after_the_shuffle(spark, lake, tmp_path, all_tables_large):
+    spec = TableSpec("bronze", "reloaded")
+    for loaded, values in enumerate(([1, 1, None], [None, 1, 1], [1, None, None])):
+        lake.publish(spec, literal_frame(spark, [(value, loaded) for value in values], "id int, loaded int"))
+    with recorded_steps(spark, tmp_path / "log") as steps:
+        history = rows_of(compare_versions(lake.table(spec), "loaded"), "version", "same_as_previous")
+    assert history == [(0, None), (1, True), (2, False)]
+    assert groupings_of_splits(steps, "id") == []

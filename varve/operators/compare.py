@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.frames import union_all, union_labelled
+from varve.operators.sizing import copies_together
 
 
 def upsert(held: DataFrame, fresh: DataFrame, key: Sequence[str], only_held: str = "kept") -> DataFrame:
@@ -33,7 +34,7 @@ def surplus(left: DataFrame, right: DataFrame) -> DataFrame:
 
     `surplus` is how many more copies `left` has, so it is negative where `right` has more.
     """
-    signed = union_labelled({1: left, -1: right}, "_sign")
+    signed = copies_together(union_labelled({1: left, -1: right}, "_sign"), left.columns)
     return signed.groupBy(*left.columns).agg(F.sum("_sign").alias("surplus")).where(F.col("surplus") != 0)
 
 
