@@ -94,3 +94,7 @@ def test_versions_are_compared_after_the_shuffle(spark, lake, tmp_path, all_tabl
         history = rows_of(compare_versions(lake.table(spec), "loaded"), "version", "same_as_previous")
     assert history == [(0, None), (1, True), (2, False)]
     assert groupings_of_splits(steps, "id") == []
+
+
+def test_wide_rows_go_straight_into_their_month(steps_of):
+    assert sorts_by(steps_of("flights_wide"), "mes_referencia") == []
