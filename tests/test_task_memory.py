@@ -98,3 +98,7 @@ def test_versions_are_compared_after_the_shuffle(spark, lake, tmp_path, all_tabl
 
 def test_wide_rows_go_straight_into_their_month(steps_of):
     assert sorts_by(steps_of("flights_wide"), "mes_referencia") == []
+
+
+def test_stored_and_landed_months_are_written_unsorted(steps_of):
+    assert sorts_by(steps_of("flights_month_replace"), "part") == []
