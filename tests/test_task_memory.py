@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.builders import leg, write_tables
 from tests.comparison import rows_of
 from tests.executed import groupings_of_splits, recorded_steps, sorts_by
 from tests.test_queries import check
 from varve.concurrency import side_by_side
+from varve.flights.queries import airport_delay_clusters
 from varve.governance.versions import compare_versions
 from varve.lake.catalog import TableSpec
 from varve.lake.folders import OPEN_FILES, write_folders
@@ -102,3 +104,14 @@ def test_wide_rows_go_straight_into_their_month(steps_of):
 
 def test_stored_and_landed_months_are_written_unsorted(steps_of):
     assert sorts_by(steps_of("flights_month_replace"), "part") == []
+
+
+def test_airports_are_clustered_without_grouping_whole_splits(spark, tmp_path, all_tables_large):
+    departures = [(day, hour) for day in range(10, 20) for hour in (10, 14, 20)]
+    legs = [leg(f"2026-01-{day} {hour}:00:00", (30 if hour == 20 else 0, 0)) for day, hour in departures]
+    late = leg("2026-01-20 10:00:00", (30, 0))
+    data_dir = write_tables(tmp_path, flight_legs=legs + [late] * 50)
+    with recorded_steps(spark, tmp_path / "log") as steps:
+        shares = rows_of(airport_delay_clusters(spark, data_dir), "pct_morning", "pct_afternoon", "pct_evening")
+    assert shares == [(100 / 11, 0, 100)]
+    assert groupings_of_splits(steps, "numero_voo") == []
