@@ -83,3 +83,14 @@ def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark):
     assert sample_texts(texts, SampleBound(rows=7, text_bytes=1000)).count() == 7
     first, second = (sample_texts(texts.repartition(n), SampleBound(50, 205)).collect() for n in (1, 5))
     assert len(set(first)) == 20 and sorted(first) == sorted(second)
+
+
+def test_the_toxicity_model_does_not_depend_on_how_texts_are_batched(spark, setting):
+    rows = [(n, insulting(n, ["blockhead", "dunderhead"]) if n % 5 == 0 else prose(n, 80)) for n in range(100)]
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    vectors = []
+    for tasks in ("1", "5"):
+        setting("spark.sql.shuffle.partitions", tasks)
+        vectors.append(train_toxicity_model(documents(spark, rows), labels).vectors)
+    assert np.array_equal(*vectors)

@@ -119,11 +119,13 @@ def _embedded(vocabulary: pa.Array, subwords: np.ndarray) -> np.ndarray:
 
 def _bags(rows: pa.RecordBatch) -> Columns:
     words = Words.split(rows["text"], NOT_ALPHANUMERIC)
-    shares = SparseRows.of_shares(words.owners, words.codes, words.counts)
+    # Codes depend on the other texts in the batch. Sorted words fix the order of the sums, and so the fitted model.
+    by_word = pc.sort_indices(words.vocabulary).to_numpy()
+    shares = SparseRows.of_shares(words.owners, by_word.argsort()[words.codes], words.counts)
     return {
         "order": hash_strings(rows["text"]).view(np.int64),
         "toxic": rows["toxic"],
-        "words": lists(words.vocabulary.take(shares.columns), shares.bounds),
+        "words": lists(words.vocabulary.take(by_word[shares.columns]), shares.bounds),
         "shares": lists(shares.values, shares.bounds),
     }
 
