@@ -48,6 +48,12 @@ def groupings_of_splits(steps: list[dict], column: str) -> list[str]:
     ]
 
 
+def hash_shuffles_by(steps: list[dict], column: str) -> list[str]:
+    """The shuffles that scatter rows by a hash of `column`, alone or with others."""
+    pattern = rf"Exchange hashpartitioning\(.*\b{column}#"
+    return [step["simpleString"] for step in steps if re.match(pattern, step["simpleString"])]
+
+
 def _steps(plan: dict) -> Iterator[dict]:
     yield plan
     for child in plan["children"]:

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from tests.builders import leg, write_tables
 from tests.comparison import rows_of
-from tests.executed import groupings_of_splits, recorded_steps, sorts_by
+from tests.executed import groupings_of_splits, hash_shuffles_by, recorded_steps, sorts_by
 from tests.test_queries import check
 from varve.concurrency import side_by_side
 from varve.flights.queries import airport_delay_clusters
 from varve.governance.versions import compare_versions
 from varve.lake.catalog import TableSpec
 from varve.lake.folders import OPEN_FILES, write_folders
+from varve.lake.runs import Run
 from varve.operators import sizing
 from varve.operators.frames import literal_frame
+from varve.plans import flights
 from varve.scratch import stage
 
 WRITERS, SPLITS = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
@@ -115,3 +117,11 @@ def test_airports_are_clustered_without_grouping_whole_splits(spark, tmp_path, a
         shares = rows_of(airport_delay_clusters(spark, data_dir), "pct_morning", "pct_afternoon", "pct_evening")
     assert shares == [(100 / 11, 0, 100)]
     assert groupings_of_splits(steps, "numero_voo") == []
+
+
+def test_legs_are_recounted_without_scattering_their_flights(spark, lake, awkward_dir, tmp_path, all_tables_large):
+    bronze = flights.BronzeTables.from_tables(spark, awkward_dir)
+    flights.load_silver_and_gold(lake, bronze, Run.start())
+    with recorded_steps(spark, tmp_path / "log") as steps:
+        assert rows_of(flights.reconcile_layers(lake, bronze), "difference") == [(0,)] * 6
+    assert hash_shuffles_by(steps, "numero_voo") == []

@@ -47,6 +47,16 @@ def distinct_legs(silver: DataFrame) -> DataFrame:
     return copies_together(silver.select(*LEG_KEY), LEG_KEY).distinct()
 
 
+def legs_by_month(silver: DataFrame) -> DataFrame:
+    """The rows of `distinct_legs`, with each task holding a range of months and, within a month, of flights.
+
+    The legs of a flight repeat most of their values, so together they take far less room in a shuffle and in
+    Parquet than scattered by a hash. A task also meets few month folders, however many years the table spans.
+    """
+    dated = silver.select(_scheduled_month().alias("_month"), *LEG_KEY)
+    return copies_together(dated, dated.columns, in_ranges=True).distinct().drop("_month")
+
+
 def with_ratings(keys: DataFrame, punctual_minutes: int = PUNCTUAL_MINUTES) -> DataFrame:
     """Add to leg keys everything that needs no registry: delays, punctuality, scope, route and calendar.
 
@@ -76,7 +86,7 @@ def with_ratings(keys: DataFrame, punctual_minutes: int = PUNCTUAL_MINUTES) -> D
                 "partida_prevista_hora": clock_time(departure),
                 "hora_partida_prevista": F.hour(departure),
                 "dia_semana": F.get(F.lit(list(WEEKDAYS)), F.dayofweek(day) - 1),
-                "mes_referencia": F.trunc(day, "month"),
+                "mes_referencia": _scheduled_month(),
             }
         )
     )
@@ -142,6 +152,10 @@ def build_wide(fact: DataFrame, airports: DataFrame) -> DataFrame:
     return wide.select(*carrier, *_OPERATION, *described, *routes, *_PERFORMANCE, "voo_realizado", "voo_cancelado")
 
 
+def _scheduled_month() -> Column:
+    return F.trunc(F.col("partida_prevista").cast("date"), "month")
+
+
 def _airport_name(name: str, code: str) -> Column:
     return F.when(is_filled(code), name_or_placeholder(F.col(name), UNKNOWN_AIRPORT, F.col(code)))
 

@@ -39,19 +39,27 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else stage(table)
 
 
-def copies_together(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def copies_together(rows: DataFrame, key: Sequence[str], in_ranges: bool = False) -> DataFrame:
     """Prepare to group by a nearly unique `key`: deal the rows out by it, over as many tasks as the input needs.
 
     Left alone, Spark first groups each whole split in memory, which saves nothing where most rows differ. The
     grouping reuses this shuffle, and holds one entry for a key however many copies arrive. An input that is small,
     or of unknown size, is left to Spark.
+
+    Dealing `in_ranges` reads the rows once more to find the bounds, but keeps similar keys in the same task.
     """
+    tasks = tasks_needed(rows)
+    deal = rows.repartitionByRange if in_ranges else rows.repartition
+    return deal(tasks, *map(column_named, key)) if tasks else rows
+
+
+def tasks_needed(rows: DataFrame) -> int | None:
+    """So many tasks that each can hold its share of the rows; none if the input is small or of unknown size."""
     size = _input_bytes(rows)
     if not GROUP_BYTES < size < _UNKNOWN_BYTES:
-        return rows
+        return None
     wanted = min(math.ceil(size / GROUP_BYTES), UNBUFFERED_TASKS)
-    tasks = max(wanted, math.ceil(size / MAX_GROUP_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *map(column_named, key))
+    return max(wanted, math.ceil(size / MAX_GROUP_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _input_bytes(rows: DataFrame) -> int:

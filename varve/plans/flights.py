@@ -26,7 +26,7 @@ from varve.flights.bronze import (
     file_month,
 )
 from varve.flights.contract import quarantined, rule_counts
-from varve.flights.gold import build_airport_dimension, build_fact, build_wide, distinct_legs, rated_legs
+from varve.flights.gold import build_airport_dimension, build_fact, build_wide, legs_by_month, rated_legs
 from varve.flights.registries import REGISTRY_TABLES, Registries, seed_codes, type_airports, unite_carriers
 from varve.flights.silver import type_flights
 from varve.governance.lineage import write_events
@@ -281,7 +281,7 @@ def reconcile_layers(lake: Lake, bronze: BronzeTables) -> DataFrame:
         (tables.SILVER_CARRIERS, [bronze.national, bronze.foreign]),
         (tables.SILVER_AIRPORTS, [bronze.airports]),
         (tables.SILVER_CODES, [bronze.codes]),
-        (tables.FACT, [distinct_legs(silver)]),
+        (tables.FACT, [legs_by_month(silver)]),
         (tables.WIDE, [fact]),
     )
     balances = reconcile_counts({table.name: (rows, lake.read(table)) for table, rows in sources})
