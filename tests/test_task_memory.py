@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables
 from tests.builders import leg, write_tables
 from tests.comparison import rows_of
 from tests.executed import groupings_of_splits, hash_shuffles_by, recorded_steps, sorts_by
 from tests.test_queries import check
 from varve.concurrency import side_by_side
 from varve.flights.queries import airport_delay_clusters
+from varve.flights.tables import WIDE
 from varve.governance.versions import compare_versions
 from varve.lake.catalog import TableSpec
 from varve.lake.folders import OPEN_FILES, write_folders
@@ -19,9 +21,12 @@ from varve.lake.runs import Run
 from varve.operators import sizing
 from varve.operators.frames import literal_frame
 from varve.plans import flights
+from varve.queries import QUERIES
 from varve.scratch import stage
 
 WRITERS, SPLITS = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
+MONTHS = [f"{year}-{month:02d}" for year in (2021, 2022, 2023) for month in range(1, 13)]
+FLIGHTS = 20
 
 
 @pytest.fixture
@@ -42,6 +47,13 @@ def steps_of(spark, awkward_dir, tmp_path, all_tables_large):
     return run
 
 
+@pytest.fixture
+def years_dir(tmp_path, all_tables_large):
+    """Tables in which every flight is reported twice a month, over more months than a task keeps files open."""
+    legs = [leg(f"{month}-05 10:00:00", number=str(number)) for number in range(FLIGHTS) for month in MONTHS]
+    return write_tables(tmp_path, **{**awkward_tables(), "flight_legs": legs * 2})
+
+
 def test_a_lake_update_neither_sorts_by_month_nor_groups_whole_splits(steps_of):
     steps = steps_of("flights_lake_update")
     assert sorts_by(steps, "part", "mes_referencia") == []
@@ -125,3 +137,10 @@ def test_legs_are_recounted_without_scattering_their_flights(spark, lake, awkwar
     with recorded_steps(spark, tmp_path / "log") as steps:
         assert rows_of(flights.reconcile_layers(lake, bronze), "difference") == [(0,)] * 6
     assert hash_shuffles_by(steps, "numero_voo") == []
+
+
+def test_publishing_cuts_a_month_only_where_a_task_ends(spark, lake, years_dir):
+    QUERIES["flights_publish_documented"](spark, years_dir, lake)
+    wide = lake.read(WIDE)
+    assert wide.count() == FLIGHTS * len(MONTHS)
+    assert len(wide.inputFiles()) < len(MONTHS) + sizing.tasks_needed(wide)

@@ -26,7 +26,7 @@ from varve.flights.bronze import (
     file_month,
 )
 from varve.flights.contract import quarantined, rule_counts
-from varve.flights.gold import build_airport_dimension, build_fact, build_wide, legs_by_month, rated_legs
+from varve.flights.gold import build_airport_dimension, build_fact, build_wide, legs_by_month, with_ratings
 from varve.flights.registries import REGISTRY_TABLES, Registries, seed_codes, type_airports, unite_carriers
 from varve.flights.silver import type_flights
 from varve.governance.lineage import write_events
@@ -259,7 +259,8 @@ def load_airport_dimension(lake: Lake, flights: DataFrame, airports: DataFrame,
 
 
 def load_fact(lake: Lake, silver: DataFrame, registries: Registries, run: Run) -> DataFrame:
-    return lake.publish(tables.FACT, _processed(build_fact(rated_legs(silver), registries), run))
+    fact = build_fact(with_ratings(legs_by_month(silver)), registries)
+    return lake.publish(tables.FACT, _processed(fact, run))
 
 
 def load_wide(
