@@ -144,3 +144,9 @@ def test_publishing_cuts_a_month_only_where_a_task_ends(spark, lake, years_dir):
     wide = lake.read(WIDE)
     assert wide.count() == FLIGHTS * len(MONTHS)
     assert len(wide.inputFiles()) < len(MONTHS) + sizing.tasks_needed(wide)
+
+
+def test_the_wide_table_alone_cuts_a_month_only_where_a_task_ends(spark, years_dir):
+    wide = QUERIES["flights_wide"](spark, years_dir)
+    assert wide.count() == FLIGHTS * len(MONTHS)
+    assert len(wide.inputFiles()) < len(MONTHS) + sizing.tasks_needed(wide)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from varve.flights import inputs, tables
 from varve.flights.bronze import AIRPORT_FILE, FOREIGN_CARRIER_FILE, NATIONAL_CARRIER_FILE, Landing
-from varve.flights.gold import build_fact, rated_legs, registered_airports
+from varve.flights.gold import build_fact, legs_by_month, registered_airports, with_ratings
 from varve.flights.registries import Registries, one_airport_per_code, type_airports
 from varve.governance.documentation import audit_tables
 from varve.lake.export import export_json
@@ -252,7 +252,8 @@ def flights_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     """Each leg of the fact with both airports resolved to name, town, state and country."""
     lake = lake or Lake.scratch(spark)
     silver, registries = _flight_silver(spark, data_dir)
-    fact, airports = build_fact(rated_legs(silver), registries), registered_airports(registries.airports)
+    fact = build_fact(with_ratings(legs_by_month(silver)), registries)
+    airports = registered_airports(registries.airports)
     return flights.load_wide(lake, fact, airports, Run.start()).drop("_processado_em")
 
 
