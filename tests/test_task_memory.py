@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import leg, write_tables
+from tests.builders import leg, table, write_tables
 from tests.comparison import rows_of
 from tests.executed import groupings_of_splits, hash_shuffles_by, recorded_steps, sorts_by
 from tests.test_queries import check
@@ -15,6 +15,7 @@ from varve.concurrency import side_by_side
 from varve.flights.queries import airport_delay_clusters
 from varve.flights.tables import WIDE
 from varve.governance.versions import compare_versions
+from varve.lake import folders
 from varve.lake.catalog import TableSpec
 from varve.lake.folders import OPEN_FILES, write_folders
 from varve.lake.runs import Run
@@ -150,3 +151,21 @@ def test_the_wide_table_alone_cuts_a_month_only_where_a_task_ends(spark, years_d
     wide = QUERIES["flights_wide"](spark, years_dir)
     assert wide.count() == FLIGHTS * len(MONTHS)
     assert len(wide.inputFiles()) < len(MONTHS) + sizing.tasks_needed(wide)
+
+
+def test_a_session_with_large_splits_still_stores_months_in_small_tasks(spark, lake, setting, monkeypatch):
+    files = 4 * spark.sparkContext.defaultParallelism
+    legs = stage(spark.range(0, files, 1, files).crossJoin(F.broadcast(table(spark, "flight_legs", [leg()]))))
+    setting(SPLITS, "1g")
+    monkeypatch.setattr(folders, "TASK_BYTES", 64 * 1024)
+    stored = flights.store_bronze_flights(lake, legs.drop("id"))
+    assert stored.count() == len(stored.inputFiles()) == files
+    assert spark.conf.get(SPLITS) == "1g"
+
+
+def test_a_large_folder_is_spread_over_tasks_and_small_ones_stay_together(spark):
+    rows = spark.range(2_000).withColumn("day", F.when(F.col("id") < 400, F.col("id") % 40).otherwise(40))
+    dealt = folders.folders_together(rows, "day").select("day", F.spark_partition_id().alias("task"))
+    days, tasks = zip(*set(rows_of(dealt)))
+    assert days.count(40) > len(set(tasks)) / 2
+    assert len(days) < len(set(days)) + len(set(tasks))

@@ -11,14 +11,16 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.operators.sizing import MEGABYTE
+from varve.functions.text import column_named
+from varve.lake.partitions import folder_tasks
+from varve.operators.sizing import MEGABYTE, tasks_needed
 
 # A task that meets more folders than this sorts the rest of its rows.
 OPEN_FILES = 24
 # The Parquet that a task reads, which bounds that sort, and the Parquet that it buffers for one file.
 TASK_BYTES = 32 * MEGABYTE
 
-_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES, "spark.sql.files.maxPartitionBytes": TASK_BYTES}
+_WRITERS, _SPLITS = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
 
 _lock = threading.Lock()
 _writing: list[SparkSession] = []
@@ -31,19 +33,37 @@ def write_folders(rows: DataFrame, path: str, by: str, compression: str | None =
         rows.write.option("parquet.block.size", TASK_BYTES).parquet(path, partitionBy=by, compression=compression)
 
 
+def folders_together(rows: DataFrame, by: str) -> DataFrame:
+    """Prepare to write many folders, such as days: each task gets a range of them, and tasks grow with the input.
+
+    The other columns break ties, which spreads one large folder over several tasks.
+    """
+    tasks = max(tasks_needed(rows) or 0, folder_tasks(rows.sparkSession))
+    return rows.repartitionByRange(tasks, *map(column_named, [by, *rows.drop(by).columns]))
+
+
 @contextmanager
 def _folder_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, until the last of any overlapping writes has ended."""
+    """Allow several open files and no split over `TASK_BYTES`, until the last of any overlapping writes has ended."""
     try:
         with _lock:
             _writing.append(spark)
-            for key, value in _SETTINGS.items():
-                if spark.conf.get(key, None) is None:
-                    spark.conf.set(key, value)
-                    _undo.callback(spark.conf.unset, key)
+            if spark.conf.get(_WRITERS, None) is None:
+                _override(spark, _WRITERS, OPEN_FILES)
+            if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > TASK_BYTES:
+                _override(spark, _SPLITS, TASK_BYTES)
         yield
     finally:
         with _lock:
             _writing.remove(spark)
             if not _writing:
                 _undo.close()
+
+
+def _override(spark: SparkSession, key: str, value: int) -> None:
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    if before is None:
+        _undo.callback(spark.conf.unset, key)
+    else:
+        _undo.callback(spark.conf.set, key, before)
