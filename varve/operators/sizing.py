@@ -12,7 +12,7 @@ from varve.scratch import stage
 MEGABYTE = 1024 * 1024
 # These are bytes of Parquet, which take several times as much memory as a hash table.
 BROADCAST_BYTES = 10 * MEGABYTE
-# The Parquet whose rows one task should group, and the most that it may. They take some twenty times that in memory.
+# The Parquet whose rows one task should group, and the most that it may. They take up to forty times that in memory.
 GROUP_BYTES, MAX_GROUP_BYTES = 4 * MEGABYTE, 32 * MEGABYTE
 # To this many tasks Spark shuffles rows as they come; for more, it first buffers them.
 UNBUFFERED_TASKS = 200
