@@ -27,12 +27,18 @@ def recorded_steps(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
     finally:
         context.removeSparkListener(log)
         log.stop()
-    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+    for event in _events(folder):
         if "sparkPlanInfo" in event:
             steps.extend(_steps(event["sparkPlanInfo"]))
     assert steps
 
 
+def memory_of_writes(folder: Path) -> int:
+    """The most bytes that a writing task of a recording held. This shows the sort in a writer, which no plan has."""
+    tasks = [event["Task Metrics"] for event in _events(folder) if "Task Metrics" in event]
+    return max(task["Peak On Heap Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+
+
 def sorts_by(steps: list[dict], *columns: str) -> list[str]:
     """The sorts that are led by one of the columns."""
     return [step["simpleString"] for step in steps if re.match(rf"Sort \[({'|'.join(columns)})#", step["simpleString"])]
@@ -54,6 +60,10 @@ def hash_shuffles_by(steps: list[dict], column: str) -> list[str]:
     return [step["simpleString"] for step in steps if re.match(pattern, step["simpleString"])]
 
 
+def _events(folder: Path) -> Iterator[dict]:
+    return map(json.loads, (folder / "events").read_bytes().splitlines())
+
+
 def _steps(plan: dict) -> Iterator[dict]:
     yield plan
     for child in plan["children"]:

@@ -7,13 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import leg, table, write_tables
+from tests.builders import csv_record, flight_file, leg, table, write_tables
 from tests.comparison import rows_of
-from tests.executed import groupings_of_splits, hash_shuffles_by, recorded_steps, sorts_by
+from tests.executed import groupings_of_splits, hash_shuffles_by, memory_of_writes, recorded_steps, sorts_by
 from tests.test_queries import check
 from varve.concurrency import side_by_side
 from varve.flights.queries import airport_delay_clusters
-from varve.flights.tables import WIDE
+from varve.flights.tables import BRONZE_FLIGHTS, WIDE
 from varve.governance.versions import compare_versions
 from varve.lake import folders
 from varve.lake.catalog import TableSpec
@@ -169,3 +169,24 @@ def test_a_large_folder_is_spread_over_tasks_and_small_ones_stay_together(spark)
     days, tasks = zip(*set(rows_of(dealt)))
     assert days.count(40) > len(set(tasks)) / 2
     assert len(days) < len(set(days)) + len(set(tasks))
+
+
+@pytest.mark.parametrize(("held", "republished"), [(OPEN_FILES, 1), (1, len(MONTHS))])
+def test_many_months_in_one_row_group_are_merged_without_a_sort(
+    spark, lake, tmp_path, all_tables_large, held, republished
+):
+    files = [f"VRA_{month.replace('-', '')}.csv" for month in MONTHS]
+    legs = [leg(number="old", file=name) for name in files[:held]] * 2
+    lines = [line for name in files[:republished] for line in flight_file(name, csv_record(leg(number="new")))]
+    data_dir = write_tables(tmp_path, flight_legs=legs, flight_csv_lines=lines)
+    with recorded_steps(spark, tmp_path / "log"):
+        merged = QUERIES["flights_month_replace"](spark, data_dir, lake)
+    expected = [(name, "new") for name in files[:republished]] + [(name, "old") for name in files[republished:held]] * 2
+    assert rows_of(merged, "_arquivo_origem", "numero_voo") == sorted(expected)
+    assert rows_of(lake.table(BRONZE_FLIGHTS).history(), "version", "rows_written") == [(0, 2 * held), (1, republished)]
+    assert memory_of_writes(tmp_path / "log") == 0
+
+
+def test_many_folders_stay_in_place_if_each_task_meets_few(spark, all_tables_large):
+    rows = spark.range(0, 4 * (OPEN_FILES - 1), 1, 4)
+    assert folders.few_folders_per_task(rows, "id") is rows

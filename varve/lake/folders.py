@@ -10,14 +10,15 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from varve.functions.text import column_named
 from varve.lake.partitions import folder_tasks
 from varve.operators.sizing import MEGABYTE, tasks_needed
 
-# A task that meets more folders than this sorts the rest of its rows.
+# A task that meets this many folders sorts the rest of its rows.
 OPEN_FILES = 24
-# The Parquet that a task reads, which bounds that sort, and the Parquet that it buffers for one file.
+# The Parquet that a task reads, unless a row group is larger, and the Parquet that it buffers for one file.
 TASK_BYTES = 32 * MEGABYTE
 
 _WRITERS, _SPLITS = "spark.sql.maxConcurrentOutputFileWriters", "spark.sql.files.maxPartitionBytes"
@@ -42,6 +43,20 @@ def folders_together(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartitionByRange(tasks, *map(column_named, [by, *rows.drop(by).columns]))
 
 
+def few_folders_per_task(rows: DataFrame, by: str) -> DataFrame:
+    """Prepare to write an unknown number of folders: deal the rows out anew if a task would have to sort them.
+
+    Small splits alone do not bound that sort, because a row group is never cut. Finding out reads `by` once more.
+    An input that is small, or of unknown size, is left to Spark.
+    """
+    if not tasks_needed(rows):
+        return rows
+    met = rows.select(F.spark_partition_id().alias("task"), column_named(by).alias("folder")).distinct()
+    crowded = met.groupBy("task").count().where(F.col("count") >= OPEN_FILES)
+    with _folder_settings(rows.sparkSession):
+        return rows if crowded.isEmpty() else folders_together(rows, by)
+
+
 @contextmanager
 def _folder_settings(spark: SparkSession) -> Iterator[None]:
     """Allow several open files and no split over `TASK_BYTES`, until the last of any overlapping writes has ended."""

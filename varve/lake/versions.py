@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.errors import MissingInputError
-from varve.lake.folders import write_folders
+from varve.lake.folders import few_folders_per_task, write_folders
 from varve.lake.partitions import COMPRESSION
 from varve.lake.runs import utc_now
 from varve.operators.frames import literal_frame
@@ -121,6 +121,8 @@ class VersionedTable:
         folder, written = f"_data/{uuid.uuid4().hex}", Observation()
         path, in_parts = f"{self.path}/{folder}", isinstance(split_by, Column)
         labelled = rows.withColumn(_PART, split_by) if in_parts else rows
+        if in_parts and not rebalanced:
+            labelled = few_folders_per_task(labelled, _PART)
         counted = labelled.observe(written, F.count("*").alias("rows"))
         column = _PART if in_parts else split_by
         if column and not rebalanced:
