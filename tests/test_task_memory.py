@@ -190,3 +190,15 @@ def test_many_months_in_one_row_group_are_merged_without_a_sort(
 def test_many_folders_stay_in_place_if_each_task_meets_few(spark, all_tables_large):
     rows = spark.range(0, 4 * (OPEN_FILES - 1), 1, 4)
     assert folders.few_folders_per_task(rows, "id") is rows
+
+
+@pytest.mark.parametrize("writers", ["0", "2"])
+def test_a_session_with_few_open_files_still_writes_folders_unsorted(spark, tmp_path, writers):
+    session = spark.newSession()
+    session.conf.set(WRITERS, writers)
+    rows = session.range(0, 30, 1, 1).withColumn("year", F.col("id") % 3)
+    with recorded_steps(session, tmp_path / "log"):
+        write_folders(rows, str(tmp_path / "rows"), "year")
+    assert rows_of(spark.read.parquet(str(tmp_path / "rows"))) == rows_of(rows)
+    assert memory_of_writes(tmp_path / "log") == 0
+    assert session.conf.get(WRITERS) == writers

@@ -59,11 +59,11 @@ def few_folders_per_task(rows: DataFrame, by: str) -> DataFrame:
 
 @contextmanager
 def _folder_settings(spark: SparkSession) -> Iterator[None]:
-    """Allow several open files and no split over `TASK_BYTES`, until the last of any overlapping writes has ended."""
+    """Allow `OPEN_FILES` a task and no split over `TASK_BYTES`, until the last of any overlapping writes has ended."""
     try:
         with _lock:
             _writing.append(spark)
-            if spark.conf.get(_WRITERS, None) is None:
+            if spark.conf.get(_WRITERS, None) != str(OPEN_FILES):
                 _override(spark, _WRITERS, OPEN_FILES)
             if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > TASK_BYTES:
                 _override(spark, _SPLITS, TASK_BYTES)
